@@ -39,7 +39,7 @@ def training_points(scaled: DataFrame) -> DataFrame:
 
 def fit_kmeans(training: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> KMeansModel:
     """Fit ``k`` centres to ``training_points``, starting afresh if a cluster needlessly ends up empty."""
-    estimator = partial(KMeans, k=k, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    estimator = partial(KMeans, k=k, maxIter=MAX_ITERATIONS, predictionCol="cluster", solver="row")
     for attempt, passes in enumerate(_START_PASSES):
         model = estimator(seed=seed + attempt, initSteps=passes).fit(training)
         filled = np.count_nonzero(model.summary.clusterSizes)
