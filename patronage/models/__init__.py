@@ -1 +1,12 @@
-"""Models learned from the data. Fitting runs Spark jobs; only parameters of bounded size are fetched."""
+"""Models learned from the data. Fitting runs Spark jobs; only parameters of bounded size are fetched.
+
+Matrix arithmetic runs in NumPy on Arrow batches. Written out as column expressions it makes generated
+methods too long for the JVM to compile, and is then several times slower.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's functions whole, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,15 @@
-"""The space in which customers are compared: ten features, each with standard deviation 1."""
+"""The space in which customers are compared: ten features, each with standard deviation 1.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+The features are those that MLlib's ``StringIndexer``, ``VectorAssembler`` and ``StandardScaler`` would give.
+They are built as column expressions, which run several times faster than those stages' per-row functions.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions import constant
 from patronage.sources.storage import collect_bounded, materialize
 
 # The features, in order: seven profile columns, then three labels by their index.
@@ -30,12 +34,25 @@ FEATURE_INPUTS = (*PROFILE_FEATURES, *LABEL_FEATURES)
 MAX_MODEL_LABELS = 1_000_000
 
 
+@dataclass(frozen=True)
+class FeatureSpace:
+    """The labels of each label column in index order, and the standard deviation of each feature."""
+
+    labels: dict[str, list[str]]
+    deviations: list[float]
+
+    def point(self) -> Column:
+        """A profile row's features over their deviations, as a struct. Nothing is centred; constants are 0."""
+        features = zip(assemble_features(self.labels).items(), self.deviations, strict=True)
+        return F.struct(*((value / unit if unit else F.lit(0.0)).alias(name) for (name, value), unit in features))
+
+
 def label_indexes(customers: DataFrame) -> DataFrame:
     """The ``index`` of each ``label`` of each ``field``: 0 for the most common, ties by code point."""
     counts = customers.unpivot([], list(LABEL_FEATURES), "field", "label").dropna().groupBy("field", "label")
     commonest_first = Window.partitionBy("field").orderBy(F.desc("count"), "label")
     index = (F.row_number().over(commonest_first) - 1).cast("double")
-    return counts.count().select("field", "label", index.alias("index"))
+    return counts.count().select("field", index.alias("index"), "label")
 
 
 def index_categories(customers: DataFrame) -> DataFrame:
@@ -51,36 +68,25 @@ def index_categories(customers: DataFrame) -> DataFrame:
     return customers
 
 
-def fit_label_indexer(customers: DataFrame) -> StringIndexerModel:
-    """``label_indexes`` as a model stage. A label that it has not seen gets the next free index."""
-    rows = sorted(collect_bounded(label_indexes(customers), MAX_MODEL_LABELS, "labels"), key=lambda row: row[2])
-    labels = [[row.label for row in rows if row.field == field] for field in LABEL_FEATURES]
-    if not all(labels):
-        raise ValueError("cannot fit features without any customers")
-    return StringIndexerModel.from_arrays_of_labels(
-        labels, list(LABEL_FEATURES), list(LABEL_FEATURES.values()), handleInvalid="keep"
-    )
-
+def assemble_features(labels: dict[str, list[str]]) -> dict[str, Column]:
+    """A profile row's unscaled features. A label that is null or not in ``labels`` gets the next free index."""
+    features = {name: F.col(name) for name in PROFILE_FEATURES}
+    for field, name in LABEL_FEATURES.items():
+        # Positions count from 1, with 0 for a miss. The commonest labels come first, so the search is short.
+        position = F.zeroifnull(F.array_position(constant(labels[field], "array<string>"), F.col(field)))
+        features[name] = F.pmod(position - 1, F.lit(len(labels[field]) + 1))
+    return features
 
-def fit_feature_space(profile: DataFrame) -> PipelineModel:
-    """Fit the stages that add the label indexes, ``features_unscaled`` and the scaled ``features``.
 
-    Scaling divides by the sample standard deviation and does not centre. A constant feature becomes 0.
-    """
-    stages = [
-        fit_label_indexer(profile),
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features_unscaled"),
-        StandardScaler(withMean=False, withStd=True, inputCol="features_unscaled", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(profile)
+def fit_feature_space(profile: DataFrame) -> FeatureSpace:
+    """Learn the label indexes and the sample standard deviations, in one pass over ``profile`` each."""
+    labels = {field: [] for field in LABEL_FEATURES}
+    for field, _, label in sorted(collect_bounded(label_indexes(profile), MAX_MODEL_LABELS, "labels")):
+        labels[field].append(label)
+    deviations = profile.agg(*map(F.stddev_samp, assemble_features(labels).values())).first()
+    return FeatureSpace(labels, [deviation or 0.0 for deviation in deviations])
 
 
-def scale_features(profile: DataFrame, space: PipelineModel | None = None) -> DataFrame:
-    """Add ``features`` and ``point``, the same values as a struct that SQL expressions can use.
-
-    Without a ``space``, one is fitted on ``profile``, which is then read three times.
-    """
-    space = space or fit_feature_space(profile)
-    scaled = space.transform(profile).withColumn("_values", vector_to_array("features"))
-    point = F.struct(*(F.col("_values")[position].alias(name) for position, name in enumerate(FEATURES)))
-    return scaled.select(*profile.columns, "features", point.alias("point"))
+def scale_features(profile: DataFrame, space: FeatureSpace | None = None) -> DataFrame:
+    """Add each customer's ``point``. Without a ``space``, one is fitted on ``profile``, which should be stored."""
+    return profile.withColumn("point", (space or fit_feature_space(profile)).point())

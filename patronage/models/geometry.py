@@ -1,12 +1,14 @@
 """Distances from each customer's ``point`` to a few centres, and how well a grouping separates."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronage.functions.scores import first_match
 from patronage.models.features import FEATURES
 from patronage.sources.storage import collect_bounded
 
@@ -27,20 +29,24 @@ class Groups:
     @property
     def within_share(self) -> float | None:
         """The sum of squared distances to the groups' means, over that to the overall mean."""
+        if not self.labels:
+            return None
         within = self.sizes @ self.spreads
         offsets = self.means - np.average(self.means, axis=0, weights=self.sizes)
         total = within + self.sizes @ np.square(offsets).sum(axis=1)
         return float(within / total) if total > 0 else None
 
 
+def group_means(points: DataFrame, label: str, *more: Column) -> list[Row]:
+    """Each group's label, ``mean`` point and ``more`` aggregates, in label order, from one pass."""
+    mean = F.expr(f"array({', '.join(f'avg(point.{name})' for name in FEATURES)}) AS mean")
+    return sorted(collect_bounded(points.groupBy(label).agg(mean, *more), MAX_GROUPS, f"values of {label}"))
+
+
 def summarize_groups(points: DataFrame, label: str) -> Groups:
     """Summarize the points by ``label`` in one pass."""
-    summary = points.groupBy(label).agg(
-        F.count("*").alias("size"),
-        F.expr(f"array({', '.join(f'avg(point.{name})' for name in FEATURES)})").alias("mean"),
-        F.expr(" + ".join(f"var_pop(point.{name})" for name in FEATURES)).alias("spread"),
-    )
-    rows = sorted(collect_bounded(summary, MAX_GROUPS, f"values of {label}"))
+    spread = F.expr(" + ".join(f"var_pop(point.{name})" for name in FEATURES))
+    rows = group_means(points, label, F.count("*").alias("size"), spread.alias("spread"))
     return Groups(
         labels=[row[label] for row in rows],
         sizes=np.array([row.size for row in rows]),
@@ -49,30 +55,18 @@ def summarize_groups(points: DataFrame, label: str) -> Groups:
     )
 
 
-def with_distances(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add ``distances``, the squared Euclidean distance to each of the centres."""
+def with_nearest_center(points: DataFrame, centers: Mapping[int, Sequence[float]]) -> DataFrame:
+    """Add ``cluster``, the number of the nearest centre, and its ``squared_distance``. Ties go to the first."""
+    numbers, coordinates = np.array(list(centers), np.int32), np.array(list(centers.values()))
 
-    def squared_distance(center: np.ndarray) -> str:
-        gaps = [f"(point.{name} - {value!r}D)" for name, value in zip(FEATURES, center.tolist(), strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    @F.arrow_udf("cluster int, squared_distance double")
+    def nearest(batch: pa.Array) -> pa.Array:
+        distances = _squared_distances(batch, coordinates)
+        least = distances.min(axis=1)
+        first = (distances <= least[:, None] * (1 + TIE_TOLERANCE)).argmax(axis=1)
+        return pa.StructArray.from_arrays([numbers[first], least], ["cluster", "squared_distance"])
 
-    # As text, the many terms reach the JVM in one call.
-    return points.withColumn("distances", F.expr(f"array({', '.join(map(squared_distance, centers))})"))
-
-
-def with_nearest_center(points: DataFrame, centers: np.ndarray, labels: list[int] | None = None) -> DataFrame:
-    """Add ``cluster``, the label of the nearest centre, and its ``squared_distance``. Ties go to the first."""
-    labels = range(len(centers)) if labels is None else labels
-    cases = " ".join(
-        f"WHEN distances[{position}] <= squared_distance * {1 + TIE_TOLERANCE!r}D THEN {label}"
-        for position, label in enumerate(labels)
-    )
-    return (
-        with_distances(points, centers)
-        .withColumn("squared_distance", F.array_min("distances"))
-        .withColumn("cluster", F.expr(f"CASE {cases} END"))
-        .drop("distances")
-    )
+    return points.withColumn("_nearest", nearest("point")).select(*points.columns, "_nearest.*")
 
 
 def with_silhouette(points: DataFrame, label: str, groups: Groups | None = None) -> DataFrame:
@@ -85,22 +79,18 @@ def with_silhouette(points: DataFrame, label: str, groups: Groups | None = None)
     if len(groups.labels) < 2:
         return points.withColumn("silhouette", F.lit(None).cast("double"))
 
-    to_group = [F.col("distances")[position] + spread for position, spread in enumerate(groups.spreads.tolist())]
-    own, nearest_other = [], []
-    for position, (name, size) in enumerate(zip(groups.labels, groups.sizes.tolist(), strict=True)):
-        is_member = F.col(label) == name
-        others = to_group[:position] + to_group[position + 1 :]
+    @F.arrow_udf("double")
+    def silhouette(batch: pa.Array, labels: pa.Array) -> pa.Array:
+        to_members = _squared_distances(batch, groups.means) + groups.spreads
+        group = pc.index_in(labels, pa.array(groups.labels, labels.type)).to_numpy()
+        size, is_own = groups.sizes[group], group[:, None] == np.arange(len(groups.labels))
         # The point's zero distance to itself is taken out of its own group's mean.
-        own.append((is_member, to_group[position] * (size / (size - 1)) if size > 1 else None))
-        nearest_other.append((is_member, F.least(*others, F.lit(None))))
-
-    a, b = F.col("_own"), F.col("_other")
-    score = F.when(a.isNotNull() & (a != b), (b - a) / F.greatest(a, b)).otherwise(0.0)
-    return (
-        with_distances(points, groups.means)
-        .withColumns({"_own": first_match(own).cast("double"), "_other": first_match(nearest_other)})
-        .select(*points.columns, score.alias("silhouette"))
-    )
+        own = to_members[is_own] * size / np.maximum(size - 1, 1)
+        other = np.where(is_own, np.inf, to_members).min(axis=1)
+        is_defined = (size > 1) & (own != other)
+        return pa.array(np.divide(other - own, np.maximum(own, other), out=np.zeros_like(own), where=is_defined))
+
+    return points.withColumn("silhouette", silhouette("point", label))
 
 
 def mean_silhouette(points: DataFrame, label: str = "cluster", groups: Groups | None = None) -> DataFrame:
@@ -117,3 +107,9 @@ def silhouette_score(points: DataFrame, label: str, everyone: str = "All") -> Da
         .agg(F.count("*").alias("customer_count"), F.avg("silhouette").alias("silhouette"))
     )
     return summary.withColumn(label, F.coalesce(F.col(label).cast("string"), F.lit(everyone)))
+
+
+def _squared_distances(points: pa.StructArray, centers: np.ndarray) -> np.ndarray:
+    """One row per point and one column per centre."""
+    coordinates = np.array([feature.to_numpy() for feature in points.flatten()])
+    return np.column_stack([np.square(coordinates - center[:, None]).sum(axis=0) for center in centers])

@@ -5,7 +5,6 @@ own cell. The distance found there rules out every cell that lies farther away,
 remain are searched as well. Searches are shuffled by cell and run on blocks of bounded size.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log2
@@ -13,16 +12,12 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import constant
 from patronage.sources.storage import materialize, small_table
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TARGETS_PER_CELL = 512
 # A fuller cell is split into blocks of about these sizes, which bounds every task's memory.
 TARGETS_PER_BLOCK = 1_024
@@ -53,7 +48,7 @@ class Cells:
         """Halve the probes ``depth`` times, each time along the axis on which they vary most."""
         inner = 2**depth - 1
         # A node that is not split sends everything left, and the box on its right is infinitely far.
-        axis, cut = np.zeros(inner, int), np.full(inner, sys.float_info.max)
+        axis, cut = np.zeros(inner, int), np.full(inner, np.finfo(float).max)
         lows, highs = np.full((2, 2 * inner + 1, len(low)), np.inf)
         lows[0], highs[0] = low, high
         pending = [(0, probes)]

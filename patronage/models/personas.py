@@ -1,20 +1,24 @@
 """Customer personas: k-means clusters in the feature space."""
 
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.concurrency import run_together
 from patronage.config import DEFAULT_POLICY, SEED, Policy
 from patronage.functions.money import exact_mean
-from patronage.models.features import FEATURES, fit_feature_space, scale_features
-from patronage.models.geometry import TIE_TOLERANCE, summarize_groups, with_nearest_center
+from patronage.models.features import FEATURES, FeatureSpace, fit_feature_space, scale_features
+from patronage.models.geometry import TIE_TOLERANCE, group_means, mean_silhouette, summarize_groups, with_nearest_center
 from patronage.operators.churn import churn_risk
-from patronage.sources.storage import small_table
+from patronage.sources.storage import cached, small_table, write_table
 
 CLUSTERS = 5
 MAX_ITERATIONS = 20
@@ -27,54 +31,103 @@ _ROWS_PER_PARTITION = 500_000
 _START_PASSES = (2, 8, 32)
 
 
-def training_points(scaled: DataFrame) -> DataFrame:
-    """The ``features`` in a layout that depends on the customers alone.
+@dataclass(frozen=True)
+class PersonaModel:
+    """Everything needed to place a customer: label indexes, scaling and centres, with the fitted sizes."""
+
+    space: FeatureSpace
+    centers: list[list[float]]
+    sizes: list[int]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model as a Parquet table of one row."""
+        schema = (
+            "labels map<string, array<string>>, deviations array<double>, "
+            "centers array<array<double>>, sizes array<bigint>"
+        )
+        row = (self.space.labels, self.space.deviations, self.centers, self.sizes)
+        write_table(small_table(spark, [row], schema), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PersonaModel":
+        """Load a model that ``save`` wrote."""
+        row = spark.read.parquet(path).first()
+        return cls(FeatureSpace(row.labels, row.deviations), row.centers, row.sizes)
+
+
+@contextmanager
+def training_vectors(points: DataFrame) -> Iterator[DataFrame]:
+    """The points as MLlib ``features``, cached in a layout that depends on the customers alone.
 
     The k-means start samples partition by partition, so a seed repeats a fit only on the same layout.
     """
-    partitions = max(_MIN_PARTITIONS, ceil(scaled.count() / _ROWS_PER_PARTITION))
-    laid_out = scaled.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    return laid_out.select("features")
+    partitions = max(_MIN_PARTITIONS, ceil(points.count() / _ROWS_PER_PARTITION))
+    laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    with cached(laid_out.select("point.*")) as coordinates:
+        yield coordinates.select(array_to_vector(F.array(*FEATURES)).alias("features"))
 
 
-def fit_kmeans(training: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> KMeansModel:
-    """Fit ``k`` centres to ``training_points``, starting afresh if a cluster needlessly ends up empty."""
-    estimator = partial(KMeans, k=k, maxIter=MAX_ITERATIONS, predictionCol="cluster", solver="row")
+def fit_kmeans(vectors: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> tuple[list[list[float]], list[int]]:
+    """The centres of ``k`` clusters and their sizes; fewer only if there are fewer distinct points."""
+    if vectors.isEmpty():
+        return [], []
     for attempt, passes in enumerate(_START_PASSES):
-        model = estimator(seed=seed + attempt, initSteps=passes).fit(training)
-        filled = np.count_nonzero(model.summary.clusterSizes)
-        if filled == k or filled == training.distinct().limit(k).count():
+        # The block solver fails when it finds fewer than k starting centres.
+        model = KMeans(k=k, maxIter=MAX_ITERATIONS, initSteps=passes, solver="row", seed=seed + attempt).fit(vectors)
+        sizes = model.summary.clusterSizes
+        if all(sizes) or np.count_nonzero(sizes) == vectors.distinct().limit(k).count():
             break
-    return model
-
+    centers = [center.tolist() for center in model.clusterCenters()]
+    return centers, sizes[: len(centers)]
 
-def fit_clusters(profile: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> PipelineModel:
-    """Fit label indexes, scaling and centres as one model that MLlib can save, load and apply.
 
-    ``profile`` is read several times, so pass a stored table.
-    """
+def fit_clusters(profile: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> PersonaModel:
+    """Fit label indexes, scaling and centres as one model. ``profile`` is read often, so it should be stored."""
     space = fit_feature_space(profile)
-    return PipelineModel([*space.stages, fit_kmeans(training_points(space.transform(profile)), k, seed)])
+    with training_vectors(scale_features(profile, space)) as vectors:
+        return PersonaModel(space, *fit_kmeans(vectors, k, seed))
 
 
-def assign_clusters(model: PipelineModel, profile: DataFrame) -> DataFrame:
+def assign_clusters(model: PersonaModel, profile: DataFrame) -> DataFrame:
     """Add each customer's ``point``, nearest ``cluster`` and ``squared_distance`` to its centre."""
-    *space, kmeans = model.stages
-    points = scale_features(profile, PipelineModel(space)).drop("features")
-    return with_nearest_center(points, np.array(kmeans.clusterCenters()))
+    return with_nearest_center(scale_features(profile, model.space), dict(enumerate(model.centers)))
 
 
-def cluster_centers(model: PipelineModel) -> DataFrame:
-    """A freshly fitted model's centres, one row per cluster and feature, scaled and in original units."""
-    *_, scaler, kmeans = model.stages
-    summary, deviations = kmeans.summary, scaler.std.toArray()
+def cluster_centers(spark: SparkSession, model: PersonaModel) -> DataFrame:
+    """A model's centres, one row per cluster and feature, scaled and in original units."""
     rows = [
-        (cluster, feature, float(value), float(value * deviation), size)
-        for cluster, (center, size) in enumerate(zip(kmeans.clusterCenters(), summary.clusterSizes, strict=False))
-        for feature, value, deviation in zip(FEATURES, center, deviations, strict=True)
+        (cluster, feature, value, value * deviation, size)
+        for cluster, (center, size) in enumerate(zip(model.centers, model.sizes, strict=True))
+        for feature, value, deviation in zip(FEATURES, center, model.space.deviations, strict=True)
     ]
     schema = "cluster int, feature string, center_scaled double, center_original double, size bigint"
-    return small_table(summary.predictions.sparkSession, rows, schema)
+    return small_table(spark, rows, schema)
+
+
+def compare_cluster_counts(
+    points: DataFrame, counts: Iterable[int], seed: int, keep: Callable[[int, DataFrame], object]
+) -> DataFrame:
+    """Fit each number of clusters in ``counts`` and rate the fits; ``is_best`` marks the best silhouette.
+
+    ``keep`` is called with each number and its assignments. The fits run side by side on one cached copy.
+    """
+
+    def try_count(vectors: DataFrame, k: int) -> tuple:
+        centers, _ = fit_kmeans(vectors, k, seed)
+        assigned = with_nearest_center(points, dict(enumerate(centers)))
+        keep(k, assigned.select("customer_id", "cluster"))
+        groups = summarize_groups(assigned, "cluster")
+        customers, silhouette = mean_silhouette(assigned, groups=groups).first()
+        sizes = groups.sizes.tolist() or [0]
+        return k, customers, groups.within_share, silhouette, min(sizes), max(sizes)
+
+    spark = points.sparkSession
+    with training_vectors(points) as vectors:
+        rows = run_together(spark, [partial(try_count, vectors, k) for k in counts])
+    measures = "within_share double, silhouette double, smallest_size bigint, largest_size bigint"
+    fits = small_table(spark, rows, f"k int, customer_count bigint, {measures}")
+    best = fits.sort(F.desc_nulls_last("silhouette"), "k").first()
+    return fits.withColumn("is_best", F.col("k") == best.k)
 
 
 def refine_clusters(points: DataFrame, start: str, iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -84,15 +137,13 @@ def refine_clusters(points: DataFrame, start: str, iterations: int = MAX_ITERATI
     takes no starting centres; here an iteration is one aggregation over ``points``, which should be stored.
     A cluster that loses all its members keeps its last centre.
     """
-    groups = summarize_groups(points, start)
-    labels, centers = groups.labels, groups.means
+    centers = dict(group_means(points, start))
     for _ in range(iterations - 1):
-        groups = summarize_groups(with_nearest_center(points, centers, labels), "cluster")
-        previous, centers = centers, centers.copy()
-        centers[[labels.index(label) for label in groups.labels]] = groups.means
-        if np.allclose(centers, previous, rtol=TIE_TOLERANCE, atol=0):
+        previous = list(centers.values())
+        centers.update(group_means(with_nearest_center(points, centers), "cluster"))
+        if np.allclose(list(centers.values()), previous, rtol=TIE_TOLERANCE, atol=0):
             break
-    return with_nearest_center(points, centers, labels)
+    return with_nearest_center(points, centers)
 
 
 def cluster_profile(assignments: DataFrame, label: str = "cluster") -> DataFrame:

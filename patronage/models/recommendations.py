@@ -8,6 +8,8 @@ categories, which Spark gathers in one pass, and has neither iterations nor a ra
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ MIN_BUYER_SHARE = 0.02
 # average of twenty categories per customer.
 MAX_CANDIDATES = 1_000
 _RIDGE_PER_CUSTOMER = 0.2
+# Later digits are floating-point error, which must not decide between equal scores.
+_SCORE_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -36,21 +40,24 @@ class Recommender:
 
     def offers(self, count: int = OFFERS) -> Column:
         """The best candidates outside a row's ``categories``, as (``product_category``, ``score``)."""
-        names = constant(self.candidates, "array<string>")
-        weights = constant(self.weights.tolist(), "array<array<double>>")
-        scores = F.aggregate(
-            F.array_intersect(names, "categories"),
-            F.array_repeat(F.lit(0.0), len(self.candidates)),
-            lambda total, owned: F.zip_with(
-                total, F.element_at(weights, F.array_position(names, owned).cast("int")), lambda a, b: a + b
-            ),
-        )
-        ranked = F.sort_array(F.transform(scores, lambda score, at: F.struct((-score).alias("loss"), at.alias("at"))))
-        untried = F.filter(ranked, lambda item: ~F.array_contains("categories", names[item["at"]]))
-        return F.transform(
-            F.slice(untried, 1, count),
-            lambda item: F.struct(names[item["at"]].alias("product_category"), (-item["loss"]).alias("score")),
-        )
+        candidates, weights = self.candidates, self.weights
+
+        @F.arrow_udf("array<struct<product_category: string, score: double>>")
+        def best_untried(sets: pa.Array) -> pa.Array:
+            names = pa.array(candidates, pa.string())
+            positions = pc.index_in(sets.flatten(), names)
+            owned = np.zeros((len(sets), len(names)), bool)
+            owned[sets.value_parent_indices().filter(positions.is_valid()), positions.drop_null()] = True
+
+            scores = np.where(owned, -np.inf, (owned @ weights).round(_SCORE_DIGITS))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            scores = np.take_along_axis(scores, best, axis=1)
+            is_offer = np.isfinite(scores)
+            columns = {"product_category": names.take(best[is_offer]), "score": scores[is_offer]}
+            offsets = np.append(0, is_offer.sum(axis=1).cumsum())
+            return pa.ListArray.from_arrays(offsets, pa.record_batch(columns).to_struct_array())
+
+        return best_untried("categories")
 
 
 def fit_recommender(sets: DataFrame, min_buyer_share: float = MIN_BUYER_SHARE) -> Recommender:

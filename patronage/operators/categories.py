@@ -69,7 +69,7 @@ def frequent_category_sets(transactions: DataFrame, min_support: float = 0.02) -
     """Every set of categories, of any size, that at least ``min_support`` of the buyers have all bought."""
     sets = materialize(category_sets(transactions, "customer_id").select("categories"), "category-sets")
     buyers = max(sets.count(), 1)
-    # FP-growth rounds support times rows up. Aiming half a row low makes that land on the exact count.
+    # FP-growth takes the ceiling of support times rows. Aiming half a row low lands on the exact count.
     support = max(minimum_count(min_support, buyers) - 0.5, 0) / buyers
     frequent = FPGrowth(itemsCol="categories", minSupport=support).fit(sets).freqItemsets
     return frequent.select(

@@ -18,6 +18,9 @@ TRANSACTION_LABELS = ("product_category", "payment_method")
 LOADED = "loaded"
 DUPLICATE = "duplicate"
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_HASHED_ROW = 80
+
 
 def data_quality_report(customers: DataFrame, transactions: DataFrame, *, as_of: date) -> DataFrame:
     """One row per check, with the rows checked and those that fail. A null fails only its null check."""
@@ -88,23 +91,31 @@ def unmatched_labels(transactions: DataFrame, spellings: DataFrame) -> DataFrame
     )
 
 
-def mark_duplicates(lines: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Turn the status of valid lines into ``loaded`` or ``duplicate``.
+def first_new_lines(lines: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The ``line_id`` of the first valid line of each ``key`` that is not in ``known``.
 
-    A line is loaded if its ``key`` is not in ``known`` and no valid line with a lower ``line_id`` has it.
-    Keys meet in an aggregation, which absorbs any number of copies, and the verdict returns by the
-    unique ``line_id``.
+    A feed is usually tiny beside the table that it extends. If its keys fit a broadcast, they sift the
+    table where it lies and only the matches are shuffled. Either way the keys then meet in an aggregation,
+    which absorbs any number of copies.
     """
-    is_valid = F.col("status") == VALID
-    claims = lines.where(is_valid).select(key, "line_id").unionByName(known.select(key), allowMissingColumns=True)
-    firsts = (
-        claims.groupBy(key)
-        .agg(F.min("line_id").alias("first_line"), F.bool_or(F.isnull("line_id")).alias("is_known"))
+    claims = lines.where(F.col("status") == VALID).select(key, "line_id")
+    (claim_bytes,) = claims.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
+    if claim_bytes <= MAX_BROADCAST_BYTES:
+        known = known.join(F.broadcast(claims.select(key)), key, "left_semi")
+    return (
+        claims.unionByName(known.select(key), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min("line_id").alias("line_id"), F.bool_or(F.isnull("line_id")).alias("is_known"))
         .where(~F.col("is_known"))
-        .select(F.col("first_line").alias("line_id"), F.lit(True).alias("is_first"))
+        .select("line_id")
     )
-    status = F.when(~is_valid, F.col("status")).when(F.col("is_first"), LOADED).otherwise(DUPLICATE)
-    return lines.join(firsts, "line_id", "left").withColumn("status", status).drop("is_first")
+
+
+def mark_duplicates(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Turn the status of the valid lines into ``loaded`` for ``first_new_lines``, else ``duplicate``."""
+    status = F.when(F.col("status") != VALID, F.col("status")).when(F.col("is_first"), LOADED).otherwise(DUPLICATE)
+    marked = lines.join(firsts.withColumn("is_first", F.lit(True)), "line_id", "left")
+    return marked.withColumn("status", status).drop("is_first")
 
 
 def _spelling(label: str) -> Column:

@@ -61,15 +61,17 @@ def load_signup_feed(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 def _load(parsed: DataFrame, known: DataFrame, fields: list[str], output: JobOutput) -> DataFrame:
     """Route parsed lines, whose first field is their key, and return all of them as stored."""
-    # Parsing is the costly step, and duplicates are found by reading the lines twice.
-    lines = quality.mark_duplicates(materialize(parsed, "parsed-lines"), known, key=fields[0])
+    # Parsing and the search among the known keys are the costly steps, and both outputs need them.
+    parsed = materialize(parsed, "parsed-lines")
+    firsts = materialize(quality.first_new_lines(parsed, known, key=fields[0]), "first-lines")
+    lines = quality.mark_duplicates(parsed, firsts)
     status = F.col("status")
     accepted = lines.where(status == quality.LOADED).select("line_id", *fields)
     rejected = lines.where(~status.isin(quality.LOADED, feeds.HEADER)).drop(*fields)
     loaded, quarantine = run_together(
         output.spark, [lambda: output.save("loaded", accepted), lambda: output.save("quarantine", rejected)]
     )
-    headers = lines.where(status == feeds.HEADER)
+    headers = parsed.where(status == feeds.HEADER)
     others = quarantine.select("line_id", "status").unionByName(headers.select("line_id", "status"))
     loaded = loaded.select("line_id", F.lit(quality.LOADED).alias("status"), *fields)
     return loaded.unionByName(others, allowMissingColumns=True)

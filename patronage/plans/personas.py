@@ -1,14 +1,10 @@
 """Jobs that group customers into personas by k-means, and that describe and use the groups."""
 
 from datetime import date
-from functools import partial
 
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.concurrency import run_together
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, SEED, Policy
 from patronage.functions.dates import month_end
 from patronage.models import features, geometry, personas
@@ -16,7 +12,7 @@ from patronage.models.personas import CLUSTERS
 from patronage.operators.categories import untried_favourites
 from patronage.plans.segments import segments_of
 from patronage.sources.shop import Shop
-from patronage.sources.storage import JobOutput, materialize, small_table
+from patronage.sources.storage import JobOutput, materialize
 
 
 def stored_profile(shop: Shop, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -63,7 +59,8 @@ def cluster_centers(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, k: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """Give the centre of each persona, feature by feature, both scaled and in everyday units."""
-    return personas.cluster_centers(personas.fit_clusters(stored_profile(Shop(spark, data_dir), as_of), k, seed))
+    model = personas.fit_clusters(stored_profile(Shop(spark, data_dir), as_of), k, seed)
+    return personas.cluster_centers(spark, model)
 
 
 def cluster_profile(
@@ -123,9 +120,9 @@ def assign_new_customers(
     output = JobOutput(spark, "assign_new_customers", output_dir)
     is_new = F.col("registration_date") > month_end(as_of, months_back=3)
     profile = stored_profile(Shop(spark, data_dir), as_of)
-    personas.fit_clusters(profile.where(~is_new), k, seed).write().overwrite().save(output.path("persona_model"))
+    personas.fit_clusters(profile.where(~is_new), k, seed).save(spark, output.path("persona_model"))
 
-    assigned = personas.assign_clusters(PipelineModel.load(output.path("persona_model")), profile)
+    assigned = personas.assign_clusters(personas.PersonaModel.load(spark, output.path("persona_model")), profile)
     columns = ["customer_id", is_new.alias("is_new"), "cluster", "squared_distance"]
     return output.save("cluster_assignments", assigned.select(columns))
 
@@ -163,22 +160,9 @@ def cluster_count_sweep(
     """
     output = JobOutput(spark, "cluster_count_sweep", output_dir)
     scaled = features.scale_features(stored_profile(Shop(spark, data_dir), as_of))
-    points = materialize(scaled.select("customer_id", "features", "point"), "points")
-    training = personas.training_points(points)
-
-    def try_count(k: int) -> tuple:
-        centers = np.array(personas.fit_kmeans(training, k, seed).clusterCenters())
-        assigned = geometry.with_nearest_center(points, centers)
-        output.save(f"sweep_assignments/k={k}", assigned.select("customer_id", "cluster"))
-        groups = geometry.summarize_groups(assigned, "cluster")
-        customers, silhouette = geometry.mean_silhouette(assigned, groups=groups).first()
-        return k, customers, groups.within_share, silhouette, int(groups.sizes.min()), int(groups.sizes.max())
-
-    fits = small_table(
-        spark,
-        run_together(spark, [partial(try_count, k) for k in range(2, max_k + 1)]),
-        "k int, customer_count bigint, within_share double, silhouette double, "
-        "smallest_size bigint, largest_size bigint",
-    )
-    best = fits.sort(F.desc_nulls_last("silhouette"), "k").first()
-    return fits.withColumn("is_best", F.col("k") == best.k)
+    points = materialize(scaled.select("customer_id", "point"), "points")
+
+    def keep(k: int, assignments: DataFrame) -> None:
+        output.save(f"sweep_assignments/k={k}", assignments)
+
+    return output.report("cluster_counts", personas.compare_cluster_counts(points, range(2, max_k + 1), seed, keep))

@@ -35,12 +35,10 @@ def parse_transaction_lines(feed: DataFrame) -> DataFrame:
     number as an id and could not tell a mistyped member from an absent one.
     """
     names = TRANSACTION.names
-    kinds = _with_json_object(feed, names).withColumn(
-        "_kind", F.struct(*(_json_kind(F.col("_object")[name]).alias(name) for name in names))
-    )
-    typed = kinds.withColumns({field.name: _typed_member(field) for field in TRANSACTION})
+    members = _with_json_object(feed, names).withColumns({f"_{field.name}": _member(field) for field in TRANSACTION})
+    typed = members.withColumns({field.name: _checked_value(field) for field in TRANSACTION})
 
-    present = {name: F.col("_kind")[name] != "VOID" for name in names}
+    present = {name: F.col(f"_{name}.kind") != "VOID" for name in names}
     status = (
         F.when(F.isnull("_object"), "malformed")
         .when(reduce(or_, (~present[name] for name in REQUIRED_MEMBERS)), "missing")
@@ -90,22 +88,22 @@ def _with_json_object(feed: DataFrame, members: list[str]) -> DataFrame:
     return elements.withColumn("_object", F.when(is_sealed, F.get("_elements", 0)))
 
 
-def _json_kind(member: Column) -> Column:
-    """The SQL type that a member was written as; ``VOID`` if it is absent or null."""
-    return F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
+def _member(field: StructField) -> Column:
+    """The ``kind`` that a member was written as, ``VOID`` if absent or null, and its converted ``value``."""
+    member = F.col("_object")[field.name]
+    value = member.try_cast("string" if isinstance(field.dataType, DateType) else field.dataType)
+    return F.struct(F.coalesce(F.schema_of_variant(member), F.lit("VOID")).alias("kind"), value.alias("value"))
 
 
-def _typed_member(field: StructField) -> Column:
-    """The member in its declared type; null if it is written as another type or is out of range."""
-    member, kind = F.col("_object")[field.name], F.col("_kind")[field.name]
+def _checked_value(field: StructField) -> Column:
+    """A ``_member`` in its declared type; null if it was written as another kind or is out of range."""
+    kind, value = F.col(f"_{field.name}.kind"), F.col(f"_{field.name}.value")
     if isinstance(field.dataType, IntegerType):
-        number = F.when(kind == "BIGINT", member.try_cast("int"))
-        return F.when(number.between(*INTEGER_RANGES[field.name]), number)
+        return F.when((kind == "BIGINT") & value.between(*INTEGER_RANGES[field.name]), value)
     if isinstance(field.dataType, DoubleType):
-        number = F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), member.try_cast("double"))
-        return F.when(F.abs(number) < float("inf"), number)
-    text = F.when(kind == "STRING", member.try_cast("string"))
-    return parse_iso_date(text) if isinstance(field.dataType, DateType) else text
+        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+        return F.when(is_number & (F.abs(value) < float("inf")), value)
+    return F.when(kind == "STRING", parse_iso_date(value) if isinstance(field.dataType, DateType) else value)
 
 
 def _unquote(field: Column) -> Column:

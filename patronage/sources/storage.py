@@ -3,7 +3,8 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -69,6 +70,15 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return table
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the passes within the block. Its lineage stays, so lost partitions are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that must be small, such as model parameters. Fails if it is not; never cuts it."""
     rows = df.take(max_rows + 1)

@@ -7,7 +7,7 @@ from patronage.functions.money import round_to_cents
 from patronage.sources.feeds import VALID, parse_transaction_lines
 from patronage.sources.schemas import TRANSACTION
 from patronage.sources.shop import Shop
-from patronage.sources.storage import JobOutput
+from patronage.sources.storage import JobOutput, cached
 from patronage.streaming.runner import append_batch, read_appended, run_stream
 
 
@@ -29,12 +29,9 @@ def stream_feed_ingest(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         is_valid = F.col("status") == VALID
-        batch.persist()
-        try:
+        with cached(batch):
             append_batch(batch.where(is_valid).drop("status", "raw_line"), output, "landing", batch_id)
             append_batch(batch.where(~is_valid).drop(*TRANSACTION.names), output, "quarantine", batch_id)
-        finally:
-            batch.unpersist()
 
     run_stream(lines, route, output, trigger_seconds=trigger_seconds)
     landed = read_appended(output, "landing").withColumn("status", F.lit(VALID))
