@@ -54,10 +54,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("--input", required=True, help="folder with the shop's tables")
+        parameters = inspect.signature(job).parameters
+        needs_input = parameters["data_dir"].default is inspect.Parameter.empty
+        command.add_argument("--input", required=needs_input, help="folder with the shop's tables")
         command.add_argument("--output", help="folder for the job's tables and reports")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
-        for option in inspect.signature(job).parameters.values():
+        for option in parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.name != "output_dir":
                 _add_option(command, option)
     return parser

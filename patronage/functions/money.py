@@ -38,7 +38,7 @@ def exact_sum(amount: ColumnOrName = "amount") -> Column:
 
 def mean_of_cents(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """A total in cents spread over ``count`` items, in currency units. Null if there are none."""
-    return F.try_divide(cents, as_column(count) * 100)
+    return F.try_divide(cents, as_column(count) * 100.0)
 
 
 def exact_mean(amount: ColumnOrName = "amount") -> Column:

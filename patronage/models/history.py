@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import HORIZON_DAYS, NO_PURCHASE_RECENCY
-from patronage.functions.money import from_cents, sum_cents
-from patronage.operators.profile import dated
+from patronage.functions.money import from_cents
+from patronage.operators.profile import daily_purchases
 
 # Whole weeks, so that a day a year earlier falls on the same weekday.
 YEAR_DAYS = 364
 _MONTH_DAYS = 30
 
+_VISIT_COUNTS = ("total_visits", "year_visits", "previous_visits", "month_visits")
+# The columns of `purchase_history` that `habit_features` reads.
+HABIT_COLUMNS = ("recency_days", "days_since_first", *_VISIT_COUNTS)
+
 
 def observe_on(customers: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Every ``customer_id`` once per ``cutoff``."""
@@ -29,8 +33,8 @@ def purchase_history(
     purchases dated on or before it, and ``previous_*`` covers one horizon back. Purchases are reduced to
     days first, so the calendar bounds the work for any one customer.
     """
-    visits = dated(transactions).groupBy("customer_id", "transaction_date").agg(sum_cents().alias("cents"))
-    days_ago = F.datediff("cutoff", "transaction_date")
+    visits = daily_purchases(transactions).withColumnRenamed("customer_id", "visitor")
+    days_ago = F.datediff("cutoff", "day")
     periods = {
         "total": days_ago >= 0,
         "year": days_ago.between(0, YEAR_DAYS - 1),
@@ -45,7 +49,8 @@ def purchase_history(
     for period, inside in periods.items():
         measures.append(F.count_if(inside).alias(f"{period}_visits"))
         measures.append(from_cents(F.sum(F.when(inside, F.col("cents")).otherwise(0))).alias(f"{period}_spend"))
-    return observations.join(visits, "customer_id", "left").groupBy("customer_id", "cutoff").agg(*measures)
+    in_reach = (F.col("customer_id") == F.col("visitor")) & (days_ago >= -horizon_days)
+    return observations.join(visits, in_reach, "left").groupBy("customer_id", "cutoff").agg(*measures)
 
 
 def habit_features() -> dict[str, Column]:
@@ -55,5 +60,5 @@ def habit_features() -> dict[str, Column]:
     # The usual gap starts from one month, so that a single visit has one too.
     usual_gap = (F.zeroifnull(tenure - F.col("recency_days")) + _MONTH_DAYS) / F.greatest("total_visits", F.lit(1))
     measures = {"recency": recency, "tenure": tenure, "gaps_missed": recency / usual_gap}
-    measures |= {name: F.col(name) for name in ("total_visits", "year_visits", "previous_visits", "month_visits")}
+    measures |= {name: F.col(name) for name in _VISIT_COUNTS}
     return {name: F.log1p(measure) for name, measure in measures.items()}

@@ -16,6 +16,9 @@ from patronage.models.linear import fit_linear
 from patronage.operators.profile import dated
 from patronage.sources.storage import materialize
 
+# In training, spend counts up to this multiple of a buyer's pace, so one mistyped amount cannot lift everyone.
+_MAX_PACE_FACTOR = 200.0
+
 
 def predict_churn(
     customers: DataFrame, transactions: DataFrame, *, cutoff: date, horizon_days: int = HORIZON_DAYS
@@ -45,7 +48,8 @@ def predict_spend(
     typical_visit = round(typical_visit, 2)
     pace = (spent + typical_visit) * horizon_days / (F.col("days_since_first") + horizon_days)
     features = _features(cutoff) | {"visit_size": F.tanh(F.log1p(spent / F.col("total_visits") / typical_visit))}
-    model = fit_linear(training, features, F.greatest("later_spend", F.lit(0.0)) / pace, "poisson")
+    factor = F.least(F.greatest("later_spend", F.lit(0.0)) / pace, F.lit(_MAX_PACE_FACTOR))
+    model = fit_linear(training, features, factor, "poisson")
     return current.select(
         "customer_id",
         "previous_spend",

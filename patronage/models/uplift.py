@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.history import habit_features, observe_on, purchase_history
+from patronage.models.history import HABIT_COLUMNS, habit_features, observe_on, purchase_history
 from patronage.models.linear import LinearModel, fit_linear
 from patronage.operators.campaigns import CONVERSION_DAYS, contact_outcomes, conversion_rates
 from patronage.operators.profile import dated
@@ -57,7 +57,7 @@ def experiments_and_customers(
 
     moment = ["customer_id", "cutoff"]
     moments = outcomes.select(moment).distinct().unionByName(observe_on(customers, [as_of]))
-    history = materialize(purchase_history(moments, known), "history")
+    history = materialize(purchase_history(moments, known).select(*moment, *HABIT_COLUMNS), "history")
     return outcomes.join(history, moment), history.where(F.col("cutoff") == as_of)
 
 

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from patronage.config import DEFAULT_POLICY, SEED, Policy
 from patronage.functions.draws import Draws
+from patronage.functions.money import from_cents
 from patronage.operators.churn import is_high_value_at_risk
-from patronage.operators.profile import purchase_days
+from patronage.operators.profile import daily_purchases, purchase_days
 from patronage.operators.ranking import with_rows_before
+from patronage.operators.skew import salted_join
+from patronage.operators.timeline import as_of_join
 
 # A message counts as converted if its customer buys within this many days after the day it went out.
 CONVERSION_DAYS = 14
@@ -88,22 +91,42 @@ def campaign_lift(contacts: DataFrame, transactions: DataFrame, days: int = CONV
     return rates.withColumn("lift", F.try_divide("sent_rate", "holdout_rate"))
 
 
+def last_touch_revenue(contacts: DataFrame, transactions: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+    """Sales by the campaign and channel of the last message sent to the buyer 1 to ``days`` days before.
+
+    Each sale is credited once. Those that followed no message share the row with a null campaign.
+    """
+    message = F.struct("contacted_at", "contact_id", "campaign", "channel")
+    messages = (
+        contacts.where(F.isnotnull("customer_id") & ~F.col("is_holdout"))
+        .groupBy("customer_id", F.date_add(F.to_date("contacted_at"), 1).alias("day"))
+        .agg(F.max(message).alias("message"))
+    )
+    sales = as_of_join(daily_purchases(transactions.where(F.col("amount") > 0)), messages, "message")
+    is_fresh = F.datediff("day", F.to_date("message.contacted_at")) <= days
+    return (
+        sales.withColumn("message", F.when(is_fresh, F.col("message")))
+        .groupBy("message.campaign", "message.channel")
+        .agg(F.sum("purchases").alias("transaction_count"), from_cents(F.sum("cents")).alias("revenue"))
+    )
+
+
 def responses(messages: DataFrame, purchases: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
     """Match each message with its customer's purchases received in the ``days`` after it.
 
     The join key includes the period of that length in which the purchase arrived. A message can only
-    reach its own period and the next, so a busy account is split over time and its messages are never
-    compared with all of its purchases.
+    reach its own period and the next, so it is never compared with all of an account's purchases. Busy
+    accounts are salted as well, since a live batch lies within a single period.
     """
 
     def period(instant: str) -> Column:
         return F.floor(F.unix_date(F.to_date(instant)) / days)
 
-    reach = F.array(period("contacted_at"), period("contacted_at") + 1)
+    arrivals = purchases.withColumn("period", period("received_at"))
+    reaches = messages.withColumn("period", F.explode(F.array(period("contacted_at"), period("contacted_at") + 1)))
     deadline = F.col("contacted_at") + F.make_dt_interval(F.lit(days))
     return (
-        purchases.withColumn("period", period("received_at"))
-        .join(messages.withColumn("period", F.explode(reach)), ["customer_id", "period"])
+        salted_join(arrivals, reaches, ["customer_id", "period"])
         .where((F.col("received_at") > F.col("contacted_at")) & (F.col("received_at") <= deadline))
         .select("contact_id", "transaction_id", "campaign", "customer_id", "amount")
     )

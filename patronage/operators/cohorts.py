@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.config import HORIZON_DAYS
 from patronage.functions.dates import month_end, month_label, month_number, month_number_of
 from patronage.functions.money import from_cents, mean_of_cents, sum_cents
-from patronage.operators.profile import dated
+from patronage.operators.profile import dated, purchase_days
 from patronage.operators.skew import salted_join
 
 
@@ -19,7 +20,7 @@ def registration_cohort(customers: DataFrame) -> DataFrame:
 def cohort_transactions(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every purchase of a known customer, tagged with that customer's cohort."""
     cohorts = registration_cohort(customers).select("customer_id", "cohort_month")
-    return salted_join(transactions, cohorts, "customer_id")
+    return salted_join(transactions, cohorts, ["customer_id"])
 
 
 def cohort_metrics(profile: DataFrame) -> DataFrame:
@@ -76,3 +77,29 @@ def cohort_retention(customers: DataFrame, transactions: DataFrame, *, as_of: da
         from_cents("cents").alias("revenue"),
         mean_of_cents(cents_so_far, "cohort_size").alias("cumulative_value"),
     )
+
+
+def repeat_purchase_funnel(
+    customers: DataFrame, transactions: DataFrame, *, as_of: date, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Per cohort, who bought within ``days`` of registering, and who came back within ``days`` of that.
+
+    The fixed periods make old and young cohorts comparable, once ``is_complete`` says that both have run
+    out for every member. Purchases dated before the registration are left out.
+    """
+    members = registration_cohort(customers.where(F.col("registration_date") <= as_of))
+    visits = members.join(purchase_days(dated(transactions, until=as_of)), "customer_id", "left").withColumn(
+        "days", F.filter("days", lambda day: day >= F.col("registration_date"))
+    )
+    to_first = F.datediff(F.get("days", 0), "registration_date")
+    to_repeat = F.datediff(F.get("days", 1), F.get("days", 0))
+    bought = to_first <= days
+    came_back = bought & (to_repeat <= days)
+    return visits.groupBy("cohort_month").agg(
+        F.count("*").alias("cohort_size"),
+        F.count_if(bought).alias("first_buyers"),
+        F.count_if(came_back).alias("repeat_buyers"),
+        F.avg(F.when(bought, to_first)).alias("avg_days_to_first"),
+        F.avg(F.when(came_back, to_repeat)).alias("avg_days_to_repeat"),
+        (F.date_add(F.max("registration_date"), 2 * days) <= as_of).alias("is_complete"),
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import first_midnight, hour_number, month_label, month_number
-from patronage.functions.money import from_cents, sum_cents
-from patronage.operators.profile import dated
+from patronage.functions.money import from_cents
+from patronage.operators.profile import daily_purchases
+from patronage.operators.timeline import as_of_join
 
 
 def membership_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -37,23 +38,10 @@ def membership_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def revenue_by_membership_at_purchase(
     customers: DataFrame, updates: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    """Monthly purchases and revenue by the level that the buyer held at 00:00 on the day of purchase.
-
-    This is an as-of join done as a merge: states and purchases are both reduced to one row per customer
-    and day, put on one timeline, and each day's purchases take the last state before them.
-    """
+    """Monthly purchases and revenue by the level that the buyer held at 00:00 on the day of purchase."""
     states = _states(customers, updates, first_midnight("changed_at")).withColumnRenamed("since", "day")
-    purchases = (
-        dated(transactions)
-        .groupBy("customer_id", F.col("transaction_date").alias("day"))
-        .agg(F.count("*").alias("purchases"), sum_cents().alias("cents"))
-    )
-    timeline = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"), F.asc_nulls_first("purchases"))
-    state = F.last("state", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     totals = (
-        purchases.unionByName(states, allowMissingColumns=True)
-        .withColumn("state", state)
-        .where(F.isnotnull("purchases"))
+        as_of_join(daily_purchases(transactions), states, "state")
         .groupBy(
             month_number("day").alias("purchase_month"),
             F.coalesce("state.is_member", F.lit(False)).alias("is_member"),

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from patronage.config import NO_PURCHASE_RECENCY
 from patronage.functions import ColumnOrName
 from patronage.functions.dates import is_weekend
-from patronage.functions.money import from_cents, mean_of_cents, to_cents
+from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents
 from patronage.functions.scores import category_diversity, purchase_frequency, recency_days
 
 # How the totals of two sets of purchases give those of both together.
@@ -33,10 +34,12 @@ _ZERO_WITHOUT_PURCHASES = (
 
 def purchase_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The fixed-width totals of the purchases in each group. Spark drops those that nothing reads."""
+    # Decimal amounts are exact already, and may exceed what a 64-bit count of cents holds.
+    is_decimal = isinstance(transactions.schema["amount"].dataType, DecimalType)
     return transactions.groupBy(*keys).agg(
         F.count("*").alias("total_transactions"),
         F.count("amount").alias("priced_transactions"),
-        F.sum(to_cents("amount")).alias("spent_cents"),
+        F.sum(F.col("amount") * 100 if is_decimal else to_cents("amount")).alias("spent_cents"),
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
         F.sum(is_weekend("transaction_date")).alias("weekend_purchases"),
@@ -107,6 +110,12 @@ def purchase_days(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_purchases(transactions: DataFrame) -> DataFrame:
+    """The number of ``purchases`` and their ``cents`` per customer id and ``day``."""
+    by_day = dated(transactions).groupBy("customer_id", F.col("transaction_date").alias("day"))
+    return by_day.agg(F.count("*").alias("purchases"), sum_cents().alias("cents"))
+
+
 def dated(transactions: DataFrame, *, since: date | None = None, until: date | None = None) -> DataFrame:
     """The purchases that have a date, within the given bounds. Both bounds are included."""
     day = F.col("transaction_date")

@@ -5,14 +5,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.money import from_cents, to_cents
+from patronage.operators.ranking import value_ranks
 from patronage.sources.feeds import VALID
 from patronage.sources.schemas import TRANSACTION
+from patronage.sources.storage import materialize
 
 # The values that are expected. Ranges include both ends.
 EXPECTED_AGES = (18, 75)
 EXPECTED_QUANTITIES = (1, 10)
 HOURS = (0, 23)
 
+# A slipped decimal point gives a factor of 100, and this catches it even on a cheap item.
+OUTLIER_FACTOR = 20
+
 TRANSACTION_LABELS = ("product_category", "payment_method")
 
 LOADED = "loaded"
@@ -53,6 +59,37 @@ def data_quality_report(customers: DataFrame, transactions: DataFrame, *, as_of:
     )
 
 
+def amount_outliers(transactions: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The distinct purchases and refunds whose unit price is at least ``factor`` times their category's median.
+
+    The median is exact, the lower one if there are two, and unlike a mean it is not moved by the outliers
+    themselves. Unit prices are in whole cents; without a usable quantity, a purchase counts as one unit.
+    """
+    unit_cents = F.floor(F.abs(to_cents()) / F.greatest("quantity", F.lit(1)))
+    # As a struct, the null category matches itself in the join.
+    priced = transactions.withColumns({"category": F.struct("product_category"), "unit_cents": unit_cents})
+    priced = priced.where(F.col("unit_cents") > 0)
+    medians = (
+        value_ranks(priced, "unit_cents", ["product_category"])
+        .where("2 * rows_before < rows_total AND 2 * (rows_before + rows) >= rows_total")
+        .select(F.struct("product_category").alias("category"), F.col("unit_cents").alias("median_cents"))
+    )
+    # Stored, the medians have a known size, so the planner broadcasts them if they are small.
+    return (
+        priced.join(materialize(medians, "medians"), "category")
+        .where(F.col("unit_cents") >= factor * F.col("median_cents"))
+        .select(
+            "transaction_id",
+            "customer_id",
+            "product_category",
+            "amount",
+            from_cents("unit_cents").alias("unit_price"),
+            from_cents("median_cents").alias("median_unit_price"),
+        )
+        .distinct()
+    )
+
+
 def clean_transactions(transactions: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each transaction once, with proper labels and with impossible hours and quantities blanked.
 

@@ -17,21 +17,21 @@ def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", min_rows: int = HOT_KEY_ROWS
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner", min_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Inner or left join of ``facts`` to ``dimension``, with each hot key spread over many tasks.
+    """Inner or left join of ``facts`` to ``dimension``, with each hot value of the first key spread out.
 
-    Facts of a hot key are salted by the partition that they come from, and its dimension row is repeated
+    Facts of a hot key are salted by the partition that they come from, and its dimension rows are repeated
     for every salt. That salt splits even identical rows, and a retried task hands out the same one.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    hot = hot_keys(facts, key, min_rows)
+    hot = hot_keys(facts, keys[0], min_rows)
     if not hot:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, keys, how)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(keys[0]).isin(hot)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

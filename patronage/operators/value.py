@@ -1,12 +1,14 @@
 """Where the revenue comes from: which customers, and which kinds of customer."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.config import DEFAULT_POLICY, Policy
 from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents
 from patronage.operators.churn import is_high_risk
-from patronage.operators.profile import purchase_totals
+from patronage.operators.profile import dated, purchase_totals
 from patronage.operators.ranking import value_ranks
 
 AGE_BAND_YEARS = 10
@@ -48,6 +50,45 @@ def revenue_concentration(profile: DataFrame) -> DataFrame:
     return hundredths.withColumns({"revenue": from_cents("cents"), "cumulative_share": share}).drop("cents")
 
 
+def revenue_bridge(transactions: DataFrame, *, as_of: date) -> DataFrame:
+    """The change in revenue between the last two twelve-month periods, by how each customer moved.
+
+    Buyers are new, reactivated or lost, or they grew, shrank or held steady. Purchases without a customer
+    are ``anonymous``, so the rows add up to the shop's totals.
+    """
+    day = F.col("transaction_date")
+    is_current = day > F.add_months(F.lit(as_of), -12)
+    is_older = day <= F.add_months(F.lit(as_of), -24)
+    buyers = (
+        dated(transactions, until=as_of)
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.when(is_current, F.zeroifnull(to_cents()))).alias("current"),
+            F.sum(F.when(~is_current & ~is_older, F.zeroifnull(to_cents()))).alias("previous"),
+            F.bool_or(is_older).alias("bought_before"),
+        )
+    )
+    movement = (
+        F.when(F.isnull("customer_id"), "anonymous")
+        .when(F.isnull("current"), "lost")
+        .when(F.isnull("previous"), F.when(F.col("bought_before"), "reactivated").otherwise("new"))
+        .when(F.col("current") > F.col("previous"), "grew")
+        .when(F.col("current") < F.col("previous"), "shrank")
+        .otherwise("steady")
+    )
+    previous, current = (F.zeroifnull(F.sum(period)) for period in ("previous", "current"))
+    return (
+        buyers.dropna(how="all", subset=["previous", "current"])
+        .groupBy(movement.alias("movement"))
+        .agg(
+            F.count("customer_id").alias("customer_count"),
+            from_cents(previous).alias("previous_revenue"),
+            from_cents(current).alias("current_revenue"),
+            from_cents(current - previous).alias("revenue_change"),
+        )
+    )
+
+
 def demographic_value_cube(profile: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Customers, buyers, risk and spend for every subset of ``CUBE_DIMENSIONS``.
 

@@ -52,6 +52,12 @@ def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_lift(shop.read("campaign_contacts"), shop.transactions)
 
 
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each sale to the last message of the two weeks before it, to compare campaigns and channels."""
+    shop = Shop(spark, data_dir)
+    return campaigns.last_touch_revenue(shop.read("campaign_contacts"), shop.transactions)
+
+
 def campaign_uplift_scores(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = ANALYSIS_DATE
 ) -> DataFrame:

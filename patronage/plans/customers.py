@@ -94,6 +94,11 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.revenue_concentration(_profile(Shop(spark, data_dir), ANALYSIS_DATE))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Explain the year's change in revenue by customers won, lost, won back, growing and shrinking."""
+    return value.revenue_bridge(Shop(spark, data_dir).transactions, as_of=as_of)
+
+
 def top_customers_by_category(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Name the biggest spenders of each product category."""
     shop = Shop(spark, data_dir)

@@ -28,6 +28,11 @@ def data_quality_report(spark: SparkSession, data_dir: str, *, as_of: date = ANA
     return quality.data_quality_report(shop.customers, shop.transactions, as_of=as_of)
 
 
+def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List purchases priced far above their category, likely keying errors that inflate a customer's spend."""
+    return quality.amount_outliers(Shop(spark, data_dir).transactions)
+
+
 def clean_transactions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save ``clean_transactions``: no copies, proper labels, and no impossible hours or quantities.
 
@@ -45,7 +50,7 @@ def load_transaction_feed(spark: SparkSession, data_dir: str, *, output_dir: str
     Returns every line's status, with the purchase if it was loaded. A rerun replaces both tables.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "load_transaction_feed", output_dir)
-    lines = feeds.parse_transaction_lines(shop.read("transaction_feed"))
+    lines = feeds.parse_transaction_lines(feeds.spread_lines(shop.read("transaction_feed")))
     return _load(lines, shop.transactions, TRANSACTION.names, output)
 
 
@@ -56,7 +61,8 @@ def load_signup_feed(spark: SparkSession, data_dir: str, *, output_dir: str | No
     A rerun replaces both.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "load_signup_feed", output_dir)
-    return _load(feeds.parse_signup_lines(shop.read("signup_feed")), shop.customers, CUSTOMER.names, output)
+    lines = feeds.parse_signup_lines(feeds.spread_lines(shop.read("signup_feed")))
+    return _load(lines, shop.customers, CUSTOMER.names, output)
 
 
 def _load(parsed: DataFrame, known: DataFrame, fields: list[str], output: JobOutput) -> DataFrame:

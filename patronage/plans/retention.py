@@ -102,3 +102,9 @@ def cohort_retention(spark: SparkSession, data_dir: str, *, as_of: date = ANALYS
     """Follow each cohort month by month: the share who bought, and the revenue per member so far."""
     shop = Shop(spark, data_dir)
     return cohorts.cohort_retention(shop.customers, shop.transactions, as_of=as_of)
+
+
+def repeat_purchase_funnel(spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
+    """Show how many of each cohort's sign-ups became buyers and then repeat buyers, and how quickly."""
+    shop = Shop(spark, data_dir)
+    return cohorts.repeat_purchase_funnel(shop.customers, shop.transactions, as_of=as_of)

@@ -2,7 +2,7 @@ WITH measures AS (
     SELECT c_custkey AS customer_id,
            coalesce(DATE '2001-08-01' - max(o_orderdate)::DATE, 999)::INT AS recency_days,
            count(o_custkey) AS total_transactions,
-           coalesce(sum(TRY_CAST(o_totalprice::VARCHAR AS DECIMAL(18, 2))), 0)::DOUBLE AS total_spent
+           coalesce(sum(TRY_CAST(o_totalprice::VARCHAR AS DECIMAL(38, 2))), 0)::DOUBLE AS total_spent
     FROM customer
     LEFT JOIN orders ON o_custkey = c_custkey
     GROUP BY c_custkey

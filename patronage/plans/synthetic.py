@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.config import ANALYSIS_DATE, SEED
+from patronage.operators.summary import table_counts
 from patronage.sources import synthetic
 from patronage.sources.shop import Shop
+from patronage.sources.storage import JobOutput
 
 
 def generate_customers(
@@ -36,3 +39,31 @@ def generate_transactions(
     rows = shop.transactions.count() if rows is None else rows
     customers = shop.customers.count() if customers is None else customers
     return synthetic.generate_transactions(spark, rows, customers=customers, seed=seed, as_of=as_of)
+
+
+def generate_shop(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    *,
+    output_dir: str | None = None,
+    rows: int | None = None,
+    customers: int | None = None,
+    seed: int = SEED,
+    as_of: date = ANALYSIS_DATE,
+) -> DataFrame:
+    """Save synthetic customers and purchases as a shop folder that the other jobs can read.
+
+    Sizes that are not given are those of the shop in ``data_dir`` or, without one, a million customers and
+    five million purchases. Returns the row counts.
+    """
+    output, model = JobOutput(spark, "generate_shop", output_dir), data_dir and Shop(spark, data_dir)
+    if customers is None:
+        customers = model.customers.count() if model else synthetic.CUSTOMERS
+    if rows is None:
+        rows = model.transactions.count() if model else synthetic.TRANSACTIONS
+    members = synthetic.generate_customers(spark, customers, seed=seed, as_of=as_of)
+    purchases = synthetic.generate_transactions(spark, rows, customers=customers, seed=seed, as_of=as_of)
+    delivered = purchases.withColumn("received_at", F.col("transaction_date").cast("timestamp_ntz"))
+    return table_counts(
+        output.save("shop_customers.parquet", members), output.save("shop_transactions.parquet", delivered)
+    )

@@ -2,7 +2,7 @@
 
 Both parsers keep the feed's own columns, add one typed column per schema field, and add a ``status``:
 the first of ``malformed``, ``missing`` and ``invalid`` that applies, else ``valid``. The typed columns
-mean something only on valid lines. No line is dropped and nothing is shuffled.
+mean something only on valid lines. No line is dropped.
 """
 
 from functools import reduce
@@ -28,6 +28,11 @@ _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _CSV_RECORD = r"\A" + ",".join([_CSV_FIELD] * len(CUSTOMER)) + r"\z"
 
 
+def spread_lines(feed: DataFrame) -> DataFrame:
+    """Deal the lines out evenly. Parsing costs far more than this shuffle, and one file may hold most of them."""
+    return feed.repartition("line_id")
+
+
 def parse_transaction_lines(feed: DataFrame) -> DataFrame:
     """Parse ``raw_line`` as one JSON object with the members of a transaction.
 

@@ -1,6 +1,7 @@
 """A keyed Parquet table that jobs update batch by batch, safely across stops and restarts."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,15 +37,15 @@ class StoredTable:
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        return [version.batch for version in self._versions()]
+        return [version.batch for version in self._versions]
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return bool(self._versions())
+        return bool(self._versions)
 
     def read(self, through: str | None = None) -> DataFrame:
         """The table as it is now, or as it was right after the batch called ``through``."""
-        versions = self._versions()
+        versions = self._versions
         if not versions:
             raise FileNotFoundError(f"no batch has been applied to {self.path}")
         if through is not None:
@@ -69,10 +70,9 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, which replace the stored rows with the same keys."""
-        versions = self._versions()
-        if not versions:
+        if not self.exists():
             self.replace(rows, batch)
-        elif len(_since_full(versions)) > MAX_CHANGE_VERSIONS:
+        elif len(_since_full(self._versions)) > MAX_CHANGE_VERSIONS:
             self.replace(self._overlay(self.read(), rows), batch)
         else:
             self._commit(rows, "changes", batch)
@@ -87,13 +87,16 @@ class StoredTable:
         return _without(table, changed, self.keys).unionByName(changed.select(*table.columns))
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        versions = self._versions()
-        if batch is not None and any(version.batch == batch for version in versions):
+        if batch in self.batches():
             return
-        number = versions[-1].number + 1 if versions else 0
-        rows.write.mode("overwrite").parquet(f"{self.path}/{number:09d}-{kind}-{batch or 'unnamed'}")
+        number, name = self._versions[-1].number + 1 if self.exists() else 0, batch or "unnamed"
+        folder = f"{self.path}/{number:09d}-{kind}-{name}"
+        rows.write.mode("overwrite").parquet(folder)
+        self._versions.append(_Version(number, kind == "full", name, folder))
 
+    @cached_property
     def _versions(self) -> list[_Version]:
+        """The finished versions, oldest first. They are listed once; ``_commit`` keeps the list current."""
         versions = []
         for marker in find_paths(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")

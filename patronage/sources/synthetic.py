@@ -24,12 +24,16 @@ AMOUNT_CENTS = (1_000, 50_000)
 QUANTITIES = (1, 10)
 HOURS = (0, 23)
 
+# The default table sizes.
+CUSTOMERS = 1_000_000
+TRANSACTIONS = 5_000_000
+
 ROWS_PER_TASK = 5_000_000
 
 
 def generate_customers(
     spark: SparkSession,
-    rows: int = 1_000_000,
+    rows: int = CUSTOMERS,
     *,
     seed: int = SEED,
     as_of: date = ANALYSIS_DATE,
@@ -50,9 +54,9 @@ def generate_customers(
 
 def generate_transactions(
     spark: SparkSession,
-    rows: int = 5_000_000,
+    rows: int = TRANSACTIONS,
     *,
-    customers: int = 1_000_000,
+    customers: int = CUSTOMERS,
     seed: int = SEED,
     as_of: date = ANALYSIS_DATE,
     partitions: int | None = None,

@@ -44,11 +44,12 @@ def stream_campaign_conversions(
     def match(batch: DataFrame, batch_id: int) -> None:
         new_messages = sent.admit(batch.where(F.isnotnull("contact_id")), batch_id)
         new_purchases = bought.admit(batch.where(F.isnotnull("transaction_id")), batch_id)
-        matches = responses(new_messages, new_purchases)
-        if batch_id > 0:
+        if batch_id == 0:
+            matches = responses(new_messages, new_purchases)
+        else:
             old_messages = sent.earlier(batch_id, _shifted(days_of(new_purchases), range(-RESPONSE_DAYS, 1)))
             old_purchases = bought.earlier(batch_id, _shifted(days_of(new_messages), range(RESPONSE_DAYS + 1)))
-            matches = matches.union(responses(old_messages, new_purchases))
+            matches = responses(old_messages.union(new_messages), new_purchases)
             matches = matches.union(responses(new_messages, old_purchases))
         append_batch(matches, output, "conversions", batch_id)
 

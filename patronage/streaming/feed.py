@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.money import round_to_cents
-from patronage.sources.feeds import VALID, parse_transaction_lines
+from patronage.sources.feeds import VALID, parse_transaction_lines, spread_lines
 from patronage.sources.schemas import TRANSACTION
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput, cached
@@ -25,15 +25,15 @@ def stream_feed_ingest(
     uploads can be reconciled. Repeated transaction ids are left for the load to find.
     """
     output = JobOutput(spark, "stream_feed_ingest", output_dir)
-    lines = parse_transaction_lines(Shop(spark, data_dir).stream("transaction_feed", files_per_batch))
+    feed = Shop(spark, data_dir).stream("transaction_feed", files_per_batch)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         is_valid = F.col("status") == VALID
-        with cached(batch):
-            append_batch(batch.where(is_valid).drop("status", "raw_line"), output, "landing", batch_id)
-            append_batch(batch.where(~is_valid).drop(*TRANSACTION.names), output, "quarantine", batch_id)
+        with cached(parse_transaction_lines(spread_lines(batch))) as lines:
+            append_batch(lines.where(is_valid).drop("status", "raw_line"), output, "landing", batch_id)
+            append_batch(lines.where(~is_valid).drop(*TRANSACTION.names), output, "quarantine", batch_id)
 
-    run_stream(lines, route, output, trigger_seconds=trigger_seconds)
+    run_stream(feed, route, output, trigger_seconds=trigger_seconds)
     landed = read_appended(output, "landing").withColumn("status", F.lit(VALID))
     return (
         landed.unionByName(read_appended(output, "quarantine"), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """A table of the events that a stream has delivered, to recognize copies and to look back in."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,18 +31,20 @@ class Ledger:
             fresh = fresh.join(self.earlier(batch_id, days_of(events)), self.key, "left_anti")
         filed = fresh.withColumns({"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id)})
         replace_partitions(filed.hint("rebalance", "month"), self.path, ["month", "batch_id"])
-        return self._read("*", lambda number: number == batch_id)
+        return self._read(find_paths(self.spark, f"{self.path}/month=*/batch_id={batch_id}"))
 
     def earlier(self, batch_id: int, days: Collection[date]) -> DataFrame:
         """The events on the given days that batches before ``batch_id`` brought."""
-        months = ",".join(sorted({day.replace(day=1).isoformat() for day in days}))
-        events = self._read(f"{{{months}}}", lambda number: number < batch_id)
-        return events.where(F.col("day").isin(list(days)))
-
-    def _read(self, months: str, is_wanted: Callable[[int], bool]) -> DataFrame:
-        folders = find_paths(self.spark, f"{self.path}/month={months}/batch_id=*")
-        wanted = [folder for folder in folders if is_wanted(int(folder.rpartition("=")[2]))]
-        return self.spark.read.schema(self.schema).parquet(*wanted)
+        folders = [
+            folder
+            for month in sorted({day.replace(day=1) for day in days})
+            for folder in find_paths(self.spark, f"{self.path}/month={month}/batch_id=*")
+            if int(folder.rpartition("=")[2]) < batch_id
+        ]
+        return self._read(folders).where(F.col("day").isin(list(days)))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _with_day(self, events: DataFrame) -> DataFrame:
         return events.withColumn("day", F.to_date(self.instant))

@@ -46,3 +46,8 @@ def odd_shop(tmp_path_factory):
 def idle_shop(tmp_path_factory):
     """Customers, and no rows in any other table."""
     return write_shop(tmp_path_factory.mktemp("idle"), shop_customers=odd_tables()["shop_customers"])
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("empty"))

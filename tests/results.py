@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from patronage.sources.schemas import TABLES
 from patronage.statements import statements
@@ -29,8 +29,7 @@ def stated(job, shop):
 
 def by_customer(table):
     """An Arrow table or DataFrame as a pandas frame, indexed and sorted by customer."""
-    arrow = table.toArrow() if hasattr(table, "toArrow") else table
-    return arrow.to_pandas().set_index("customer_id").sort_index()
+    return _to_arrow(table).to_pandas().set_index("customer_id").sort_index()
 
 
 def rows_of(table, ordered=False):
@@ -40,16 +39,23 @@ def rows_of(table, ordered=False):
     return rows if ordered else sorted(rows, key=lambda row: [(row[at] is None, row[at]) for at in positions])
 
 
-def assert_same(df, expected, ordered=False):
-    """The DataFrame has the columns, types and rows of the Arrow table."""
-    actual = df.toArrow()
+def assert_same(table, expected, ordered=False):
+    """A DataFrame or Arrow table has the columns, types and rows of the expected Arrow table."""
+    actual = _to_arrow(table)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual, ordered), rows_of(expected, ordered), strict=True):
         if got != wanted:
-            close = [pytest.approx(value, rel=1e-10, abs=1e-10) if isinstance(value, float) else value for value in wanted]
-            assert list(got) == close
+            assert got == tuple(map(_close_if_float, wanted))
+
+
+def _to_arrow(table):
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def _close_if_float(value):
+    return pytest.approx(value, rel=1e-10, abs=1e-10) if isinstance(value, float) else value
 
 
 @contextmanager

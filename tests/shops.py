@@ -149,6 +149,7 @@ def _odd_purchases(rng, buyers, rare_buyers):
     old = date(2024, 2, 29)
     special = [(undated, None, 1500.0), (unpriced, old, None), (above_the_mark, old, 1000.01), (refunded, old, -5.0)]
     special += [(on_the_mark, old, amount) for amount in (333.1, 333.2, 333.3, 0.1, 0.1, 0.2)]
+    special += [(WALK_IN, old, amount) for amount in (59_900.0, -59_900.0)]
     return rows + [purchase(f"TXN_S{number}", *row, category=None) for number, row in enumerate(special)]
 
 
@@ -184,6 +185,7 @@ def _odd_contact(rng, number, purchases):
         "customer_id": bought["customer_id"],
         "campaign": _mostly(rng, rng.choice(["retention", "loyalty"]), ["Loyalty"], 0.01),
         "contacted_at": bought["received_at"] - rng.choice([*leads, timedelta(14), timedelta(15), timedelta(40)]),
+        "channel": ["email", "push", None][number % 3],
         "is_holdout": rng.random() < 0.25,
     }
 
@@ -211,7 +213,7 @@ def _odd_signup_line(rng, number):
 
 
 def _odd_order(rng):
-    prices = [None, float("nan"), float("inf"), 0.125, -0.125, 1.005, 3_500_000.0]
+    prices = [None, float("nan"), float("inf"), 0.125, -0.125, 1.005, 3_500_000.0, 1e18]
     return {
         "o_custkey": _mostly(rng, rng.randrange(25), [None, 99]),
         "o_totalprice": _mostly(rng, rng.randrange(10**7, 5 * 10**7) / 100, prices, 0.2),

@@ -15,7 +15,7 @@ def shop(request):
 
 
 def test_quantiles_are_real_amounts_near_the_right_rank(spark, shop):
-    sql = "SELECT product_category, list(amount ORDER BY amount) FROM shop_transactions WHERE amount NOT NULL GROUP BY 1"
+    sql = "SELECT product_category, list_sort(list(amount)) FROM shop_transactions WHERE amount NOT NULL GROUP BY 1"
     amounts = dict(rows_of(query(shop, sql)))
     found = estimates.approx_amount_quantiles(spark, shop).collect()
     assert {row[:2] for row in found} == {(label, pct) for label in amounts for pct in (25, 50, 75, 90, 99)}

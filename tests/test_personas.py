@@ -13,7 +13,7 @@ from patronage.plans import personas as jobs
 from patronage.sources.shop import Shop
 from patronage.sources.storage import small_table
 from tests.clusters import assert_sound_clusters, silhouettes, squared_distances, within_share
-from tests.results import assert_same, by_customer, query, stated
+from tests.results import by_customer, query, stated
 from tests.shops import AS_OF, customer, frame, odd_tables, purchase, write_shop
 
 

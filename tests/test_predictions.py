@@ -42,15 +42,17 @@ DEMAND = """
     SELECT product_category, forecast_date,
            coalesce(sum(quantity) FILTER (transaction_date = forecast_date), 0)::BIGINT AS actual_units,
            coalesce(sum(quantity) FILTER (transaction_date BETWEEN '2024-11-06' AND '2024-12-03'
-                                          AND isodow(transaction_date) = isodow(forecast_date)), 0) / 4 AS baseline_units
+                                          AND isodow(transaction_date) = isodow(forecast_date)), 0) / 4
+               AS baseline_units
     FROM cells LEFT JOIN sold USING (product_category)
     GROUP BY ALL
 """
 
+CUTOFF = date(2024, 10, 2)
 PREDICTED = {
-    predictions.churn_prediction: (date(2024, 10, 2), ["customer_id", "churn_probability"]),
-    predictions.future_spend_prediction: (date(2024, 10, 2), ["customer_id", "predicted_spend"]),
-    predictions.category_recommendations: (date(2024, 10, 2), ["customer_id", "offer_rank", "product_category", "score"]),
+    predictions.churn_prediction: (CUTOFF, ["customer_id", "churn_probability"]),
+    predictions.future_spend_prediction: (CUTOFF, ["customer_id", "predicted_spend"]),
+    predictions.category_recommendations: (CUTOFF, ["customer_id", "offer_rank", "product_category", "score"]),
     predictions.category_demand_forecast: (date(2024, 12, 3), ["product_category", "forecast_date", "predicted_units"]),
 }
 
@@ -159,4 +161,5 @@ def test_rank_measures_with_many_ties(spark):
     correlations = evaluation.rank_correlation(rows, F.col("actual"), methods)
     assert dict(correlations.collect()) == {"score": pytest.approx(spearman), "constant": None}
     areas = evaluation.area_under_roc(rows.withColumn("won", F.col("actual") > 0), "won", methods)
-    assert dict(areas.collect()) == pytest.approx({"score": area_under_roc(table.actual > 0, table.score), "constant": 0.5})
+    area = area_under_roc(table.actual > 0, table.score)
+    assert dict(areas.collect()) == pytest.approx({"score": area, "constant": 0.5})

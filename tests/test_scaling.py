@@ -76,7 +76,7 @@ def test_salted_join_spreads_identical_hot_rows_and_changes_no_result(spark, wit
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 101 > 0 THEN id % 5000 END AS key"
     facts = spark.range(0, 40_000, numPartitions=16).selectExpr(key)
     dimension = spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
-    joined = skew.salted_join(facts, dimension, "key", how, min_rows=5000)
+    joined = skew.salted_join(facts, dimension, ["key"], how, min_rows=5000)
     assert_same(joined, facts.join(dimension, "key", how).toArrow())
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.35 * sum(per_task)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.plans import synthetic as jobs
+from patronage.plans.ingest import data_quality_report
 from patronage.sources import synthetic
 from patronage.sources.schemas import CUSTOMER
 from patronage.sources.shop import Shop
@@ -72,3 +73,11 @@ def test_transactions_need_customers(spark):
     assert synthetic.generate_transactions(spark, 0, customers=0).isEmpty()
     with pytest.raises(ValueError):
         synthetic.generate_transactions(spark, 1, customers=0)
+
+
+def test_a_generated_shop_can_be_analysed(spark, small_shop, tmp_path):
+    counts = jobs.generate_shop(spark, small_shop, output_dir=tmp_path, rows=3000).first()
+    assert counts == (Shop(spark, small_shop).customers.count(), 3000)
+    flaws = data_quality_report(spark, str(tmp_path)).where("failed_rows > 0").collect()
+    # Purchase and registration dates are drawn independently of each other.
+    assert [flaw.check_name for flaw in flaws] == ["before_registration"]
