@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import constant
+from patronage.operators.skew import lookup_join
 from patronage.sources.storage import collect_bounded, materialize
 
 # The features, in order: seven profile columns, then three labels by their index.
@@ -56,15 +57,11 @@ def label_indexes(customers: DataFrame) -> DataFrame:
 
 
 def index_categories(customers: DataFrame) -> DataFrame:
-    """Add the index of each customer's gender, location and membership level.
-
-    The indexes are stored first. With their size known, the planner broadcasts them when they are small
-    and shuffles otherwise, so this works for any number of labels.
-    """
+    """Add the index of each customer's gender, location and membership level, for any number of labels."""
     indexes = materialize(label_indexes(customers), "label-indexes")
     for field, feature in LABEL_FEATURES.items():
         lookup = indexes.where(F.col("field") == field).select("label", "index").toDF(field, feature)
-        customers = customers.join(lookup, field, "left")
+        customers = lookup_join(customers, lookup, field, "left")
     return customers
 
 

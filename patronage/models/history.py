@@ -45,6 +45,7 @@ def purchase_history(
     measures = [
         F.min(F.when(periods["total"], days_ago)).alias("recency_days"),
         F.max(F.when(periods["total"], days_ago)).alias("days_since_first"),
+        from_cents(F.max(F.when(periods["total"], F.col("cents")))).alias("largest_spend"),
     ]
     for period, inside in periods.items():
         measures.append(F.count_if(inside).alias(f"{period}_visits"))

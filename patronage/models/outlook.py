@@ -16,7 +16,9 @@ from patronage.models.linear import fit_linear
 from patronage.operators.profile import dated
 from patronage.sources.storage import materialize
 
-# In training, spend counts up to this multiple of a buyer's pace, so one mistyped amount cannot lift everyone.
+# One mistyped amount must not set a buyer's pace, nor lift everyone's factor. So their largest visit counts
+# up to a multiple of their usual one, and in training their later spend up to a multiple of their pace.
+_MAX_VISIT_FACTOR = 20.0
 _MAX_PACE_FACTOR = 200.0
 
 
@@ -42,10 +44,12 @@ def predict_spend(
     in the fit, and an account far larger than any other is still predicted at its own scale.
     """
     training, current = _training_and_current(customers, transactions, cutoff, horizon_days)
-    spent = F.greatest("total_spend", F.lit(0.0))
+    other_spend = F.greatest(F.col("total_spend") - F.col("largest_spend"), F.lit(0.0))
+    (typical_visit,) = training.agg(F.round(F.try_divide(F.sum(other_spend), F.sum("total_visits")), 2)).first()
+    typical_visit = typical_visit or 1.0
+    usual_visit = F.greatest(other_spend / F.col("total_visits"), F.lit(typical_visit))
+    spent = other_spend + F.least(F.greatest("largest_spend", F.lit(0.0)), _MAX_VISIT_FACTOR * usual_visit)
     # One typical visit and one horizon are added to everyone's record, to steady short ones.
-    typical_visit = training.agg(F.try_divide(F.sum(spent), F.sum("total_visits"))).first()[0] or 1.0
-    typical_visit = round(typical_visit, 2)
     pace = (spent + typical_visit) * horizon_days / (F.col("days_since_first") + horizon_days)
     features = _features(cutoff) | {"visit_size": F.tanh(F.log1p(spent / F.col("total_visits") / typical_visit))}
     factor = F.least(F.greatest("later_spend", F.lit(0.0)) / pace, F.lit(_MAX_PACE_FACTOR))

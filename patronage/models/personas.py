@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, inf
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -55,6 +56,15 @@ class PersonaModel:
         return cls(FeatureSpace(row.labels, row.deviations), row.centers, row.sizes)
 
 
+class _Fit(NamedTuple):
+    k: int
+    customer_count: int
+    within_share: float | None
+    silhouette: float | None
+    smallest_size: int
+    largest_size: int
+
+
 @contextmanager
 def training_vectors(points: DataFrame) -> Iterator[DataFrame]:
     """The points as MLlib ``features``, cached in a layout that depends on the customers alone.
@@ -112,22 +122,24 @@ def compare_cluster_counts(
     ``keep`` is called with each number and its assignments. The fits run side by side on one cached copy.
     """
 
-    def try_count(vectors: DataFrame, k: int) -> tuple:
+    def try_count(vectors: DataFrame, k: int) -> _Fit:
         centers, _ = fit_kmeans(vectors, k, seed)
         assigned = with_nearest_center(points, dict(enumerate(centers)))
         keep(k, assigned.select("customer_id", "cluster"))
         groups = summarize_groups(assigned, "cluster")
         customers, silhouette = mean_silhouette(assigned, groups=groups).first()
         sizes = groups.sizes.tolist() or [0]
-        return k, customers, groups.within_share, silhouette, min(sizes), max(sizes)
+        return _Fit(k, customers, groups.within_share, silhouette, min(sizes), max(sizes))
 
     spark = points.sparkSession
     with training_vectors(points) as vectors:
-        rows = run_together(spark, [partial(try_count, vectors, k) for k in counts])
-    measures = "within_share double, silhouette double, smallest_size bigint, largest_size bigint"
-    fits = small_table(spark, rows, f"k int, customer_count bigint, {measures}")
-    best = fits.sort(F.desc_nulls_last("silhouette"), "k").first()
-    return fits.withColumn("is_best", F.col("k") == best.k)
+        fits = run_together(spark, [partial(try_count, vectors, k) for k in counts])
+    best = min(fits, key=lambda fit: (inf if fit.silhouette is None else -fit.silhouette, fit.k))
+    schema = (
+        "k int, customer_count bigint, within_share double, silhouette double, "
+        "smallest_size bigint, largest_size bigint, is_best boolean"
+    )
+    return small_table(spark, [(*fit, fit is best) for fit in fits], schema)
 
 
 def refine_clusters(points: DataFrame, start: str, iterations: int = MAX_ITERATIONS) -> DataFrame:

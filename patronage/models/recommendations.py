@@ -70,8 +70,8 @@ def fit_recommender(sets: DataFrame, min_buyer_share: float = MIN_BUYER_SHARE) -
 
     candidates = constant(list(position), "array<string>")
     together = np.zeros((len(position), len(position)))
-    pairs = co_occurrence(sets.select(F.array_intersect("categories", candidates).alias("categories")))
-    for a, b, count in pairs.dropna().collect():
+    combinations = sets.groupBy(F.array_intersect("categories", candidates).alias("categories")).count()
+    for a, b, count in collect_bounded(co_occurrence(combinations), together.size, "pairs of candidates"):
         together[position[a], position[b]] = together[position[b], position[a]] = count
 
     precision = np.linalg.inv(together + _RIDGE_PER_CUSTOMER * customers * np.eye(len(position)))

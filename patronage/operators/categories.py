@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import lookup_join
 from patronage.sources.storage import materialize
 
 
@@ -22,40 +23,40 @@ def category_sets(transactions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def co_occurrence(sets: DataFrame) -> DataFrame:
-    """For ``category_a`` <= ``category_b``, the number of ``sets`` that hold both.
+def co_occurrence(combinations: DataFrame) -> DataFrame:
+    """For ``category_a`` <= ``category_b``, the ``count`` of sets with both, or with the one if they are equal.
 
-    Equal labels give the sets with that one category, and the row with two nulls counts all sets.
-    Identical sets are counted first, so each combination is taken apart once however often it occurs.
+    Takes each distinct set of ``categories`` with its ``count``, so that a combination is taken apart once
+    however often it occurs.
     """
-    combinations = sets.groupBy("categories").count()
-    with_marker = F.array_append("categories", F.lit(None).cast("string"))
-    firsts = combinations.select("*", F.posexplode(with_marker).alias("position", "category_a"))
+    firsts = combinations.select("*", F.posexplode("categories").alias("position", "category_a"))
     rest = F.slice("categories", F.col("position") + 1, F.size("categories"))
     return (
-        firsts.select("category_a", F.explode_outer(rest).alias("category_b"), "count")
+        firsts.select("category_a", F.explode(rest).alias("category_b"), "count")
         .groupBy("category_a", "category_b")
-        .agg(F.sum("count").alias("sets"))
+        .agg(F.sum("count").alias("count"))
     )
 
 
 def category_affinity(transactions: DataFrame) -> DataFrame:
     """Support, confidence and lift of buying one category with another on the same day."""
-    counts = co_occurrence(category_sets(transactions, "customer_id", "transaction_date"))
+    combinations = category_sets(transactions, "customer_id", "transaction_date").groupBy("categories").count()
     a, b = F.col("category_a"), F.col("category_b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("category_a"), a.alias("category_b")))
-    pairs = counts.select(F.inline(F.array_distinct(both_ways)), F.col("sets").alias("pair_baskets"))
+    pairs = co_occurrence(combinations).select(
+        F.inline(F.array_distinct(both_ways)), F.col("count").alias("pair_baskets")
+    )
 
-    # These windows see the rows of the result: one per pair of labels.
-    def baskets(where: Column, *keys: Column) -> Column:
-        return F.max(F.when(where, F.col("pair_baskets"))).over(Window.partitionBy(*keys))
+    def baskets_with(category: Column) -> Column:
+        return F.max(F.when(a == b, F.col("pair_baskets"))).over(Window.partitionBy(category))
 
-    all_baskets = baskets(a.isNull())
-    confidence = F.col("pair_baskets") / baskets(a == b, a)
+    # This reuses the shuffle that counted the combinations.
+    all_baskets = combinations.agg(F.sum("count")).scalar()
+    confidence = F.col("pair_baskets") / baskets_with(a)
     measures = {
         "support": F.col("pair_baskets") / all_baskets,
         "confidence": confidence,
-        "lift": confidence / (baskets(a == b, b) / all_baskets),
+        "lift": confidence / (baskets_with(b) / all_baskets),
     }
     return pairs.withColumns(measures).where(a != b)
 
@@ -119,9 +120,8 @@ def untried_favourites(members: DataFrame, transactions: DataFrame, group: str =
     own = F.coalesce("categories", F.array())
     offer = F.get(F.array_except(F.slice("ranked", 1, F.size(own) + 1), own), 0)
     offer_buyers = F.get("buyers", F.expr("int(array_position(ranked, offer_category)) - 1"))
-    # Stored, the rankings have a known size, so the planner broadcasts them if they are small.
     return (
-        members.join(materialize(rankings, "rankings"), group, "left")
+        lookup_join(members, rankings, group, "left")
         .withColumn("offer_category", offer)
         .select("customer_id", group, "offer_category", offer_buyers.alias(f"{group}_buyers"))
     )

@@ -1,4 +1,10 @@
-"""Lifetime metrics kept as totals that a new batch can be added to, without the earlier purchases."""
+"""Lifetime metrics kept as totals that new purchases can be added to, without the earlier ones.
+
+A batch is the purchases received in one calendar quarter, numbered like 20244 for the last of 2024.
+"""
+
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +21,33 @@ _KEPT_TOTALS = (
 )
 
 
-def batch_totals(transactions: DataFrame) -> DataFrame:
-    """Totals per ``batch`` and customer, each purchase counted once. Copies must share their batch."""
-    purchases = transactions.where(F.isnotnull("customer_id")).dropDuplicates(
-        ["transaction_id", "batch", "customer_id", "transaction_date", "amount"]
+def pending_totals(transactions: DataFrame, applied_until: Mapping[int, datetime]) -> DataFrame:
+    """Totals per ``batch`` and customer of what was received after each batch's ``applied_until``.
+
+    Copies share their time of receipt, so they are all pending or all applied, and count once.
+    ``received_until`` is the latest receipt in a row's totals.
+    """
+    pending = transactions.withColumn("batch", F.year("received_at") * 10 + F.quarter("received_at"))
+    for batch, until in applied_until.items():
+        is_later = F.col("received_at") > F.lit(until.isoformat()).cast("timestamp_ntz")
+        pending = pending.where((F.col("batch") != batch) | is_later)
+    purchases = pending.where(F.isnotnull("customer_id")).dropDuplicates(
+        ["transaction_id", "batch", "customer_id", "transaction_date", "amount", "received_at"]
     )
-    totals = purchase_totals(purchases, "batch", "customer_id")
-    return totals.select("customer_id", *_KEPT_TOTALS, F.lit(1).alias("batches_seen"), "batch")
+    totals = purchase_totals(purchases, "batch", "customer_id", received_until=F.max("received_at"))
+    return totals.select("customer_id", *_KEPT_TOTALS, F.lit(1).alias("batches_seen"), "received_until", "batch")
 
 
 def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The stored totals with one batch's added: new customers are inserted and the others updated."""
     combined = [TOTAL_COMBINERS[name](name).alias(name) for name in _KEPT_TOTALS]
-    batches_seen = F.sum("batches_seen").cast("int").alias("batches_seen")
-    return stored.unionByName(added).groupBy("customer_id").agg(*combined, batches_seen)
+    continues_batch = (F.count("*") == 2) & (F.min("batch") == F.max("batch"))
+    batches_seen = (F.sum("batches_seen") - continues_batch.cast("int")).cast("int")
+    return (
+        stored.unionByName(added)
+        .groupBy("customer_id")
+        .agg(*combined, batches_seen.alias("batches_seen"), F.max("batch").alias("batch"))
+    )
 
 
 def stored_metrics(totals: DataFrame) -> DataFrame:

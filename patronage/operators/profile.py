@@ -32,8 +32,8 @@ _ZERO_WITHOUT_PURCHASES = (
 )
 
 
-def purchase_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The fixed-width totals of the purchases in each group. Spark drops those that nothing reads."""
+def purchase_totals(transactions: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFrame:
+    """The fixed-width totals of each group's purchases, and ``more``. Spark drops those that nothing reads."""
     # Decimal amounts are exact already, and may exceed what a 64-bit count of cents holds.
     is_decimal = isinstance(transactions.schema["amount"].dataType, DecimalType)
     return transactions.groupBy(*keys).agg(
@@ -44,6 +44,7 @@ def purchase_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
         F.max("transaction_date").alias("last_purchase_date"),
         F.sum(is_weekend("transaction_date")).alias("weekend_purchases"),
         category_diversity("product_category").alias("category_diversity"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 

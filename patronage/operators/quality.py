@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import from_cents, to_cents
 from patronage.operators.ranking import value_ranks
+from patronage.operators.skew import lookup_join, sift
 from patronage.sources.feeds import VALID
 from patronage.sources.schemas import TRANSACTION
-from patronage.sources.storage import materialize
 
 # The values that are expected. Ranges include both ends.
 EXPECTED_AGES = (18, 75)
@@ -24,9 +24,6 @@ TRANSACTION_LABELS = ("product_category", "payment_method")
 LOADED = "loaded"
 DUPLICATE = "duplicate"
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_HASHED_ROW = 80
-
 
 def data_quality_report(customers: DataFrame, transactions: DataFrame, *, as_of: date) -> DataFrame:
     """One row per check, with the rows checked and those that fail. A null fails only its null check."""
@@ -66,17 +63,16 @@ def amount_outliers(transactions: DataFrame, factor: int = OUTLIER_FACTOR) -> Da
     themselves. Unit prices are in whole cents; without a usable quantity, a purchase counts as one unit.
     """
     unit_cents = F.floor(F.abs(to_cents()) / F.greatest("quantity", F.lit(1)))
-    # As a struct, the null category matches itself in the join.
-    priced = transactions.withColumns({"category": F.struct("product_category"), "unit_cents": unit_cents})
-    priced = priced.where(F.col("unit_cents") > 0)
+    priced = transactions.withColumn("unit_cents", unit_cents).where(F.col("unit_cents") > 0)
+    # A join key that the null category has too.
+    category = F.concat_ws("=", F.lit("category"), "product_category").alias("category")
     medians = (
         value_ranks(priced, "unit_cents", ["product_category"])
         .where("2 * rows_before < rows_total AND 2 * (rows_before + rows) >= rows_total")
-        .select(F.struct("product_category").alias("category"), F.col("unit_cents").alias("median_cents"))
+        .select(category, F.col("unit_cents").alias("median_cents"))
     )
-    # Stored, the medians have a known size, so the planner broadcasts them if they are small.
     return (
-        priced.join(materialize(medians, "medians"), "category")
+        lookup_join(priced.select("*", category), medians, "category")
         .where(F.col("unit_cents") >= factor * F.col("median_cents"))
         .select(
             "transaction_id",
@@ -104,8 +100,7 @@ def clean_transactions(transactions: DataFrame, spellings: DataFrame) -> DataFra
     for field in TRANSACTION_LABELS:
         lookup = spellings.where(F.col("field_name") == field).select("spelling", "proper_label")
         cleaned = (
-            cleaned.withColumn("spelling", _spelling(field))
-            .join(lookup, "spelling", "left")
+            lookup_join(cleaned.withColumn("spelling", _spelling(field)), lookup, "spelling", "left")
             .withColumn(field, F.col("proper_label"))
             .select(TRANSACTION.names)
         )
@@ -131,16 +126,12 @@ def unmatched_labels(transactions: DataFrame, spellings: DataFrame) -> DataFrame
 def first_new_lines(lines: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The ``line_id`` of the first valid line of each ``key`` that is not in ``known``.
 
-    A feed is usually tiny beside the table that it extends. If its keys fit a broadcast, they sift the
-    table where it lies and only the matches are shuffled. Either way the keys then meet in an aggregation,
-    which absorbs any number of copies.
+    A feed is usually tiny beside the table that it extends, so its keys sift that table first. The keys
+    then meet in an aggregation, which absorbs any number of copies.
     """
     claims = lines.where(F.col("status") == VALID).select(key, "line_id")
-    (claim_bytes,) = claims.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
-    if claim_bytes <= MAX_BROADCAST_BYTES:
-        known = known.join(F.broadcast(claims.select(key)), key, "left_semi")
     return (
-        claims.unionByName(known.select(key), allowMissingColumns=True)
+        claims.unionByName(sift(known.select(key), claims, key), allowMissingColumns=True)
         .groupBy(key)
         .agg(F.min("line_id").alias("line_id"), F.bool_or(F.isnull("line_id")).alias("is_known"))
         .where(~F.col("is_known"))

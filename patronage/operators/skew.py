@@ -1,8 +1,12 @@
-"""A row-by-row lookup that stays balanced when a few keys hold much of the data."""
+"""Row-by-row joins that stay balanced when a few keys hold much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_LOOKUP_ROWS = 20_000
+_BYTES_PER_HASHED_ROW = 80
+
 # Keys beyond the busiest thousand hold under a thousandth of the rows each, and are joined as they are.
 MAX_HOT_KEYS = 1_000
 HOT_KEY_ROWS = 20_000
@@ -35,3 +39,20 @@ def salted_join(
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that is normally tiny, such as one of labels: by broadcast if it is, else salted."""
+    fetched = lookup.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if fetched.num_rows <= MAX_LOOKUP_ROWS and fetched.nbytes <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(facts.sparkSession.createDataFrame(fetched, lookup.schema)), key, how)
+    return salted_join(facts, lookup, [key], how)
+
+
+def sift(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows of ``table`` whose text ``key`` is not ``wanted``, if that can be done without a shuffle.
+
+    This only saves work for a later step. If the wanted keys do not fit a broadcast, all rows stay.
+    """
+    (size,) = wanted.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
+    return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if size <= MAX_BROADCAST_BYTES else table

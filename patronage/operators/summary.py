@@ -17,7 +17,8 @@ def table_schemas(**tables: DataFrame) -> DataFrame:
         for position, (column, data_type) in enumerate(table.dtypes, start=1)
     ]
     spark = next(iter(tables.values())).sparkSession
-    return small_table(spark, columns, "table_name string, position int, column_name string, data_type string")
+    schema = "table_name string, position int, column_name string, data_type string"
+    return small_table(spark, columns, schema).coalesce(1)
 
 
 def amount_stats(transactions: DataFrame) -> DataFrame:

@@ -60,11 +60,11 @@ def customer_sample(
     """
     shop = Shop(spark, data_dir)
     first = first_n(shop.customers.select("customer_id"), top, "customer_id")
-    theirs = shop.transactions.join(first, "customer_id", "left_semi")
+    theirs = shop.transactions.join(F.broadcast(first), "customer_id", "left_semi")
     return (
         profile.customer_profile(first, theirs, as_of=as_of)
         .select("customer_id", "total_transactions", "total_spent", "avg_transaction_value", "recency_days")
-        .sort(F.asc("customer_id"))
+        .sort("customer_id")
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs that keep stored tables current as changes arrive. All can be repeated, also after a stop."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,22 +49,24 @@ def apply_transaction_corrections(
 def incremental_customer_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Add each quarter's delivery of purchases to the stored ``customer_metrics``, oldest first.
+    """Add newly received purchases to the stored ``customer_metrics``, one calendar quarter at a time.
 
-    A delivery is all rows received in one calendar quarter, and is applied once, whole. The table records
-    which ones it holds, so a later run picks up only the others.
+    The table records up to which time of receipt each quarter is applied. A later run skips all that, and
+    carries on with a quarter that was still open. A quarter touches most buyers, so each version is
+    written whole, which is cheaper here than merging changes on every read.
     """
     output = JobOutput(spark, "incremental_customer_metrics", output_dir)
     metrics = StoredTable(spark, output.path("customer_metrics"), ["customer_id"])
-    quarter = F.concat_ws("Q", F.year("received_at"), F.quarter("received_at"))
-    pending = Shop(spark, data_dir).transactions.withColumn("batch", quarter)
-    pending = pending.where(~F.col("batch").isin(metrics.batches()))
-
-    # However many deliveries are waiting, the purchases are read once.
-    totals = materialize(incremental.batch_totals(pending), "batch-totals", partition_by=["batch"])
-    for (batch,) in sorted(totals.select("batch").distinct().collect()):
-        added = totals.where(F.col("batch") == batch).drop("batch")
-        metrics.replace(incremental.merge_totals(metrics.read(), added) if metrics.exists() else added, batch)
+    marks = (name.split("-until-") for name in metrics.batches())
+    applied_until = {int(batch): datetime.fromisoformat(until) for batch, until in marks}
+
+    # However many quarters are waiting, the purchases are read once.
+    totals = incremental.pending_totals(Shop(spark, data_dir).transactions, applied_until)
+    totals = materialize(totals, "batch-totals", partition_by=["batch"])
+    for batch, until in sorted(totals.groupBy("batch").agg(F.max("received_until")).collect()):
+        added = totals.where(F.col("batch") == batch).drop("received_until")
+        merged = incremental.merge_totals(metrics.read(), added) if metrics.exists() else added
+        metrics.replace(merged, f"{batch}-until-{until.isoformat().replace(':', '')}")
     return incremental.stored_metrics(metrics.read() if metrics.exists() else totals)
 
 

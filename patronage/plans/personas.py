@@ -120,7 +120,10 @@ def assign_new_customers(
     output = JobOutput(spark, "assign_new_customers", output_dir)
     is_new = F.col("registration_date") > month_end(as_of, months_back=3)
     profile = stored_profile(Shop(spark, data_dir), as_of)
-    personas.fit_clusters(profile.where(~is_new), k, seed).save(spark, output.path("persona_model"))
+    model = personas.fit_clusters(profile.where(~is_new), k, seed)
+    if not model.centers and not profile.isEmpty():
+        raise ValueError("all customers are new, so there is nobody to learn personas from")
+    model.save(spark, output.path("persona_model"))
 
     assigned = personas.assign_clusters(personas.PersonaModel.load(spark, output.path("persona_model")), profile)
     columns = ["customer_id", is_new.alias("is_new"), "cluster", "squared_distance"]
@@ -165,4 +168,4 @@ def cluster_count_sweep(
     def keep(k: int, assignments: DataFrame) -> None:
         output.save(f"sweep_assignments/k={k}", assignments)
 
-    return output.report("cluster_counts", personas.compare_cluster_counts(points, range(2, max_k + 1), seed, keep))
+    return personas.compare_cluster_counts(points, range(2, max_k + 1), seed, keep)

@@ -115,7 +115,7 @@ class JobOutput:
         saved = self.save(f"reports/{name}", df)
         if log.isEnabledFor(logging.INFO):
             preview = saved.limit(LOGGED_ROWS).toPandas()
-            log.info("%s\n%s", name, preview.to_string(index=False, max_colwidth=40))
+            log.info("%s\n%s", name, preview.to_string(index=False, max_colwidth=40, float_format="{:.4f}".format))
         return saved
 
 

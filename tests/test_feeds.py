@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.operators import quality
+from patronage.operators import skew
 from patronage.plans import ingest
 from patronage.sources import feeds
 from patronage.sources.schemas import CUSTOMER, TRANSACTION
@@ -164,5 +164,5 @@ def test_cleaning_reports_the_labels_without_a_spelling(spark, odd_shop, tmp_pat
 
 
 def test_a_feed_too_large_to_broadcast_loads_the_same(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(quality, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     assert_same(ingest.load_transaction_feed(spark, odd_shop), stated("load_transaction_feed", odd_shop))

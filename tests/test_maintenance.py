@@ -48,15 +48,15 @@ def test_corrections_wait_in_quarantine_until_their_purchase_arrives(spark, odd_
         assert_same(spark.read.parquet(str(tmp_path / "output/quarantine")).select(expected.column_names), expected)
 
 
-def test_metrics_resume_with_the_first_batch_not_applied(spark, odd_shop, tmp_path):
-    received = [row for row in TABLES["shop_transactions"] if row["received_at"] < datetime(2023, 7, 1)]
+def test_metrics_continue_an_open_quarter_and_resume_after_a_stop(spark, odd_shop, tmp_path):
+    received = [row for row in TABLES["shop_transactions"] if row["received_at"] < datetime(2023, 8, 15)]
     output = tmp_path / "output"
     maintenance.incremental_customer_metrics(spark, write_shop(tmp_path, shop_transactions=received), output_dir=output)
     written_first = files_under(output)
 
-    with stopped_while_writing("2024Q1"):
+    with stopped_while_writing("20241-until"):
         maintenance.incremental_customer_metrics(spark, odd_shop, output_dir=output)
-    assert StoredTable(spark, str(output / "customer_metrics"), ["customer_id"]).batches()[-1] == "2023Q4"
+    assert StoredTable(spark, str(output / "customer_metrics"), ["customer_id"]).batches()[-1].startswith("20234")
 
     for _ in range(2):
         metrics = maintenance.incremental_customer_metrics(spark, odd_shop, output_dir=output)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage.jobs import all_jobs
 from patronage.operators import ranking, skew
 from patronage.sources.storage import small_table
-from tests.results import STATEMENTS, assert_same
+from tests.results import STATEMENTS, assert_same, stated
 
 JOBS = all_jobs()
 QUERY_JOBS = [name for name in STATEMENTS if "output_dir" not in inspect.signature(JOBS[name]).parameters]
@@ -90,3 +90,14 @@ def test_value_ranks_are_exact_across_signs_magnitudes_and_ties(spark):
     assert sorted(ranking.value_ranks(table, "value").collect()) == [
         (value, count, bisect_left(values, value), len(values)) for value, count in Counter(values).items()
     ]
+
+
+@pytest.mark.parametrize("job", ["index_categories", "clean_transactions", "amount_outliers"])
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, odd_shop, without_broadcasts, monkeypatch, job):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 1)
+    assert_same(JOBS[job](spark, odd_shop), stated(job, odd_shop))
+
+
+@pytest.mark.parametrize("job", ["category_affinity", "revenue_concentration"])
+def test_a_step_with_two_readers_scans_the_purchases_once(plan_of, job):
+    assert plan_of(job).count("shop_transactions.parquet") == 1
