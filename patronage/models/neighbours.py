@@ -1,143 +1,100 @@
 """Exact nearest neighbours between two tables of vectors, neither of which has to fit on one machine.
 
-Space is cut into boxes, or cells, with about equally many targets. Each query is first searched in its
-own cell. The distance found there rules out every cell that lies farther away, and only the few that
+The targets are divided into cells of similar size. Each query is first searched in one cell close to it.
+The distance found there rules out every cell whose bounding box lies farther away, and only the few that
 remain are searched as well. Searches are shuffled by cell and run on blocks of bounded size.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, log2
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from patronage.functions import constant
-from patronage.sources.storage import materialize, small_table
+from patronage.models.cells import Cells
+from patronage.sources.storage import materialize
 
-TARGETS_PER_CELL = 512
+TARGETS_PER_CELL = 1_024
 # A fuller cell is split into blocks of about these sizes, which bounds every task's memory.
-TARGETS_PER_BLOCK = 1_024
+TARGETS_PER_BLOCK = 2_048
 QUERIES_PER_BLOCK = 4_096
 
-# At most 2^15 cells, laid out from about half a million vectors. Beyond that, cells hold more blocks.
-_MAX_DEPTH = 15
-_PROBES_PER_CELL = 16
-_ROUTING_ROWS = 512
+# Cells are laid out from about half a million probes at most. Beyond that, they hold more blocks each.
+_MAX_PROBES = 500_000
+_PROBES_PER_CELL = 32
+_ROUTING_ROWS = 2_048
 
+_FOUND = "id string, vector array<double>, cell int, neighbour string, distance double"
 
-@dataclass(frozen=True)
-class Cells:
-    """A complete k-d tree in heap order: node ``n`` has children ``2n + 1`` and ``2n + 2``.
+# From a batch of rows, the positions of those to pass on and the cell for each.
+_Router = Callable[[Cells, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-    Inner nodes send a vector left if its coordinate on ``axis`` is at most ``cut``. The leaves are the
-    cells. ``low`` and ``high`` are the corners of a box that holds all targets under a node.
-    """
 
-    depth: int
-    axis: np.ndarray
-    cut: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def split(cls, probes: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> "Cells":
-        """Halve the probes ``depth`` times, each time along the axis on which they vary most."""
-        inner = 2**depth - 1
-        # A node that is not split sends everything left, and the box on its right is infinitely far.
-        axis, cut = np.zeros(inner, int), np.full(inner, np.finfo(float).max)
-        lows, highs = np.full((2, 2 * inner + 1, len(low)), np.inf)
-        lows[0], highs[0] = low, high
-        pending = [(0, probes)]
-        for node, members in pending:
-            if node >= inner:
-                break
-            left, right = 2 * node + 1, 2 * node + 2
-            lows[left], highs[left] = lows[node], highs[node]
-            if len(members) < 2:
-                pending.append((left, members))
-                continue
-            axis[node] = (members - members[0]).var(axis=0).argmax()
-            values = members[:, axis[node]]
-            # Cutting below the largest value leaves a target on each side, so no query's cell is empty.
-            cut[node] = min(np.median(values), values[values < values.max()].max())
-            lows[right], highs[right] = lows[node], highs[node]
-            highs[left, axis[node]] = lows[right, axis[node]] = cut[node]
-            pending += [(left, members[values <= cut[node]]), (right, members[values > cut[node]])]
-        return cls(depth, axis, cut, lows, highs)
-
-    def containing(self, vector: str) -> Column:
-        """The cell of a vector column."""
-        if self.depth == 0:
-            return F.lit(0)
-        axis, cut = constant(self.axis.tolist(), "array<int>"), constant(self.cut.tolist(), "array<double>")
-
-        def descend(node: Column, _: Column) -> Column:
-            return 2 * node + F.when(F.col(vector)[axis[node]] <= cut[node], 1).otherwise(2)
-
-        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
-
-    def within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (row, cell) pairs for which the cell's box is nearer to the row's vector than its radius."""
-        rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), int)
-        for _ in range(self.depth):
-            rows, nodes = np.tile(rows, 2), np.concatenate([2 * nodes + 1, 2 * nodes + 2])
-            gaps = np.maximum(np.maximum(self.low[nodes] - vectors[rows], vectors[rows] - self.high[nodes]), 0)
-            is_near = np.linalg.norm(gaps, axis=1) < radii[rows]
-            rows, nodes = rows[is_near], nodes[is_near]
-        return rows, nodes
-
-
-def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, targets_per_cell: int = TARGETS_PER_CELL
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, targets: DataFrame, targets_per_cell: int = TARGETS_PER_CELL) -> DataFrame:
     """For each query's ``id``, the nearest target as ``neighbour`` and its Euclidean ``distance``.
 
-    Both tables have a string ``id`` and a ``vector`` of doubles; ``queries`` is read twice. Of equal
-    targets the smallest id stands for all. Without targets the result is empty.
+    Both tables have a string ``id`` and a ``vector`` of doubles. Of equal targets the smallest id stands
+    for all. Without targets the result is empty.
     """
     targets = materialize(targets.groupBy("vector").agg(F.min("id").alias("neighbour")), "targets")
     count = targets.count()
-    if count == 0:
-        return small_table(queries.sparkSession, [], "id string, neighbour string, distance double")
+    if count <= targets_per_cell:
+        return _search_single_cell(queries, targets.toArrow()).select("id", "neighbour", "distance")
+
+    cells, targets = _divide(targets, count, targets_per_cell)
+    first = materialize(_search(_route(queries.select("id", "vector"), cells, _to_near_cell), targets), "first-found")
+    others = _search(_route(first, cells, _to_cells_in_reach, keep=["id", "vector"]), targets)
+    best = first.unionByName(others).groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
+    return best.select("id", "best.neighbour", "best.distance")
 
-    cells = _lay_out_cells(targets, count, targets_per_cell)
-    targets = targets.withColumn("cell", cells.containing("vector"))
-    found = _search(queries.select("id", "vector", cells.containing("vector").alias("cell")), targets)
-    if cells.depth > 0:
-        at_home = materialize(found, "nearest-in-cell")
-        elsewhere = _search(materialize(_to_nearer_cells(at_home, cells), "cells-to-search"), targets)
-        best = F.min(F.struct("distance", "neighbour")).alias("best")
-        found = at_home.unionByName(elsewhere).groupBy("id").agg(best).select("id", "best.*")
-    return found.select("id", "neighbour", "distance")
 
+def _divide(targets: DataFrame, count: int, targets_per_cell: int) -> tuple[Cells, DataFrame]:
+    """The cells, and the targets with their ``cell``.
 
-def _lay_out_cells(targets: DataFrame, count: int, targets_per_cell: int) -> Cells:
-    """Choose the cuts from a probe of bounded size. They balance the work and never change a result."""
-    depth = min(_MAX_DEPTH, max(0, ceil(log2(count / targets_per_cell))))
-    coordinates = targets.select(F.posexplode("vector").alias("axis", "value"))
-    _, low, high = np.array(sorted(coordinates.groupBy("axis").agg(F.min("value"), F.max("value")).collect())).T
-    probes = targets.select("vector").sample(fraction=min(1.0, 2**depth * _PROBES_PER_CELL / count), seed=0)
-    return Cells.split(_matrix(probes.toArrow(), len(low)), low, high, depth)
+    The cuts come from a probe, and only balance the work. The boxes, which decide what can be skipped,
+    are measured on all targets.
+    """
+    fraction = min(1.0, _PROBES_PER_CELL / targets_per_cell, _MAX_PROBES / count)
+    width = len(targets.first().vector)
+    probes = _matrix(targets.select("vector").sample(fraction=fraction, seed=0).toArrow()["vector"], width)
+    cells = Cells.split(probes, min(_PROBES_PER_CELL, targets_per_cell))
 
+    targets = _route(targets, cells, _to_containing_cell)
+    low, high = (F.array(*(extreme(F.col("vector")[axis]) for axis in range(width))) for extreme in (F.min, F.max))
+    numbers, lows, highs = targets.groupBy("cell").agg(low, high).toArrow().columns
+    return cells.with_boxes(numbers.to_numpy(), _matrix(lows), _matrix(highs)), targets
 
-def _to_nearer_cells(found: DataFrame, cells: Cells) -> DataFrame:
-    """Send each query to the other cells that could hold something nearer than it has found."""
-    shared = found.sparkSession.sparkContext.broadcast(cells)
+
+def _route(df: DataFrame, cells: Cells, router: _Router, keep: list[str] | None = None) -> DataFrame:
+    """A stored table of the rows, or their ``keep`` columns, once for each ``cell`` that they are sent to."""
+    shared, keep = df.sparkSession.sparkContext.broadcast(cells), keep or df.columns
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROUTING_ROWS):
                 part = batch.slice(start, _ROUTING_ROWS)
-                rows, near = shared.value.within(_matrix(part), part["distance"].to_numpy())
-                is_other = near != part["cell"].to_numpy()[rows]
-                routed = part.select(["id", "vector"]).take(rows[is_other])
-                yield routed.append_column("cell", pa.array(near[is_other], pa.int32()))
+                rows, destinations = router(shared.value, part)
+                yield part.select(keep).take(rows).append_column("cell", pa.array(destinations, pa.int32()))
+
+    schema = StructType([*df.select(keep).schema, StructField("cell", IntegerType())])
+    return materialize(df.mapInArrow(route, schema), "routed")
+
+
+def _to_containing_cell(cells: Cells, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(rows.num_rows), cells.containing(_matrix(rows["vector"]))
+
+
+def _to_near_cell(cells: Cells, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(rows.num_rows), cells.near(_matrix(rows["vector"]))
 
-    return found.drop("neighbour").mapInArrow(route, "id string, vector array<double>, cell int")
+
+def _to_cells_in_reach(cells: Cells, found: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    rows, reached = cells.within(_matrix(found["vector"]), found["distance"].to_numpy())
+    is_other = reached != found["cell"].to_numpy()[rows]
+    return rows[is_other], reached[is_other]
 
 
 def _search(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -146,19 +103,20 @@ def _search(queries: DataFrame, targets: DataFrame) -> DataFrame:
     def blocks(df: DataFrame, rows: int, name: str) -> DataFrame:
         return df.groupBy("cell").agg(F.ceil(F.count("*") / rows).alias(name))
 
-    # One row per cell, of which there are at most 2^15.
+    # One row per cell, and the probes bound their number.
     grid = F.broadcast(
         blocks(queries, QUERIES_PER_BLOCK, "query_block").join(
             blocks(targets, TARGETS_PER_BLOCK, "target_block"), "cell"
         )
     )
 
-    def spread(df: DataFrame, key: str, own_block: str, other_block: str):
+    def spread(df: DataFrame, key: str, own_block: str, other_block: str) -> GroupedData:
         """Put each row into one block of its own side, and pair it with every block of the other."""
         return (
             df.join(grid, "cell")
             .withColumn(own_block, F.pmod(F.xxhash64(key), F.col(own_block)) + 1)
             .withColumn(other_block, F.explode(F.sequence(F.lit(1), other_block)))
+            # Both sides stem from the grid, and a cogroup needs columns that it can tell apart.
             .select(*(F.col(name).alias(name) for name in (key, "vector", "cell", own_block, other_block)))
             .groupBy("cell", "query_block", "target_block")
         )
@@ -166,9 +124,17 @@ def _search(queries: DataFrame, targets: DataFrame) -> DataFrame:
     paired = spread(queries, "id", "query_block", "target_block").cogroup(
         spread(targets, "neighbour", "target_block", "query_block")
     )
-    return paired.applyInArrow(
-        _search_block, "id string, vector array<double>, cell int, neighbour string, distance double"
-    )
+    return paired.applyInArrow(_search_block, _FOUND)
+
+
+def _search_single_cell(queries: DataFrame, targets: pa.Table) -> DataFrame:
+    """Targets that fill just one cell travel with the tasks, and the queries are not shuffled."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search_block(pa.table(batch), targets).to_batches()
+
+    return queries.select("id", "vector", F.lit(0).alias("cell")).mapInArrow(search, _FOUND)
 
 
 def _search_block(queries: pa.Table, targets: pa.Table) -> pa.Table:
@@ -176,15 +142,16 @@ def _search_block(queries: pa.Table, targets: pa.Table) -> pa.Table:
     if queries.num_rows == 0 or targets.num_rows == 0:
         found, nearest, distances = found.slice(0, 0), np.array([], int), np.array([])
     else:
-        origin = _matrix(targets).mean(axis=0)
-        ours, theirs = _matrix(queries) - origin, _matrix(targets) - origin
+        ours, theirs = _matrix(queries["vector"]), _matrix(targets["vector"])
+        ours, theirs = ours - theirs[0], theirs - theirs[0]
         # |q - t|^2 = |q|^2 - 2 q.t + |t|^2, and |q|^2 is the same for all targets.
-        nearest = (np.square(theirs).sum(axis=1) / 2 - ours @ theirs.T).argmin(axis=1)
+        closeness = ours @ theirs.T
+        closeness -= np.square(theirs).sum(axis=1) / 2
+        nearest = closeness.argmax(axis=1)
         distances = np.linalg.norm(ours - theirs[nearest], axis=1)
-    return found.append_column("neighbour", targets["neighbour"].take(nearest)).append_column(
-        "distance", pa.array(distances)
-    )
+    found = found.append_column("neighbour", targets["neighbour"].take(nearest))
+    return found.append_column("distance", pa.array(distances))
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int = -1) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, width)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), width)

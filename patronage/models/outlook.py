@@ -44,11 +44,7 @@ def predict_spend(
     in the fit, and an account far larger than any other is still predicted at its own scale.
     """
     training, current = _training_and_current(customers, transactions, cutoff, horizon_days)
-    other_spend = F.greatest(F.col("total_spend") - F.col("largest_spend"), F.lit(0.0))
-    (typical_visit,) = training.agg(F.round(F.try_divide(F.sum(other_spend), F.sum("total_visits")), 2)).first()
-    typical_visit = typical_visit or 1.0
-    usual_visit = F.greatest(other_spend / F.col("total_visits"), F.lit(typical_visit))
-    spent = other_spend + F.least(F.greatest("largest_spend", F.lit(0.0)), _MAX_VISIT_FACTOR * usual_visit)
+    spent, typical_visit = _tempered_spend(training)
     # One typical visit and one horizon are added to everyone's record, to steady short ones.
     pace = (spent + typical_visit) * horizon_days / (F.col("days_since_first") + horizon_days)
     features = _features(cutoff) | {"visit_size": F.tanh(F.log1p(spent / F.col("total_visits") / typical_visit))}
@@ -62,6 +58,15 @@ def predict_spend(
     )
 
 
+def _tempered_spend(training: DataFrame) -> tuple[Column, float]:
+    """A buyer's spend so far, never negative and with their largest visit tempered, and a typical visit's."""
+    other_spend = F.greatest(F.col("total_spend") - F.col("largest_spend"), F.lit(0.0))
+    typical_visit = training.agg(F.round(F.sum(other_spend) / F.sum("total_visits"), 2)).first()[0] or 1.0
+    usual_visit = F.greatest(other_spend / F.col("total_visits"), F.lit(typical_visit))
+    largest = F.least(F.greatest("largest_spend", F.lit(0.0)), _MAX_VISIT_FACTOR * usual_visit)
+    return other_spend + largest, typical_visit
+
+
 def _training_and_current(
     customers: DataFrame, transactions: DataFrame, cutoff: date, horizon_days: int
 ) -> tuple[DataFrame, DataFrame]:

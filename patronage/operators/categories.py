@@ -10,17 +10,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.sets import count_value_sets, value_sets
 from patronage.operators.skew import lookup_join
 from patronage.sources.storage import materialize
 
 
-def category_sets(transactions: DataFrame, *keys: str) -> DataFrame:
-    """The sorted distinct ``categories`` of each group. Rows with a null key or category are left out."""
-    return (
-        transactions.dropna(subset=[*keys, "product_category"])
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("product_category")).alias("categories"))
-    )
+def category_sets(transactions: DataFrame) -> DataFrame:
+    """The sorted distinct ``categories`` of each customer id that has any."""
+    return value_sets(transactions, ["customer_id"], "product_category", "categories")
 
 
 def co_occurrence(combinations: DataFrame) -> DataFrame:
@@ -29,7 +26,8 @@ def co_occurrence(combinations: DataFrame) -> DataFrame:
     Takes each distinct set of ``categories`` with its ``count``, so that a combination is taken apart once
     however often it occurs.
     """
-    firsts = combinations.select("*", F.posexplode("categories").alias("position", "category_a"))
+    # From a plain explode Spark infers a filter, which would list every set's members before they are counted.
+    firsts = combinations.select("*", F.posexplode_outer("categories").alias("position", "category_a"))
     rest = F.slice("categories", F.col("position") + 1, F.size("categories"))
     return (
         firsts.select("category_a", F.explode(rest).alias("category_b"), "count")
@@ -40,7 +38,7 @@ def co_occurrence(combinations: DataFrame) -> DataFrame:
 
 def category_affinity(transactions: DataFrame) -> DataFrame:
     """Support, confidence and lift of buying one category with another on the same day."""
-    combinations = category_sets(transactions, "customer_id", "transaction_date").groupBy("categories").count()
+    combinations = count_value_sets(transactions, ["customer_id", "transaction_date"], "product_category", "categories")
     a, b = F.col("category_a"), F.col("category_b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("category_a"), a.alias("category_b")))
     pairs = co_occurrence(combinations).select(
@@ -68,7 +66,7 @@ def minimum_count(share: float, total: int) -> int:
 
 def frequent_category_sets(transactions: DataFrame, min_support: float = 0.02) -> DataFrame:
     """Every set of categories, of any size, that at least ``min_support`` of the buyers have all bought."""
-    sets = materialize(category_sets(transactions, "customer_id").select("categories"), "category-sets")
+    sets = materialize(category_sets(transactions).select("categories"), "category-sets")
     buyers = max(sets.count(), 1)
     # FP-growth takes the ceiling of support times rows. Aiming half a row low lands on the exact count.
     support = max(minimum_count(min_support, buyers) - 0.5, 0) / buyers
@@ -111,7 +109,7 @@ def untried_favourites(members: DataFrame, transactions: DataFrame, group: str =
     Each group's categories are ranked once into a list, which its members look through; nobody is
     joined to every category. Someone with n categories finds their offer among the first n + 1.
     """
-    tried = category_sets(transactions, "customer_id")
+    tried = category_sets(transactions)
     members = materialize(members.select("customer_id", group).join(tried, "customer_id", "left"), "members")
     buyers = members.select(group, F.explode("categories").alias("category")).groupBy(group, "category").count()
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("count"), "category", "count")))

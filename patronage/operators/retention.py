@@ -11,16 +11,15 @@ from patronage.functions.dates import month_label, month_number
 from patronage.functions.scores import recency_days
 from patronage.operators.churn import is_high_risk
 from patronage.operators.profile import customer_profile, dated, purchase_days
+from patronage.operators.sets import value_sets
 from patronage.operators.trends import fill_gaps
 
 
 def monthly_buyer_flows(transactions: DataFrame) -> DataFrame:
     """Each month's buyers as new, retained or reactivated, and last month's buyers who did not return."""
-    months = (
-        transactions.dropna(subset=["customer_id", "transaction_date"])
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set(month_number("transaction_date"))).alias("months"))
-        .select("months", F.posexplode("months").alias("position", "month"))
+    purchases = transactions.withColumn("month", month_number("transaction_date"))
+    months = value_sets(purchases, ["customer_id"], "month", "months").select(
+        "months", F.posexplode_outer("months").alias("position", "month")
     )
     months_since_last = F.col("month") - F.get("months", F.col("position") - 1)
     flows = months.groupBy("month").agg(

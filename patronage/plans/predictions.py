@@ -60,11 +60,11 @@ def category_recommendations(
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "category_recommendations", output_dir)
     cutoff = as_of - timedelta(HORIZON_DAYS)
-    bought = category_sets(dated(shop.transactions, until=cutoff), "customer_id")
+    bought = category_sets(dated(shop.transactions, until=cutoff))
     bought = materialize(bought.join(shop.customers, "customer_id", "left_semi"), "category-sets")
     model = recommendations.fit_recommender(bought)
 
-    later = category_sets(dated(shop.transactions, since=cutoff + timedelta(1), until=as_of), "customer_id")
+    later = category_sets(dated(shop.transactions, since=cutoff + timedelta(1), until=as_of))
     methods = {"model": model, "popularity": model.by_popularity()}
     output.report("hits", recommendations.count_hits(methods, bought, later))
     return output.save("recommendations", recommendations.recommend(model, bought))

@@ -12,6 +12,9 @@ from patronage.sources.storage import find_paths
 # After this many versions of changes in a row, the next one is written in full, to keep reads cheap.
 MAX_CHANGE_VERSIONS = 8
 
+# Some clusters turn the marker off.
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _Version(NamedTuple):
     number: int
@@ -45,17 +48,16 @@ class StoredTable:
 
     def read(self, through: str | None = None) -> DataFrame:
         """The table as it is now, or as it was right after the batch called ``through``."""
-        versions = self._versions
-        if not versions:
+        if not self.exists():
             raise FileNotFoundError(f"no batch has been applied to {self.path}")
-        if through is not None:
-            versions = versions[: [version.batch for version in versions].index(through) + 1]
+        versions = self._versions if through is None else self._versions[: self.batches().index(through) + 1]
         full, *changes = _since_full(versions)
         table = self.spark.read.parquet(full.folder)
         if not changes:
             return table
         changed = self.spark.read.schema(table.schema).parquet(*(version.folder for version in changes))
         if len(changes) > 1:
+            # File paths sort by version, since the numbers are padded.
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
             changed = (
                 changed.withColumn("_file", F.col("_metadata.file_path"))
@@ -89,9 +91,10 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch in self.batches():
             return
-        number, name = self._versions[-1].number + 1 if self.exists() else 0, batch or "unnamed"
+        number = self._versions[-1].number + 1 if self.exists() else 0
+        name = batch or "unnamed"
         folder = f"{self.path}/{number:09d}-{kind}-{name}"
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").option(_WRITE_MARKER, "true").parquet(folder)
         self._versions.append(_Version(number, kind == "full", name, folder))
 
     @cached_property

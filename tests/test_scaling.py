@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.jobs import all_jobs
-from patronage.operators import ranking, skew
+from patronage.operators import ranking, sets, skew
 from patronage.sources.storage import small_table
 from tests.results import STATEMENTS, assert_same, stated
 
@@ -101,3 +101,12 @@ def test_lookups_too_large_to_broadcast_give_the_same_result(spark, odd_shop, wi
 @pytest.mark.parametrize("job", ["category_affinity", "revenue_concentration"])
 def test_a_step_with_two_readers_scans_the_purchases_once(plan_of, job):
     assert plan_of(job).count("shop_transactions.parquet") == 1
+
+
+@pytest.mark.parametrize("values", [1, 63, 64, sets.MAX_MASKED_VALUES, sets.MAX_MASKED_VALUES + 1])
+def test_sets_are_the_same_as_masks_of_any_width_and_without_them(spark, values):
+    rows = spark.range(3000).selectExpr("nullif(id % 700, 5) AS key", f"IF(id = 9, NULL, id % {values}) AS value")
+    expected = rows.dropna().groupBy("key").agg(F.sort_array(F.collect_set("value")).alias("members"))
+    assert sorted(sets.value_sets(rows, ["key"], "value", "members").collect()) == sorted(expected.collect())
+    counts = sets.count_value_sets(rows, ["key"], "value", "members")
+    assert sorted(counts.collect()) == sorted(expected.groupBy("members").count().collect())
