@@ -69,8 +69,8 @@ def segment(
 
 def churn_tier(days: ColumnOrName, policy: Policy = DEFAULT_POLICY) -> Column:
     """High, Medium or Low, from the days since the last purchase."""
-    limits = {"High": policy.high_risk_days, "Medium": policy.medium_risk_days}
-    return first_match((as_column(days) > limit, tier) for tier, limit in limits.items()).otherwise("Low")
+    days = as_column(days)
+    return F.when(days > policy.high_risk_days, "High").when(days > policy.medium_risk_days, "Medium").otherwise("Low")
 
 
 def _score(reached: Iterable[Column]) -> Column:

@@ -70,13 +70,13 @@ def _divide(targets: DataFrame, count: int, targets_per_cell: int) -> tuple[Cell
 
 def _route(df: DataFrame, cells: Cells, router: _Router, keep: list[str] | None = None) -> DataFrame:
     """A stored table of the rows, or their ``keep`` columns, once for each ``cell`` that they are sent to."""
-    shared, keep = df.sparkSession.sparkContext.broadcast(cells), keep or df.columns
+    keep = keep or df.columns
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROUTING_ROWS):
                 part = batch.slice(start, _ROUTING_ROWS)
-                rows, destinations = router(shared.value, part)
+                rows, destinations = router(cells, part)
                 yield part.select(keep).take(rows).append_column("cell", pa.array(destinations, pa.int32()))
 
     schema = StructType([*df.select(keep).schema, StructField("cell", IntegerType())])

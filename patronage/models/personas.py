@@ -160,14 +160,14 @@ def refine_clusters(points: DataFrame, start: str, iterations: int = MAX_ITERATI
 
 def cluster_profile(assignments: DataFrame, label: str = "cluster") -> DataFrame:
     """Each cluster's size and its members' mean age, spend, purchases and recency."""
-    means = {
-        "avg_age": F.avg("age"),
-        "avg_spent": exact_mean("total_spent"),
-        "avg_transactions": F.avg("total_transactions"),
-        "avg_recency": F.avg("recency_days"),
-    }
-    measures = [F.count("*").alias("size"), *(mean.alias(name) for name, mean in means.items())]
-    return assignments.groupBy(label).agg(*measures).sort(label)
+    described = assignments.groupBy(label).agg(
+        F.count("*").alias("size"),
+        F.avg("age").alias("avg_age"),
+        exact_mean("total_spent").alias("avg_spent"),
+        F.avg("total_transactions").alias("avg_transactions"),
+        F.avg("recency_days").alias("avg_recency"),
+    )
+    return described.sort(label)
 
 
 def cluster_segment_value(assignments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -43,7 +43,7 @@ def high_value_at_risk(segments: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     return segments.where(is_high_value_at_risk(policy)).select(columns)
 
 
-def at_risk_counts(policy: Policy = DEFAULT_POLICY) -> list[Column]:
+def at_risk_totals(policy: Policy = DEFAULT_POLICY) -> list[Column]:
     """Aggregates over profile rows: the customers at high risk, and the valuable ones among them."""
     return [
         F.count_if(is_high_risk(policy)).alias("high_risk_customers"),
@@ -51,6 +51,11 @@ def at_risk_counts(policy: Policy = DEFAULT_POLICY) -> list[Column]:
     ]
 
 
+def at_risk_counts(profile: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row with ``at_risk_totals`` over all customers."""
+    return profile.agg(*at_risk_totals(policy))
+
+
 def with_outcome(buyers: DataFrame, transactions: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Add what each customer did in the ``days`` after ``cutoff``: ``churned`` and ``later_cents``."""
     later = dated(transactions, since=cutoff + timedelta(1), until=cutoff + timedelta(days))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.config import DEFAULT_POLICY, Policy
 from patronage.functions.money import exact_mean, exact_sum
-from patronage.operators.churn import at_risk_counts, is_high_risk
+from patronage.operators.churn import at_risk_totals, is_high_risk
 from patronage.sources.storage import small_table
 
 
@@ -23,10 +23,12 @@ def table_schemas(**tables: DataFrame) -> DataFrame:
 
 def amount_stats(transactions: DataFrame) -> DataFrame:
     """The number of purchases, and the range, mean and sample standard deviation of their amounts."""
-    statistics = {"min": F.min, "max": F.max, "avg": exact_mean, "stddev": F.stddev_samp}
     return transactions.agg(
         F.count("*").alias("transaction_count"),
-        *(statistic("amount").alias(f"{name}_amount") for name, statistic in statistics.items()),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        exact_mean("amount").alias("avg_amount"),
+        F.stddev_samp("amount").alias("stddev_amount"),
     )
 
 
@@ -53,6 +55,6 @@ def executive_summary(
         active_pct.alias("active_pct"),
         exact_mean("total_spent").alias("avg_lifetime_value"),
         active_pct.alias("retention_pct"),
-        *at_risk_counts(policy),
+        *at_risk_totals(policy),
     )
     return figures.select(transactions.agg(exact_sum()).scalar().alias("total_revenue"), "*")

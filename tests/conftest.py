@@ -7,12 +7,11 @@ from tests.shops import odd_tables, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone far from UTC and with daylight saving time, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

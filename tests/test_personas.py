@@ -4,10 +4,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from patronage.models import geometry, personas
-from patronage.models.features import FEATURES
+from patronage.models.features import FEATURES, LABEL_FEATURES, scale_features
 from patronage.operators.profile import customer_profile
 from patronage.plans import personas as jobs
 from patronage.sources.shop import Shop
@@ -46,6 +49,20 @@ def test_clusters_and_centres_describe_one_sound_fit(spark, request, tmp_path, s
     assert list(published.center_original.age) == pytest.approx(list(published.center_scaled.age * deviation))
 
 
+def test_features_and_silhouette_agree_with_the_mllib_stages(spark, small_shop):
+    profile = jobs.stored_profile(Shop(spark, small_shop), AS_OF)
+    stages = [
+        StringIndexer(inputCols=list(LABEL_FEATURES), outputCols=list(LABEL_FEATURES.values())),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+    ]
+    both = Pipeline(stages=stages).fit(profile).transform(scale_features(profile))
+    rows = both.select("point", "features").collect()
+    np.testing.assert_allclose([row.point for row in rows], [row.features.toArray() for row in rows])
+    expected = ClusteringEvaluator(predictionCol="recency_score").evaluate(both)
+    assert geometry.mean_silhouette(both, "recency_score").first().silhouette == pytest.approx(expected)
+
+
 def test_separate_groups_are_recovered_under_any_partitioning(spark):
     kinds = [(20 + 12 * kind, f"place {kind}") for kind in range(5)]
     rows = [customer(f"C{n:03d}", age=kinds[n % 5][0] + n % 2, location=kinds[n % 5][1]) for n in range(200)]

@@ -121,6 +121,7 @@ def test_profile_by_hand(segments):
 def test_reports_by_hand(customers, transactions, segments):
     assert summary.table_counts(customers, transactions).collect() == [(5, 5)]
     assert summary.executive_summary(segments, transactions).collect() == [(2510.01, 5, 2, 40.0, 500.002, 40.0, 3, 1)]
+    assert churn.at_risk_counts(segments).collect() == [(3, 1)]
     assert [row.customer_id for row in churn.high_value_at_risk(segments).collect()] == ["C3"]
     assert cohorts.cohort_metrics(segments).collect() == [
         ("2023-01", 2, 1500.0, 3, 750.0, 1.5),

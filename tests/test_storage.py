@@ -59,7 +59,7 @@ def test_reading_before_any_batch_fails(table):
 
 
 def test_scratch_tables_and_default_outputs_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = storage.shared_folder(spark)
     assert all(shared in path for path in storage.materialize(spark.range(3), "numbers").inputFiles())
     first, second = (storage.JobOutput(spark, "job").folder for _ in range(2))
     assert first.startswith(shared)
@@ -73,6 +73,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_the_configured_folder_is_used_and_only_a_local_session_gets_a_default():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert (storage.shared_folder(configured), chosen) == ("hdfs:///scratch", [])
+    assert [storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_table_that_is_too_large_is_refused_and_not_cut(spark):
     assert len(storage.collect_bounded(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):

@@ -1,6 +1,9 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries, copies and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -79,3 +82,26 @@ def test_a_ledger_reads_only_the_months_that_are_asked_for(spark, tmp_path):
     february = ledger.earlier(2, {days[1]})
     assert [row.transaction_id for row in february.collect()] == ["T2"]
     assert all("month=2024-02-01" in path for path in february.inputFiles())
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    shop = write_shop(tmp_path / "shop", shop_transactions=[purchase("T1", "C1", date(2024, 12, 1))])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"output/checkpoint/commits/{number}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = customers.stream_customer_segments
+        running = pool.submit(job, spark, shop, output_dir=tmp_path / "output", trigger_seconds=1)
+        try:
+            wait_for_batch(0)
+            later = Path(write_shop(tmp_path / "later", shop_transactions=[purchase("T2", "C1", date(2024, 12, 2))]))
+            next(later.glob("shop_transactions.parquet/*")).rename(f"{shop}/shop_transactions.parquet/later.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert running.result().select("customer_id", "total_transactions").collect() == [("C1", 2)]
