@@ -1,6 +1,8 @@
 """Column expressions. All are made of Spark built-ins, so they run inside generated code."""
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet reader."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def constant(values: list, data_type: str) -> Column:
     """A literal array, possibly nested, sent to the JVM in one piece and not element by element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

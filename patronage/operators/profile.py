@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from patronage.config import NO_PURCHASE_RECENCY
-from patronage.functions import ColumnOrName
+from patronage.functions import ColumnOrName, all_present
 from patronage.functions.dates import is_weekend
 from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents
 from patronage.functions.scores import category_diversity, purchase_frequency, recency_days
@@ -105,7 +105,7 @@ def customer_profile(customers: DataFrame, transactions: DataFrame, *, as_of: da
 def purchase_days(transactions: DataFrame) -> DataFrame:
     """Each buyer's distinct purchase dates, ascending, as ``days``. The calendar bounds the list."""
     return (
-        transactions.dropna(subset=["customer_id", "transaction_date"])
+        transactions.where(all_present("customer_id", "transaction_date"))
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_set("transaction_date")).alias("days"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import constant
+from patronage.functions import all_present, constant
 from patronage.sources.storage import small_table
 
 _BITS_PER_WORD = 63
@@ -34,7 +34,7 @@ def _gather(df: DataFrame, keys: Sequence[str], column: str) -> tuple[DataFrame,
     """Each group's ``_set`` in the cheapest form, and the expression that lists its members."""
     commonest_first = df.groupBy(column).count().dropna().sort(F.desc("count"), column)
     values = [row[column] for row in commonest_first.take(MAX_MASKED_VALUES + 1)]
-    rows = df.dropna(subset=[*keys, column])
+    rows = df.where(all_present(*keys, column))
     if not 0 < len(values) <= MAX_MASKED_VALUES:
         return rows.groupBy(*keys).agg(F.sort_array(F.collect_set(column)).alias("_set")), F.col("_set")
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions import all_present
 from patronage.functions.dates import month_label, month_number
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -15,6 +16,9 @@ HLL_LOG_REGISTERS = 14
 # Theta sketches of 2^15 hashes: 256 KB, standard error 0.6%. Unlike HyperLogLog they can be intersected.
 THETA_LOG_ENTRIES = 15
 
+# A group's partial summaries are merged in one task, so their number must not grow with the data.
+MAX_PARTIAL_SUMMARIES = 10_000
+
 ALL_TIME = "all"
 
 
@@ -22,7 +26,7 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCE
     """Estimated percentiles of the amounts in each category. Every estimate is an amount that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = (
-        transactions.where(F.isnotnull("amount"))
+        _summarizable(transactions, "amount")
         .groupBy("product_category")
         .agg(
             F.count("*").alias("amount_count"),
@@ -38,7 +42,7 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCE
 def buyer_sketches(transactions: DataFrame) -> DataFrame:
     """Per category and month, the purchases and a sketch of their buyers that can be merged later."""
     monthly = (
-        transactions.dropna(subset=["customer_id", "transaction_date", "product_category"])
+        _summarizable(transactions, "customer_id", "transaction_date", "product_category")
         .groupBy("product_category", month_number("transaction_date").alias("purchase_month"))
         .agg(
             F.count("*").alias("transaction_count"),
@@ -64,7 +68,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 def monthly_buyer_sets(transactions: DataFrame) -> DataFrame:
     """Per ``month`` number, a sketch of its buyers that can be intersected with another."""
     return (
-        transactions.dropna(subset=["customer_id", "transaction_date"])
+        _summarizable(transactions, "customer_id", "transaction_date")
         .groupBy(month_number("transaction_date").alias("month"))
         .agg(F.theta_sketch_agg(F.xxhash64("customer_id"), THETA_LOG_ENTRIES).alias("buyers"))
     )
@@ -95,13 +99,15 @@ def heavy_buyers(transactions: DataFrame, one_in: int = 1_000) -> DataFrame:
     A frequent-items summary names a bounded number of suspects without a shuffle and misses no heavy id.
     A second pass counts just those, and everyone else as one group, which clears the false suspects.
     """
-    ids = transactions.select("customer_id").dropna()
+    ids = _summarizable(transactions, "customer_id")
     suspects = ids.freqItems(["customer_id"], support=0.5 / one_in).select(
         F.explode("customer_id_freqItems").alias("suspect")
     )
-    counts = ids.join(F.broadcast(suspects), F.col("customer_id") == F.col("suspect"), "left").groupBy("suspect")
+    # There are at most twice `one_in` suspects, which bounds both the broadcast and the window.
     return (
-        counts.count()
+        ids.join(F.broadcast(suspects), F.col("customer_id") == F.col("suspect"), "left")
+        .groupBy("suspect")
+        .count()
         .select(
             F.col("suspect").alias("customer_id"),
             F.col("count").alias("row_estimate"),
@@ -109,3 +115,8 @@ def heavy_buyers(transactions: DataFrame, one_in: int = 1_000) -> DataFrame:
         )
         .where(F.isnotnull("customer_id") & (F.col("row_estimate") * one_in >= F.col("total_rows")))
     )
+
+
+def _summarizable(transactions: DataFrame, *required: str) -> DataFrame:
+    """The rows that have the required columns, in no more partitions than summaries may be merged."""
+    return transactions.where(all_present(*required)).coalesce(MAX_PARTIAL_SUMMARIES)

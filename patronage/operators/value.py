@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.config import DEFAULT_POLICY, Policy
+from patronage.functions import all_present
 from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents
 from patronage.operators.churn import is_high_risk
 from patronage.operators.profile import dated, purchase_totals
@@ -126,7 +127,7 @@ def top_customers_by_category(customers: DataFrame, transactions: DataFrame, top
     The rank is filtered right after the window, so each task passes on only its own best rows and a
     dominant category is never sorted in one place.
     """
-    priced = transactions.dropna(subset=["product_category", "amount"])
+    priced = transactions.where(all_present("product_category", "amount"))
     spend = purchase_totals(priced, "customer_id", "product_category").join(customers, "customer_id")
     best_first = Window.partitionBy("product_category").orderBy(F.desc("spent_cents"), "customer_id")
     ranked = spend.select(

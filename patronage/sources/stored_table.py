@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.sources.storage import find_paths
+from patronage.sources.storage import find_paths, stored_bytes
 
-# After this many versions of changes in a row, the next one is written in full, to keep reads cheap.
-MAX_CHANGE_VERSIONS = 8
+MAX_CHANGE_VERSIONS = 100
 
 # Some clusters turn the marker off.
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -74,7 +73,7 @@ class StoredTable:
         """Add ``rows``, which replace the stored rows with the same keys."""
         if not self.exists():
             self.replace(rows, batch)
-        elif len(_since_full(self._versions)) > MAX_CHANGE_VERSIONS:
+        elif self._is_due_for_rewrite():
             self.replace(self._overlay(self.read(), rows), batch)
         else:
             self._commit(rows, "changes", batch)
@@ -85,6 +84,11 @@ class StoredTable:
             rows = _without(rows, self.read(), rows.columns)
         self.upsert(rows, batch)
 
+    def _is_due_for_rewrite(self) -> bool:
+        """Whether the changes outweigh the last full version. Waiting for that keeps small batches cheap."""
+        full, *changes = (stored_bytes(self.spark, version.folder) for version in _since_full(self._versions))
+        return sum(changes) > full or len(changes) >= MAX_CHANGE_VERSIONS
+
     def _overlay(self, table: DataFrame, changed: DataFrame) -> DataFrame:
         return _without(table, changed, self.keys).unionByName(changed.select(*table.columns))
 

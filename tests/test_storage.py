@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from patronage.sources import storage
-from patronage.sources.stored_table import MAX_CHANGE_VERSIONS, StoredTable
+from patronage.sources.stored_table import StoredTable
 from tests.results import stopped_while_writing
 
 
@@ -17,16 +17,18 @@ def table(spark, tmp_path):
 
 
 def test_upserts_behave_like_a_dictionary_across_a_full_rewrite(spark, table, tmp_path):
-    expected = {}
-    for batch in range(MAX_CHANGE_VERSIONS + 3):
-        changes = {f"new {batch}": batch, [None, "a", ""][batch % 3]: batch or None}
-        table.upsert(pairs(spark, changes), str(batch))
-        expected |= changes
+    expected = {f"old {number}": number for number in range(600)}
+    table.upsert(pairs(spark, expected).coalesce(1), "start")
+    states = []
+    for batch in range(11):
+        changes = {f"new {batch}": batch, [None, "old 7", ""][batch % 3]: batch or None}
+        table.upsert(pairs(spark, changes).coalesce(1), str(batch))
+        states.append(expected := expected | changes)
         rows = table.read().collect()
         assert len(rows) == len(expected)
         assert dict(rows) == expected
     assert len(list(tmp_path.glob("*/*-full-*"))) == 2
-    assert dict(table.read(through="1").collect()) == {"new 0": 0, None: None, "new 1": 1, "a": 1}
+    assert dict(table.read(through="1").collect()) == states[1]
 
 
 def test_a_batch_is_applied_once(spark, table):
