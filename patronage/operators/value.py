@@ -36,6 +36,7 @@ def revenue_concentration(profile: DataFrame) -> DataFrame:
     cents = -F.col("negated_cents")
     hundredths = (
         amounts.withColumn("hundredth", F.explode(spanned))
+        .where(part_end > part_start)
         .groupBy((F.col("hundredth") + 1).alias("spend_percentile"))
         .agg(
             F.sum(part_end - part_start).alias("customer_count"),

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from patronage import Policy, SegmentRule
 from patronage.functions import dates, money, scores
-from patronage.operators import churn, cohorts, profile, rfm, summary
+from patronage.operators import churn, cohorts, profile, rfm, summary, value
 from patronage.sources.storage import small_table
 from tests.shops import AS_OF, customer, frame, purchase
 
 
 def evaluate(spark, function, values, data_type):
-    table = small_table(spark, [(value,) for value in values], f"value {data_type}")
+    table = small_table(spark, list(zip(values)), f"value {data_type}")
     return [row[0] for row in table.select(function("value")).collect()]
 
 
@@ -129,6 +129,11 @@ def test_reports_by_hand(customers, transactions, segments):
     ]
 
 
+def test_few_customers_with_equal_spend_fill_only_their_own_hundredths(segments):
+    hundredths = value.revenue_concentration(segments).select("spend_percentile", "customer_count", "revenue")
+    assert sorted(hundredths.collect()) == [(1, 1, 1000.01), (21, 1, 1000.0), (41, 1, 500.0), (61, 1, 0), (81, 1, 0)]
+
+
 def test_category_diversity_counts_repeats_unless_told_not_to(transactions):
     counts = [scores.category_diversity("product_category", distinct) for distinct in (False, True)]
     assert transactions.agg(*counts).first() == (5, 4)
