@@ -34,17 +34,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, save its result if asked to, and print the first rows."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    name, data_dir, output_dir, shown = (options.pop(key) for key in ("job", "input", "output", "show"))
+    name, data_dir, output_dir, shown, explain = map(options.pop, ("job", "input", "output", "show", "explain"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
 
     spark, job = build_session(), jobs[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output_dir=output_dir, **options)
-    else:
-        result = job(spark, data_dir, **options)
-        if output_dir:
-            result = JobOutput(spark, name, output_dir).save(name, result)
+    saves_itself = "output_dir" in inspect.signature(job).parameters
+    if saves_itself:
+        options["output_dir"] = output_dir
+    result = job(spark, data_dir, **options)
+    if explain:
+        result.explain("formatted")
+    if output_dir and not saves_itself:
+        result = JobOutput(spark, name, output_dir).save(name, result)
     result.show(shown, truncate=40)
 
 
@@ -59,6 +61,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--input", required=needs_input, help="folder with the shop's tables")
         command.add_argument("--output", help="folder for the job's tables and reports")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
+        command.add_argument("--explain", action="store_true", help="print the plan of the result")
         for option in parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.name != "output_dir":
                 _add_option(command, option)

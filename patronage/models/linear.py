@@ -13,6 +13,7 @@ from patronage.sources.storage import materialize
 
 # Enough ridge penalty to keep a fit finite when features coincide or separate the outcomes.
 RIDGE = 1e-4
+_GRID = 1 / 8
 _TOLERANCE = 1e-4
 # Later digits depend on the order in which tasks finish; without them a refit gives identical scores.
 _DIGITS = 8
@@ -39,19 +40,19 @@ def fit_linear(
     family: str,
     weight: Column | None = None,
 ) -> LinearModel:
-    """Fit by iteratively reweighted least squares, which needs only a handful of passes.
+    """Fit by iteratively reweighted least squares, reading ``rows`` only once.
+
+    Features, which should be on a log scale or of unit size, are snapped to a fine grid. Rows in one grid cell
+    are merged into their mean label, which leaves the likelihood as it is, and the iterations run on the cells.
 
     Each weight has a standard normal prior besides ``RIDGE``, which matters only for few rows. If there is
     nothing to learn from, because there are no rows or all labels agree, the model is a constant.
     """
-    training = materialize(
-        rows.select(
-            F.array(*(feature.cast("double") for feature in features.values())).alias("values"),
-            label.cast("double").alias("label"),
-            (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-        ),
-        "training",
-    )
+    weight = F.lit(1.0) if weight is None else weight.cast("double")
+    on_grid = {f"x{position}": F.rint(value / _GRID) * _GRID for position, value in enumerate(features.values())}
+    mean_label = F.sum(label.cast("double") * weight) / F.sum(weight)
+    cells = rows.withColumns(on_grid).groupBy(*on_grid).agg(mean_label.alias("label"), F.sum(weight).alias("weight"))
+    training = materialize(cells, "training")
     total, lowest, highest = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         # One imagined observation of one half keeps the constant away from 0 and 1.
@@ -61,6 +62,6 @@ def fit_linear(
     estimator = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=RIDGE + 1 / total, tol=_TOLERANCE
     )
-    fitted = estimator.fit(training.withColumn("features", array_to_vector("values")))
+    fitted = estimator.fit(training.withColumn("features", array_to_vector(F.array(*on_grid))))
     weights = dict(zip(features, fitted.coefficients.toArray().round(_DIGITS).tolist(), strict=True))
     return LinearModel(family, round(fitted.intercept, _DIGITS), weights)

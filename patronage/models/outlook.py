@@ -47,7 +47,7 @@ def predict_spend(
     spent, typical_visit = _tempered_spend(training)
     # One typical visit and one horizon are added to everyone's record, to steady short ones.
     pace = (spent + typical_visit) * horizon_days / (F.col("days_since_first") + horizon_days)
-    features = _features(cutoff) | {"visit_size": F.tanh(F.log1p(spent / F.col("total_visits") / typical_visit))}
+    features = _features(cutoff) | {"visit_size": F.log1p(spent / F.col("total_visits") / typical_visit)}
     factor = F.least(F.greatest("later_spend", F.lit(0.0)) / pace, F.lit(_MAX_PACE_FACTOR))
     model = fit_linear(training, features, factor, "poisson")
     return current.select(

@@ -9,7 +9,8 @@ from patronage.concurrency import run_together
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, SEED, Policy
 from patronage.models import geometry, personas
 from patronage.operators import behavior, churn, cohorts, rfm, summary
-from patronage.plans.personas import save_assignments, stored_profile
+from patronage.plans.personas import save_assignments
+from patronage.plans.profiles import stored_profile
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput
 

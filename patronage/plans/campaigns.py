@@ -11,8 +11,7 @@ from patronage.models import uplift
 from patronage.models.features import scale_features
 from patronage.models.neighbours import nearest_neighbours
 from patronage.operators import campaigns
-from patronage.plans.personas import stored_profile
-from patronage.plans.segments import segments_of
+from patronage.plans.profiles import segments_of, stored_profile
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput, materialize
 

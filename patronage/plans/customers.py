@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, Policy
 from patronage.operators import categories, profile, summary, value
 from patronage.operators.ranking import first_n
+from patronage.plans.profiles import profile_of
 from patronage.sources.schemas import CUSTOMER
 from patronage.sources.shop import Shop
 
@@ -37,7 +38,7 @@ def customer_profile(spark: SparkSession, data_dir: str, *, as_of: date = ANALYS
 
     Non-buyers stay, with zero counts and spend and a recency of 999 days.
     """
-    return _profile(Shop(spark, data_dir), as_of).select(
+    return profile_of(Shop(spark, data_dir), as_of).select(
         *CUSTOMER.names,
         "total_transactions",
         "total_spent",
@@ -79,19 +80,19 @@ def executive_summary(
 ) -> DataFrame:
     """Give revenue, customers, activity, lifetime value and customers at risk in one row."""
     shop = Shop(spark, data_dir)
-    return summary.executive_summary(_profile(shop, as_of), shop.transactions, policy)
+    return summary.executive_summary(profile_of(shop, as_of), shop.transactions, policy)
 
 
 def demographic_value_cube(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Total customers, spend and risk for every mix of age band, gender, location and membership."""
-    return value.demographic_value_cube(_profile(Shop(spark, data_dir), as_of), policy)
+    return value.demographic_value_cube(profile_of(Shop(spark, data_dir), as_of), policy)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the shop depends on its best customers, hundredth by hundredth."""
-    return value.revenue_concentration(_profile(Shop(spark, data_dir), ANALYSIS_DATE))
+    return value.revenue_concentration(profile_of(Shop(spark, data_dir)))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE) -> DataFrame:
@@ -103,7 +104,3 @@ def top_customers_by_category(spark: SparkSession, data_dir: str, *, top: int =
     """Name the biggest spenders of each product category."""
     shop = Shop(spark, data_dir)
     return value.top_customers_by_category(shop.customers, shop.transactions, top)
-
-
-def _profile(shop: Shop, as_of: date) -> DataFrame:
-    return profile.customer_profile(shop.customers, shop.transactions, as_of=as_of)

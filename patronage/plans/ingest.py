@@ -1,6 +1,7 @@
 """Jobs that inspect, load and clean the inputs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,27 +46,28 @@ def clean_transactions(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def load_transaction_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load the tills' JSON lines into ``loaded``, and put bad or repeated ones into ``quarantine``.
+    """Load the tills' JSON lines into ``new_transactions``, and set bad or repeated ones aside.
 
-    Returns every line's status, with the purchase if it was loaded. A rerun replaces both tables.
+    Those go to ``quarantine/transactions`` with their status and raw text. A rerun replaces both tables.
+    Returns every line's status, with the purchase if it was loaded.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "load_transaction_feed", output_dir)
     lines = feeds.parse_transaction_lines(feeds.spread_lines(shop.read("transaction_feed")))
-    return _load(lines, shop.transactions, TRANSACTION.names, output)
+    return _load(lines, shop.transactions, TRANSACTION.names, output, "transactions")
 
 
 def load_signup_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load CSV sign-ups into ``loaded``, and put bad lines or known customers into ``quarantine``.
+    """Load CSV sign-ups into ``new_customers``, and set bad lines and known customers aside.
 
-    Returns every line's status, with the customer if it was loaded. Header lines go to neither table.
-    A rerun replaces both.
+    Those go to ``quarantine/customers`` with their status and raw text; header lines go to neither table.
+    A rerun replaces both. Returns every line's status, with the customer if it was loaded.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "load_signup_feed", output_dir)
     lines = feeds.parse_signup_lines(feeds.spread_lines(shop.read("signup_feed")))
-    return _load(lines, shop.customers, CUSTOMER.names, output)
+    return _load(lines, shop.customers, CUSTOMER.names, output, "customers")
 
 
-def _load(parsed: DataFrame, known: DataFrame, fields: list[str], output: JobOutput) -> DataFrame:
+def _load(parsed: DataFrame, known: DataFrame, fields: list[str], output: JobOutput, name: str) -> DataFrame:
     """Route parsed lines, whose first field is their key, and return all of them as stored."""
     # Parsing and the search among the known keys are the costly steps, and both outputs need them.
     parsed = materialize(parsed, "parsed-lines")
@@ -74,9 +76,8 @@ def _load(parsed: DataFrame, known: DataFrame, fields: list[str], output: JobOut
     status = F.col("status")
     accepted = lines.where(status == quality.LOADED).select("line_id", *fields)
     rejected = lines.where(~status.isin(quality.LOADED, feeds.HEADER)).drop(*fields)
-    loaded, quarantine = run_together(
-        output.spark, [lambda: output.save("loaded", accepted), lambda: output.save("quarantine", rejected)]
-    )
+    saves = [partial(output.save, f"new_{name}", accepted), partial(output.save, f"quarantine/{name}", rejected)]
+    loaded, quarantine = run_together(output.spark, saves)
     headers = parsed.where(status == feeds.HEADER)
     others = quarantine.select("line_id", "status").unionByName(headers.select("line_id", "status"))
     loaded = loaded.select("line_id", F.lit(quality.LOADED).alias("status"), *fields)

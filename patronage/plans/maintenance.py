@@ -31,7 +31,8 @@ def apply_transaction_corrections(
     """Apply amendments and cancellations to the stored ``corrected_transactions``, and return those left.
 
     Corrections are gathered in ``correction_log``, so they may come in parts and in any order, even before
-    their purchase. Until it arrives they are listed in ``quarantine``. Later runs write only changed rows.
+    their purchase. Until it arrives they are listed in ``quarantine/corrections``. Later runs write only the
+    rows that change.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "apply_transaction_corrections", output_dir)
     log = StoredTable(spark, output.path("correction_log"), ["correction_id"])
@@ -42,7 +43,7 @@ def apply_transaction_corrections(
     table.upsert_changed(changes.corrected_transactions(shop.transactions.select(columns), log.read()))
 
     corrected = table.read()
-    output.save("quarantine", changes.unmatched_corrections(log.read(), corrected))
+    output.save("quarantine/corrections", changes.unmatched_corrections(log.read(), corrected))
     return corrected.where(~F.col("is_void")).drop("is_void")
 
 

@@ -10,18 +10,11 @@ from patronage.functions.dates import month_end
 from patronage.models import features, geometry, personas
 from patronage.models.personas import CLUSTERS
 from patronage.operators.categories import untried_favourites
-from patronage.plans.segments import segments_of
+from patronage.plans.profiles import stored_profile
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput, materialize
 
 
-def stored_profile(shop: Shop, as_of: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The segmented profile, stored so that a model's passes do not each aggregate the purchases again."""
-    extras = ["registration_date", "last_purchase_date", "spent_cents", "recency_score", "customer_segment"]
-    profile = segments_of(shop, as_of, policy).select("customer_id", *features.FEATURE_INPUTS, *extras)
-    return materialize(profile, "profile")
-
-
 def save_assignments(output: JobOutput, profile: DataFrame, k: int, seed: int) -> DataFrame:
     """Fit personas, and save each profile row with its point and cluster as ``cluster_assignments``."""
     model = personas.fit_clusters(profile, k, seed)
@@ -115,7 +108,8 @@ def assign_new_customers(
 ) -> DataFrame:
     """Place the last quarter's sign-ups in personas that were learned without them.
 
-    The model is saved as ``persona_model``, and all customers are assigned by the copy loaded from there.
+    The model is saved as ``persona_model``, and the copy loaded from there assigns all customers, which
+    are saved as ``placed_customers``.
     """
     output = JobOutput(spark, "assign_new_customers", output_dir)
     is_new = F.col("registration_date") > month_end(as_of, months_back=3)
@@ -127,7 +121,7 @@ def assign_new_customers(
 
     assigned = personas.assign_clusters(personas.PersonaModel.load(spark, output.path("persona_model")), profile)
     columns = ["customer_id", is_new.alias("is_new"), "cluster", "squared_distance"]
-    return output.save("cluster_assignments", assigned.select(columns))
+    return output.save("placed_customers", assigned.select(columns))
 
 
 def silhouette_score(

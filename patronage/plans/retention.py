@@ -8,7 +8,7 @@ from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, HORIZON_DAYS, Policy
 from patronage.operators import churn, cohorts, retention
 from patronage.operators.profile import customer_profile, dated
 from patronage.operators.ranking import first_n
-from patronage.plans.segments import segments_of
+from patronage.plans.profiles import profile_of, segments_of
 from patronage.sources.shop import Shop
 
 
@@ -16,8 +16,7 @@ def churn_risk(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rate every customer's churn risk as High, Medium or Low by the days since their last purchase."""
-    shop = Shop(spark, data_dir)
-    rated = churn.churn_risk(customer_profile(shop.customers, shop.transactions, as_of=as_of), policy)
+    rated = churn.churn_risk(profile_of(Shop(spark, data_dir), as_of), policy)
     return rated.select("customer_id", "last_purchase_date", "recency_days", "churn_risk")
 
 
@@ -25,8 +24,7 @@ def churn_distribution(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Count each churn-risk tier's customers and average their spend and purchases."""
-    shop = Shop(spark, data_dir)
-    return churn.churn_distribution(customer_profile(shop.customers, shop.transactions, as_of=as_of), policy)
+    return churn.churn_distribution(profile_of(Shop(spark, data_dir), as_of), policy)
 
 
 def high_value_at_risk(
@@ -89,8 +87,7 @@ def cohort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the buyers, revenue and purchases of each registration month, oldest first."""
-    shop = Shop(spark, data_dir)
-    return cohorts.cohort_metrics(customer_profile(shop.customers, shop.transactions, as_of=ANALYSIS_DATE))
+    return cohorts.cohort_metrics(profile_of(Shop(spark, data_dir)))
 
 
 def earliest_cohorts(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

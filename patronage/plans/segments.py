@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, Policy
 from patronage.functions.dates import month_end, month_ends
 from patronage.operators import rfm, snapshots
-from patronage.operators.profile import customer_profile
+from patronage.plans.profiles import profile_of, segments_of
 from patronage.sources.shop import OrderShop, Shop
 from patronage.sources.storage import JobOutput, materialize, replace_partitions
 from patronage.sources.stored_table import StoredTable
@@ -25,11 +25,6 @@ ORDERS_POLICY = Policy(
 _MEASURES = ("recency_days", "total_transactions", "total_spent")
 
 
-def segments_of(shop: Shop, as_of: date, policy: Policy) -> DataFrame:
-    """The profile, scores and segment of all of a shop's customers."""
-    return rfm.segment_customers(shop.customers, shop.transactions, as_of=as_of, policy=policy)
-
-
 def rfm_segments(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -57,8 +52,7 @@ def rfm_quintile_scores(
     spark: SparkSession, data_dir: str, *, as_of: date = ANALYSIS_DATE, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Score and segment buyers by their fifth of all buyers, where fixed thresholds do not fit."""
-    shop = Shop(spark, data_dir)
-    buyers = customer_profile(shop.customers, shop.transactions, as_of=as_of).where("total_transactions > 0")
+    buyers = profile_of(Shop(spark, data_dir), as_of).where(F.col("total_transactions") > 0)
     buyers = materialize(buyers.select("customer_id", *_MEASURES), "buyers")
     segments = rfm.rfm_segments(buyers, rfm.quintile_policy(buyers, policy))
     return segments.select("customer_id", *rfm.SCORES, "customer_segment")

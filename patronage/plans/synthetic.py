@@ -56,11 +56,11 @@ def generate_shop(
     Sizes that are not given are those of the shop in ``data_dir`` or, without one, a million customers and
     five million purchases. Returns the row counts.
     """
-    output, model = JobOutput(spark, "generate_shop", output_dir), data_dir and Shop(spark, data_dir)
+    output = JobOutput(spark, "generate_shop", output_dir)
     if customers is None:
-        customers = model.customers.count() if model else synthetic.CUSTOMERS
+        customers = Shop(spark, data_dir).customers.count() if data_dir else synthetic.CUSTOMERS
     if rows is None:
-        rows = model.transactions.count() if model else synthetic.TRANSACTIONS
+        rows = Shop(spark, data_dir).transactions.count() if data_dir else synthetic.TRANSACTIONS
     members = synthetic.generate_customers(spark, customers, seed=seed, as_of=as_of)
     purchases = synthetic.generate_transactions(spark, rows, customers=customers, seed=seed, as_of=as_of)
     delivered = purchases.withColumn("received_at", F.col("transaction_date").cast("timestamp_ntz"))

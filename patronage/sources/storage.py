@@ -101,10 +101,14 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 class JobOutput:
-    """The folder that a job writes to: the caller's choice, or a new one in the shared folder."""
+    """The folder that a job writes to: the caller's choice, or a new one in the shared folder.
+
+    Different jobs may share a folder; they use the same name only for the same table.
+    """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None) -> None:
         self.spark = spark
+        self.job = job
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, job)
         log.info("%s writes to %s", job, self.folder)
 

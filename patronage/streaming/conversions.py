@@ -10,7 +10,7 @@ from patronage.operators.campaigns import RESPONSE_DAYS, responses
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput
 from patronage.streaming.ledger import Ledger, days_of
-from patronage.streaming.runner import append_batch, read_appended, run_stream
+from patronage.streaming.runner import append_batch, read_appended, run_stream, state_path
 
 
 def stream_campaign_conversions(
@@ -38,8 +38,8 @@ def stream_campaign_conversions(
         .where(has_customer & (F.col("amount") > 0))
         .select("transaction_id", "customer_id", "amount", "received_at")
     )
-    sent = Ledger(messages, output.path("message_ledger"), key="contact_id", instant="contacted_at")
-    bought = Ledger(purchases, output.path("purchase_ledger"), key="transaction_id", instant="received_at")
+    sent = Ledger(messages, state_path(output, "messages"), key="contact_id", instant="contacted_at")
+    bought = Ledger(purchases, state_path(output, "purchases"), key="transaction_id", instant="received_at")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_messages = sent.admit(batch.where(F.isnotnull("contact_id")), batch_id)

@@ -29,7 +29,7 @@ def stream_customer_segments(
     files_per_batch: int | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each buyer's totals, segment and churn tier in ``customer_segments``, by the batch rules.
+    """Keep each buyer's totals, segment and churn tier in ``live_segments``, by the batch rules.
 
     The result is labelled afresh from the stored totals, so that it is right for ``as_of`` even for
     customers who have not bought since an earlier run.
@@ -43,7 +43,7 @@ def stream_customer_segments(
         return churn_risk(segment_totals(customers.select(totals), as_of, policy), policy).select(totals + labels)
 
     changed = label(purchase_totals(purchases.where(F.isnotnull("customer_id")), "customer_id"))
-    stored = _upsert_stream(changed, output, "customer_segments", trigger_seconds)
+    stored = _upsert_stream(changed, output, "live_segments", trigger_seconds)
     return label(stored).select("customer_id", "total_transactions", *labels)
 
 

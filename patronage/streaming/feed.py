@@ -10,6 +10,9 @@ from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput, cached
 from patronage.streaming.runner import append_batch, read_appended, run_stream
 
+_LANDING = "landed_transactions"
+_QUARANTINE = "quarantine/till_lines"
+
 
 def stream_feed_ingest(
     spark: SparkSession,
@@ -19,7 +22,7 @@ def stream_feed_ingest(
     files_per_batch: int | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
-    """Append valid till lines, typed, to ``landing`` and all others, as they came, to ``quarantine``.
+    """Append valid till lines to ``landed_transactions`` and all others to ``quarantine/till_lines``.
 
     Returns the lines per source file and status, with the amount of the valid ones, so that each till's
     uploads can be reconciled. Repeated transaction ids are left for the load to find.
@@ -30,13 +33,13 @@ def stream_feed_ingest(
     def route(batch: DataFrame, batch_id: int) -> None:
         is_valid = F.col("status") == VALID
         with cached(parse_transaction_lines(spread_lines(batch))) as lines:
-            append_batch(lines.where(is_valid).drop("status", "raw_line"), output, "landing", batch_id)
-            append_batch(lines.where(~is_valid).drop(*TRANSACTION.names), output, "quarantine", batch_id)
+            append_batch(lines.where(is_valid).drop("status", "raw_line"), output, _LANDING, batch_id)
+            append_batch(lines.where(~is_valid).drop(*TRANSACTION.names), output, _QUARANTINE, batch_id)
 
     run_stream(feed, route, output, trigger_seconds=trigger_seconds)
-    landed = read_appended(output, "landing").withColumn("status", F.lit(VALID))
+    landed = read_appended(output, _LANDING).withColumn("status", F.lit(VALID))
     return (
-        landed.unionByName(read_appended(output, "quarantine"), allowMissingColumns=True)
+        landed.unionByName(read_appended(output, _QUARANTINE), allowMissingColumns=True)
         .groupBy("file_name", "status")
         .agg(F.count("*").alias("line_count"), F.sum(round_to_cents("amount")).cast("double").alias("total_amount"))
     )

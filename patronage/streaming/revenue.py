@@ -11,7 +11,7 @@ from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput
 from patronage.sources.stored_table import StoredTable
 from patronage.streaming.ledger import Ledger
-from patronage.streaming.runner import run_stream
+from patronage.streaming.runner import run_stream, state_path
 
 # A purchase is late if it is received more than this many days after its date.
 ON_TIME_DAYS = 7
@@ -19,6 +19,8 @@ ON_TIME_DAYS = 7
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
 
+_LEDGER_COLUMNS = ("transaction_id", "received_at", "amount")
+
 
 def stream_daily_category_revenue(
     spark: SparkSession,
@@ -28,7 +30,7 @@ def stream_daily_category_revenue(
     files_per_batch: int | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep purchases and revenue per day and category in ``totals``, with late arrivals counted apart."""
+    """Keep purchases and revenue in ``daily_category_revenue``, with late arrivals counted apart."""
     output = JobOutput(spark, "stream_daily_category_revenue", output_dir)
     keys = ["transaction_date", "product_category"]
     purchases = dated(Shop(spark, data_dir).stream("shop_transactions", files_per_batch))
@@ -42,7 +44,9 @@ def stream_daily_category_revenue(
             sum_cents(F.when(is_late, F.col("amount"))).alias("late_cents"),
         )
 
-    return _keep_totals(purchases, keys, total, keys, output, trigger_seconds).select(
+    totals = StoredTable(spark, output.path("daily_category_revenue"), keys)
+    _add_first_deliveries(purchases.select(*_LEDGER_COLUMNS, *keys), total, totals, output, trigger_seconds)
+    return totals.read().select(
         *keys,
         "transaction_count",
         from_cents("cents").alias("revenue"),
@@ -59,7 +63,7 @@ def stream_location_revenue(
     files_per_batch: int | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the revenue received per buyer's location in ``totals``, in 24-hour windows every six hours.
+    """Keep the revenue received per buyer's location in ``location_revenue``, in 24-hour windows every six hours.
 
     Purchases without a known buyer count under a null location.
     """
@@ -83,29 +87,26 @@ def stream_location_revenue(
             .agg(*measures)
         )
 
-    totals = _keep_totals(purchases, ["customer_id"], total, keys, output, trigger_seconds)
-    return totals.select(*keys, "transaction_count", from_cents("cents").alias("revenue"))
+    totals = StoredTable(spark, output.path("location_revenue"), keys)
+    _add_first_deliveries(purchases.select(*_LEDGER_COLUMNS, "customer_id"), total, totals, output, trigger_seconds)
+    return totals.read().select(*keys, "transaction_count", from_cents("cents").alias("revenue"))
 
 
-def _keep_totals(
+def _add_first_deliveries(
     purchases: DataFrame,
-    columns: list[str],
     total: Callable[[DataFrame], DataFrame],
-    keys: list[str],
+    totals: StoredTable,
     output: JobOutput,
     trigger_seconds: int | None,
-) -> DataFrame:
-    """Add the ``total`` of each batch's first deliveries, which needs ``columns``, to the stored totals."""
-    purchases = purchases.select("transaction_id", "received_at", "amount", *columns)
-    ledger = Ledger(purchases, output.path("ledger"), key="transaction_id", instant="received_at")
-    totals = StoredTable(output.spark, output.path("totals"), keys)
+) -> None:
+    """Run the stream, adding the ``total`` of each batch's purchases not seen before to the stored ``totals``."""
+    ledger = Ledger(purchases, state_path(output, "purchases"), key="transaction_id", instant="received_at")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         added = total(ledger.admit(batch, batch_id))
         if totals.exists():
-            sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
-            added = totals.read().unionByName(added).groupBy(keys).agg(*sums)
+            sums = [F.sum(name).alias(name) for name in added.columns if name not in totals.keys]
+            added = totals.read().unionByName(added).groupBy(totals.keys).agg(*sums)
         totals.replace(added, str(batch_id))
 
     run_stream(purchases, add, output, trigger_seconds=trigger_seconds)
-    return totals.read()

@@ -23,13 +23,18 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    query = writer.option("checkpointLocation", output.path("checkpoint")).start()
+    query = writer.option("checkpointLocation", state_path(output, "checkpoint")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def state_path(output: JobOutput, name: str) -> str:
+    """Where a stream keeps something that it needs in order to resume."""
+    return output.path(f"stream_state/{output.job}/{name}")
+
+
 def append_batch(rows: DataFrame, output: JobOutput, table: str, batch_id: int) -> None:
     """Add a batch to a Parquet table as its own partition, which a replay of the batch replaces."""
     output.save(f"{table}/batch_id={batch_id}", rows)

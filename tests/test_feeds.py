@@ -134,9 +134,13 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"), [(ingest.load_transaction_feed, "transaction_feed"), (ingest.load_signup_feed, "signup_feed")]
+    ("job", "feed", "name"),
+    [
+        (ingest.load_transaction_feed, "transaction_feed", "transactions"),
+        (ingest.load_signup_feed, "signup_feed", "customers"),
+    ],
 )
-def test_after_a_stop_and_a_rerun_each_line_is_in_one_place(spark, odd_shop, tmp_path, job, feed):
+def test_after_a_stop_and_a_rerun_each_line_is_in_one_place(spark, odd_shop, tmp_path, job, feed, name):
     with stopped_while_writing("quarantine"):
         job(spark, odd_shop, output_dir=tmp_path)
     expected = stated(job.__name__, odd_shop)
@@ -144,8 +148,8 @@ def test_after_a_stop_and_a_rerun_each_line_is_in_one_place(spark, odd_shop, tmp
 
     statuses = {row["line_id"]: row["status"] for row in expected.to_pylist()}
     raw = {row["line_id"]: row["raw_line"] for row in query(odd_shop, f"FROM {feed}").to_pylist()}
-    loaded = spark.read.parquet(str(tmp_path / "loaded")).collect()
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    loaded = spark.read.parquet(str(tmp_path / f"new_{name}")).collect()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / name)).collect()
     assert sorted(row.line_id for row in loaded) == sorted(n for n in statuses if statuses[n] == "loaded")
     assert sorted((row.line_id, row.status, row.raw_line) for row in quarantine) == sorted(
         (n, status, raw[n]) for n, status in statuses.items() if status not in ("loaded", "header")

@@ -45,7 +45,8 @@ def test_corrections_wait_in_quarantine_until_their_purchase_arrives(spark, odd_
         corrected = maintenance.apply_transaction_corrections(spark, shop, output_dir=tmp_path / "output")
         assert_same(corrected, stated("apply_transaction_corrections", shop))
         expected = query(shop, unmatched)
-        assert_same(spark.read.parquet(str(tmp_path / "output/quarantine")).select(expected.column_names), expected)
+        quarantine = spark.read.parquet(str(tmp_path / "output/quarantine/corrections"))
+        assert_same(quarantine.select(expected.column_names), expected)
 
 
 def test_metrics_continue_an_open_quarter_and_resume_after_a_stop(spark, odd_shop, tmp_path):

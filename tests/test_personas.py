@@ -13,6 +13,7 @@ from patronage.models import geometry, personas
 from patronage.models.features import FEATURES, LABEL_FEATURES, scale_features
 from patronage.operators.profile import customer_profile
 from patronage.plans import personas as jobs
+from patronage.plans.profiles import stored_profile
 from patronage.sources.shop import Shop
 from patronage.sources.storage import small_table
 from tests.clusters import assert_sound_clusters, silhouettes, squared_distances, within_share
@@ -50,7 +51,7 @@ def test_clusters_and_centres_describe_one_sound_fit(spark, request, tmp_path, s
 
 
 def test_features_and_silhouette_agree_with_the_mllib_stages(spark, small_shop):
-    profile = jobs.stored_profile(Shop(spark, small_shop), AS_OF)
+    profile = stored_profile(Shop(spark, small_shop), AS_OF)
     stages = [
         StringIndexer(inputCols=list(LABEL_FEATURES), outputCols=list(LABEL_FEATURES.values())),
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

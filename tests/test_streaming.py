@@ -24,10 +24,10 @@ def quarter_of(table, number):
     ("job", "last_write"),
     [
         (feed.stream_feed_ingest, "/quarantine/"),
-        (customers.stream_customer_segments, "/customer_segments/"),
+        (customers.stream_customer_segments, "/live_segments/"),
         (customers.stream_churn_alerts, "/churn_alerts/"),
-        (revenue.stream_daily_category_revenue, "/totals/"),
-        (revenue.stream_location_revenue, "/totals/"),
+        (revenue.stream_daily_category_revenue, "/daily_category_revenue/"),
+        (revenue.stream_location_revenue, "/location_revenue/"),
         (conversions.stream_campaign_conversions, "/conversions/"),
     ],
 )
@@ -89,7 +89,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"output/checkpoint/commits/{number}").exists():
+        while not (tmp_path / f"output/stream_state/stream_customer_segments/checkpoint/commits/{number}").exists():
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
