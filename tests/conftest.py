@@ -1,9 +1,18 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronage.session import build_session
 from tests.shops import odd_tables, write_shop
+from tests.stops import stoppable
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stoppable(DataFrameWriter.parquet))
+        yield
 
 
 @pytest.fixture(scope="session")

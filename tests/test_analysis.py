@@ -9,7 +9,8 @@ from patronage import cli
 from patronage.jobs import all_jobs
 from patronage.plans.analysis import full_analysis_run
 from tests.clusters import assert_sound_clusters, silhouettes
-from tests.results import assert_same, by_customer, stated, stopped_while_writing
+from tests.results import assert_same, by_customer, stated
+from tests.stops import stopped_while_writing
 
 REPORTS = [
     "data_exploration",

@@ -14,7 +14,8 @@ from patronage.plans import ingest
 from patronage.sources import feeds
 from patronage.sources.schemas import CUSTOMER, TRANSACTION
 from patronage.sources.storage import small_table
-from tests.results import assert_same, query, stated, stopped_while_writing
+from tests.results import assert_same, query, stated
+from tests.stops import stopped_while_writing
 
 REQUIRED = '"transaction_id":"T1","transaction_date":"2024-02-29","amount":5'
 LINE = "{" + REQUIRED + "}"

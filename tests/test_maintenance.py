@@ -7,8 +7,9 @@ import pytest
 
 from patronage.plans import maintenance, segments
 from patronage.sources.stored_table import StoredTable
-from tests.results import assert_same, query, stated, stopped_while_writing
+from tests.results import assert_same, query, stated
 from tests.shops import odd_tables, write_shop
+from tests.stops import stopped_while_writing
 
 TABLES = odd_tables()
 

@@ -6,6 +6,7 @@ from patronage.plans.campaigns import champion_lookalikes
 from patronage.sources.storage import small_table
 from tests.clusters import squared_distances
 from tests.results import by_customer, stated
+from tests.together import check_together
 
 RNG = np.random.default_rng(5)
 CLOUD = RNG.normal(size=(600, 4))
@@ -34,11 +35,13 @@ def assert_exact(found, queries, targets):
         assert row.distance == pytest.approx(to_targets.min(), abs=1e-9)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_search_over_many_cells_is_exact(spark, layout):
-    queries, targets = LAYOUTS[layout]
-    found = neighbours.nearest_neighbours(vectors(spark, queries), vectors(spark, targets), targets_per_cell=2)
-    assert_exact(found.collect(), queries, targets)
+def test_search_over_many_cells_is_exact(spark, subtests):
+    def check(layout):
+        queries, targets = LAYOUTS[layout]
+        found = neighbours.nearest_neighbours(vectors(spark, queries), vectors(spark, targets), targets_per_cell=2)
+        assert_exact(found.collect(), queries, targets)
+
+    check_together(subtests, check, LAYOUTS)
 
 
 def test_search_is_exact_when_cells_are_probed_and_split_into_blocks(spark, monkeypatch):

@@ -1,6 +1,7 @@
 """Clusters, checked by brute force on points that the SQL statements compute independently."""
 
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from patronage.sources.storage import small_table
 from tests.clusters import assert_sound_clusters, silhouettes, squared_distances, within_share
 from tests.results import by_customer, query, stated
 from tests.shops import AS_OF, customer, frame, odd_tables, purchase, write_shop
+from tests.together import check_together
 
 
 def points_of(shop):
@@ -32,22 +34,24 @@ def on_a_line(spark, rows):
     return small_table(spark, rows, "customer_id string, x double, start int").withColumn("point", point)
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "idle_shop"])
-def test_clusters_and_centres_describe_one_sound_fit(spark, request, tmp_path, shop):
-    shop = request.getfixturevalue(shop)
-    points, found = points_of(shop), by_customer(jobs.customer_clusters(spark, shop, output_dir=tmp_path))
-    assert list(found.index) == list(points.index)
-    assert_sound_clusters(points, found.cluster)
-    reported = spark.read.parquet(str(tmp_path / "reports/silhouette")).first()
-    assert reported.silhouette == pytest.approx(silhouettes(points, found.cluster).mean())
+def test_clusters_and_centres_describe_one_sound_fit(spark, small_shop, odd_shop, idle_shop, tmp_path, subtests):
+    def check(shop):
+        output = tmp_path / Path(shop).name
+        points, found = points_of(shop), by_customer(jobs.customer_clusters(spark, shop, output_dir=output))
+        assert list(found.index) == list(points.index)
+        assert_sound_clusters(points, found.cluster)
+        reported = spark.read.parquet(str(output / "reports/silhouette")).first()
+        assert reported.silhouette == pytest.approx(silhouettes(points, found.cluster).mean())
+
+        published = jobs.cluster_centers(spark, shop).toPandas().pivot(index="cluster", columns="feature")
+        distances = squared_distances(points, published.center_scaled[list(FEATURES)])
+        assert list(found.cluster) == list(distances.argmin(axis=1))
+        assert list(found.squared_distance) == pytest.approx(distances.min(axis=1), abs=1e-9)
+        assert list(published["size"].age) == list(np.bincount(found.cluster))
+        deviation = by_customer(stated("customer_profile", shop)).age.std()
+        assert list(published.center_original.age) == pytest.approx(list(published.center_scaled.age * deviation))
 
-    published = jobs.cluster_centers(spark, shop).toPandas().pivot(index="cluster", columns="feature")
-    distances = squared_distances(points, published.center_scaled[list(FEATURES)])
-    assert list(found.cluster) == list(distances.argmin(axis=1))
-    assert list(found.squared_distance) == pytest.approx(distances.min(axis=1), abs=1e-9)
-    assert list(published["size"].age) == list(np.bincount(found.cluster))
-    deviation = by_customer(stated("customer_profile", shop)).age.std()
-    assert list(published.center_original.age) == pytest.approx(list(published.center_scaled.age * deviation))
+    check_together(subtests, check, [small_shop, odd_shop, idle_shop])
 
 
 def test_features_and_silhouette_agree_with_the_mllib_stages(spark, small_shop):
@@ -76,12 +80,15 @@ def test_separate_groups_are_recovered_under_any_partitioning(spark):
     assert list(first.cluster) == list(second.cluster)
 
 
-@pytest.mark.parametrize("ages", [[30], [30, 30, 30], [30, 30, 60], [20] * 300 + [21, 22, 23, 124]])
-def test_few_distinct_customers_each_get_a_cluster(spark, tmp_path, ages):
-    shop = write_shop(tmp_path, shop_customers=[customer(f"C{n:03d}", age=age) for n, age in enumerate(ages)])
-    found = by_customer(jobs.customer_clusters(spark, shop))
-    assert len(set(zip(ages, found.cluster, strict=True))) == found.cluster.nunique() == len(set(ages))
-    assert list(found.squared_distance) == pytest.approx([0] * len(ages), abs=1e-9)
+def test_few_distinct_customers_each_get_a_cluster(spark, tmp_path, subtests):
+    def check(ages):
+        people = [customer(f"C{n:03d}", age=age) for n, age in enumerate(ages)]
+        shop = write_shop(tmp_path / str(sum(ages)), shop_customers=people)
+        found = by_customer(jobs.customer_clusters(spark, shop))
+        assert len(set(zip(ages, found.cluster, strict=True))) == found.cluster.nunique() == len(set(ages))
+        assert list(found.squared_distance) == pytest.approx([0] * len(ages), abs=1e-9)
+
+    check_together(subtests, check, [[30], [30, 30, 30], [30, 30, 60], [20] * 300 + [21, 22, 23, 124]])
 
 
 def test_cluster_profile_follows_from_the_saved_assignments(spark, odd_shop, tmp_path):
@@ -132,17 +139,18 @@ def test_new_customers_are_placed_without_affecting_the_model(spark, odd_shop, t
     assert_sound_clusters(training, after.cluster[training.index])
 
 
-@pytest.mark.parametrize("shop", ["medium_shop", "odd_shop", "idle_shop"])
-def test_reproducible_clusters_match_plain_lloyd_iterations(spark, request, shop):
-    shop = request.getfixturevalue(shop)
-    points, start = points_of(shop), by_customer(stated("rfm_segments", shop)).recency_score - 1
-    cluster, centers = start.to_numpy(), points.groupby(start).mean()
-    for _ in range(20):
-        centers.update(points.groupby(cluster).mean())
-        cluster = centers.index[squared_distances(points, centers).argmin(axis=1)].to_numpy()
-    found = by_customer(jobs.reproducible_clusters(spark, shop))
-    assert list(found.start_cluster) == list(start)
-    assert list(found.cluster) == list(cluster)
+def test_reproducible_clusters_match_plain_lloyd_iterations(spark, medium_shop, odd_shop, idle_shop, subtests):
+    def check(shop):
+        points, start = points_of(shop), by_customer(stated("rfm_segments", shop)).recency_score - 1
+        cluster, centers = start.to_numpy(), points.groupby(start).mean()
+        for _ in range(20):
+            centers.update(points.groupby(cluster).mean())
+            cluster = centers.index[squared_distances(points, centers).argmin(axis=1)].to_numpy()
+        found = by_customer(jobs.reproducible_clusters(spark, shop))
+        assert list(found.start_cluster) == list(start)
+        assert list(found.cluster) == list(cluster)
+
+    check_together(subtests, check, [medium_shop, odd_shop, idle_shop])
 
 
 def test_ties_go_to_the_lowest_number_and_an_emptied_cluster_keeps_its_centre(spark):

@@ -13,6 +13,7 @@ from patronage.plans import predictions
 from patronage.sources.storage import small_table
 from tests.results import assert_same, by_customer, query, rows_of
 from tests.shops import customer, odd_tables, purchase, write_shop
+from tests.together import check_together
 
 OUTCOMES = """
     SELECT customer_id,
@@ -125,29 +126,34 @@ def test_demand_forecast_beats_the_weekday_mean(spark, request, tmp_path, shop):
     assert model < baseline
 
 
-@pytest.mark.parametrize("job", PREDICTED)
-def test_later_and_undated_purchases_never_affect_a_prediction(spark, odd_shop, tmp_path, job):
-    cutoff, columns = PREDICTED[job]
-    tables = odd_tables()
-    past = [row for row in tables["shop_transactions"] if (row["transaction_date"] or date.max) <= cutoff]
-    future = [
-        purchase(f"LATER_{number}", row["customer_id"], cutoff + timedelta(1), 9999.0, "Toys", quantity=50)
-        for number, row in enumerate(tables["shop_customers"])
-    ]
-    altered = write_shop(tmp_path, **tables | {"shop_transactions": future + past})
-    expected = job(spark, odd_shop).select(columns).toArrow()
-    assert np.isfinite(expected[columns[-1]]).all()
-    assert_same(job(spark, altered).select(columns), expected)
-
-
-@pytest.mark.parametrize("job", PREDICTED)
-def test_shops_with_no_or_hardly_any_history(spark, idle_shop, tmp_path, job):
-    assert job(spark, idle_shop).collect() == []
-    bought = [purchase("T1", "C1", date(2024, 10, 1), -5.0), purchase("T2", "C2", date(2024, 10, 2), None, "Toys")]
-    shop = write_shop(tmp_path, shop_customers=[customer("C1"), customer("C2")], shop_transactions=bought)
-    predicted = job(spark, shop).toPandas()[PREDICTED[job][1][-1]]
-    assert len(predicted) > 0
-    assert np.isfinite(predicted).all()
+def test_later_and_undated_purchases_never_affect_a_prediction(spark, odd_shop, tmp_path, subtests):
+    def check(job):
+        cutoff, columns = PREDICTED[job]
+        tables = odd_tables()
+        past = [row for row in tables["shop_transactions"] if (row["transaction_date"] or date.max) <= cutoff]
+        future = [
+            purchase(f"LATER_{number}", row["customer_id"], cutoff + timedelta(1), 9999.0, "Toys", quantity=50)
+            for number, row in enumerate(tables["shop_customers"])
+        ]
+        altered = write_shop(tmp_path / job.__name__, **tables | {"shop_transactions": future + past})
+        expected = job(spark, odd_shop).select(columns).toArrow()
+        assert np.isfinite(expected[columns[-1]]).all()
+        assert_same(job(spark, altered).select(columns), expected)
+
+    check_together(subtests, check, PREDICTED)
+
+
+def test_shops_with_no_or_hardly_any_history(spark, idle_shop, tmp_path, subtests):
+    def check(job):
+        assert job(spark, idle_shop).collect() == []
+        bought = [purchase("T1", "C1", date(2024, 10, 1), -5.0), purchase("T2", "C2", date(2024, 10, 2), None, "Toys")]
+        people = [customer("C1"), customer("C2")]
+        shop = write_shop(tmp_path / job.__name__, shop_customers=people, shop_transactions=bought)
+        predicted = job(spark, shop).toPandas()[PREDICTED[job][1][-1]]
+        assert len(predicted) > 0
+        assert np.isfinite(predicted).all()
+
+    check_together(subtests, check, PREDICTED)
 
 
 def test_rank_measures_with_many_ties(spark):

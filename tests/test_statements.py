@@ -1,12 +1,10 @@
 """Every job that has a SQL statement returns what the statement says."""
 
-from functools import partial
-
 import pytest
 
-from patronage.concurrency import run_together
 from patronage.jobs import all_jobs
 from tests.results import STATEMENTS, assert_same, stated
+from tests.together import check_together
 
 JOBS = all_jobs()
 ORDERED = {
@@ -18,33 +16,20 @@ ORDERED = {
     "segment_distribution",
     "weekday_patterns",
 }
-SHOPS = ["small_shop", "odd_shop", "idle_shop", "empty_shop"]
-
-
-@pytest.fixture(scope="module", params=STATEMENTS)
-def job(request):
-    return request.param
-
-
-@pytest.fixture(scope="module")
-def results(spark, request, job):
-    """The job's result on each shop. Such small runs mostly wait, so they go side by side."""
 
-    def run(folder):
-        return JOBS[job](spark, folder).toArrow()
 
-    runs = [partial(run, request.getfixturevalue(shop)) for shop in SHOPS]
-    return dict(zip(SHOPS, run_together(spark, runs), strict=True))
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(spark, small_shop, odd_shop, idle_shop, empty_shop, subtests, job):
+    def check(shop):
+        assert_same(JOBS[job](spark, shop), stated(job, shop), ordered=job in ORDERED)
 
+    check_together(subtests, check, [small_shop, odd_shop, idle_shop, empty_shop])
 
-@pytest.mark.parametrize("shop", SHOPS)
-def test_job_matches_its_statement(request, job, results, shop):
-    assert_same(results[shop], stated(job, request.getfixturevalue(shop)), ordered=job in ORDERED)
 
+def test_jobs_without_a_statement_cope_with_an_empty_shop(spark, empty_shop, subtests):
+    fixed_rows = {"cluster_count_sweep": 7, "generate_shop": 1}
 
-def test_jobs_without_a_statement_cope_with_an_empty_shop(spark, empty_shop):
-    def count(name):
-        return name, len(JOBS[name](spark, empty_shop).collect())
+    def check(job):
+        assert len(JOBS[job](spark, empty_shop).collect()) == fixed_rows.get(job, 0)
 
-    rows = dict(run_together(spark, [partial(count, name) for name in JOBS.keys() - STATEMENTS.keys()]))
-    assert {name: count for name, count in rows.items() if count} == {"cluster_count_sweep": 7, "generate_shop": 1}
+    check_together(subtests, check, sorted(JOBS.keys() - STATEMENTS.keys()))

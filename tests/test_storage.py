@@ -4,7 +4,7 @@ import pytest
 
 from patronage.sources import storage
 from patronage.sources.stored_table import StoredTable
-from tests.results import stopped_while_writing
+from tests.stops import stopped_while_writing
 
 
 def pairs(spark, content):

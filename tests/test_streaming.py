@@ -9,43 +9,46 @@ import pytest
 
 from patronage.streaming import conversions, customers, feed, revenue
 from patronage.streaming.ledger import Ledger
-from tests.results import assert_same, stated, stopped_while_writing
+from tests.results import assert_same, stated
 from tests.shops import deliver, frame, odd_tables, purchase, write_shop
+from tests.stops import stopped_while_writing
+from tests.together import check_together
 
 TABLES = odd_tables()
 STREAMED = ("shop_transactions", "transaction_feed", "campaign_contacts")
+LAST_WRITES = {
+    feed.stream_feed_ingest: "/quarantine/",
+    customers.stream_customer_segments: "/live_segments/",
+    customers.stream_churn_alerts: "/churn_alerts/",
+    revenue.stream_daily_category_revenue: "/daily_category_revenue/",
+    revenue.stream_location_revenue: "/location_revenue/",
+    conversions.stream_campaign_conversions: "/conversions/",
+}
 
 
 def quarter_of(table, number):
     return TABLES[table][number::4]
 
 
-@pytest.mark.parametrize(
-    ("job", "last_write"),
-    [
-        (feed.stream_feed_ingest, "/quarantine/"),
-        (customers.stream_customer_segments, "/live_segments/"),
-        (customers.stream_churn_alerts, "/churn_alerts/"),
-        (revenue.stream_daily_category_revenue, "/daily_category_revenue/"),
-        (revenue.stream_location_revenue, "/location_revenue/"),
-        (conversions.stream_campaign_conversions, "/conversions/"),
-    ],
-)
-def test_shuffled_batches_with_stops_during_and_after_a_write(spark, odd_shop, tmp_path, job, last_write):
-    shop = write_shop(tmp_path / "shop", **TABLES | {table: quarter_of(table, 0) for table in STREAMED})
-
-    def run():
-        return job(spark, shop, output_dir=tmp_path / "output", files_per_batch=1)
-
-    assert_same(run(), stated(job.__name__, shop))
-    for table in STREAMED:
-        for rows in (quarter_of(table, 1), [], quarter_of(table, 2) + quarter_of(table, 3)):
-            deliver(shop, table, rows)
-    with stopped_while_writing(last_write):
-        run()
-    with stopped_while_writing(last_write, finished=True):
-        run()
-    assert_same(run(), stated(job.__name__, odd_shop))
+def test_shuffled_batches_with_stops_during_and_after_a_write(spark, odd_shop, tmp_path, subtests):
+    def check(job):
+        folder, last_write = tmp_path / job.__name__, LAST_WRITES[job]
+        shop = write_shop(folder / "shop", **TABLES | {table: quarter_of(table, 0) for table in STREAMED})
+
+        def run():
+            return job(spark, shop, output_dir=folder / "output", files_per_batch=1)
+
+        assert_same(run(), stated(job.__name__, shop))
+        for table in STREAMED:
+            for rows in (quarter_of(table, 1), [], quarter_of(table, 2) + quarter_of(table, 3)):
+                deliver(shop, table, rows)
+        with stopped_while_writing(last_write):
+            run()
+        with stopped_while_writing(last_write, finished=True):
+            run()
+        assert_same(run(), stated(job.__name__, odd_shop))
+
+    check_together(subtests, check, LAST_WRITES)
     assert not spark.streams.active
 
 
