@@ -61,7 +61,8 @@ def stream_churn_alerts(
 
     A customer's alerts are stored as one list and replaced together, so a late purchase can add, amend or
     withdraw them. The list includes the alert that falls due if they do not come back. The result holds
-    those due by ``as_of``, so alerts appear as the date moves on, even without new purchases.
+    those due by ``as_of``, so alerts appear as the date moves on, even without new purchases. Stored alerts
+    keep the ``policy`` that they were raised under; to change it, start over in a new ``output_dir``.
     """
     output = JobOutput(spark, "stream_churn_alerts", output_dir)
     purchases = dated(Shop(spark, data_dir).stream("shop_transactions", files_per_batch))

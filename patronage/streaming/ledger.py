@@ -30,7 +30,7 @@ class Ledger:
         if batch_id > 0:
             fresh = fresh.join(self.earlier(batch_id, days_of(events)), self.key, "left_anti")
         filed = fresh.withColumns({"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id)})
-        replace_partitions(filed.hint("rebalance", "month"), self.path, ["month", "batch_id"])
+        replace_partitions(filed, self.path, ["month", "batch_id"])
         return self._read(find_paths(self.spark, f"{self.path}/month=*/batch_id={batch_id}"))
 
     def earlier(self, batch_id: int, days: Collection[date]) -> DataFrame:
