@@ -12,7 +12,7 @@ from typing import get_args
 from patronage.config import Policy
 from patronage.jobs import Job, all_jobs
 from patronage.session import build_session
-from patronage.sources.storage import JobOutput
+from patronage.sources.storage import JobOutput, ScratchScope
 
 _OPTION_HELP = {
     "as_of": "analysis date, as yyyy-MM-dd",
@@ -42,12 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     saves_itself = "output_dir" in inspect.signature(job).parameters
     if saves_itself:
         options["output_dir"] = output_dir
-    result = job(spark, data_dir, **options)
-    if explain:
-        result.explain("formatted")
-    if output_dir and not saves_itself:
-        result = JobOutput(spark, name, output_dir).save(name, result)
-    result.show(shown, truncate=40)
+    with ScratchScope():
+        result = job(spark, data_dir, **options)
+        if explain:
+            result.explain("formatted")
+        if output_dir and not saves_itself:
+            result = JobOutput(spark, name, output_dir).save(name, result)
+        result.show(shown, truncate=40)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,8 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], parallelism: int = 4) -> list[T]:
     """Run steps that do not depend on each other, so that one's stragglers leave no cores idle.
 
-    Results come in the order of the steps, which keep the caller's job group and scheduler pool.
+    Results come in the order of the steps, which keep the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -49,10 +49,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return salted_join(facts, lookup, [key], how)
 
 
+def fits_broadcast(table: DataFrame, key: str) -> bool:
+    """Measure whether a table with a text ``key`` and a few numbers per row is small enough to broadcast."""
+    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def sift(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows of ``table`` whose text ``key`` is not ``wanted``, if that can be done without a shuffle.
 
     This only saves work for a later step. If the wanted keys do not fit a broadcast, all rows stay.
     """
-    (size,) = wanted.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
-    return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if size <= MAX_BROADCAST_BYTES else table
+    return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if fits_broadcast(wanted, key) else table

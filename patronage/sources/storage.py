@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +18,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOGGED_ROWS = 20
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
@@ -67,15 +71,49 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     """Compute ``df`` once, into a scratch table in the shared folder, for several later passes.
 
     Unlike a cache, the table survives the loss of executors, lets each pass read only its own columns,
-    and tells the planner its true size. It is removed when the application ends.
+    and tells the planner its true size. It is removed at the end of the enclosing ``ScratchScope`` if
+    there is one, and else when the application ends.
     """
     folder = new_folder(df.sparkSession, f"scratch-{purpose}")
     table = write_table(df, folder, "errorifexists", partition_by)
     file_system, path = _resolve(df.sparkSession, folder)
     file_system.deleteOnExit(path)
+    if scope := _open_scope.get():
+        scope._folders[table] = folder
     return table
 
 
+class ScratchScope:
+    """A ``with`` block at whose end the tables that ``materialize`` made within it are removed.
+
+    Results that read those tables must be saved within the block, or be handed on with ``keep``.
+    """
+
+    def __enter__(self) -> Self:
+        self._folders: dict[DataFrame, str] = {}
+        self._outer = _open_scope.get()
+        _open_scope.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _open_scope.set(self._outer)
+        self.release(*self._folders)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of this block's tables outlive it, as if it had been made outside."""
+        folder = self._folders.pop(table)
+        if self._outer:
+            self._outer._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of this block's tables now."""
+        for table in tables:
+            file_system, path = _resolve(table.sparkSession, self._folders.pop(table))
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the passes within the block. Its lineage stays, so lost partitions are recomputed."""
