@@ -54,10 +54,10 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
     lines = lines.where(~_is_blank(F.col("raw"))).withColumn("line", _content(F.col("raw")))
     lines = lines.withColumn("node", F.xxhash64("line"))
     with ScratchScope() as scratch:
-        places = save_step(lines.select("node", *KEY, "position"), "line-places")
+        places = save_step(_first_places(lines, "node"), "line-places")
 
         def fetch(nodes: DataFrame) -> DataFrame:
-            wanted = _first_positions(places.join(nodes, "node", "left_semi"), "node")
+            wanted = _by_document(places.join(nodes, "node", "left_semi"))
             picked = let(_lines_of(row_text()), lambda every: F.transform("positions", lambda at: _content(every[at])))
             texts = rows.join(wanted, KEY).select(F.explode(picked).alias("text"))
             return texts.select(F.xxhash64("text").alias("node"), "text").distinct()
@@ -65,7 +65,7 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
         signatures = save_step(_band_signatures(lines, method), "line-bands")
         buckets = signatures.select("node", F.explode("bands").alias("bucket"))
         roots = link_similar(buckets, fetch, _jaccard_similarity(method))
-        firsts = scratch.keep(save_step(_first_positions(with_root(places, roots), "root"), "kept-lines"))
+        firsts = scratch.keep(save_step(_by_document(_first_places(with_root(places, roots), "root")), "kept-lines"))
 
     kept = F.coalesce("positions", F.array().cast("array<int>"))
     rewritten = rows.join(firsts, KEY, "left").select("row", F.inline(F.array(_rewrite(row_text(), kept))))
@@ -137,10 +137,12 @@ def _jaccard_similarity(method: LineMinHash) -> Similarity:
     return Similarity(holds=holds, elements=shingle_set, min_overlap=method.threshold)
 
 
-def _first_positions(places: DataFrame, group: str) -> DataFrame:
-    """Per document, the ``positions`` of those of its lines that are the first of their ``group``."""
-    firsts = places.groupBy(group).agg(F.min(F.struct(*KEY, "position")).alias("first")).select("first.*")
-    return firsts.groupBy(KEY).agg(F.collect_list("position").alias("positions"))
+def _first_places(places: DataFrame, group: str) -> DataFrame:
+    return places.groupBy(group).agg(F.min(F.struct(*KEY, "position")).alias("first")).select(group, "first.*")
+
+
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy(KEY).agg(F.collect_list("position").alias("positions"))
 
 
 def _rewrite(text: Column, kept: Column) -> Column:
