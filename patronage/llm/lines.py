@@ -119,7 +119,10 @@ def _band_signatures(lines: DataFrame, method: LineMinHash) -> DataFrame:
 
 
 def _jaccard_similarity(method: LineMinHash) -> Similarity:
-    size = method.shingle_chars
+    size, threshold = method.shingle_chars, method.threshold - TOLERANCE
+
+    def least_overlap(a: Column, b: Column) -> Column:
+        return (a + b) * (threshold / (1 + threshold))
 
     def shingle_set(line: Column) -> Column:
         def shingles(chars: Column) -> Column:
@@ -128,13 +131,12 @@ def _jaccard_similarity(method: LineMinHash) -> Similarity:
         return F.array_distinct(let(F.encode(line, "UTF-32"), shingles))
 
     def overlap_suffices(sets: Column) -> Column:
-        shared, both = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1])
-        return shared / both >= method.threshold / (1 + method.threshold) - TOLERANCE
+        return F.size(F.array_intersect(sets[0], sets[1])) >= least_overlap(F.size(sets[0]), F.size(sets[1]))
 
     def holds(left: Column, right: Column) -> Column:
         return let(F.array(shingle_set(left), shingle_set(right)), overlap_suffices)
 
-    return Similarity(holds=holds, elements=shingle_set, min_overlap=method.threshold)
+    return Similarity(holds, shingle_set, threshold, least_overlap)
 
 
 def _first_places(places: DataFrame, group: str) -> DataFrame:

@@ -3,9 +3,10 @@
 The components are those that verifying every pair of every bucket would give, but those pairs are never
 listed:
 
-1. Each member is compared with its bucket's leader. That settles groups of near copies of any size.
-2. A crowded bucket that still holds several components, such as unrelated texts around one common passage,
-   is split by its members' rarest elements. Two texts that share none of those cannot be similar.
+1. Each member is compared with its bucket's leader, the member that has the most company over all its
+   buckets and so is the likeliest original. That settles groups of near copies of any size.
+2. A bucket with many members outside its largest component, such as unrelated texts around one common
+   passage, is split by its members' rarest elements. Two texts that share none of those cannot be similar.
 3. In what is left, pivots from outside a bucket's largest component are compared with the members of other
    components and then leave, round after round, until every bucket holds one component.
 """
@@ -20,19 +21,25 @@ from patronage.llm.scratch import save_step
 from patronage.llm.union_find import find_roots, unite, with_root
 from patronage.sources.storage import ScratchScope
 
-CROWD = 32
+# A bucket with more members than this outside its largest component is split before they are compared.
+MAX_OUTSIDERS = 8
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 TOLERANCE = 1e-9
-_PIVOT_GROWTH = 8
+_PIVOT_GROWTH = 32
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are linked. If ``holds`` for them, they share ``min_overlap`` of each one's ``elements``."""
+    """When two texts are linked.
+
+    If ``holds`` for them, they share at least ``threshold`` of each one's ``elements``, and at least the
+    ``least_overlap`` for their two numbers of elements, which never falls as those grow.
+    """
 
     holds: Callable[[Column, Column], Column]
     elements: Callable[[Column], Column]
-    min_overlap: float
+    threshold: float
+    least_overlap: Callable[[Column, Column], Column]
 
 
 def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
@@ -42,35 +49,39 @@ def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], si
     (node, text) for each; it is asked only for nodes that share a bucket.
     """
     with ScratchScope() as scratch:
-        shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = save_step(buckets.join(shared.hint("shuffle_hash"), "bucket", "left_semi"), "members")
-        texts = save_step(fetch(members.select("node").distinct()), "member-texts")
-
-        leaders = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-        followers = members.join(leaders, "bucket").where("node != pivot")
-        tried = save_step(_pairs(followers), "pairs")
+        shared = buckets.groupBy("bucket").count().where("count > 1")
+        members = save_step(buckets.join(shared.hint("shuffle_hash"), "bucket"), "members")
+        company = members.groupBy("node").agg(F.sum("count").alias("company"))
+        texts = save_step(fetch(company.select("node")), "member-texts")
+
+        leader = F.max(F.struct("company", "node"))["node"].alias("pivot")
+        leaders = members.join(company, "node").groupBy("bucket").agg(leader)
+        followers = save_step(members.join(leaders, "bucket").where("node != pivot"), "followers")
+        tried = followers.selectExpr("pivot AS left", "node AS right").distinct()
         roots = find_roots(_verified(tried, texts, similarity))
 
-        unsettled = _unsettled(followers, roots)
-        crowded, sparse = unsettled.where(F.col("size") > CROWD), unsettled.where(F.col("size") <= CROWD)
+        unsettled = _unsettled(followers.selectExpr("bucket", "node", "0 AS size", "0 AS place"), roots)
+        crowded = unsettled.where(F.col("outsiders") > MAX_OUTSIDERS)
         if not crowded.isEmpty():
             split = _split_by_rare_elements(crowded, texts, similarity)
-            unsettled = _unsettled(sparse.select("bucket", "node").unionByName(split), roots)
+            others = unsettled.where(F.col("outsiders") <= MAX_OUTSIDERS)
+            unsettled = others.unionByName(_unsettled(split, roots))
 
         pivots = _PIVOT_GROWTH
         while not unsettled.isEmpty():
             is_pivot = _is_pivot(pivots)
-            chosen = unsettled.where(is_pivot).selectExpr("bucket", "node AS pivot", "root AS pivot_root")
-            pairs = _pairs(unsettled.join(chosen, "bucket").where("root != pivot_root"))
-            links = _verified(pairs.join(tried, ["left", "right"], "left_anti"), texts, similarity)
-            roots = unite(roots, links)
-            unsettled = _unsettled(unsettled.where(~is_pivot), roots)
+            roots = unite(roots, _verified(_pairs(unsettled, is_pivot, similarity), texts, similarity))
+            unsettled = _unsettled(unsettled.where(~is_pivot & (F.col("outsiders") > pivots)), roots)
             pivots *= _PIVOT_GROWTH
         return scratch.keep(roots)
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    return members.select(F.least("node", "pivot").alias("left"), F.greatest("node", "pivot").alias("right")).distinct()
+def _pairs(members: DataFrame, is_pivot: Column, similarity: Similarity) -> DataFrame:
+    """Pivots with the members of other components, unless what they can share at most is too little."""
+    pivots = members.where(is_pivot).select("bucket", F.struct("node", "root", "size", "place").alias("pivot"))
+    may_suffice = F.least("place", "pivot.place") >= similarity.least_overlap(F.col("size"), F.col("pivot.size"))
+    meetings = members.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & may_suffice)
+    return meetings.selectExpr("least(node, pivot.node) AS left", "greatest(node, pivot.node) AS right").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -81,44 +92,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with each bucket's ``size``, ``main_root`` and ``outsiders``."""
-    rooted = with_root(members.select("bucket", "node"), roots)
+    """The members of buckets with several components, with each bucket's ``main_root`` and ``outsiders``."""
+    rooted = with_root(members.select("bucket", "node", "size", "place"), roots)
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"))
-        .selectExpr("bucket", "size", "main.root AS main_root", "size - main.count AS outsiders")
+        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "root")).alias("main"))
+        .selectExpr("bucket", "main.root AS main_root", "total - main.count AS outsiders")
         .where("outsiders > 0")
     )
     return save_step(rooted.join(mixed, "bucket"), "unsettled")
 
 
 def _is_pivot(pivots: int) -> Column:
-    """Picks about ``pivots`` outsiders of a crowded bucket and all of any other; the same where buckets overlap."""
+    """Picks about ``pivots`` outsiders of a bucket, or all if there are no more; the same where buckets overlap."""
     draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
-    is_drawn = (F.col("size") <= CROWD) | (draw * F.col("outsiders") < pivots)
-    return (F.col("root") != F.col("main_root")) & is_drawn
+    return (F.col("root") != F.col("main_root")) & (draw * F.col("outsiders") < pivots)
 
 
 def _split_by_rare_elements(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split buckets by prefix filtering, which parts no similar pair.
+    """New buckets by prefix and position filtering (Xiao et al., 2008), which part no similar pair.
 
-    With elements ordered from common to rare, a text that must share ``n`` of them shares one from its
-    ``n``-th on, and the rarest shared element lies that far out in both texts.
+    Each text's elements are numbered from common to rare. Two texts share no more of them than the ``place``
+    of their rarest shared one, so only elements with a high enough place need a bucket.
     """
-    nodes = members.select("node", "root").distinct().join(texts, "node")
-    sets = nodes.select("node", "root", similarity.elements(F.col("text")).alias("elements"))
-    sets = sets.withColumn("needed", F.ceil(F.size("elements") * (similarity.min_overlap - TOLERANCE)))
-    elements = sets.select("node", "root", "needed", F.explode_outer("elements").alias("element"))
-    elements = save_step(elements, "elements")
-
-    spread = elements.groupBy("element").agg(F.count("*").alias("uses"), (F.min("root") < F.max("root")).alias("links"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("uses"), "element")
+    sets = _with_family(members).join(texts, "node").withColumn("elements", similarity.elements(F.col("text")))
+    sets = sets.withColumn("size", F.size("elements"))
+    elements = sets.select("node", "family", "size", F.explode_outer("elements").alias("element"))
+    elements = save_step(elements.select("node", "size", F.xxhash64("family", "element").alias("bucket")), "elements")
+
+    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     rare = (
-        elements.join(spread.where("uses > 1"), "element")
-        .withColumn("place", F.row_number().over(common_first))
-        .where("links AND place >= needed")
+        elements.join(elements.groupBy("bucket").count().where("count > 1"), "bucket")
+        .select("bucket", "node", "size", F.row_number().over(common_first).alias("place"))
+        .where(F.col("place") >= F.col("size") * similarity.threshold)
     )
-    split = members.join(rare.select("node", "element"), "node")
-    return split.select(F.xxhash64("bucket", "element").alias("bucket"), "node")
+    rare = save_step(rare, "rare-elements")
+    smallest = rare.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    least_needed = similarity.least_overlap(F.col("size"), F.col("smallest"))
+    return rare.join(smallest, "bucket").where(F.col("place") >= least_needed)
+
+
+def _with_family(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``family`` of overlapping buckets, so that other texts with its elements stay apart."""
+    homes = members.groupBy("node").agg(F.min("bucket").alias("left"))
+    families = find_roots(homes.join(members.selectExpr("node", "bucket AS right"), "node"))
+    return with_root(homes, families, "left", "family").select("node", "family")

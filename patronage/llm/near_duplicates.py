@@ -107,6 +107,8 @@ def _sketches(text: str, method: OrderMinHash) -> Column:
 
 
 def _edit_similarity(method: OrderMinHash) -> Similarity:
+    threshold = method.threshold - TOLERANCE
+
     def sequences(texts: pa.Array) -> Iterator[np.ndarray]:
         for part in slices(texts):
             shingles, bounds = word_shingles(texts[part], method.shingle_words)
@@ -114,7 +116,7 @@ def _edit_similarity(method: OrderMinHash) -> Similarity:
 
     @F.arrow_udf("boolean")
     def aligns(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        edit_share = 1 - method.threshold + TOLERANCE
+        edit_share = 1 - threshold
         pairs = zip(sequences(lefts), sequences(rights), strict=True)
         return pa.array([within_edits(a, b, int(edit_share * max(len(a), len(b)))) for a, b in pairs], pa.bool_())
 
@@ -123,7 +125,7 @@ def _edit_similarity(method: OrderMinHash) -> Similarity:
         parts = (word_shingles(texts[part], method.shingle_words) for part in slices(texts))
         return pa.concat_arrays([_lists(_label_occurrences(shingles, bounds), bounds) for shingles, bounds in parts])
 
-    return Similarity(holds=aligns, elements=labelled_shingles, min_overlap=method.threshold)
+    return Similarity(aligns, labelled_shingles, threshold, lambda a, b: threshold * F.greatest(a, b))
 
 
 def order_sketches(texts: pa.Array, method: OrderMinHash) -> pa.Array:

@@ -28,7 +28,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 def unite(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The result of ``find_roots`` after further links. Only the components that they touch are searched."""
     merged = find_roots(with_root(with_root(links, roots, "left", "left"), roots, "right", "right"))
-    return save_step(with_root(roots, merged, "root", "root").unionByName(merged), "roots")
+    return save_step(merged.unionByName(with_root(roots, merged, "root", "root")), "roots")
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
