@@ -22,8 +22,18 @@ def from_cents(cents: ColumnOrName) -> Column:
 
 
 def round_to_cents(amount: ColumnOrName) -> Column:
-    """Round any number to a two-place decimal, halves away from zero. NaN and infinities become null."""
-    return as_column(amount).try_cast("decimal(38,2)")
+    """Round a number to a two-place decimal, halves away from zero. NaN, infinities and ``oversized`` become null."""
+    return as_column(amount).try_cast("decimal(26,2)")
+
+
+def oversized(amount: ColumnOrName) -> Column:
+    """A finite number that is too large for ``round_to_cents``, whose type leaves room for sums; else null."""
+    return F.when(round_to_cents(amount).isNull() & (F.abs(amount) < float("inf")), as_column(amount))
+
+
+def with_oversized(total: Column, oversized_total: Column) -> Column:
+    """The sum of the rounded and of the ``oversized`` amounts as a double; null only if there are neither."""
+    return F.coalesce(total + oversized_total, total.cast("double"), oversized_total)
 
 
 def sum_cents(amount: ColumnOrName = "amount") -> Column:

@@ -4,14 +4,15 @@ The features are those that MLlib's ``StringIndexer``, ``VectorAssembler`` and `
 They are built as column expressions, which run several times faster than those stages' per-row functions.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import constant
-from patronage.operators.skew import lookup_join
-from patronage.sources.storage import collect_bounded, materialize
+from patronage.operators.ranking import with_rows_before
+from patronage.operators.skew import fetch_if_small, salted_join
+from patronage.sources.storage import materialize, small_table
 
 # The features, in order: seven profile columns, then three labels by their index.
 PROFILE_FEATURES = (
@@ -31,59 +32,79 @@ LABEL_FEATURES = {
 FEATURES = (*PROFILE_FEATURES, *LABEL_FEATURES.values())
 FEATURE_INPUTS = (*PROFILE_FEATURES, *LABEL_FEATURES)
 
-# A model carries its labels to every task. More than this means that a column does not hold labels.
-MAX_MODEL_LABELS = 1_000_000
+
+@dataclass(frozen=True)
+class LabelIndexes:
+    """A ``table`` of (field, label, index), the number of labels per field, and whether it measured as small."""
+
+    table: DataFrame
+    counts: dict[str, int]
+    is_small: bool
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The labels of each label column in index order, and the standard deviation of each feature."""
+    """The label indexes and each feature's standard deviation, as learned from ``customer_count`` customers."""
 
-    labels: dict[str, list[str]]
+    labels: LabelIndexes
     deviations: list[float]
+    customer_count: int
 
-    def point(self) -> Column:
-        """A profile row's features over their deviations, as a struct. Nothing is centred; constants are 0."""
-        features = zip(assemble_features(self.labels).items(), self.deviations, strict=True)
-        return F.struct(*((value / unit if unit else F.lit(0.0)).alias(name) for (name, value), unit in features))
 
+def label_indexes(customers: DataFrame) -> LabelIndexes:
+    """Number the labels of each field, however many: 0 for the most common, ties by code point."""
+    uses = customers.unpivot([], list(LABEL_FEATURES), "field", "label").dropna().groupBy("field", "label").count()
+    if (few := fetch_if_small(uses)) is not None:
+        rows, counts = [], Counter()
+        for use in few.sort_by([("count", "descending"), ("label", "ascending")]).to_pylist():
+            rows.append((use["field"], use["label"], counts[use["field"]]))
+            counts[use["field"]] += 1
+        table = small_table(customers.sparkSession, rows, "field string, label string, index double")
+        return LabelIndexes(table, dict(counts), is_small=True)
 
-def label_indexes(customers: DataFrame) -> DataFrame:
-    """The ``index`` of each ``label`` of each ``field``: 0 for the most common, ties by code point."""
-    counts = customers.unpivot([], list(LABEL_FEATURES), "field", "label").dropna().groupBy("field", "label")
-    commonest_first = Window.partitionBy("field").orderBy(F.desc("count"), "label")
-    index = (F.row_number().over(commonest_first) - 1).cast("double")
-    return counts.count().select("field", index.alias("index"), "label")
+    order = [F.desc("count"), "label"]
+    ranged = materialize(uses.repartitionByRange("field", *order).withColumn("range", F.spark_partition_id()), "labels")
+    ranked = with_rows_before(ranged, order_by=order, bucket=F.col("range"), group_by=["field"])
+    table = materialize(ranked.selectExpr("field", "label", "double(rows_before) AS index"), "label-indexes")
+    return LabelIndexes(table, dict(table.groupBy("field").count().collect()), is_small=False)
 
 
-def index_categories(customers: DataFrame) -> DataFrame:
-    """Add the index of each customer's gender, location and membership level, for any number of labels."""
-    indexes = materialize(label_indexes(customers), "label-indexes")
-    for field, feature in LABEL_FEATURES.items():
-        lookup = indexes.where(F.col("field") == field).select("label", "index").toDF(field, feature)
-        customers = lookup_join(customers, lookup, field, "left")
-    return customers
-
+def index_categories(customers: DataFrame, labels: LabelIndexes | None = None) -> DataFrame:
+    """Add the index of each customer's gender, location and membership level.
 
-def assemble_features(labels: dict[str, list[str]]) -> dict[str, Column]:
-    """A profile row's unscaled features. A label that is null or not in ``labels`` gets the next free index."""
-    features = {name: F.col(name) for name in PROFILE_FEATURES}
-    for field, name in LABEL_FEATURES.items():
-        # Positions count from 1, with 0 for a miss. The commonest labels come first, so the search is short.
-        position = F.zeroifnull(F.array_position(constant(labels[field], "array<string>"), F.col(field)))
-        features[name] = F.pmod(position - 1, F.lit(len(labels[field]) + 1))
-    return features
+    A label that is null, or not among the given ``labels``, gets the next free index.
+    """
+    labels, columns = labels or label_indexes(customers), customers.columns
+    for field, feature in LABEL_FEATURES.items():
+        lookup = labels.table.where(F.col("field") == field).selectExpr(f"label AS {field}", f"index AS {feature}")
+        if labels.is_small:
+            customers = customers.join(F.broadcast(lookup), field, "left")
+        else:
+            customers = salted_join(customers, lookup, [field], "left")
+    unseen = {feature: labels.counts.get(field, 0) for field, feature in LABEL_FEATURES.items()}
+    return customers.select(*columns, *unseen).fillna(unseen)
 
 
 def fit_feature_space(profile: DataFrame) -> FeatureSpace:
     """Learn the label indexes and the sample standard deviations, in one pass over ``profile`` each."""
-    labels = {field: [] for field in LABEL_FEATURES}
-    for field, _, label in sorted(collect_bounded(label_indexes(profile), MAX_MODEL_LABELS, "labels")):
-        labels[field].append(label)
-    deviations = profile.agg(*map(F.stddev_samp, assemble_features(labels).values())).first()
-    return FeatureSpace(labels, [deviation or 0.0 for deviation in deviations])
+    labels = label_indexes(profile)
+    # Merging partial results leaves a constant with a tiny deviation, so constants are told by their range.
+    spreads = (F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), 0)") for name in FEATURES)
+    customer_count, *deviations = index_categories(profile, labels).agg(F.count("*"), *spreads).first()
+    return FeatureSpace(labels, deviations, customer_count)
+
+
+def assemble_features(profile: DataFrame, labels: LabelIndexes, units: list[float] | None = None) -> DataFrame:
+    """Add each customer's ``point``: a struct of the features, each over its unit, or 0 where that is 0."""
+    scales = zip(FEATURES, units or [1.0] * len(FEATURES), strict=True)
+    coordinates = ", ".join(f"{name} / {unit!r}D AS {name}" if unit else f"0D AS {name}" for name, unit in scales)
+    return index_categories(profile, labels).select(*profile.columns, F.expr(f"struct({coordinates}) AS point"))
 
 
 def scale_features(profile: DataFrame, space: FeatureSpace | None = None) -> DataFrame:
-    """Add each customer's ``point``. Without a ``space``, one is fitted on ``profile``, which should be stored."""
-    return profile.withColumn("point", (space or fit_feature_space(profile)).point())
+    """Add each customer's ``point``, in standard deviations. Nothing is centred, and constant features are 0.
+
+    Without a ``space``, one is fitted on ``profile``, which should then be stored.
+    """
+    space = space or fit_feature_space(profile)
+    return assemble_features(profile, space.labels, space.deviations)

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.models.features import FEATURES
-from patronage.sources.storage import collect_bounded
 
-MAX_GROUPS = 256
 # Distances this close, relative to their size, differ only by floating-point error and count as equal.
 TIE_TOLERANCE = 1e-12
 
@@ -38,25 +36,35 @@ class Groups:
 
 
 def group_means(points: DataFrame, label: str, *more: Column) -> list[Row]:
-    """Each group's label, ``mean`` point and ``more`` aggregates, in label order, from one pass."""
+    """Each cluster's or segment's label, ``mean`` point and ``more`` aggregates, in label order, from one pass."""
     mean = F.expr(f"array({', '.join(f'avg(point.{name})' for name in FEATURES)}) AS mean")
-    return sorted(collect_bounded(points.groupBy(label).agg(mean, *more), MAX_GROUPS, f"values of {label}"))
+    return sorted(points.groupBy(label).agg(mean, *more).collect())
 
 
-def summarize_groups(points: DataFrame, label: str) -> Groups:
-    """Summarize the points by ``label`` in one pass."""
+def summarize_groups(points: DataFrame, *labels: str) -> list[Groups]:
+    """Summarize the points by each of the ``labels``, all in one pass."""
+    memberships = F.array(*(F.struct(F.lit(name).alias("by"), F.col(name).alias("label")) for name in labels))
     spread = F.expr(" + ".join(f"var_pop(point.{name})" for name in FEATURES))
-    rows = group_means(points, label, F.count("*").alias("size"), spread.alias("spread"))
-    return Groups(
-        labels=[row[label] for row in rows],
-        sizes=np.array([row.size for row in rows]),
-        means=np.array([row.mean for row in rows]),
-        spreads=np.array([row.spread for row in rows]),
-    )
+    members = points.select("point", F.explode(memberships).alias("group"))
+    every = group_means(members, "group", F.count("*").alias("size"), spread.alias("spread"))
+    return [
+        Groups(
+            labels=[row.group.label for row in rows],
+            sizes=np.array([row.size for row in rows]),
+            means=np.array([row.mean for row in rows]),
+            spreads=np.array([row.spread for row in rows]),
+        )
+        for rows in ([row for row in every if row.group.by == name] for name in labels)
+    ]
 
 
 def with_nearest_center(points: DataFrame, centers: Mapping[int, Sequence[float]]) -> DataFrame:
-    """Add ``cluster``, the number of the nearest centre, and its ``squared_distance``. Ties go to the first."""
+    """Add the fields of ``nearest_center`` as columns."""
+    return points.withColumn("_nearest", nearest_center(centers)).select(*points.columns, "_nearest.*")
+
+
+def nearest_center(centers: Mapping[int, Sequence[float]]) -> Column:
+    """A struct of ``cluster``, the number of the nearest centre, and its ``squared_distance``. Ties go to the first."""
     numbers, coordinates = np.array(list(centers), np.int32), np.array(list(centers.values()))
 
     @F.arrow_udf("cluster int, squared_distance double")
@@ -66,18 +74,22 @@ def with_nearest_center(points: DataFrame, centers: Mapping[int, Sequence[float]
         first = (distances <= least[:, None] * (1 + TIE_TOLERANCE)).argmax(axis=1)
         return pa.StructArray.from_arrays([numbers[first], least], ["cluster", "squared_distance"])
 
-    return points.withColumn("_nearest", nearest("point")).select(*points.columns, "_nearest.*")
+    return nearest("point")
+
+
+def with_silhouette(points: DataFrame, label: str) -> DataFrame:
+    """Add each point's ``silhouette`` when the points are grouped by ``label``."""
+    return points.withColumn("silhouette", point_silhouette(label, *summarize_groups(points, label)))
 
 
-def with_silhouette(points: DataFrame, label: str, groups: Groups | None = None) -> DataFrame:
-    """Add each point's exact ``silhouette`` on squared Euclidean distance; null with under two groups.
+def point_silhouette(label: str, groups: Groups) -> Column:
+    """A point's exact silhouette on squared Euclidean distance; null with under two groups.
 
     The mean squared distance from a point to a group's members is its squared distance to their mean plus
     their spread. So no two points are ever compared, and the cost is linear in the customers.
     """
-    groups = groups or summarize_groups(points, label)
     if len(groups.labels) < 2:
-        return points.withColumn("silhouette", F.lit(None).cast("double"))
+        return F.lit(None).cast("double")
 
     @F.arrow_udf("double")
     def silhouette(batch: pa.Array, labels: pa.Array) -> pa.Array:
@@ -90,12 +102,12 @@ def with_silhouette(points: DataFrame, label: str, groups: Groups | None = None)
         is_defined = (size > 1) & (own != other)
         return pa.array(np.divide(other - own, np.maximum(own, other), out=np.zeros_like(own), where=is_defined))
 
-    return points.withColumn("silhouette", silhouette("point", label))
+    return silhouette("point", label)
 
 
-def mean_silhouette(points: DataFrame, label: str = "cluster", groups: Groups | None = None) -> DataFrame:
+def mean_silhouette(points: DataFrame, label: str = "cluster") -> DataFrame:
     """One row: the number of points and their mean silhouette."""
-    scored = with_silhouette(points, label, groups)
+    scored = with_silhouette(points, label)
     return scored.agg(F.count("*").alias("customer_count"), F.avg("silhouette").alias("silhouette"))
 
 

@@ -27,12 +27,21 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
+    def score(self, features: Mapping[str, Column]) -> Column:
+        """The weighted sum of the features: log odds, or the log of an amount."""
+        return sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The expected label: a probability, or a non-negative amount."""
-        score = sum((features[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        score = self.score(features)
         return F.exp(score) if self.family == "poisson" else 1 / (1 + F.exp(-score))
 
 
+def snapped(feature: Column) -> Column:
+    """A feature on the grid on which training rows are merged."""
+    return F.rint(feature / _GRID) * _GRID
+
+
 def fit_linear(
     rows: DataFrame,
     features: Mapping[str, Column],
@@ -49,7 +58,7 @@ def fit_linear(
     nothing to learn from, because there are no rows or all labels agree, the model is a constant.
     """
     weight = F.lit(1.0) if weight is None else weight.cast("double")
-    on_grid = {f"x{position}": F.rint(value / _GRID) * _GRID for position, value in enumerate(features.values())}
+    on_grid = {f"x{position}": snapped(value) for position, value in enumerate(features.values())}
     mean_label = F.sum(label.cast("double") * weight) / F.sum(weight)
     cells = rows.withColumns(on_grid).groupBy(*on_grid).agg(mean_label.alias("label"), F.sum(weight).alias("weight"))
     training = materialize(cells, "training")

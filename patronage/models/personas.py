@@ -1,9 +1,10 @@
 """Customer personas: k-means clusters in the feature space."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from math import ceil, inf
 from typing import NamedTuple
 
@@ -16,10 +17,17 @@ from pyspark.sql import functions as F
 from patronage.concurrency import run_together
 from patronage.config import DEFAULT_POLICY, SEED, Policy
 from patronage.functions.money import exact_mean
-from patronage.models.features import FEATURES, FeatureSpace, fit_feature_space, scale_features
-from patronage.models.geometry import TIE_TOLERANCE, group_means, mean_silhouette, summarize_groups, with_nearest_center
+from patronage.models.features import FEATURES, FeatureSpace, LabelIndexes, fit_feature_space, scale_features
+from patronage.models.geometry import (
+    TIE_TOLERANCE,
+    group_means,
+    nearest_center,
+    point_silhouette,
+    summarize_groups,
+    with_nearest_center,
+)
 from patronage.operators.churn import churn_risk
-from patronage.sources.storage import cached, small_table, write_table
+from patronage.sources.storage import cached, materialize, small_table, write_table
 
 CLUSTERS = 5
 MAX_ITERATIONS = 20
@@ -28,8 +36,8 @@ EXPORT_COLUMNS = ("customer_id", "customer_segment", "cluster", "churn_risk", "t
 
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
-# Sampling passes of the k-means|| start: Spark's default, then more thorough ones if a cluster stays empty.
-_START_PASSES = (2, 8, 32)
+# A point this close to its centre lies on it, but for the rounding of the mean.
+_NO_SQUARED_DISTANCE = 1e-18
 
 
 @dataclass(frozen=True)
@@ -41,19 +49,22 @@ class PersonaModel:
     sizes: list[int]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model as a Parquet table of one row."""
+        """Save the model as two Parquet tables: its ``labels``, and one row of other ``parameters``."""
         schema = (
-            "labels map<string, array<string>>, deviations array<double>, "
+            "label_counts map<string, bigint>, has_few_labels boolean, deviations array<double>, "
             "centers array<array<double>>, sizes array<bigint>"
         )
-        row = (self.space.labels, self.space.deviations, self.centers, self.sizes)
-        write_table(small_table(spark, [row], schema), path)
+        labels = self.space.labels
+        row = (labels.counts, labels.is_small, self.space.deviations, self.centers, self.sizes)
+        write_table(labels.table, f"{path}/labels")
+        write_table(small_table(spark, [row], schema), f"{path}/parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PersonaModel":
         """Load a model that ``save`` wrote."""
-        row = spark.read.parquet(path).first()
-        return cls(FeatureSpace(row.labels, row.deviations), row.centers, row.sizes)
+        row = spark.read.parquet(f"{path}/parameters").first()
+        labels = LabelIndexes(spark.read.parquet(f"{path}/labels"), row.label_counts, row.has_few_labels)
+        return cls(FeatureSpace(labels, row.deviations, sum(row.sizes)), row.centers, row.sizes)
 
 
 class _Fit(NamedTuple):
@@ -66,36 +77,52 @@ class _Fit(NamedTuple):
 
 
 @contextmanager
-def training_vectors(points: DataFrame) -> Iterator[DataFrame]:
+def training_vectors(points: DataFrame, customer_count: int) -> Iterator[DataFrame]:
     """The points as MLlib ``features``, cached in a layout that depends on the customers alone.
 
     The k-means start samples partition by partition, so a seed repeats a fit only on the same layout.
     """
-    partitions = max(_MIN_PARTITIONS, ceil(points.count() / _ROWS_PER_PARTITION))
+    partitions = max(_MIN_PARTITIONS, ceil(customer_count / _ROWS_PER_PARTITION))
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    with cached(laid_out.select("point.*")) as coordinates:
-        yield coordinates.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    with cached(laid_out.select(array_to_vector(F.array("point.*")).alias("features"))) as vectors:
+        yield vectors
 
 
-def fit_kmeans(vectors: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> tuple[list[list[float]], list[int]]:
+def fit_kmeans(
+    points: DataFrame, vectors: DataFrame, k: int = CLUSTERS, seed: int = SEED
+) -> tuple[list[list[float]], list[int]]:
     """The centres of ``k`` clusters and their sizes; fewer only if there are fewer distinct points."""
     if vectors.isEmpty():
         return [], []
-    for attempt, passes in enumerate(_START_PASSES):
-        # The block solver fails when it finds fewer than k starting centres.
-        model = KMeans(k=k, maxIter=MAX_ITERATIONS, initSteps=passes, solver="row", seed=seed + attempt).fit(vectors)
-        sizes = model.summary.clusterSizes
-        if all(sizes) or np.count_nonzero(sizes) == vectors.distinct().limit(k).count():
-            break
+    # The block solver fails when it finds fewer than k starting centres.
+    model = KMeans(k=k, maxIter=MAX_ITERATIONS, solver="row", seed=seed).fit(vectors)
     centers = [center.tolist() for center in model.clusterCenters()]
-    return centers, sizes[: len(centers)]
+    return fill_empty_clusters(points, centers, model.summary.clusterSizes[: len(centers)], k)
+
+
+def fill_empty_clusters(
+    points: DataFrame, centers: list[list[float]], sizes: list[int], k: int
+) -> tuple[list[list[float]], list[int]]:
+    """Move each empty or missing centre to the point that is farthest from all others, while there is one."""
+    while True:
+        centers, sizes = list(compress(centers, sizes)), list(filter(None, sizes))
+        if len(centers) == k:
+            return centers, sizes
+        assigned = with_nearest_center(points, dict(enumerate(centers)))
+        farthest = assigned.orderBy(F.desc("squared_distance"), "point").first()
+        if farthest.squared_distance <= _NO_SQUARED_DISTANCE:
+            return centers, sizes
+        centers.append(list(farthest.point))
+        counts = dict(with_nearest_center(points, dict(enumerate(centers))).groupBy("cluster").count().collect())
+        sizes = [counts.get(cluster, 0) for cluster in range(len(centers))]
 
 
 def fit_clusters(profile: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> PersonaModel:
     """Fit label indexes, scaling and centres as one model. ``profile`` is read often, so it should be stored."""
     space = fit_feature_space(profile)
-    with training_vectors(scale_features(profile, space)) as vectors:
-        return PersonaModel(space, *fit_kmeans(vectors, k, seed))
+    points = scale_features(profile, space)
+    with training_vectors(points, space.customer_count) as vectors:
+        return PersonaModel(space, *fit_kmeans(points, vectors, k, seed))
 
 
 def assign_clusters(model: PersonaModel, profile: DataFrame) -> DataFrame:
@@ -115,25 +142,27 @@ def cluster_centers(spark: SparkSession, model: PersonaModel) -> DataFrame:
 
 
 def compare_cluster_counts(
-    points: DataFrame, counts: Iterable[int], seed: int, keep: Callable[[int, DataFrame], object]
+    points: DataFrame, counts: Sequence[int], seed: int, keep: Callable[[int, DataFrame], object]
 ) -> DataFrame:
     """Fit each number of clusters in ``counts`` and rate the fits; ``is_best`` marks the best silhouette.
 
-    ``keep`` is called with each number and its assignments. The fits run side by side on one cached copy.
+    ``keep`` is called with each number and its assignments. The fits run side by side on one cached copy, and
+    are then assigned, summarized and rated together, in one pass each.
     """
-
-    def try_count(vectors: DataFrame, k: int) -> _Fit:
-        centers, _ = fit_kmeans(vectors, k, seed)
-        assigned = with_nearest_center(points, dict(enumerate(centers)))
-        keep(k, assigned.select("customer_id", "cluster"))
-        groups = summarize_groups(assigned, "cluster")
-        customers, silhouette = mean_silhouette(assigned, groups=groups).first()
+    spark, names = points.sparkSession, [f"cluster_of_{k}" for k in counts]
+    with training_vectors(points, points.count()) as vectors:
+        fitted = run_together(spark, [partial(fit_kmeans, points, vectors, k, seed) for k in counts])
+    clusters = [nearest_center(dict(enumerate(centers)))["cluster"] for centers, _ in fitted]
+    assigned = materialize(points.withColumns(dict(zip(names, clusters, strict=True))), "assignments")
+    for k, name in zip(counts, names, strict=True):
+        keep(k, assigned.select("customer_id", F.col(name).alias("cluster")))
+
+    summaries = summarize_groups(assigned, *names)
+    silhouettes = assigned.select(*map(point_silhouette, names, summaries)).toDF(*names).groupBy().avg().first()
+    fits = []
+    for k, groups, silhouette in zip(counts, summaries, silhouettes, strict=True):
         sizes = groups.sizes.tolist() or [0]
-        return _Fit(k, customers, groups.within_share, silhouette, min(sizes), max(sizes))
-
-    spark = points.sparkSession
-    with training_vectors(points) as vectors:
-        fits = run_together(spark, [partial(try_count, vectors, k) for k in counts])
+        fits.append(_Fit(k, sum(sizes), groups.within_share, silhouette, min(sizes), max(sizes)))
     best = min(fits, key=lambda fit: (inf if fit.silhouette is None else -fit.silhouette, fit.k))
     schema = (
         "k int, customer_count bigint, within_share double, silhouette double, "

@@ -1,94 +1,98 @@
 """Category recommendations from what similar customers buy.
 
-The model is a ridge regression of each category on all others (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019). It needs only the counts of customers who bought each two
-categories, which Spark gathers in one pass, and has neither iterations nor a random start.
+A category scores by the chance that a short random walk ends there: from a category that the customer
+owns, to one of its buyers, to one of that buyer's categories, damped by the target's popularity (Paudel et
+al., "Updatable, Accurate, Diverse, and Scalable Recommendations for Interactive Applications", 2016). The
+model is a table of pairs and scoring is a join, so there may be any number of categories.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions import constant
-from patronage.operators.categories import co_occurrence, minimum_count
-from patronage.sources.storage import collect_bounded
+from patronage.operators.categories import minimum_count
+from patronage.operators.skew import lookup_join
+from patronage.sources.storage import materialize
 
 OFFERS = 3
 MIN_BUYER_SHARE = 0.02
-# The weights travel with every task: 8 MB at this size. At a 2% share, reaching it would take an
-# average of twenty categories per customer.
-MAX_CANDIDATES = 1_000
-_RIDGE_PER_CUSTOMER = 0.2
-# Later digits are floating-point error, which must not decide between equal scores.
-_SCORE_DIGITS = 12
+# Chances are added up as whole numbers of this fraction, so that rounding never decides between equal scores.
+_UNITS = 10**9
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """Candidate categories, most widely bought first, and what owning one adds to the score of another."""
+    """The ``candidates`` (product_category, popularity_rank) and ``weights`` (owned, product_category, weight)."""
 
-    candidates: list[str]
-    weights: np.ndarray
+    candidates: DataFrame
+    weights: DataFrame
 
     def by_popularity(self) -> "Recommender":
         """The baseline that ignores tastes: with equal scores, the most widely bought come first."""
-        return Recommender(self.candidates, np.zeros_like(self.weights))
-
-    def offers(self, count: int = OFFERS) -> Column:
-        """The best candidates outside a row's ``categories``, as (``product_category``, ``score``)."""
-        candidates, weights = self.candidates, self.weights
-
-        @F.arrow_udf("array<struct<product_category: string, score: double>>")
-        def best_untried(sets: pa.Array) -> pa.Array:
-            names = pa.array(candidates, pa.string())
-            positions = pc.index_in(sets.flatten(), names)
-            owned = np.zeros((len(sets), len(names)), bool)
-            owned[sets.value_parent_indices().filter(positions.is_valid()), positions.drop_null()] = True
-
-            scores = np.where(owned, -np.inf, (owned @ weights).round(_SCORE_DIGITS))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            scores = np.take_along_axis(scores, best, axis=1)
-            is_offer = np.isfinite(scores)
-            columns = {"product_category": names.take(best[is_offer]), "score": scores[is_offer]}
-            offsets = np.append(0, is_offer.sum(axis=1).cumsum())
-            return pa.ListArray.from_arrays(offsets, pa.record_batch(columns).to_struct_array())
-
-        return best_untried("categories")
+        return Recommender(self.candidates, self.weights.limit(0))
 
 
 def fit_recommender(sets: DataFrame, min_buyer_share: float = MIN_BUYER_SHARE) -> Recommender:
     """Learn from ``categories``, one set per customer. ``sets`` is read three times, so pass a stored table."""
     customers = sets.count()
-    buyers = sets.select(F.explode("categories").alias("category")).groupBy("category").count()
+    buyers = sets.select(F.explode("categories").alias("product_category")).groupBy("product_category").count()
+    # The share bounds the candidates: at 2%, there are at most fifty times as many as the mean customer has.
     common = buyers.where(F.col("count") >= minimum_count(min_buyer_share, customers))
-    rows = collect_bounded(common.sort(F.desc("count"), "category"), MAX_CANDIDATES, "candidate categories")
-    position = {row.category: index for index, row in enumerate(rows)}
-
-    candidates = constant(list(position), "array<string>")
-    together = np.zeros((len(position), len(position)))
-    combinations = sets.groupBy(F.array_intersect("categories", candidates).alias("categories")).count()
-    for a, b, count in collect_bounded(co_occurrence(combinations), together.size, "pairs of candidates"):
-        together[position[a], position[b]] = together[position[b], position[a]] = count
-
-    precision = np.linalg.inv(together + _RIDGE_PER_CUSTOMER * customers * np.eye(len(position)))
-    return Recommender(list(position), np.eye(len(position)) - precision / np.diag(precision))
+    common = common.withColumnRenamed("count", "buyers")
+    rank = F.row_number().over(Window.orderBy(F.desc("buyers"), "product_category"))
+    candidates = materialize(common.withColumn("popularity_rank", rank), "candidates")
+
+    combinations = sets.groupBy("categories").count()
+    walks = (
+        combinations.selectExpr("categories", f"count * ({_UNITS} DIV size(categories)) AS walks")
+        .withColumn("owned", F.explode("categories"))
+        .join(candidates.selectExpr("product_category AS owned", "buyers AS owners"), "owned")
+        .withColumn("product_category", F.explode("categories"))
+        .groupBy("owned", "owners", "product_category")
+        .agg(F.sum("walks").alias("walks"))
+        .join(candidates, "product_category")
+    )
+    weight = F.floor(F.col("walks") / F.col("owners") / F.sqrt(F.col("buyers") / customers)).alias("weight")
+    return Recommender(candidates, materialize(walks.select("owned", "product_category", weight), "pair-weights"))
 
 
 def recommend(model: Recommender, sets: DataFrame, count: int = OFFERS) -> DataFrame:
-    """Up to ``count`` untried categories per customer, with ``offer_rank`` 1 for the best."""
-    offers = sets.select("customer_id", F.posexplode(model.offers(count)).alias("position", "offer"))
-    return offers.select("customer_id", (F.col("position") + 1).alias("offer_rank"), "offer.*")
+    """Up to ``count`` untried categories per customer, with ``offer_rank`` 1 for the best.
+
+    Each distinct set of categories is scored once, however many customers have it.
+    """
+    sets = sets.withColumn("set_id", F.xxhash64("categories"))
+    combinations = sets.select("set_id", "categories").distinct()
+    owned = combinations.select("set_id", F.explode("categories").alias("owned"))
+    # So many of the most popular candidates leave enough offers even where no walk reaches any.
+    ranks = F.explode(F.sequence(F.lit(1), F.size("categories") + count)).alias("popularity_rank")
+    popular = combinations.select("set_id", ranks).join(model.candidates, "popularity_rank")
+    votes = (
+        owned.join(model.weights, "owned")
+        .selectExpr("set_id", "product_category", "weight", "false AS is_owned")
+        .union(popular.selectExpr("set_id", "product_category", "0", "false"))
+        .union(owned.selectExpr("set_id", "owned", "0", "true"))
+    )
+    best_first = Window.partitionBy("set_id").orderBy(F.desc("score"), "popularity_rank")
+    offers = (
+        votes.groupBy("set_id", "product_category")
+        .agg((F.sum("weight") / _UNITS).alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
+        .join(model.candidates, "product_category")
+        .select("set_id", F.row_number().over(best_first).alias("offer_rank"), "product_category", "score")
+        .where(F.col("offer_rank") <= count)
+    )
+    return lookup_join(sets.select("customer_id", "set_id"), materialize(offers, "offers"), "set_id").drop("set_id")
 
 
-def count_hits(models: dict[str, Recommender], sets: DataFrame, later_sets: DataFrame) -> DataFrame:
+def count_hits(offers: dict[str, DataFrame], later_sets: DataFrame) -> DataFrame:
     """Per ``method``, the ``hits``: customers who went on to buy a category that it offered them."""
-    returned = sets.join(later_sets.withColumnRenamed("categories", "bought_later"), "customer_id")
-    hits = (
-        F.count_if(F.arrays_overlap(model.offers()["product_category"], "bought_later")).alias(method)
-        for method, model in models.items()
+    counts = (
+        made.join(later_sets, "customer_id")
+        .where(F.array_contains("categories", F.col("product_category")))
+        .agg(F.lit(method).alias("method"), F.count_distinct("customer_id").alias("hits"))
+        for method, made in offers.items()
     )
-    return returned.agg(*hits).unpivot([], None, "method", "hits")
+    return reduce(lambda some, more: some.union(more), counts)

@@ -1,46 +1,51 @@
 """Uplift: how much a campaign's message raises a customer's chance of buying.
 
 Customers who would buy anyway look best to a response model, yet a message is wasted on them. Because
-past campaigns held out a random control group, the message's own effect can be learned. One logistic
-model describes the chance of buying from a customer's habits, with extra terms per campaign that apply
-only when the message was sent. Uplift is its prediction with those terms minus that without.
+past campaigns held out a random control group, the message's own effect can be learned. One logistic model,
+shared by all campaigns, gives the odds of buying from a customer's habits. Each campaign adjusts them twice:
+by baseline terms for both its arms, and by effect terms for the difference between them. So a campaign is
+compared only with its own control group, and campaigns are fitted apart, however many there are.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.models.history import HABIT_COLUMNS, habit_features, observe_on, purchase_history
-from patronage.models.linear import LinearModel, fit_linear
+from patronage.models.linear import LinearModel, fit_linear, snapped
 from patronage.operators.campaigns import CONVERSION_DAYS, contact_outcomes, conversion_rates
 from patronage.operators.profile import dated
 from patronage.operators.ranking import value_ranks
-from patronage.sources.storage import collect_bounded, materialize
+from patronage.sources.storage import materialize
 
-# Each campaign adds three weights, and the fit is quadratic in their number.
-MAX_CAMPAIGNS = 200
-# The habits on which a message's effect may depend.
-_EFFECT_MODIFIERS = ("recency", "year_visits")
+# The habits on which a campaign's baseline and effect may depend.
+_MODIFIERS = ("recency", "year_visits")
+_NEWTON_STEPS = 50
+_DIGITS = 8
 _UPLIFT_STEPS = 1_000_000
 
 
 @dataclass(frozen=True)
 class UpliftModel:
-    """The chance of a purchase with and without each campaign's message."""
+    """The shared model of ``habits``, and a table of each campaign's terms ``if_sent`` and ``if_held_out``."""
 
-    campaigns: list[str]
-    response: LinearModel
+    habits: LinearModel
+    campaigns: DataFrame
 
-    def score(self, history: DataFrame) -> DataFrame:
-        """Add both probabilities and ``uplift`` to ``purchase_history`` rows that name a ``campaign``."""
-        chances = {
-            name: self.response.predict(_features(self.campaigns, F.lit(sent)))
-            for name, sent in (("probability_if_sent", True), ("probability_if_held_out", False))
-        }
-        uplift = F.col("probability_if_sent") - F.col("probability_if_held_out")
-        return history.withColumns(chances).withColumn("uplift", uplift)
+    def with_chances(self, rows: DataFrame) -> DataFrame:
+        """Add both probabilities and ``uplift`` to ``purchase_history`` rows that are joined to a campaign's terms."""
+        features = habit_features()
+
+        def chance(terms: Column) -> Column:
+            slopes = sum(terms[position] * features[name] for position, name in enumerate(_MODIFIERS, 1))
+            return 1 / (1 + F.exp(-(self.habits.score(features) + terms[0] + slopes)))
+
+        chances = {f"probability_{arm}": chance(F.col(arm)) for arm in ("if_sent", "if_held_out")}
+        return rows.withColumns(chances).withColumn("uplift", F.expr("probability_if_sent - probability_if_held_out"))
 
 
 def experiments_and_customers(
@@ -63,17 +68,24 @@ def experiments_and_customers(
 
 def fit_uplift(experiments: DataFrame) -> UpliftModel:
     """Fit on past contacts. A campaign is modelled if it sent anything."""
-    sent = ~F.col("is_holdout")
-    rows = collect_bounded(experiments.where(sent).select("campaign").distinct(), MAX_CAMPAIGNS, "campaigns")
-    campaigns = sorted(row.campaign for row in rows)
-    features = _features(campaigns, sent)
-    return UpliftModel(campaigns, fit_linear(experiments, features, F.col("converted"), "binomial", F.col("contacts")))
+    features = habit_features()
+    habits = fit_linear(experiments, features, F.col("converted"), "binomial", F.col("contacts"))
+    inputs = {"log_odds": habits.score(features)} | {name: features[name] for name in _MODIFIERS}
+    means = ((F.sum(value * F.col("contacts")) / F.sum("contacts")).alias(name) for name, value in inputs.items())
+    # Similar contacts are merged on a grid, which bounds a campaign's rows however many contacts it had.
+    cells = experiments.groupBy("campaign", "is_holdout", F.array(*map(snapped, inputs.values())).alias("cell")).agg(
+        *means, F.sum("contacts").alias("contacts"), F.expr("sum(if(converted, contacts, 0)) AS conversions")
+    )
+    schema = "campaign string, if_sent array<double>, if_held_out array<double>"
+    terms = cells.groupBy("campaign").applyInArrow(_fit_campaign, schema).where(F.isnotnull("if_sent"))
+    numbered = terms.withColumn("number", F.row_number().over(Window.orderBy("campaign")))
+    return UpliftModel(habits, materialize(numbered, "campaign-terms"))
 
 
 def uplift_scores(model: UpliftModel, history: DataFrame) -> DataFrame:
     """Every customer's two probabilities and ``uplift`` for every campaign."""
-    campaigns = F.explode(F.lit(model.campaigns).cast("array<string>"))
-    scored = model.score(history.withColumn("campaign", campaigns))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(model.campaigns.count())))
+    scored = model.with_chances(history.withColumn("number", numbers).join(model.campaigns, "number"))
     return scored.select("customer_id", "campaign", "probability_if_sent", "probability_if_held_out", "uplift")
 
 
@@ -82,7 +94,8 @@ def uplift_by_fifth(model: UpliftModel, experiments: DataFrame) -> DataFrame:
 
     ``observed_uplift``, the sent arm's conversion rate less the held-out arm's, should rise with the fifths.
     """
-    scored = model.score(experiments).withColumn("step", F.floor(F.col("uplift") * _UPLIFT_STEPS))
+    scored = model.with_chances(experiments.join(model.campaigns.where(F.isnotnull("if_held_out")), "campaign"))
+    scored = scored.withColumn("step", F.floor(F.col("uplift") * _UPLIFT_STEPS))
     scored = materialize(scored.select("step", "is_holdout", "converted", "contacts"), "validation")
     fifths = value_ranks(scored, "step").select("step", F.expr("int(1 + 5 * rows_before div rows_total) AS fifth"))
     steps = scored.groupBy("step", "is_holdout", "converted").agg(F.sum("contacts").alias("contacts"))
@@ -91,10 +104,25 @@ def uplift_by_fifth(model: UpliftModel, experiments: DataFrame) -> DataFrame:
     return rates.withColumn("observed_uplift", F.col("sent_rate") - F.col("holdout_rate")).sort("fifth")
 
 
-def _features(campaigns: list[str], sent: Column) -> dict[str, Column]:
-    features = habit_features()
-    modifiers = {"base": F.lit(1.0)} | {name: features[name] for name in _EFFECT_MODIFIERS}
-    for campaign in campaigns:
-        received = (sent & (F.col("campaign") == campaign)).cast("int")
-        features |= {f"{campaign}: {name}": received * modifier for name, modifier in modifiers.items()}
-    return features
+def _fit_campaign(cells: pa.Table) -> pa.Table:
+    """One campaign's terms by Newton's method, each with a standard normal prior. An arm without contacts has none."""
+    contacts, conversions, log_odds = (cells[name].to_numpy() for name in ("contacts", "conversions", "log_odds"))
+    is_sent = ~cells["is_holdout"].to_numpy()
+    modifiers = np.column_stack([np.ones(len(cells)), *(cells[name] for name in _MODIFIERS)])
+    # Measured from the campaign's mean contact, the effect cannot take up what the prior keeps from the baseline.
+    sent_share = np.average(is_sent, weights=contacts)
+    inputs = np.hstack([modifiers, modifiers * (is_sent - sent_share)[:, None]])
+    terms = np.zeros(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = 1 / (1 + np.exp(-(log_odds + inputs @ terms)))
+        curvature = (inputs.T * contacts * chances * (1 - chances)) @ inputs + np.eye(len(terms))
+        step = np.linalg.solve(curvature, inputs.T @ (conversions - contacts * chances) - terms)
+        terms += step / max(1, np.abs(inputs @ step).max())
+
+    baseline, effect = terms.reshape(2, -1)
+    arms = {
+        "if_sent": (baseline + (1 - sent_share) * effect).round(_DIGITS) if is_sent.any() else None,
+        "if_held_out": None if is_sent.all() else (baseline - sent_share * effect).round(_DIGITS),
+    }
+    columns = {name: pa.array([own], pa.list_(pa.float64())) for name, own in arms.items()}
+    return pa.table({"campaign": cells["campaign"][:1]} | columns)

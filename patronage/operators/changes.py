@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.skew import sift
 from patronage.sources.schemas import CUSTOMER, CUSTOMER_ATTRIBUTES
 
+PURCHASE_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "product_category", "amount")
 CORRECTABLE_COLUMNS = ("customer_id", "product_category", "amount")
 
 
@@ -43,7 +45,8 @@ def corrected_transactions(transactions: DataFrame, corrections: DataFrame) -> D
     """Each transaction once, amended, with ``correction_count`` and ``is_void``.
 
     ``corrections`` must hold each correction once. The last one decides whether the purchase is void, and
-    every column takes the last value that any of them gave it.
+    every column takes the last value that any of them gave it. So a row that some of them have amended
+    already ends up the same as the original would.
     """
     order = F.struct("corrected_at", "correction_id")
     amendments = corrections.groupBy("transaction_id").agg(
@@ -60,6 +63,6 @@ def corrected_transactions(transactions: DataFrame, corrections: DataFrame) -> D
     )
 
 
-def unmatched_corrections(corrections: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The corrections that found no transaction. Only amended rows of ``corrected`` need to be compared."""
-    return corrections.join(corrected.where(F.col("correction_count") > 0), "transaction_id", "left_anti")
+def unmatched_corrections(corrections: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The corrections that find no transaction."""
+    return corrections.join(sift(transactions, corrections, "transaction_id"), "transaction_id", "left_anti")

@@ -3,51 +3,36 @@
 A batch is the purchases received in one calendar quarter, numbered like 20244 for the last of 2024.
 """
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.money import from_cents, mean_of_cents
-from patronage.operators.profile import TOTAL_COMBINERS, purchase_totals
-
-_KEPT_TOTALS = (
-    "total_transactions",
-    "priced_transactions",
-    "spent_cents",
-    "first_purchase_date",
-    "last_purchase_date",
-)
-
-
-def pending_totals(transactions: DataFrame, applied_until: Mapping[int, datetime]) -> DataFrame:
-    """Totals per ``batch`` and customer of what was received after each batch's ``applied_until``.
-
-    Copies share their time of receipt, so they are all pending or all applied, and count once.
-    ``received_until`` is the latest receipt in a row's totals.
-    """
-    pending = transactions.withColumn("batch", F.year("received_at") * 10 + F.quarter("received_at"))
-    for batch, until in applied_until.items():
-        is_later = F.col("received_at") > F.lit(until.isoformat()).cast("timestamp_ntz")
-        pending = pending.where((F.col("batch") != batch) | is_later)
-    purchases = pending.where(F.isnotnull("customer_id")).dropDuplicates(
-        ["transaction_id", "batch", "customer_id", "transaction_date", "amount", "received_at"]
+from patronage.operators.profile import purchase_totals
+
+PURCHASE_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount", "received_at")
+
+_SUMS = ("total_transactions", "priced_transactions", "spent_cents")
+
+
+def batch_totals(purchases: DataFrame) -> DataFrame:
+    """The totals of distinct purchases per ``batch`` and customer."""
+    quarter = F.year("received_at") * 10 + F.quarter("received_at")
+    batched = purchases.withColumns({"batch": quarter, "product_category": F.lit(None)})
+    totals = purchase_totals(batched, "batch", "customer_id").fillna(0, ["spent_cents"])
+    return totals.select(
+        "batch", "customer_id", *_SUMS, "first_purchase_date", "last_purchase_date", F.array("batch").alias("batches")
     )
-    totals = purchase_totals(purchases, "batch", "customer_id", received_until=F.max("received_at"))
-    return totals.select("customer_id", *_KEPT_TOTALS, F.lit(1).alias("batches_seen"), "received_until", "batch")
 
 
 def merge_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored totals with one batch's added: new customers are inserted and the others updated."""
-    combined = [TOTAL_COMBINERS[name](name).alias(name) for name in _KEPT_TOTALS]
-    continues_batch = (F.count("*") == 2) & (F.min("batch") == F.max("batch"))
-    batches_seen = (F.sum("batches_seen") - continues_batch.cast("int")).cast("int")
-    return (
-        stored.unionByName(added)
-        .groupBy("customer_id")
-        .agg(*combined, batches_seen.alias("batches_seen"), F.max("batch").alias("batch"))
-    )
+    """The new totals of the customers in one batch's ``added`` totals."""
+    before = stored.select("customer_id", F.struct("*").alias("before"))
+    combined = {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in _SUMS} | {
+        "first_purchase_date": F.least("first_purchase_date", "before.first_purchase_date"),
+        "last_purchase_date": F.greatest("last_purchase_date", "before.last_purchase_date"),
+        "batches": F.coalesce(F.array_union("before.batches", "batches"), "batches"),
+    }
+    return added.join(before, "customer_id", "left").withColumns(combined).drop("before")
 
 
 def stored_metrics(totals: DataFrame) -> DataFrame:
@@ -55,9 +40,9 @@ def stored_metrics(totals: DataFrame) -> DataFrame:
     return totals.select(
         "customer_id",
         "total_transactions",
-        F.zeroifnull(from_cents("spent_cents")).alias("total_spent"),
+        from_cents("spent_cents").alias("total_spent"),
         F.zeroifnull(mean_of_cents("spent_cents", "priced_transactions")).alias("avg_transaction_value"),
         "first_purchase_date",
         "last_purchase_date",
-        "batches_seen",
+        F.size("batches").alias("batches_seen"),
     )

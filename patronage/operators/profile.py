@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from patronage.config import NO_PURCHASE_RECENCY
 from patronage.functions import ColumnOrName, all_present
 from patronage.functions.dates import is_weekend
-from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents
+from patronage.functions.money import from_cents, mean_of_cents, sum_cents, to_cents, with_oversized
 from patronage.functions.scores import category_diversity, purchase_frequency, recency_days
 
 # How the totals of two sets of purchases give those of both together.
@@ -32,11 +32,17 @@ _ZERO_WITHOUT_PURCHASES = (
 )
 
 
-def purchase_totals(transactions: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFrame:
-    """The fixed-width totals of each group's purchases, and ``more``. Spark drops those that nothing reads."""
+def purchase_totals(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The fixed-width totals of each group's purchases. Spark drops those that nothing reads."""
+    return transactions.groupBy(*keys).agg(*total_aggregates(transactions))
+
+
+def total_aggregates(transactions: DataFrame) -> list[Column]:
+    """The aggregates of ``purchase_totals``. An ``oversized_amount`` column is summed as ``oversized_spent``."""
+    has_oversized = "oversized_amount" in transactions.columns
     # Decimal amounts are exact already, and may exceed what a 64-bit count of cents holds.
     is_decimal = isinstance(transactions.schema["amount"].dataType, DecimalType)
-    return transactions.groupBy(*keys).agg(
+    return [
         F.count("*").alias("total_transactions"),
         F.count("amount").alias("priced_transactions"),
         F.sum(F.col("amount") * 100 if is_decimal else to_cents("amount")).alias("spent_cents"),
@@ -44,8 +50,8 @@ def purchase_totals(transactions: DataFrame, *keys: ColumnOrName, **more: Column
         F.max("transaction_date").alias("last_purchase_date"),
         F.sum(is_weekend("transaction_date")).alias("weekend_purchases"),
         category_diversity("product_category").alias("category_diversity"),
-        *(aggregate.alias(name) for name, aggregate in more.items()),
-    )
+        *([F.sum("oversized_amount").alias("oversized_spent")] if has_oversized else []),
+    ]
 
 
 def combined_totals() -> list[Column]:
@@ -55,9 +61,10 @@ def combined_totals() -> list[Column]:
 
 def with_spend_and_recency(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Add ``total_spent`` and ``recency_days``. ``as_of`` anchors recency; it filters nothing."""
-    return totals.withColumns(
-        {"total_spent": from_cents("spent_cents"), "recency_days": recency_days("last_purchase_date", as_of)}
-    )
+    spent = from_cents("spent_cents")
+    if "oversized_spent" in totals.columns:
+        spent = with_oversized(spent, F.col("oversized_spent"))
+    return totals.withColumns({"total_spent": spent, "recency_days": recency_days("last_purchase_date", as_of)})
 
 
 def with_lifetime_metrics(totals: DataFrame, as_of: date) -> DataFrame:

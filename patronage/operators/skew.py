@@ -1,5 +1,6 @@
 """Row-by-row joins that stay balanced when a few keys hold much of the data."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,15 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def fetch_if_small(table: DataFrame) -> pa.Table | None:
+    """The whole table if it is small enough to broadcast, else nothing."""
+    fetched = table.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    return fetched if fetched.num_rows <= MAX_LOOKUP_ROWS and fetched.nbytes <= MAX_BROADCAST_BYTES else None
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a table that is normally tiny, such as one of labels: by broadcast if it is, else salted."""
-    fetched = lookup.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if fetched.num_rows <= MAX_LOOKUP_ROWS and fetched.nbytes <= MAX_BROADCAST_BYTES:
+    if (fetched := fetch_if_small(lookup)) is not None:
         return facts.join(F.broadcast(facts.sparkSession.createDataFrame(fetched, lookup.schema)), key, how)
     return salted_join(facts, lookup, [key], how)
 

@@ -1,14 +1,14 @@
 """Jobs that keep stored tables current as changes arrive. All can be repeated, also after a stop."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import changes, incremental, membership
+from patronage.sources.inbox import Inbox
 from patronage.sources.shop import Shop
-from patronage.sources.storage import JobOutput, materialize
+from patronage.sources.storage import JobOutput, ScratchScope, materialize
 from patronage.sources.stored_table import StoredTable
+from patronage.streaming.ledger import Ledger
 
 
 def merge_customer_updates(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -31,44 +31,60 @@ def apply_transaction_corrections(
     """Apply amendments and cancellations to the stored ``corrected_transactions``, and return those left.
 
     Corrections are gathered in ``correction_log``, so they may come in parts and in any order, even before
-    their purchase. Until it arrives they are listed in ``quarantine/corrections``. Later runs write only the
-    rows that change.
+    their purchase. Until it arrives they are listed in ``quarantine/corrections``. A later run reads only new
+    input files, fetches only the stored rows that they concern, and writes only those and new purchases.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "apply_transaction_corrections", output_dir)
+    corrections, purchases = (_inbox(shop, name, output) for name in ("transaction_corrections", "shop_transactions"))
     log = StoredTable(spark, output.path("correction_log"), ["correction_id"])
-    log.upsert_changed(shop.read("transaction_corrections").distinct())
-
-    columns = ["transaction_id", "customer_id", "transaction_date", "product_category", "amount"]
     table = StoredTable(spark, output.path("corrected_transactions"), ["transaction_id"])
-    table.upsert_changed(changes.corrected_transactions(shop.transactions.select(columns), log.read()))
-
-    corrected = table.read()
-    output.save("quarantine/corrections", changes.unmatched_corrections(log.read(), corrected))
-    return corrected.where(~F.col("is_void")).drop("is_void")
+    waiting = StoredTable(spark, _state_path(output, "waiting"), ["correction_id"])
+
+    # Runs are numbered. The log tells which run brought a correction, and the table which run it has reached.
+    run, reached = len(log.batches()), int(table.batches()[-1]) if table.exists() else -1
+    if corrections.has_news() or purchases.has_news() or not table.exists() or reached < run - 1:
+        with ScratchScope():
+            log.upsert(log.missing(corrections.rows()).distinct().withColumn("run", F.lit(run)))
+            rows = table.missing(purchases.rows().select(*changes.PURCHASE_COLUMNS))
+            known = log.read()
+            pending = known.where(F.col("run") > reached).drop("run")
+            if table.exists():
+                pending = materialize(pending.unionByName(waiting.read()).distinct(), "pending-corrections")
+                rows = materialize(rows.unionByName(table.read(keys_of=pending).select(rows.columns)), "touched")
+                known = known.join(rows, "transaction_id", "left_semi")
+            waiting.replace(changes.unmatched_corrections(pending, rows))
+            table.upsert(changes.corrected_transactions(rows, known), str(run))
+        corrections.mark_read()
+        purchases.mark_read()
+    output.save("quarantine/corrections", waiting.read())
+    return table.read().where(~F.col("is_void")).drop("is_void")
 
 
 def incremental_customer_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Add newly received purchases to the stored ``customer_metrics``, one calendar quarter at a time.
+    """Add newly delivered purchases to the stored ``customer_metrics``, one calendar quarter of receipt at a time.
 
-    The table records up to which time of receipt each quarter is applied. A later run skips all that, and
-    carries on with a quarter that was still open. A quarter touches most buyers, so each version is
-    written whole, which is cheaper here than merging changes on every read.
+    A run reads only the input files that are new, drops the purchases that it has had before, and totals
+    the rest once. Each quarter of those totals is then merged into the customers that it concerns, and
+    recorded as applied. After a stop, the next run begins with the first quarter that is not.
     """
-    output = JobOutput(spark, "incremental_customer_metrics", output_dir)
+    shop, output = Shop(spark, data_dir), JobOutput(spark, "incremental_customer_metrics", output_dir)
+    inbox = _inbox(shop, "shop_transactions", output)
     metrics = StoredTable(spark, output.path("customer_metrics"), ["customer_id"])
-    marks = (name.split("-until-") for name in metrics.batches())
-    applied_until = {int(batch): datetime.fromisoformat(until) for batch, until in marks}
+    staged = StoredTable(spark, _state_path(output, "staged"), ["batch", "customer_id"])
 
-    # However many quarters are waiting, the purchases are read once.
-    totals = incremental.pending_totals(Shop(spark, data_dir).transactions, applied_until)
-    totals = materialize(totals, "batch-totals", partition_by=["batch"])
-    for batch, until in sorted(totals.groupBy("batch").agg(F.max("received_until")).collect()):
-        added = totals.where(F.col("batch") == batch).drop("received_until")
-        merged = incremental.merge_totals(metrics.read(), added) if metrics.exists() else added
-        metrics.replace(merged, f"{batch}-until-{until.isoformat().replace(':', '')}")
-    return incremental.stored_metrics(metrics.read() if metrics.exists() else totals)
+    if staged.exists():
+        _apply_quarters(staged, metrics)
+    if inbox.has_news() or not staged.exists():
+        purchases = inbox.rows().where(F.isnotnull("customer_id")).select(*incremental.PURCHASE_COLUMNS)
+        ledger = Ledger(purchases, _state_path(output, "purchases"), key="transaction_id", instant="received_at")
+        delivery = len(staged.batches())
+        totals = incremental.batch_totals(ledger.admit(purchases, delivery))
+        staged.replace(totals.sortWithinPartitions("batch"), str(delivery))
+        inbox.mark_read()
+        _apply_quarters(staged, metrics)
+    return incremental.stored_metrics((metrics if metrics.exists() else staged).read())
 
 
 def membership_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -83,3 +99,22 @@ def revenue_by_membership_at_purchase(spark: SparkSession, data_dir: str) -> Dat
     shop = Shop(spark, data_dir)
     updates = shop.read("customer_updates")
     return membership.revenue_by_membership_at_purchase(shop.customers, updates, shop.transactions)
+
+
+def _apply_quarters(staged: StoredTable, metrics: StoredTable) -> None:
+    totals, delivery = staged.read(), staged.batches()[-1]
+    for (quarter,) in sorted(totals.select("batch").distinct().collect()):
+        name = f"{quarter}-of-delivery-{delivery}"
+        if name not in metrics.batches():
+            added = totals.where(F.col("batch") == quarter).drop("batch")
+            if metrics.exists():
+                added = incremental.merge_totals(metrics.read(keys_of=added), added)
+            metrics.upsert(added, name)
+
+
+def _inbox(shop: Shop, table: str, output: JobOutput) -> Inbox:
+    return Inbox(shop, table, _state_path(output, f"files_of_{table}"))
+
+
+def _state_path(output: JobOutput, name: str) -> str:
+    return output.path(f"job_state/{output.job}/{name}")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.concurrency import run_together
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, SEED, Policy
 from patronage.functions.dates import month_end
 from patronage.models import features, geometry, personas
@@ -16,9 +17,16 @@ from patronage.sources.storage import JobOutput, materialize
 
 
 def save_assignments(output: JobOutput, profile: DataFrame, k: int, seed: int) -> DataFrame:
-    """Fit personas, and save each profile row with its point and cluster as ``cluster_assignments``."""
-    model = personas.fit_clusters(profile, k, seed)
-    return output.save("cluster_assignments", personas.assign_clusters(model, profile))
+    """Fit personas, and save each profile row with its point and cluster as ``cluster_assignments``.
+
+    The fit is saved as ``persona_model``, so that later customers can be placed in the same personas.
+    """
+    spark, model = output.spark, personas.fit_clusters(profile, k, seed)
+    steps = [
+        lambda: output.save("cluster_assignments", personas.assign_clusters(model, profile)),
+        lambda: model.save(spark, output.path("persona_model")),
+    ]
+    return run_together(spark, steps)[0]
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +116,8 @@ def assign_new_customers(
 ) -> DataFrame:
     """Place the last quarter's sign-ups in personas that were learned without them.
 
-    The model is saved as ``persona_model``, and the copy loaded from there assigns all customers, which
-    are saved as ``placed_customers``.
+    The model is saved as ``established_persona_model``, and the copy loaded from there assigns all
+    customers, which are saved as ``placed_customers``.
     """
     output = JobOutput(spark, "assign_new_customers", output_dir)
     is_new = F.col("registration_date") > month_end(as_of, months_back=3)
@@ -117,9 +125,10 @@ def assign_new_customers(
     model = personas.fit_clusters(profile.where(~is_new), k, seed)
     if not model.centers and not profile.isEmpty():
         raise ValueError("all customers are new, so there is nobody to learn personas from")
-    model.save(spark, output.path("persona_model"))
+    path = output.path("established_persona_model")
+    model.save(spark, path)
 
-    assigned = personas.assign_clusters(personas.PersonaModel.load(spark, output.path("persona_model")), profile)
+    assigned = personas.assign_clusters(personas.PersonaModel.load(spark, path), profile)
     columns = ["customer_id", is_new.alias("is_new"), "cluster", "squared_distance"]
     return output.save("placed_customers", assigned.select(columns))
 

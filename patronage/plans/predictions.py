@@ -65,9 +65,10 @@ def category_recommendations(
     model = recommendations.fit_recommender(bought)
 
     later = category_sets(dated(shop.transactions, since=cutoff + timedelta(1), until=as_of))
-    methods = {"model": model, "popularity": model.by_popularity()}
-    output.report("hits", recommendations.count_hits(methods, bought, later))
-    return output.save("recommendations", recommendations.recommend(model, bought))
+    offers = output.save("recommendations", recommendations.recommend(model, bought))
+    methods = {"model": offers, "popularity": recommendations.recommend(model.by_popularity(), bought)}
+    output.report("hits", recommendations.count_hits(methods, later))
+    return offers
 
 
 def category_demand_forecast(

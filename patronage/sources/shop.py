@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.money import round_to_cents
+from patronage.functions.money import oversized, round_to_cents
 from patronage.sources.schemas import TABLES
 
 
@@ -16,9 +16,13 @@ class Shop:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files, and any added later, as a stream with the declared schema."""
@@ -53,4 +57,5 @@ class OrderShop(Shop):
             F.to_date("o_orderdate").alias("transaction_date"),
             F.lit(None).cast("string").alias("product_category"),
             round_to_cents("o_totalprice").alias("amount"),
+            oversized("o_totalprice").alias("oversized_amount"),
         )

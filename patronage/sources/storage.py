@@ -3,13 +3,13 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,11 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_with_marker(df: DataFrame, path: str) -> None:
+    """Write a Parquet folder that gets a ``_SUCCESS`` marker once it is whole, also where a cluster turns that off."""
+    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a Parquet table that ``df`` has rows for, and keep all others."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -114,6 +119,29 @@ class ScratchScope:
             file_system.cancelDeleteOnExit(path)
 
 
+class OwnFolders:
+    """The folders that one writer has made in this run, and may therefore remove once they are superseded."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, folders: Iterable[str]) -> None:
+        """Note folders that were just written."""
+        self._made.update(map(self._qualified, folders))
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that were noted, and leave all others alone."""
+        for folder in self._made.intersection(map(self._qualified, folders)):
+            file_system, path = _resolve(self._spark, folder)
+            file_system.delete(path, True)
+            self._made.remove(folder)
+
+    def _qualified(self, folder: str) -> str:
+        file_system, path = _resolve(self._spark, folder)
+        return file_system.makeQualified(path).toString()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the passes within the block. Its lineage stays, so lost partitions are recomputed."""
@@ -123,14 +151,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Fetch a table that must be small, such as model parameters. Fails if it is not; never cuts it."""
-    rows = df.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}, found more")
-    return rows
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows. Sent as Arrow, it needs no Python workers and has a known size."""
     struct = StructType.fromDDL(schema)

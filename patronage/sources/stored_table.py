@@ -7,13 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.sources.storage import find_paths, stored_bytes
+from patronage.sources.storage import OwnFolders, find_paths, stored_bytes, write_with_marker
 
 MAX_CHANGE_VERSIONS = 100
 
-# Some clusters turn the marker off.
-_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 class _Version(NamedTuple):
     number: int
@@ -36,6 +33,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._own = OwnFolders(spark)
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
@@ -45,24 +43,29 @@ class StoredTable:
         """Whether any batch has been applied."""
         return bool(self._versions)
 
-    def read(self, through: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was right after the batch called ``through``."""
+    def read(self, through: str | None = None, *, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was right after the batch called ``through``.
+
+        With ``keys_of``, only the rows with one of its keys. If that is a small stored table, the planner
+        broadcasts it, and no other row is shuffled.
+        """
         if not self.exists():
             raise FileNotFoundError(f"no batch has been applied to {self.path}")
         versions = self._versions if through is None else self._versions[: self.batches().index(through) + 1]
         full, *changes = _since_full(versions)
-        table = self.spark.read.parquet(full.folder)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys_of is None else _compared(rows, keys_of, self.keys, "left_semi")
+
+        table = wanted(self.spark.read.parquet(full.folder))
         if not changes:
             return table
         changed = self.spark.read.schema(table.schema).parquet(*(version.folder for version in changes))
+        changed = wanted(changed.withColumn("_file", F.col("_metadata.file_path")))
         if len(changes) > 1:
             # File paths sort by version, since the numbers are padded.
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            changed = (
-                changed.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-            )
+            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return self._overlay(table, changed)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -78,11 +81,15 @@ class StoredTable:
         else:
             self._commit(rows, "changes", batch)
 
-    def upsert_changed(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Like ``upsert``, but writes only the rows that are new or differ from the stored ones."""
-        if self.exists():
-            rows = _without(rows, self.read(), rows.columns)
-        self.upsert(rows, batch)
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose keys are not stored yet. They are read twice."""
+        return _compared(rows, self.read(keys_of=rows), self.keys, "left_anti") if self.exists() else rows
+
+    def expire(self) -> None:
+        """Forget the batches before the newest full version, and remove those that this object wrote."""
+        current = _since_full(self._versions)
+        self._own.remove(version.folder for version in self._versions[: -len(current)])
+        self._versions = current
 
     def _is_due_for_rewrite(self) -> bool:
         """Whether the changes outweigh the last full version. Waiting for that keeps small batches cheap."""
@@ -90,7 +97,7 @@ class StoredTable:
         return sum(changes) > full or len(changes) >= MAX_CHANGE_VERSIONS
 
     def _overlay(self, table: DataFrame, changed: DataFrame) -> DataFrame:
-        return _without(table, changed, self.keys).unionByName(changed.select(*table.columns))
+        return _compared(table, changed, self.keys, "left_anti").unionByName(changed.select(*table.columns))
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch in self.batches():
@@ -98,7 +105,8 @@ class StoredTable:
         number = self._versions[-1].number + 1 if self.exists() else 0
         name = batch or "unnamed"
         folder = f"{self.path}/{number:09d}-{kind}-{name}"
-        rows.write.mode("overwrite").option(_WRITE_MARKER, "true").parquet(folder)
+        write_with_marker(rows, folder)
+        self._own.add([folder])
         self._versions.append(_Version(number, kind == "full", name, folder))
 
     @cached_property
@@ -117,7 +125,7 @@ def _since_full(versions: list[_Version]) -> list[_Version]:
     return versions[newest_full:]
 
 
-def _without(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal none of ``others`` in ``columns``, with null equal to null."""
+def _compared(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``columns``, with null equal to null."""
     same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in columns]
-    return rows.alias("rows").join(others.alias("others"), same, "left_anti")
+    return rows.alias("rows").join(others.select(*columns).alias("others"), same, how)

@@ -100,6 +100,7 @@ def _upsert_stream(changed: DataFrame, output: JobOutput, name: str, trigger_sec
             batch.write.format("noop").mode("overwrite").save()
         else:
             table.upsert(batch, str(batch_id))
+            table.expire()
 
     run_stream(changed, upsert, output, mode="update", trigger_seconds=trigger_seconds)
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.money import round_to_cents
+from patronage.functions.money import oversized, round_to_cents, with_oversized
 from patronage.sources.feeds import VALID, parse_transaction_lines, spread_lines
 from patronage.sources.schemas import TRANSACTION
 from patronage.sources.shop import Shop
@@ -38,8 +38,9 @@ def stream_feed_ingest(
 
     run_stream(feed, route, output, trigger_seconds=trigger_seconds)
     landed = read_appended(output, _LANDING).withColumn("status", F.lit(VALID))
+    total = with_oversized(F.sum(round_to_cents("amount")), F.sum(oversized("amount")))
     return (
         landed.unionByName(read_appended(output, _QUARANTINE), allowMissingColumns=True)
         .groupBy("file_name", "status")
-        .agg(F.count("*").alias("line_count"), F.sum(round_to_cents("amount")).cast("double").alias("total_amount"))
+        .agg(F.count("*").alias("line_count"), total.alias("total_amount"))
     )

@@ -1,19 +1,32 @@
-"""A table of the events that a stream has delivered, to recognize copies and to look back in."""
+"""A table of the events that have been delivered, to recognize copies and to look back in."""
 
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.storage import find_paths, replace_partitions
+from patronage.sources.storage import OwnFolders, find_paths, replace_partitions, stored_bytes, write_with_marker
+
+# A month may have this many folders before the newest of them are merged.
+MAX_UNMERGED_FOLDERS = 8
+
+
+class _Part(NamedTuple):
+    first_batch: int
+    last_batch: int
+    folder: str
 
 
 class Ledger:
-    """Each event once, in Parquet partitioned by the month of its ``instant`` and the batch that brought it.
+    """Each event once, in Parquet partitioned by the month of its ``instant`` and the batches that brought it.
 
     Copies of an event share its instant. So a batch is compared only with the days that it touches itself:
     the cost follows the batch and not the history, and yet no copy is ever too late to be recognized.
+
+    Folders of similar size are merged and sorted by day, so a month has only a few however many batches
+    it has seen. Merged folders are never opened again, and are removed if this ledger object wrote them.
     """
 
     def __init__(self, events: DataFrame, path: str, *, key: str, instant: str) -> None:
@@ -22,27 +35,55 @@ class Ledger:
         self.key = key
         self.instant = instant
         self.schema = self._with_day(events).schema
+        self._own = OwnFolders(self.spark)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the batch's events that no earlier batch had. A replay returns the same."""
+        """Record and return the batch's events that no earlier batch had. The last batch may be replayed."""
         events = self._with_day(batch).select(self.schema.names)
         fresh = events.distinct()
         if batch_id > 0:
-            fresh = fresh.join(self.earlier(batch_id, days_of(events)), self.key, "left_anti")
+            days = days_of(events)
+            for month in _months(days):
+                self._compact(month, batch_id)
+            fresh = fresh.join(self.earlier(batch_id, days), self.key, "left_anti")
         filed = fresh.withColumns({"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id)})
         replace_partitions(filed, self.path, ["month", "batch_id"])
-        return self._read(find_paths(self.spark, f"{self.path}/month=*/batch_id={batch_id}"))
+        folders = find_paths(self.spark, f"{self.path}/month=*/batch_id={batch_id}")
+        self._own.add(folders)
+        return self._read(folders)
 
     def earlier(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """The events on the given days that batches before ``batch_id`` brought."""
-        folders = [
-            folder
-            for month in sorted({day.replace(day=1) for day in days})
-            for folder in find_paths(self.spark, f"{self.path}/month={month}/batch_id=*")
-            if int(folder.rpartition("=")[2]) < batch_id
-        ]
+        """The events on the given days that the batches before the current ``batch_id`` brought."""
+        folders = [part.folder for month in _months(days) for part in self._parts(month, batch_id)]
         return self._read(folders).where(F.col("day").isin(list(days)))
 
+    def _parts(self, month: date, before: int) -> list[_Part]:
+        """The fewest finished folders that hold a month's events of earlier batches, oldest first."""
+        markers = find_paths(self.spark, f"{self.path}/month={month}/batches=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        found = []
+        for folder in folders + find_paths(self.spark, f"{self.path}/month={month}/batch_id=*"):
+            batches = folder.rpartition("=")[2].split("-")
+            found.append(_Part(int(batches[0]), int(batches[-1]), folder))
+        parts = []
+        for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch)):
+            if part.last_batch < before and (not parts or part.first_batch > parts[-1].last_batch):
+                parts.append(part)
+        return parts
+
+    def _compact(self, month: date, before: int) -> None:
+        """Merge from the oldest folder that the newer ones outweigh, so an event is rewritten only rarely."""
+        parts = self._parts(month, before)
+        if len(parts) <= MAX_UNMERGED_FOLDERS:
+            return
+        sizes = [stored_bytes(self.spark, part.folder) for part in parts]
+        oldest = next((at for at in range(len(parts)) if sizes[at] <= sum(sizes[at + 1 :])), len(parts) - 2)
+        folders = [part.folder for part in parts[oldest:]]
+        merged = f"{self.path}/month={month}/batches={parts[oldest].first_batch}-{parts[-1].last_batch}"
+        write_with_marker(self._read(folders).sortWithinPartitions("day"), merged)
+        self._own.add([merged])
+        self._own.remove(folders)
+
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
@@ -53,3 +94,7 @@ class Ledger:
 def days_of(events: DataFrame) -> set[date]:
     """The days on which a ledger's events fall; the calendar bounds their number."""
     return {row.day for row in events.select("day").distinct().collect()}
+
+
+def _months(days: Collection[date]) -> list[date]:
+    return sorted({day.replace(day=1) for day in days})

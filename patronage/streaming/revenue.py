@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import from_cents, sum_cents
 from patronage.operators.profile import dated
+from patronage.operators.skew import sift
 from patronage.sources.shop import Shop
-from patronage.sources.storage import JobOutput
+from patronage.sources.storage import JobOutput, ScratchScope, materialize
 from patronage.sources.stored_table import StoredTable
 from patronage.streaming.ledger import Ledger
 from patronage.streaming.runner import run_stream, state_path
@@ -75,11 +76,12 @@ def stream_location_revenue(
         # Totals per six hours come first: they shrink busy accounts before the lookup, and only they
         # are copied into the overlapping windows.
         measures = [F.sum(name).alias(name) for name in ("transaction_count", "cents")]
+        buyers = sift(shop.customers, fresh.select("customer_id").distinct(), "customer_id")
         return (
             fresh.withColumn("slot", F.window("received_at", WINDOW_SLIDE)["start"])
             .groupBy("customer_id", "slot")
             .agg(F.count("*").alias("transaction_count"), sum_cents().alias("cents"))
-            .join(shop.customers, "customer_id", "left")
+            .join(buyers, "customer_id", "left")
             .groupBy("location", "slot")
             .agg(*measures)
             .withColumn("window_start", F.window("slot", WINDOW_LENGTH, WINDOW_SLIDE)["start"])
@@ -104,9 +106,12 @@ def _add_first_deliveries(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         added = total(ledger.admit(batch, batch_id))
-        if totals.exists():
-            sums = [F.sum(name).alias(name) for name in added.columns if name not in totals.keys]
-            added = totals.read().unionByName(added).groupBy(totals.keys).agg(*sums)
-        totals.replace(added, str(batch_id))
+        with ScratchScope():
+            if totals.exists():
+                added = materialize(added, "batch-totals")
+                sums = [F.sum(name).alias(name) for name in added.columns if name not in totals.keys]
+                added = totals.read(keys_of=added).unionByName(added).groupBy(totals.keys).agg(*sums)
+            totals.upsert(added, str(batch_id))
+        totals.expire()
 
     run_stream(purchases, add, output, trigger_seconds=trigger_seconds)

@@ -21,6 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone far from UTC and with daylight saving time, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -30,19 +31,38 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +70,12 @@ def odd_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def split_shop(tmp_path_factory):
+    """The odd shop with three files per table."""
+    return write_shop(tmp_path_factory.mktemp("split"), files=3, **odd_tables())
+
+
 @pytest.fixture(scope="session")
 def idle_shop(tmp_path_factory):
     """Customers, and no rows in any other table."""

@@ -63,10 +63,11 @@ def deliver(folder, name, rows):
     pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
-def write_shop(folder, **tables):
-    """Write every input table; those not given are empty."""
+def write_shop(folder, files=1, **tables):
+    """Write every input table, dealt over that many files; those not given are empty."""
     for name in TABLES:
-        deliver(folder, name, tables.get(name, []))
+        for number in range(files):
+            deliver(folder, name, tables.get(name, [])[number::files])
     return str(folder)
 
 

@@ -74,3 +74,25 @@ def test_uplift_scores_are_probabilities_on_odd_data_and_absent_without_campaign
     assert scores.probability_if_sent.between(0, 1).all()
     assert list(scores.uplift) == list(scores.probability_if_sent - scores.probability_if_held_out)
     assert campaigns.campaign_uplift_scores(spark, idle_shop).collect() == []
+
+
+def test_hundreds_of_campaigns_are_each_compared_with_their_own_control_group(spark, tmp_path):
+    # No message has any effect, but the campaigns' audiences buy at different rates.
+    day, people = date(2024, 3, 1), [f"C{number:03d}" for number in range(120)]
+    purchases = [purchase(name, name, day + timedelta(3)) for name in people[:20]]
+    audiences = {f"keen {number}": people[:40] for number in range(150)}
+    audiences |= {f"cool {number}": people[15:65] for number in range(150)} | {"no control group": people}
+    picks = [(campaign, name) for campaign, names in audiences.items() for name in names]
+    contacts = [
+        {"contact_id": number, "customer_id": name, "campaign": campaign, "contacted_at": noon(day)}
+        | {"is_holdout": campaign != "no control group" and people.index(name) % 5 == 0}
+        for number, (campaign, name) in enumerate(picks)
+    ]
+    customers = list(map(customer, people))
+    shop = write_shop(tmp_path, shop_customers=customers, shop_transactions=purchases, campaign_contacts=contacts)
+
+    scores = campaigns.campaign_uplift_scores(spark, shop).where("customer_id = 'C119'")
+    scores = scores.toPandas().set_index("campaign")
+    assert len(scores) == 301 and list(scores.index[scores.uplift.isna()]) == ["no control group"]
+    assert scores.uplift.abs().max() < 1e-6
+    assert list(scores.probability_if_held_out[["keen 0", "cool 0"]]) == pytest.approx([0.5, 0.1], abs=0.01)

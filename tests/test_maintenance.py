@@ -1,6 +1,8 @@
 """Stored tables end up the same however their input is split, ordered, repeated or interrupted."""
 
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from patronage.plans import maintenance, segments
 from patronage.sources.stored_table import StoredTable
 from tests.results import assert_same, query, stated
-from tests.shops import odd_tables, write_shop
+from tests.shops import deliver, noon, odd_tables, purchase, write_shop
 from tests.stops import stopped_while_writing
 
 TABLES = odd_tables()
@@ -18,6 +20,14 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def make_unreadable(shop, table):
+    """Spoil a table's files on purpose, without changing their size or time, so that opening one fails."""
+    for path in Path(shop, f"{table}.parquet").iterdir():
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "instant", "table"),
     [
@@ -56,7 +66,7 @@ def test_metrics_continue_an_open_quarter_and_resume_after_a_stop(spark, odd_sho
     maintenance.incremental_customer_metrics(spark, write_shop(tmp_path, shop_transactions=received), output_dir=output)
     written_first = files_under(output)
 
-    with stopped_while_writing("20241-until"):
+    with stopped_while_writing("20241-of-delivery"):
         maintenance.incremental_customer_metrics(spark, odd_shop, output_dir=output)
     assert StoredTable(spark, str(output / "customer_metrics"), ["customer_id"]).batches()[-1].startswith("20234")
 
@@ -66,6 +76,48 @@ def test_metrics_continue_an_open_quarter_and_resume_after_a_stop(spark, odd_sho
     assert written_first.items() <= files_under(output).items()
 
 
+def test_late_purchases_and_copies_in_new_files_count_as_in_a_fresh_run(spark, tmp_path):
+    spring, autumn = date(2024, 5, 10), date(2024, 11, 10)
+    first = [purchase("T1", "C1", spring), purchase("T2", "C1", autumn)]
+    at_the_newest_time, before_it = purchase("T3", "C2", autumn), purchase("T4", "C3", date(2024, 11, 9))
+    later = [at_the_newest_time, before_it, purchase("T5", "C1", date(2024, 5, 11)), first[0]]
+    shop, output = write_shop(tmp_path / "shop", shop_transactions=first), tmp_path / "output"
+    maintenance.incremental_customer_metrics(spark, shop, output_dir=output)
+
+    make_unreadable(shop, "shop_transactions")
+    deliver(shop, "shop_transactions", later)
+    resumed = maintenance.incremental_customer_metrics(spark, shop, output_dir=output)
+    counts = resumed.select("customer_id", "total_transactions", "batches_seen")
+    assert sorted(counts.collect()) == [("C1", 3, 2), ("C2", 1, 1), ("C3", 1, 1)]
+    whole = write_shop(tmp_path / "whole", shop_transactions=first + later)
+    assert_same(resumed, stated("incremental_customer_metrics", whole))
+
+
+def test_a_file_that_was_replaced_is_read_again(spark, tmp_path):
+    rows = [purchase(f"T{number}", "C1", date(2024, 5, 10)) for number in range(3)]
+    shop = write_shop(tmp_path / "shop", shop_transactions=rows[:1])
+    maintenance.incremental_customer_metrics(spark, shop, output_dir=tmp_path / "output")
+    Path(shop, "shop_transactions.parquet/part-000.parquet").unlink()
+    deliver(shop, "shop_transactions", rows)
+    metrics = maintenance.incremental_customer_metrics(spark, shop, output_dir=tmp_path / "output")
+    assert metrics.first().total_transactions == 3
+
+
+def test_a_new_correction_amends_the_stored_row_and_writes_no_other(spark, tmp_path):
+    day = date(2024, 5, 10)
+    shop = write_shop(tmp_path / "shop", shop_transactions=[purchase(f"T{number}", "C1", day) for number in range(500)])
+    maintenance.apply_transaction_corrections(spark, shop, output_dir=tmp_path)
+
+    make_unreadable(shop, "shop_transactions")
+    correction = {"correction_id": 1, "transaction_id": "T7", "corrected_at": noon(day), "is_void": False}
+    deliver(shop, "transaction_corrections", [correction | {"amount": 3.0}])
+    corrected = maintenance.apply_transaction_corrections(spark, shop, output_dir=tmp_path)
+    assert corrected.count() == 500
+    assert corrected.where("correction_count > 0").collect() == [("T7", "C1", day, "Books", 3.0, 1)]
+    assert spark.read.parquet(f"{tmp_path}/corrected_transactions/*-changes-*").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/quarantine/corrections").isEmpty()
+
+
 @pytest.mark.parametrize("stop_at", ["segment_changes", "changes-2024-12-31"])
 def test_a_repeated_refresh_leaves_the_same_export_and_change_list(spark, odd_shop, tmp_path, stop_at):
     expected = stated("refresh_segment_export", odd_shop)

@@ -1,6 +1,6 @@
 """Clusters, checked by brute force on points that the SQL statements compute independently."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from patronage.models import geometry, personas
 from patronage.models.features import FEATURES, LABEL_FEATURES, scale_features
+from patronage.operators import skew
 from patronage.operators.profile import customer_profile
 from patronage.plans import personas as jobs
 from patronage.plans.profiles import stored_profile
 from patronage.sources.shop import Shop
 from patronage.sources.storage import small_table
 from tests.clusters import assert_sound_clusters, silhouettes, squared_distances, within_share
-from tests.results import by_customer, query, stated
+from tests.results import assert_same, by_customer, query, stated
 from tests.shops import AS_OF, customer, frame, odd_tables, purchase, write_shop
 from tests.together import check_together
 
@@ -176,9 +177,52 @@ def test_sweep_figures_follow_from_the_saved_assignments(spark, small_shop, tmp_
         cluster = saved[saved.k == fit.k].cluster
         sizes = np.bincount(cluster)
         assert len(sizes) == fit.k
+        assert (squared_distances(points, points.groupby(cluster).mean()).argmin(axis=1) == cluster).mean() >= 0.9
         assert fit.customer_count == Shop(spark, small_shop).customers.count()
         assert (fit.smallest_size, fit.largest_size) == (sizes.min(), sizes.max())
         assert fit.within_share == pytest.approx(within_share(points, cluster))
         assert fit.silhouette == pytest.approx(silhouettes(points, cluster).mean())
     assert [fit for fit in fits if fit.is_best] == [max(fits, key=lambda fit: fit.silhouette)]
     assert fits[-1].within_share < min(0.9, fits[0].within_share)
+
+
+def test_a_constant_feature_is_zero_however_the_customers_are_split(spark, tmp_path, subtests):
+    people = [customer(f"C{n:03d}", age=20 + n % 50, location=f"place {n % 4}") for n in range(147)]
+    bought = [purchase(f"T{n}", f"C{n:03d}", AS_OF - timedelta(n * 2), 10.0 + n) for n in range(147)]
+    whole = write_shop(tmp_path / "whole", shop_customers=people, shop_transactions=bought)
+    split = write_shop(tmp_path / "split", files=3, shop_customers=people, shop_transactions=bought)
+    assert set(by_customer(jobs.scale_features(spark, split)).purchase_frequency) == {0}
+    assert_sound_clusters(points_of(whole), by_customer(jobs.customer_clusters(spark, split)).cluster)
+
+    def check(job):
+        assert_same(job(spark, split), job(spark, whole).toArrow())
+
+    check_together(subtests, check, [jobs.silhouette_score, jobs.reproducible_clusters, jobs.cluster_centers])
+
+
+def test_empty_and_missing_centres_move_to_the_farthest_points(spark):
+    points = on_a_line(spark, [("a", 0.0, 0), ("b", 1.0, 0), ("c", 5.0, 0), ("d", 20.0, 0)])
+    start = [[position] + [0.0] * (len(FEATURES) - 1) for position in (-50.0, 1.0)]
+    centers, sizes = personas.fill_empty_clusters(points, start, [0, 4], 3)
+    assert ([center[0] for center in centers], sizes) == ([1, 20, 5], [2, 1, 1])
+
+
+def test_labels_too_many_to_broadcast_give_the_same_saved_model(spark, odd_shop, monkeypatch):
+    expected = jobs.assign_new_customers(spark, odd_shop).toArrow()
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 1)
+    assert_same(jobs.assign_new_customers(spark, odd_shop), expected)
+
+
+def test_hundreds_of_groups_can_be_rated(spark):
+    rows = [(str(n), float(n**1.5), n // 2) for n in range(600)]
+    found = by_customer(geometry.with_silhouette(on_a_line(spark, rows), "start"))
+    assert list(found.silhouette) == pytest.approx(silhouettes(found[["x"]], found.start))
+
+
+def test_most_new_customers_are_nearest_to_the_mean_of_their_cluster(spark, medium_shop, tmp_path):
+    placed = by_customer(jobs.assign_new_customers(spark, medium_shop, output_dir=tmp_path))
+    space = personas.PersonaModel.load(spark, str(tmp_path / "established_persona_model")).space
+    scaled = scale_features(stored_profile(Shop(spark, medium_shop), AS_OF), space)
+    points, is_new = by_customer(scaled.select("customer_id", "point.*")), placed.is_new
+    nearest = squared_distances(points[is_new], points[~is_new].groupby(placed.cluster).mean()).argmin(axis=1)
+    assert is_new.sum() >= 100 and (nearest == placed.cluster[is_new]).mean() >= 0.85

@@ -169,3 +169,14 @@ def test_rank_measures_with_many_ties(spark):
     areas = evaluation.area_under_roc(rows.withColumn("won", F.col("actual") > 0), "won", methods)
     area = area_under_roc(table.actual > 0, table.score)
     assert dict(areas.collect()) == pytest.approx({"score": area, "constant": 0.5})
+
+
+def test_over_a_thousand_candidates_still_give_everyone_offers(spark, tmp_path):
+    # Each customer shares five categories with the next, and the loner shares none.
+    baskets = {f"C{n}": range(25 * n, 25 * n + 30) for n in range(45)} | {"loner": [9000]}
+    bought = [purchase(f"{name} {n}", name, CUTOFF, category=str(n)) for name, own in baskets.items() for n in own]
+    shop = write_shop(tmp_path, shop_customers=list(map(customer, baskets)), shop_transactions=bought)
+    offers = predictions.category_recommendations(spark, shop).collect()
+    assert Counter(row.customer_id for row in offers) == dict.fromkeys(baskets, 3)
+    assert all(int(row.product_category) not in baskets[row.customer_id] for row in offers)
+    assert all(int(row.product_category) in baskets["C1"] for row in offers if row.customer_id == "C0")

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from patronage.concurrency import run_together
 from patronage.sources import storage
 from patronage.sources.stored_table import StoredTable
 from tests.stops import stopped_while_writing
@@ -47,11 +48,38 @@ def test_an_unfinished_write_is_ignored_and_can_be_redone(spark, table):
     assert table.read().collect() == [("a", 3)]
 
 
-def test_unchanged_rows_are_not_written_again(spark, table, tmp_path):
-    table.upsert_changed(pairs(spark, {"a": 1, "b": None, "c": 3}))
-    table.upsert_changed(pairs(spark, {"a": 1, "b": None, "c": 4, "d": 5}))
-    (changes,) = tmp_path.glob("*/*-changes-*")
-    assert dict(spark.read.parquet(str(changes)).collect()) == {"c": 4, "d": 5}
+def test_rows_are_looked_up_by_key_in_every_version(spark, table):
+    wanted = pairs(spark, {"a": 0, None: 0, "new": 0})
+    assert table.missing(wanted).count() == 3
+    table.upsert(pairs(spark, {"a": 1, None: 2} | {str(number): number for number in range(900)}))
+    for value in (3, 4):
+        table.upsert(pairs(spark, {"a": value, "b": value}).coalesce(1))
+    assert dict(table.read(keys_of=wanted).collect()) == {"a": 4, None: 2}
+    assert table.missing(wanted).collect() == [("new", 0)]
+
+
+def test_only_versions_of_the_same_run_are_expired(spark, table, tmp_path):
+    table.replace(pairs(spark, {"a": 0}), "earlier")
+    resumed = StoredTable(spark, table.path, table.keys)
+    for batch in (1, 2, 3):
+        resumed.replace(pairs(spark, {"a": batch}), str(batch))
+        resumed.expire()
+    assert sorted(path.name.split("-")[2] for path in tmp_path.glob("*/*")) == ["3", "earlier"]
+    assert resumed.read().collect() == [("a", 3)]
+
+
+def test_a_scope_removes_its_scratch_tables_but_those_handed_on(spark):
+    def names():
+        paths = storage.find_paths(spark, f"{storage.shared_folder(spark)}/*/*-scoped-*")
+        return [path.split("-")[-2] for path in paths]
+
+    with storage.ScratchScope():
+        with storage.ScratchScope() as inner:
+            run_together(spark, [lambda: storage.materialize(spark.range(1), "scoped-step")])
+            result = inner.keep(storage.materialize(spark.range(2), "scoped-result"))
+            assert names() == ["result", "step"]
+        assert names() == ["result"] and result.count() == 2
+    assert names() == []
 
 
 def test_reading_before_any_batch_fails(table):
@@ -83,9 +111,3 @@ def test_the_configured_folder_is_used_and_only_a_local_session_gets_a_default()
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
     assert (storage.shared_folder(configured), chosen) == ("hdfs:///scratch", [])
     assert [storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
-
-
-def test_a_table_that_is_too_large_is_refused_and_not_cut(spark):
-    assert len(storage.collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 3 numbers"):
-        storage.collect_bounded(spark.range(4), 3, "numbers")

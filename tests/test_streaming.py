@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from patronage.streaming import conversions, customers, feed, revenue
+from patronage.streaming import conversions, customers, feed, ledger, revenue
 from patronage.streaming.ledger import Ledger
 from tests.results import assert_same, stated
 from tests.shops import deliver, frame, odd_tables, purchase, write_shop
@@ -87,6 +87,30 @@ def test_a_ledger_reads_only_the_months_that_are_asked_for(spark, tmp_path):
     assert all("month=2024-02-01" in path for path in february.inputFiles())
 
 
+def test_folders_opened_and_kept_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_UNMERGED_FOLDERS", 3)
+    opened, read = [], Ledger._read
+    monkeypatch.setattr(Ledger, "_read", lambda self, folders: opened.append(len(folders)) or read(self, folders))
+    rows = [purchase(f"T{number}", "C1", date(2024, 3, 1 + number % 5)) for number in range(14)]
+    shop, output = write_shop(tmp_path / "shop"), tmp_path / "output"
+    for number, row in enumerate(rows):
+        deliver(shop, "shop_transactions", [row, rows[number // 2]])
+
+    def run():
+        return revenue.stream_daily_category_revenue(spark, shop, output_dir=output, files_per_batch=1)
+
+    assert_same(run(), stated("stream_daily_category_revenue", shop))
+    assert len(list(output.glob("stream_state/*/purchases/month=*/*"))) <= 4
+    assert len(list(output.glob("daily_category_revenue/*"))) <= 4
+
+    for row in rows[:4]:
+        deliver(shop, "shop_transactions", [row, row | {"transaction_id": f"{row['transaction_id']} again"}])
+    with stopped_while_writing("batches="):
+        run()
+    assert_same(run(), stated("stream_daily_category_revenue", shop))
+    assert max(opened) <= 4
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", shop_transactions=[purchase("T1", "C1", date(2024, 12, 1))])
 
