@@ -1,157 +1,155 @@
-"""Exact nearest neighbours between two tables of vectors, neither of which has to fit on one machine.
+"""Nearest neighbours between two tables of vectors, neither of which has to fit on one machine.
 
-The targets are divided into cells of similar size. Each query is first searched in one cell close to it.
-The distance found there rules out every cell whose bounding box lies farther away, and only the few that
-remain are searched as well. Searches are shuffled by cell and run on blocks of bounded size.
+The targets are divided into cells, and full cells again, level by level on the executors, until all are
+small. Each level is a table that holds every cell's k-d tree. A query first descends to one cell close to it
+and is searched there. The distance found rules out every cell whose bounding box lies farther away, and only
+the few that remain are searched as well. Only the size of the fullest cell is ever fetched.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from patronage.models.cells import Cells
 from patronage.sources.storage import materialize
 
 TARGETS_PER_CELL = 1_024
-# A fuller cell is split into blocks of about these sizes, which bounds every task's memory.
-TARGETS_PER_BLOCK = 2_048
-QUERIES_PER_BLOCK = 4_096
-
-# Cells are laid out from about half a million probes at most. Beyond that, they hold more blocks each.
-_MAX_PROBES = 500_000
+# A cell is divided into about this many at once, which bounds its probes and its tree.
+CELLS_PER_SPLIT = 1_024
+# The rows of a cell reach it in blocks of about this size, which bounds every task's memory.
+ROWS_PER_BLOCK = 2_048
 _PROBES_PER_CELL = 32
-_ROUTING_ROWS = 2_048
 
-_FOUND = "id string, vector array<double>, cell int, neighbour string, distance double"
+_TREE = "cell string, left array<long>, axis array<long>, cut array<double>"
 
-# From a batch of rows, the positions of those to pass on and the cell for each.
-_Router = Callable[[Cells, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# From a block of rows and what is known of their cell: the positions of the rows to pass on, and new columns for them.
+_Step = Callable[[pa.Table, pa.Table], tuple[np.ndarray, ...]]
 
 
-def nearest_neighbours(queries: DataFrame, targets: DataFrame, targets_per_cell: int = TARGETS_PER_CELL) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, targets: DataFrame, targets_per_cell: int = TARGETS_PER_CELL, slack: float = 1.0
+) -> DataFrame:
     """For each query's ``id``, the nearest target as ``neighbour`` and its Euclidean ``distance``.
 
     Both tables have a string ``id`` and a ``vector`` of doubles. Of equal targets the smallest id stands
-    for all. Without targets the result is empty.
+    for all. Without targets the result is empty. With a ``slack`` above 1, fewer cells are searched, and a
+    neighbour may be up to that many times as far away as the nearest.
     """
-    targets = materialize(targets.groupBy("vector").agg(F.min("id").alias("neighbour")), "targets")
-    count = targets.count()
-    if count <= targets_per_cell:
-        return _search_single_cell(queries, targets.toArrow()).select("id", "neighbour", "distance")
-
-    cells, targets = _divide(targets, count, targets_per_cell)
-    first = materialize(_search(_route(queries.select("id", "vector"), cells, _to_near_cell), targets), "first-found")
-    others = _search(_route(first, cells, _to_cells_in_reach, keep=["id", "vector"]), targets)
-    best = first.unionByName(others).groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
+    top = F.lit("").alias("cell")
+    targets = materialize(targets.groupBy("vector").agg(F.min("id").alias("id"), top), "targets")
+    levels = []
+    while (_sizes(targets).agg(F.max("size")).first()[0] or 0) > targets_per_cell:
+        level, targets = _divide(targets, targets_per_cell)
+        levels.append(level)
+
+    def search(rows: DataFrame, router: _Step, searched: str | None = None) -> DataFrame:
+        for level in levels:
+            rows = materialize(_descend(rows, level, router).drop("parent", "node"), "routed")
+        rows = rows.where(F.col("cell") != F.col(searched)) if searched else rows
+        return _in_blocks(rows.select("id", "vector", "cell"), targets, _nearest, "neighbour string, distance double")
+
+    first = materialize(search(queries.select("id", "vector", top), _to_near_cell), "first-found")
+    bounded = first.select("id", "vector", top, F.col("cell").alias("home"), (first.distance / slack).alias("radius"))
+    found = first.unionByName(search(bounded, _to_cells_in_reach, searched="home"))
+    best = found.groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
     return best.select("id", "best.neighbour", "best.distance")
 
 
-def _divide(targets: DataFrame, count: int, targets_per_cell: int) -> tuple[Cells, DataFrame]:
-    """The cells, and the targets with their ``cell``.
+def _divide(targets: DataFrame, targets_per_cell: int) -> tuple[DataFrame, DataFrame]:
+    """Each cell's tree with the ``boxes`` of its leaves, and the targets with those leaves as their cells.
 
     The cuts come from a probe, and only balance the work. The boxes, which decide what can be skipped,
     are measured on all targets.
     """
-    fraction = min(1.0, _PROBES_PER_CELL / targets_per_cell, _MAX_PROBES / count)
-    width = len(targets.first().vector)
-    probes = _matrix(targets.select("vector").sample(fraction=fraction, seed=0).toArrow()["vector"], width)
-    cells = Cells.split(probes, min(_PROBES_PER_CELL, targets_per_cell))
-
-    targets = _route(targets, cells, _to_containing_cell)
-    low, high = (F.array(*(extreme(F.col("vector")[axis]) for axis in range(width))) for extreme in (F.min, F.max))
-    numbers, lows, highs = targets.groupBy("cell").agg(low, high).toArrow().columns
-    return cells.with_boxes(numbers.to_numpy(), _matrix(lows), _matrix(highs)), targets
-
-
-def _route(df: DataFrame, cells: Cells, router: _Router, keep: list[str] | None = None) -> DataFrame:
-    """A stored table of the rows, or their ``keep`` columns, once for each ``cell`` that they are sent to."""
-    keep = keep or df.columns
+    # Aiming at half-full cells leaves room for the probe's error.
+    aim = F.greatest(F.lit(targets_per_cell / 2), F.col("size") / CELLS_PER_SPLIT)
+    is_probe = (F.pmod(F.xxhash64("id", "cell"), F.ceil(aim)) < _PROBES_PER_CELL) | (F.col("id") == F.col("first"))
+    probes = targets.join(_sizes(targets), "cell").where(is_probe).select("cell", "vector")
+    per_leaf = max(1, min(_PROBES_PER_CELL, targets_per_cell // 2))
+
+    def split(inside: pa.Table) -> pa.Table:
+        cells = Cells.split(_matrix(inside["vector"]), per_leaf)
+        return pa.table({"cell": inside["cell"][:1], "left": [cells.left], "axis": [cells.axis], "cut": [cells.cut]})
+
+    trees = materialize(probes.groupBy("cell").applyInArrow(split, _TREE), "trees")
+    placed = materialize(_descend(targets, trees, _to_containing_cell), "targets")
+    axes = range(len(targets.first().vector))
+    low, high = (F.array(*(extreme(F.col("vector")[axis]) for axis in axes)) for extreme in (F.min, F.max))
+    boxes = (
+        placed.groupBy(F.col("parent").alias("cell"), "node")
+        .agg(low.alias("low"), high.alias("high"))
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("node", "low", "high")).alias("boxes"))
+    )
+    return materialize(trees.join(boxes, "cell"), "level"), placed.drop("parent", "node")
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROUTING_ROWS):
-                part = batch.slice(start, _ROUTING_ROWS)
-                rows, destinations = router(cells, part)
-                yield part.select(keep).take(rows).append_column("cell", pa.array(destinations, pa.int32()))
 
-    schema = StructType([*df.select(keep).schema, StructField("cell", IntegerType())])
-    return materialize(df.mapInArrow(route, schema), "routed")
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cell").agg(F.count("*").alias("size"), F.min("id").alias("first"))
 
 
-def _to_containing_cell(cells: Cells, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.arange(rows.num_rows), cells.containing(_matrix(rows["vector"]))
+def _descend(rows: DataFrame, level: DataFrame, router: _Step) -> DataFrame:
+    """Each row once per ``node`` of its ``parent`` cell's tree that it is sent to, with that as its new ``cell``."""
+    routed = _in_blocks(rows, level, router, "node long")
+    return routed.withColumns({"parent": F.col("cell"), "cell": F.concat_ws("/", "cell", "node")})
 
 
-def _to_near_cell(cells: Cells, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.arange(rows.num_rows), cells.near(_matrix(rows["vector"]))
+def _in_blocks(rows: DataFrame, known: DataFrame, step: _Step, added: str) -> DataFrame:
+    """Apply ``step`` to blocks of each cell's ``rows``. The few ``known`` rows of a cell go to all its blocks."""
+    blocks = _sizes(rows).select("cell", F.ceil(F.col("size") / ROWS_PER_BLOCK).alias("blocks"))
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)])
 
+    def grouped(side: DataFrame, block: Column) -> GroupedData:
+        # Both sides stem from the block counts, and a cogroup needs columns that it can tell apart.
+        own = (F.col(name).alias(name) for name in side.columns)
+        return side.join(blocks, "cell").select(*own, block.alias("block")).groupBy("cell", "block")
 
-def _to_cells_in_reach(cells: Cells, found: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    rows, reached = cells.within(_matrix(found["vector"]), found["distance"].to_numpy())
-    is_other = reached != found["cell"].to_numpy()[rows]
-    return rows[is_other], reached[is_other]
+    def apply(block: pa.Table, about: pa.Table) -> pa.Table:
+        if not block.num_rows or not about.num_rows:
+            return to_arrow_schema(schema).empty_table()
+        positions, *columns = step(block, about)
+        return pa.table([*block.drop_columns("block").take(positions).columns, *columns], schema.names)
 
+    dealt = grouped(rows, F.pmod(F.xxhash64("id"), "blocks"))
+    repeated = grouped(known, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.cogroup(repeated).applyInArrow(apply, schema)
 
-def _search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each query row the nearest target in its ``cell``."""
 
-    def blocks(df: DataFrame, rows: int, name: str) -> DataFrame:
-        return df.groupBy("cell").agg(F.ceil(F.count("*") / rows).alias(name))
+def _cells(level: pa.Table) -> Cells:
+    cells = Cells(*(level[name][0].values.to_numpy() for name in ("left", "axis", "cut")))
+    if "boxes" not in level.column_names:
+        return cells
+    nodes, lows, highs = level["boxes"][0].values.flatten()
+    return cells.with_boxes(nodes.to_numpy(), _matrix(lows), _matrix(highs))
 
-    # One row per cell, and the probes bound their number.
-    grid = F.broadcast(
-        blocks(queries, QUERIES_PER_BLOCK, "query_block").join(
-            blocks(targets, TARGETS_PER_BLOCK, "target_block"), "cell"
-        )
-    )
 
-    def spread(df: DataFrame, key: str, own_block: str, other_block: str) -> GroupedData:
-        """Put each row into one block of its own side, and pair it with every block of the other."""
-        return (
-            df.join(grid, "cell")
-            .withColumn(own_block, F.pmod(F.xxhash64(key), F.col(own_block)) + 1)
-            .withColumn(other_block, F.explode(F.sequence(F.lit(1), other_block)))
-            # Both sides stem from the grid, and a cogroup needs columns that it can tell apart.
-            .select(*(F.col(name).alias(name) for name in (key, "vector", "cell", own_block, other_block)))
-            .groupBy("cell", "query_block", "target_block")
-        )
-
-    paired = spread(queries, "id", "query_block", "target_block").cogroup(
-        spread(targets, "neighbour", "target_block", "query_block")
-    )
-    return paired.applyInArrow(_search_block, _FOUND)
+def _to_containing_cell(rows: pa.Table, level: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(rows.num_rows), _cells(level).containing(_matrix(rows["vector"]))
 
 
-def _search_single_cell(queries: DataFrame, targets: pa.Table) -> DataFrame:
-    """Targets that fill just one cell travel with the tasks, and the queries are not shuffled."""
+def _to_near_cell(rows: pa.Table, level: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(rows.num_rows), _cells(level).near(_matrix(rows["vector"]))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _search_block(pa.table(batch), targets).to_batches()
 
-    return queries.select("id", "vector", F.lit(0).alias("cell")).mapInArrow(search, _FOUND)
+def _to_cells_in_reach(rows: pa.Table, level: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _cells(level).within(_matrix(rows["vector"]), rows["radius"].to_numpy())
 
 
-def _search_block(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    found = queries.select(["id", "vector", "cell"])
-    if queries.num_rows == 0 or targets.num_rows == 0:
-        found, nearest, distances = found.slice(0, 0), np.array([], int), np.array([])
-    else:
-        ours, theirs = _matrix(queries["vector"]), _matrix(targets["vector"])
-        ours, theirs = ours - theirs[0], theirs - theirs[0]
-        # |q - t|^2 = |q|^2 - 2 q.t + |t|^2, and |q|^2 is the same for all targets.
-        closeness = ours @ theirs.T
-        closeness -= np.square(theirs).sum(axis=1) / 2
-        nearest = closeness.argmax(axis=1)
-        distances = np.linalg.norm(ours - theirs[nearest], axis=1)
-    found = found.append_column("neighbour", targets["neighbour"].take(nearest))
-    return found.append_column("distance", pa.array(distances))
+def _nearest(queries: pa.Table, targets: pa.Table) -> tuple[np.ndarray, ...]:
+    ours, theirs = _matrix(queries["vector"]), _matrix(targets["vector"])
+    ours, theirs = ours - theirs[0], theirs - theirs[0]
+    # |q - t|^2 = |q|^2 - 2 q.t + |t|^2, and |q|^2 is the same for all targets.
+    closeness = ours @ theirs.T
+    closeness -= np.square(theirs).sum(axis=1) / 2
+    nearest = closeness.argmax(axis=1)
+    return np.arange(len(ours)), targets["id"].take(nearest), np.linalg.norm(ours - theirs[nearest], axis=1)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), width)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)

@@ -4,9 +4,9 @@ Sets of categories hold each label once, so the range of labels bounds them, not
 """
 
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,17 +65,28 @@ def minimum_count(share: float, total: int) -> int:
 
 
 def frequent_category_sets(transactions: DataFrame, min_support: float = 0.02) -> DataFrame:
-    """Every set of categories, of any size, that at least ``min_support`` of the buyers have all bought."""
-    sets = materialize(category_sets(transactions).select("categories"), "category-sets")
-    buyers = max(sets.count(), 1)
-    # FP-growth takes the ceiling of support times rows. Aiming half a row low lands on the exact count.
-    support = max(minimum_count(min_support, buyers) - 0.5, 0) / buyers
-    frequent = FPGrowth(itemsCol="categories", minSupport=support).fit(sets).freqItemsets
-    return frequent.select(
-        F.array_join(F.sort_array("items"), "|").alias("categories"),
+    """Every set of categories, of any size, that at least ``min_support`` of the buyers have all bought.
+
+    Sets grow by one category per step. A row stands for all buyers who have its ``items`` and the same ``rest``
+    of later categories, so the work follows the distinct combinations and is spread over all of them.
+    """
+    combinations = count_value_sets(transactions, ["customer_id"], "product_category", "rest")
+    growing = materialize(combinations, "category-sets").withColumn("items", F.array().cast("array<string>"))
+    buyers = growing.agg(F.sum("count")).first()[0] or 1
+    total, found = F.sum("count").alias("count"), []
+    while not found or not found[-1].isEmpty():
+        steps = growing.select("*", F.posexplode("rest").alias("position", "item"))
+        rest = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
+        grown = steps.groupBy(F.array_append("items", F.col("item")).alias("items"), rest).agg(total)
+        grown = materialize(grown, "grown-sets")
+        frequent = grown.groupBy("items").agg(total).where(F.col("count") >= minimum_count(min_support, buyers))
+        found.append(materialize(frequent, "frequent-sets"))
+        growing = grown.join(found[-1], "items", "left_semi")
+    return reduce(lambda smaller, larger: smaller.union(larger), found).select(
+        F.array_join("items", "|").alias("categories"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("customer_count"),
-        (F.col("freq") / buyers).alias("support"),
+        F.col("count").alias("customer_count"),
+        (F.col("count") / buyers).alias("support"),
     )
 
 

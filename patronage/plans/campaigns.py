@@ -17,6 +17,8 @@ from patronage.sources.storage import JobOutput, materialize
 
 # The uplift model is checked on the contacts of this many last days, after a fit on the earlier ones.
 UPLIFT_VALIDATION_DAYS = 180
+# A lookalike may be this many times as far away as the nearest Champion, which saves searching most cells.
+LOOKALIKE_SLACK = 1.1
 
 
 def campaign_audiences(
@@ -63,7 +65,8 @@ def campaign_uplift_scores(
     """Score for each customer and campaign how much a message now would raise the chance of a purchase.
 
     The scores, saved as ``uplift_scores``, come from a fit on all past contacts. The report
-    ``uplift_by_fifth`` shows how a fit on the earlier contacts held up on the last half year's.
+    ``uplift_by_fifth`` shows how a fit on the earlier contacts held up on the last half year's. A campaign
+    without a control group has nothing to be compared with, and its uplift is null.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "campaign_uplift_scores", output_dir)
     experiments, customers = uplift.experiments_and_customers(
@@ -93,5 +96,5 @@ def champion_lookalikes(
         (F.col("customer_segment") == "Champions").alias("is_champion"),
     )
     vectors = materialize(vectors, "vectors")
-    nearest = nearest_neighbours(vectors.where(~F.col("is_champion")), vectors.where("is_champion"))
+    nearest = nearest_neighbours(vectors.where("NOT is_champion"), vectors.where("is_champion"), slack=LOOKALIKE_SLACK)
     return nearest.toDF("customer_id", "champion_id", "distance")

@@ -44,12 +44,23 @@ def test_search_over_many_cells_is_exact(spark, subtests):
     check_together(subtests, check, LAYOUTS)
 
 
-def test_search_is_exact_when_cells_are_probed_and_split_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TARGETS_PER_BLOCK", 40)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 25)
+def test_search_is_exact_and_cells_stay_small_over_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_SPLIT", 3)
+    monkeypatch.setattr(neighbours, "ROWS_PER_BLOCK", 25)
+    divided, divide = [], neighbours._divide
+    monkeypatch.setattr(neighbours, "_divide", lambda *level: divided.append(divide(*level)) or divided[-1])
     queries, targets = LAYOUTS["mixed"]
-    found = neighbours.nearest_neighbours(vectors(spark, queries), vectors(spark, targets), targets_per_cell=150)
+    found = neighbours.nearest_neighbours(vectors(spark, queries), vectors(spark, targets), targets_per_cell=70)
     assert_exact(found.collect(), queries, targets)
+    assert len(divided) > 1
+    assert max(size for _, size in divided[-1][1].groupBy("cell").count().collect()) <= 70
+
+
+def test_slack_bounds_the_error(spark):
+    queries, targets = LAYOUTS["mixed"]
+    found = neighbours.nearest_neighbours(vectors(spark, queries), vectors(spark, targets), 8, slack=1.5).collect()
+    nearest = np.sqrt(squared_distances(queries, targets).min(axis=1))
+    assert 1.01 < max(row.distance / nearest[int(row.id)] for row in found) <= 1.5
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "odd_shop"])
