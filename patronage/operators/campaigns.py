@@ -94,7 +94,8 @@ def campaign_lift(contacts: DataFrame, transactions: DataFrame, days: int = CONV
 def last_touch_revenue(contacts: DataFrame, transactions: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Sales by the campaign and channel of the last message sent to the buyer 1 to ``days`` days before.
 
-    Each sale is credited once. Those that followed no message share the row with a null campaign.
+    Each sale is credited once, however often it was delivered. Those that followed no message share the row
+    with a null campaign.
     """
     message = F.struct("contacted_at", "contact_id", "campaign", "channel")
     messages = (
@@ -102,7 +103,8 @@ def last_touch_revenue(contacts: DataFrame, transactions: DataFrame, days: int =
         .groupBy("customer_id", F.date_add(F.to_date("contacted_at"), 1).alias("day"))
         .agg(F.max(message).alias("message"))
     )
-    sales = as_of_join(daily_purchases(transactions.where(F.col("amount") > 0)), messages, "message")
+    sold = transactions.where(F.col("amount") > 0).select("transaction_id", "customer_id", "transaction_date", "amount")
+    sales = as_of_join(daily_purchases(sold.distinct()), messages, "message")
     is_fresh = F.datediff("day", F.to_date("message.contacted_at")) <= days
     return (
         sales.withColumn("message", F.when(is_fresh, F.col("message")))

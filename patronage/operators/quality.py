@@ -60,28 +60,25 @@ def amount_outliers(transactions: DataFrame, factor: int = OUTLIER_FACTOR) -> Da
     """The distinct purchases and refunds whose unit price is at least ``factor`` times their category's median.
 
     The median is exact, the lower one if there are two, and unlike a mean it is not moved by the outliers
-    themselves. Unit prices are in whole cents; without a usable quantity, a purchase counts as one unit.
+    themselves. Copies count once. Unit prices are in whole cents; without a usable quantity, a purchase
+    counts as one unit.
     """
     unit_cents = F.floor(F.abs(to_cents()) / F.greatest("quantity", F.lit(1)))
-    priced = transactions.withColumn("unit_cents", unit_cents).where(F.col("unit_cents") > 0)
+    listed = ["transaction_id", "customer_id", "product_category", "amount"]
+    priced = transactions.select(*listed, unit_cents.alias("unit_cents")).where(F.col("unit_cents") > 0)
+    prices = priced.select("transaction_id", "product_category", "unit_cents").distinct()
     # A join key that the null category has too.
     category = F.concat_ws("=", F.lit("category"), "product_category").alias("category")
     medians = (
-        value_ranks(priced, "unit_cents", ["product_category"])
+        value_ranks(prices, "unit_cents", ["product_category"])
         .where("2 * rows_before < rows_total AND 2 * (rows_before + rows) >= rows_total")
         .select(category, F.col("unit_cents").alias("median_cents"))
     )
     return (
         lookup_join(priced.select("*", category), medians, "category")
         .where(F.col("unit_cents") >= factor * F.col("median_cents"))
-        .select(
-            "transaction_id",
-            "customer_id",
-            "product_category",
-            "amount",
-            from_cents("unit_cents").alias("unit_price"),
-            from_cents("median_cents").alias("median_unit_price"),
-        )
+        .select(*listed, from_cents("unit_cents"), from_cents("median_cents"))
+        .toDF(*listed, "unit_price", "median_unit_price")
         .distinct()
     )
 

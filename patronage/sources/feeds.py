@@ -10,7 +10,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, StructField, StructType, VariantType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField
 
 from patronage.functions.dates import parse_iso_date
 from patronage.sources.schemas import CUSTOMER, TRANSACTION
@@ -21,7 +21,21 @@ HEADER = "header"
 REQUIRED_MEMBERS = ("transaction_id", "transaction_date", "amount")
 INTEGER_RANGES = {"quantity": (1, 2**31 - 1), "hour_of_day": (0, 23)}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark builds variants by recursion, so a line that nests deeper than this must count as malformed.
+MAX_NESTING = 1_500
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_NESTING + 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
+# Spark refuses member names of 50,000 characters. This matches every string, and all of it but the tail of
+# a long name lies in the groups.
+_LONG_LINE_BYTES = 50_000
+_JSON_CHARACTER = r'''(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'''
+_JSON_STRING = rf'''("{_JSON_CHARACTER}{{64}}){_JSON_CHARACTER}*+("\s*+:)|("(?:[^"\\]++|\\.)*+"?)'''
 
 # A quoted field, in which a quote is doubled, or a bare one. Possessive repeats keep matching linear.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -43,7 +57,7 @@ def parse_transaction_lines(feed: DataFrame) -> DataFrame:
     members = _with_json_object(feed, names).withColumns({f"_{field.name}": _member(field) for field in TRANSACTION})
     typed = members.withColumns({field.name: _checked_value(field) for field in TRANSACTION})
 
-    present = {name: F.col(f"_{name}.kind") != "VOID" for name in names}
+    present = {name: (F.col(f"_{name}.kind") != "VOID") | F.isnotnull(f"_texts.{name}") for name in names}
     status = (
         F.when(F.isnull("_object"), "malformed")
         .when(reduce(or_, (~present[name] for name in REQUIRED_MEMBERS)), "missing")
@@ -79,25 +93,42 @@ def parse_signup_lines(feed: DataFrame) -> DataFrame:
 
 
 def _with_json_object(feed: DataFrame, members: list[str]) -> DataFrame:
-    """Add ``_object``, the named members as variants; null unless the line is exactly one JSON object.
+    """Add ``_object``, the named members as variants, and for lines that may nest, ``_texts``, the same as text.
+
+    A nested value with a repeated name cannot become a variant. Its text still shows that it is there.
+    """
+    raw, line = F.col("raw_line"), F.col("_line")
+    shortened = F.when(F.octet_length(raw) > _LONG_LINE_BYTES, F.regexp_replace(raw, _JSON_STRING, "$1$2$3"))
+    texts = F.when(F.locate("{", line, 2) > 0, _json_object(line, members, "string"))
+    lines = feed.withColumn("_line", shortened.otherwise(raw))
+    return lines.withColumns({"_object": _json_object(line, members, "variant"), "_texts": texts})
+
+
+def _json_object(line: Column, members: list[str], member_type: str) -> Column:
+    """A struct of the named members; null unless the line is exactly one JSON object.
 
     Spark stops reading at the end of the first value and would overlook any text after it. So the line
     is read as the first of two array elements. The second holds the line's own hash, which the line
     cannot contain, and proves that the parser got there.
     """
-    seal = F.xxhash64("raw_line")
-    wrapped = F.concat(F.lit("["), "raw_line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in [*members, "_seal"]]))
-    elements = feed.withColumn("_elements", F.from_json(wrapped, schema, _STRICT_JSON))
-    is_sealed = F.get("_elements", 1)["_seal"].try_cast("bigint") == seal
-    return elements.withColumn("_object", F.when(is_sealed, F.get("_elements", 0)))
+    seal = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    fields = ", ".join(f"{name}: {member_type}" for name in [*members, "_seal"])
+
+    def if_sealed(elements: Column) -> Column:
+        return F.when(F.get(elements, 1)["_seal"].try_cast("bigint") == seal, F.get(elements, 0))
+
+    return F.transform(F.array(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)), if_sealed)[0]
 
 
 def _member(field: StructField) -> Column:
     """The ``kind`` that a member was written as, ``VOID`` if absent or null, and its converted ``value``."""
     member = F.col("_object")[field.name]
     value = member.try_cast("string" if isinstance(field.dataType, DateType) else field.dataType)
-    return F.struct(F.coalesce(F.schema_of_variant(member), F.lit("VOID")).alias("kind"), value.alias("value"))
+    plain = F.struct(F.coalesce(F.schema_of_variant(member), F.lit("VOID")).alias("kind"), value.alias("value"))
+    # Describing a nested value would recurse to its bottom.
+    is_nested = member.try_cast("array<int>").isNotNull() | member.try_cast("map<string, int>").isNotNull()
+    return F.when(is_nested, F.struct(F.lit("NESTED").alias("kind"), F.lit(None).alias("value"))).otherwise(plain)
 
 
 def _checked_value(field: StructField) -> Column:

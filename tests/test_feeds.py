@@ -19,6 +19,7 @@ from tests.stops import stopped_while_writing
 
 REQUIRED = '"transaction_id":"T1","transaction_date":"2024-02-29","amount":5'
 LINE = "{" + REQUIRED + "}"
+DEEP_VALUE = '{"a":' * (feeds.MAX_NESTING - 1) + "1" + "}" * (feeds.MAX_NESTING - 1)
 
 
 def with_member(member):
@@ -34,6 +35,9 @@ JSON_LINES = {
         with_member('"Quantity":"ignored, since names compare exactly"'),
         LINE.replace("5", "-1.5e2"),
         LINE.replace("amount", "\\u0061mount"),
+        with_member(f'"{"n" * 60_000}":1,"payment_method":"[card]"'),
+        with_member(f'"serial":{"9" * 1200}'),
+        with_member(f'"history":{DEEP_VALUE}'),
     ],
     "malformed": [
         None,
@@ -52,6 +56,8 @@ JSON_LINES = {
         LINE.replace("5", "05"),
         LINE.replace("5", "5."),
         with_member(""),
+        with_member(f'"{"n" * 60_000}\\q":1'),
+        with_member(f'"customer_id":{"[" * 30_000}{"]" * 30_000}'),
         with_member('"note":"bad \\q escape"'),
         with_member('"payment_method":"raw\ttab"'),
     ],
@@ -63,7 +69,9 @@ JSON_LINES = {
         LINE.replace('"T1"', "1"),
         *(with_member(f'"quantity":{value}') for value in ("0", "1.0", "1e1", '"1"', "2147483648", "9" * 30)),
         *(with_member(f'"hour_of_day":{value}') for value in ("-1", "24", "false")),
-        *(with_member(f'"customer_id":{value}') for value in ("17", "{}", "[]")),
+        *(with_member(f'"customer_id":{value}') for value in ("17", "{}", "[]", '{"a":1,"a":2}', DEEP_VALUE)),
+        with_member('"quantity":[{"a":1,"a":2}]'),
+        *(LINE.replace("5", amount) for amount in ('{"a":1,"a":2}', "9" * 1200)),
     ],
 }
 
