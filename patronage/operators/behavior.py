@@ -26,13 +26,21 @@ def calendar_features(transactions: DataFrame, holiday_months: Sequence[int] = H
 
 def weekday_patterns(transactions: DataFrame) -> DataFrame:
     """Purchases and their mean amount per day of the week. Undated purchases come first, under null."""
-    totals = purchase_totals(calendar_features(transactions), "day_of_week")
+    return weekday_report(purchase_totals(calendar_features(transactions), "day_of_week"))
+
+
+def weekday_report(totals: DataFrame) -> DataFrame:
+    """``weekday_patterns`` from the totals per day of the week."""
     return _report(totals, ["day_of_week"], count="transaction_count", mean="avg_amount").sort("day_of_week")
 
 
 def category_revenue(transactions: DataFrame) -> DataFrame:
     """Purchases, revenue and mean purchase value per category, highest revenue first."""
-    totals = purchase_totals(transactions, "product_category")
+    return category_report(purchase_totals(transactions, "product_category"))
+
+
+def category_report(totals: DataFrame) -> DataFrame:
+    """``category_revenue`` from the totals per category."""
     report = _report(
         totals, ["product_category"], count="purchase_count", total="total_revenue", mean="avg_price"
     )
@@ -41,7 +49,11 @@ def category_revenue(transactions: DataFrame) -> DataFrame:
 
 def payment_usage(transactions: DataFrame) -> DataFrame:
     """Purchases and their mean amount per payment method, most used first."""
-    totals = purchase_totals(transactions, "payment_method")
+    return payment_report(purchase_totals(transactions, "payment_method"))
+
+
+def payment_report(totals: DataFrame) -> DataFrame:
+    """``payment_usage`` from the totals per payment method."""
     report = _report(totals, ["payment_method"], count="usage_count", mean="avg_transaction")
     return report.sort(F.desc("usage_count"), F.asc_nulls_last("payment_method"))
 

@@ -1,12 +1,13 @@
 """One-row overviews of the inputs and of the customer base."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import DEFAULT_POLICY, Policy
-from patronage.functions.money import exact_mean, exact_sum
+from patronage.functions.money import exact_mean, exact_sum, from_cents
 from patronage.operators.churn import at_risk_totals, is_high_risk
-from patronage.sources.storage import small_table
+from patronage.operators.profile import total_aggregates
+from patronage.sources.storage import materialize, small_table
 
 
 def table_schemas(**tables: DataFrame) -> DataFrame:
@@ -23,19 +24,29 @@ def table_schemas(**tables: DataFrame) -> DataFrame:
 
 def amount_stats(transactions: DataFrame) -> DataFrame:
     """The number of purchases, and the range, mean and sample standard deviation of their amounts."""
-    return transactions.agg(
-        F.count("*").alias("transaction_count"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        exact_mean("amount").alias("avg_amount"),
-        F.stddev_samp("amount").alias("stddev_amount"),
-    )
+    return transactions.agg(*_amount_measures())
+
+
+def sales_totals(transactions: DataFrame, *keys: str) -> tuple[DataFrame, ...]:
+    """From one pass over the purchases: their ``amount_stats`` with ``total_revenue``, then the totals by each key."""
+    sets = transactions.groupingSets([[], *([key] for key in keys)], *keys)
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grouped_by")
+    totals = materialize(sets.agg(grouped_by, *_amount_measures(), *total_aggregates(transactions)), "sales-totals")
+    revenue = from_cents("spent_cents").alias("total_revenue")
+    overall = totals.where(F.isnull("grouped_by")).select(*amount_stats(transactions).columns, revenue)
+    # Without purchases, grouping sets give no row at all.
+    overall = overall.agg(*(F.first(name).alias(name) for name in overall.columns)).fillna(0, ["transaction_count"])
+    return overall, *(totals.where(F.col("grouped_by") == key) for key in keys)
 
 
 def data_exploration(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The row counts of both tables, with ``amount_stats``."""
-    customer_count = customers.agg(F.count("*")).scalar()
-    return amount_stats(transactions).select(customer_count.alias("customer_count"), "*")
+    return with_customer_count(amount_stats(transactions), customers)
+
+
+def with_customer_count(stats: DataFrame, customers: DataFrame) -> DataFrame:
+    """``data_exploration`` from ``amount_stats`` that are known already."""
+    return stats.select(customers.agg(F.count("*")).scalar().alias("customer_count"), "*")
 
 
 def table_counts(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -47,6 +58,11 @@ def executive_summary(
     profile: DataFrame, transactions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The headline figures. Revenue covers all purchases, also those that no known customer made."""
+    return headline_figures(profile, transactions.agg(exact_sum().alias("total_revenue")), policy)
+
+
+def headline_figures(profile: DataFrame, sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``executive_summary`` from one row of ``sales`` with the ``total_revenue``."""
     active = F.count_if(~is_high_risk(policy))
     active_pct = F.try_divide(active * 100, F.count("*"))
     figures = profile.agg(
@@ -57,4 +73,14 @@ def executive_summary(
         active_pct.alias("retention_pct"),
         *at_risk_totals(policy),
     )
-    return figures.select(transactions.agg(exact_sum()).scalar().alias("total_revenue"), "*")
+    return figures.select(sales.select("total_revenue").scalar().alias("total_revenue"), "*")
+
+
+def _amount_measures() -> list[Column]:
+    return [
+        F.count("*").alias("transaction_count"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        exact_mean("amount").alias("avg_amount"),
+        F.stddev_samp("amount").alias("stddev_amount"),
+    ]

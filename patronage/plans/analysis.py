@@ -1,7 +1,6 @@
 """The whole analysis in one run."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +8,7 @@ from patronage.concurrency import run_together
 from patronage.config import ANALYSIS_DATE, DEFAULT_POLICY, SEED, Policy
 from patronage.models import geometry, personas
 from patronage.operators import behavior, churn, cohorts, rfm, summary
+from patronage.plans.customers import preview
 from patronage.plans.personas import save_assignments
 from patronage.plans.profiles import stored_profile
 from patronage.sources.shop import Shop
@@ -27,11 +27,12 @@ def full_analysis_run(
 ) -> DataFrame:
     """Go from customers and purchases to segments, personas, churn tiers and all standard reports.
 
-    Saves and returns ``customer_segments``, one row per customer. ``cluster_analysis`` and the report
-    ``silhouette`` describe the same fit. Every output is replaced whole, so running again, also after a
-    stop, leaves one complete copy of each.
+    Saves and returns ``customer_segments``, one row per customer. ``persona_model``, ``cluster_analysis`` and
+    the report ``silhouette`` describe the same fit. Every output is replaced whole, so running again, also
+    after a stop, leaves one complete copy of each.
 
-    Purchases are shuffled once, into the stored profile that every report about customers reads.
+    Purchases are read twice: for the stored profile that every report about customers reads, and for the
+    totals behind every report about sales.
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "full_analysis_run", output_dir)
     customers, transactions = shop.customers, shop.transactions
@@ -43,18 +44,23 @@ def full_analysis_run(
         output.save("cluster_analysis", personas.cluster_profile(assignments))
         return output.save("customer_segments", personas.customer_segments(assignments, policy))
 
-    reports = {
-        "schemas": summary.table_schemas(shop_customers=customers, shop_transactions=transactions),
-        "data_exploration": summary.data_exploration(customers, transactions),
-        "segment_distribution": rfm.segment_distribution(profile),
-        "weekday_patterns": behavior.weekday_patterns(transactions),
-        "category_revenue": behavior.category_revenue(transactions),
-        "payment_usage": behavior.payment_usage(transactions),
-        "cohort_metrics": cohorts.cohort_metrics(profile),
-        "churn_distribution": churn.churn_distribution(profile, policy),
-        "high_value_at_risk": churn.high_value_at_risk(profile, policy),
-        "executive_summary": summary.executive_summary(profile, transactions, policy),
-    }
-    steps = [cluster_and_export, *(partial(output.report, name, report) for name, report in reports.items())]
-    export, *_ = run_together(spark, steps)
+    def report_sales() -> None:
+        overall, weekdays, categories, payments = summary.sales_totals(
+            behavior.calendar_features(transactions), "day_of_week", "product_category", "payment_method"
+        )
+        output.report("data_exploration", summary.with_customer_count(overall.drop("total_revenue"), customers))
+        output.report("weekday_patterns", behavior.weekday_report(weekdays))
+        output.report("category_revenue", behavior.category_report(categories))
+        output.report("payment_usage", behavior.payment_report(payments))
+        output.report("executive_summary", summary.headline_figures(profile, overall, policy))
+
+    def report_customers() -> None:
+        output.report("schemas", summary.table_schemas(shop_customers=customers, shop_transactions=transactions))
+        output.report("customer_sample", preview(profile))
+        output.report("segment_distribution", rfm.segment_distribution(profile))
+        output.report("cohort_metrics", cohorts.cohort_metrics(profile))
+        output.report("churn_distribution", churn.churn_distribution(profile, policy))
+        output.report("high_value_at_risk", churn.high_value_at_risk(profile, policy))
+
+    export, *_ = run_together(spark, [cluster_and_export, report_sales, report_customers])
     return export

@@ -62,11 +62,13 @@ def customer_sample(
     shop = Shop(spark, data_dir)
     first = first_n(shop.customers.select("customer_id"), top, "customer_id")
     theirs = shop.transactions.join(F.broadcast(first), "customer_id", "left_semi")
-    return (
-        profile.customer_profile(first, theirs, as_of=as_of)
-        .select("customer_id", "total_transactions", "total_spent", "avg_transaction_value", "recency_days")
-        .sort("customer_id")
-    )
+    return preview(profile.customer_profile(first, theirs, as_of=as_of), top)
+
+
+def preview(profiles: DataFrame, top: int = 10) -> DataFrame:
+    """The main metrics of the first customers by id."""
+    columns = ["customer_id", "total_transactions", "total_spent", "avg_transaction_value", "recency_days"]
+    return first_n(profiles.select(columns), top, "customer_id")
 
 
 def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:

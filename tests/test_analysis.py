@@ -7,13 +7,17 @@ import pytest
 
 from patronage import cli
 from patronage.jobs import all_jobs
+from patronage.models.personas import PersonaModel, assign_clusters
 from patronage.plans.analysis import full_analysis_run
+from patronage.plans.profiles import profile_of
+from patronage.sources.shop import Shop
 from tests.clusters import assert_sound_clusters, silhouettes
 from tests.results import assert_same, by_customer, stated
 from tests.stops import stopped_while_writing
 
 REPORTS = [
     "data_exploration",
+    "customer_sample",
     "segment_distribution",
     "weekday_patterns",
     "category_revenue",
@@ -55,6 +59,20 @@ def test_export_profile_and_silhouette_describe_the_same_fit(saved, odd_shop):
     np.testing.assert_allclose(described.avg_spent, export.groupby("cluster").total_spent.mean())
 
 
+def test_the_saved_model_places_customers_in_the_exported_personas(spark, odd_shop, tmp_path, written_plans):
+    export = full_analysis_run(spark, odd_shop, output_dir=tmp_path)
+    assert sum(plan.count("shop_transactions.parquet") for plan in written_plans) == 2
+    model = PersonaModel.load(spark, str(tmp_path / "persona_model"))
+    placed = assign_clusters(model, profile_of(Shop(spark, odd_shop)))
+    assert_same(placed.select("customer_id", "cluster"), export.select("customer_id", "cluster").toArrow())
+
+
+def test_a_shop_without_purchases_still_gets_its_one_row_reports(spark, idle_shop, tmp_path):
+    full_analysis_run(spark, idle_shop, output_dir=tmp_path)
+    for name in ("data_exploration", "executive_summary"):
+        assert_same(spark.read.parquet(str(tmp_path / "reports" / name)), stated(name, idle_shop))
+
+
 def test_command_line_passes_date_and_policy_and_saves_the_result(spark, odd_shop, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     policy = tmp_path / "policy.json"
