@@ -1,6 +1,5 @@
 """Properties of the plans that decide whether a job still works on a thousand times the data."""
 
-import inspect
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from patronage.jobs import all_jobs
 from patronage.operators import ranking, sets, skew
 from patronage.sources.storage import small_table
-from tests.results import STATEMENTS, assert_same, stated
+from tests.results import assert_same, stated
+from tests.together import check_together
 
 JOBS = all_jobs()
-QUERY_JOBS = [name for name in STATEMENTS if "output_dir" not in inspect.signature(JOBS[name]).parameters]
 
 
 @pytest.fixture
@@ -38,9 +37,14 @@ def plan_of(spark, small_shop, without_broadcasts, capsys):
     return explain
 
 
-@pytest.mark.parametrize("job", QUERY_JOBS)
-def test_no_cross_joins_and_no_python_per_row(plan_of, job):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(job))
+def test_no_cross_joins_and_no_python_per_row_in_any_step(spark, small_shop, written_plans, subtests):
+    unscalable = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+    def check(job):
+        assert not unscalable.search(JOBS[job](spark, small_shop)._jdf.queryExecution().executedPlan().toString())
+
+    check_together(subtests, check, JOBS)
+    assert written_plans and not list(filter(unscalable.search, written_plans))
 
 
 @pytest.mark.parametrize(

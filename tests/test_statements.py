@@ -19,11 +19,11 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, small_shop, odd_shop, idle_shop, empty_shop, subtests, job):
+def test_job_matches_its_statement(spark, small_shop, odd_shop, split_shop, idle_shop, empty_shop, subtests, job):
     def check(shop):
         assert_same(JOBS[job](spark, shop), stated(job, shop), ordered=job in ORDERED)
 
-    check_together(subtests, check, [small_shop, odd_shop, idle_shop, empty_shop])
+    check_together(subtests, check, [small_shop, odd_shop, split_shop, idle_shop, empty_shop])
 
 
 def test_jobs_without_a_statement_cope_with_an_empty_shop(spark, empty_shop, subtests):
