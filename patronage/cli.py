@@ -30,9 +30,9 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job, save its result if asked to, and print the first rows."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the jobs, save its result if asked to, and print the first rows."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir, shown, explain = map(options.pop, ("job", "input", "output", "show", "explain"))
     logging.basicConfig(format="%(message)s")
@@ -59,7 +59,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         parameters = inspect.signature(job).parameters
         needs_input = parameters["data_dir"].default is inspect.Parameter.empty
-        command.add_argument("--input", required=needs_input, help="folder with the shop's tables")
+        command.add_argument("--input", required=needs_input, help="folder with the input tables")
         command.add_argument("--output", help="folder for the job's tables and reports")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         command.add_argument("--explain", action="store_true", help="print the plan of the result")
@@ -72,11 +72,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     kind = (get_args(option.annotation) or [option.annotation])[0]
     has_plain_default = option.default is not None and kind is not Policy
+    explanation = _OPTION_HELP.get(option.name, option.name.replace("_", " "))
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         type={date: date.fromisoformat, Policy: _read_policy}.get(kind, kind),
         default=option.default,
-        help=_OPTION_HELP[option.name] + (" (default: %(default)s)" if has_plain_default else ""),
+        help=explanation + (" (default: %(default)s)" if has_plain_default else ""),
     )
 
 

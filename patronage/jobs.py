@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,20 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every function in ``plans`` and ``streaming`` whose arguments start with ``spark, data_dir``."""
+    """Every job in ``plans`` and ``streaming``."""
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The functions of the modules whose arguments start with ``spark, data_dir``, followed by options only."""
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(member) and inspect.getfullargspec(member).args == ["spark", "data_dir"]
     }
