@@ -17,6 +17,7 @@ from patronage.operators.profile import (
     with_spend_and_recency,
 )
 from patronage.operators.ranking import value_ranks
+from patronage.sources.storage import materialize
 
 SCORES = ("recency_score", "frequency_score", "monetary_score")
 
@@ -120,13 +121,13 @@ def category_by_segment(
             from_cents(F.zeroifnull(F.sum("label_cents"))).alias("revenue"),
         )
     )
-
-    # These windows see one row per segment and category.
-    def purchases_by(*keys: str) -> Column:
-        return F.sum("purchase_count").over(Window.partitionBy(*keys))
-
-    share_in_segment = F.col("purchase_count") / purchases_by("customer_segment")
-    return cells.withColumn("lift", share_in_segment / (purchases_by("product_category") / purchases_by()))
+    cells = materialize(cells, "segment-categories")
+    # One row per segment.
+    segments = cells.groupBy("customer_segment").agg(F.sum("purchase_count").alias("in_segment"))
+    segments = segments.withColumn("in_all", F.sum("in_segment").over(Window.partitionBy()))
+    overall_share = F.sum("purchase_count").over(Window.partitionBy("product_category")) / F.col("in_all")
+    lift = F.col("purchase_count") / F.col("in_segment") / overall_share
+    return cells.join(F.broadcast(segments), "customer_segment").select(*cells.columns, lift.alias("lift"))
 
 
 def _label_totals_with_segment(
