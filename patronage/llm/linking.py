@@ -5,10 +5,11 @@ listed:
 
 1. Each member is compared with its bucket's leader, the member that has the most company over all its
    buckets and so is the likeliest original. That settles groups of near copies of any size.
-2. A bucket with many members outside its largest component, such as unrelated texts around one common
+2. A bucket with very many members outside its largest component, such as unrelated texts around one common
    passage, is split by its members' rarest elements. Two texts that share none of those cannot be similar.
-3. In what is left, pivots from outside a bucket's largest component are compared with the members of other
-   components and then leave, round after round, until every bucket holds one component.
+3. In what is left, pivots from outside a bucket's largest component meet the members of other components
+   and then leave, round after round, until every bucket holds one component. A few parity bits per text
+   prove most of them dissimilar, and only the others are verified.
 """
 
 from collections.abc import Callable
@@ -21,19 +22,22 @@ from patronage.llm.scratch import save_step
 from patronage.llm.union_find import find_roots, unite, with_root
 from patronage.sources.storage import ScratchScope
 
-# A bucket with more members than this outside its largest component is split before they are compared.
-MAX_OUTSIDERS = 8
+# A bucket with more members than this outside its largest component is cheaper to split than to screen.
+MAX_OUTSIDERS = 2_048
+# The same for texts with more elements than parity bits, which screening cannot tell apart.
+MAX_LONG_OUTSIDERS = 8
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 TOLERANCE = 1e-9
-_PIVOT_GROWTH = 32
+_PARITY_WORDS = 32
+_PIVOT_GROWTH = 64
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked.
 
-    If ``holds`` for them, they share at least ``threshold`` of each one's ``elements``, and at least the
-    ``least_overlap`` for their two numbers of elements, which never falls as those grow.
+    If ``holds`` for them, they share at least ``threshold`` of each one's ``elements``, which are distinct
+    hashes, and at least the ``least_overlap`` for their two numbers of elements, which never falls as those grow.
     """
 
     holds: Callable[[Column, Column], Column]
@@ -54,34 +58,32 @@ def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], si
         company = members.groupBy("node").agg(F.sum("count").alias("company"))
         texts = save_step(fetch(company.select("node")), "member-texts")
 
-        leader = F.max(F.struct("company", "node"))["node"].alias("pivot")
+        leader = F.max(F.struct("company", "node"))["node"].alias("leader")
         leaders = members.join(company, "node").groupBy("bucket").agg(leader)
-        followers = save_step(members.join(leaders, "bucket").where("node != pivot"), "followers")
-        tried = followers.selectExpr("pivot AS left", "node AS right").distinct()
-        roots = find_roots(_verified(tried, texts, similarity))
-
-        unsettled = _unsettled(followers.selectExpr("bucket", "node", "0 AS size", "0 AS place"), roots)
-        crowded = unsettled.where(F.col("outsiders") > MAX_OUTSIDERS)
-        if not crowded.isEmpty():
-            split = _split_by_rare_elements(crowded, texts, similarity)
-            others = unsettled.where(F.col("outsiders") <= MAX_OUTSIDERS)
-            unsettled = others.unionByName(_unsettled(split, roots))
-
-        pivots = _PIVOT_GROWTH
-        while not unsettled.isEmpty():
-            is_pivot = _is_pivot(pivots)
-            roots = unite(roots, _verified(_pairs(unsettled, is_pivot, similarity), texts, similarity))
-            unsettled = _unsettled(unsettled.where(~is_pivot & (F.col("outsiders") > pivots)), roots)
-            pivots *= _PIVOT_GROWTH
-        return scratch.keep(roots)
-
-
-def _pairs(members: DataFrame, is_pivot: Column, similarity: Similarity) -> DataFrame:
-    """Pivots with the members of other components, unless what they can share at most is too little."""
-    pivots = members.where(is_pivot).select("bucket", F.struct("node", "root", "size", "place").alias("pivot"))
-    may_suffice = F.least("place", "pivot.place") >= similarity.least_overlap(F.col("size"), F.col("pivot.size"))
-    meetings = members.join(pivots, "bucket").where((F.col("root") != F.col("pivot.root")) & may_suffice)
-    return meetings.selectExpr("least(node, pivot.node) AS left", "greatest(node, pivot.node) AS right").distinct()
+        followers = save_step(members.join(leaders, "bucket").where("node != leader"), "followers")
+        pairs = followers.selectExpr("leader AS left", "node AS right").distinct()
+        roots = find_roots(_verified(pairs, texts, similarity))
+
+        unsettled = _unsettled(followers.withColumn("place", F.lit(None).cast("int")), roots)
+        return scratch.keep(roots if unsettled.isEmpty() else _settle(unsettled, roots, texts, similarity))
+
+
+def _settle(unsettled: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The roots after all links within the buckets that their leaders left with several components."""
+    sketches = save_step(_parity_sketches(texts.join(unsettled, "node", "left_semi"), similarity), "parities")
+    crowded = save_step(_crowded_buckets(unsettled.join(sketches, "node")), "crowded")
+    if not crowded.isEmpty():
+        split = _split_by_rare_elements(unsettled.join(crowded, "bucket"), texts, similarity)
+        unsettled = unsettled.join(crowded, "bucket", "left_anti").unionByName(_unsettled(split, roots))
+
+    pivots = _PIVOT_GROWTH
+    while not unsettled.isEmpty():
+        is_pivot = _is_pivot(pivots)
+        pairs = _screened_pairs(unsettled.join(sketches, "node"), is_pivot, similarity)
+        roots = unite(roots, _verified(pairs, texts, similarity))
+        unsettled = _unsettled(unsettled.where(~is_pivot & (F.col("outsiders") > pivots)), roots)
+        pivots *= _PIVOT_GROWTH
+    return roots
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -93,7 +95,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets with several components, with each bucket's ``main_root`` and ``outsiders``."""
-    rooted = with_root(members.select("bucket", "node", "size", "place"), roots)
+    rooted = with_root(members.select("bucket", "node", "place"), roots)
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -105,12 +107,45 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return save_step(rooted.join(mixed, "bucket"), "unsettled")
 
 
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    long_ones = F.count_if(F.col("size") > 64 * _PARITY_WORDS)
+    is_crowded = ((F.count("*") > MAX_OUTSIDERS) | (long_ones > MAX_LONG_OUTSIDERS)).alias("is_crowded")
+    return members.where("root != main_root").groupBy("bucket").agg(is_crowded).where("is_crowded").select("bucket")
+
+
 def _is_pivot(pivots: int) -> Column:
     """Picks about ``pivots`` outsiders of a bucket, or all if there are no more; the same where buckets overlap."""
     draw = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
     return (F.col("root") != F.col("main_root")) & (draw * F.col("outsiders") < pivots)
 
 
+def _parity_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``size`` in elements, and ``parity`` words in which every element has flipped one bit."""
+    elements = texts.select("node", F.explode_outer(similarity.elements(F.col("text"))).alias("element"))
+    flips = elements.selectExpr(
+        "node", f"pmod(element >> 6, {_PARITY_WORDS}) AS word", "shiftleft(1L, int(element & 63)) AS bit"
+    )
+    parity = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_PARITY_WORDS))
+    return flips.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"array({parity}) AS parity"))
+
+
+def _screened_pairs(members: DataFrame, is_pivot: Column, similarity: Similarity) -> DataFrame:
+    """Pivots with the members of other components, unless what they can share at most is too little.
+
+    Shared elements flip the same bits, so every bit that differs stands for an element that is not shared.
+    """
+    theirs = (f"{name} AS pivot_{name}" for name in ("node", "root", "size", "place", "parity"))
+    unshared = " + ".join(f"bit_count(parity[{word}] ^ pivot_parity[{word}])" for word in range(_PARITY_WORDS))
+    most_shared = F.expr(f"least(size, pivot_size, place, pivot_place, (size + pivot_size - ({unshared})) DIV 2)")
+    return (
+        members.join(members.where(is_pivot).selectExpr("bucket", *theirs), "bucket")
+        .where("root != pivot_root")
+        .where(most_shared >= similarity.least_overlap(F.col("size"), F.col("pivot_size")))
+        .selectExpr("least(node, pivot_node) AS left", "greatest(node, pivot_node) AS right")
+        .distinct()
+    )
+
+
 def _split_by_rare_elements(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """New buckets by prefix and position filtering (Xiao et al., 2008), which part no similar pair.
 

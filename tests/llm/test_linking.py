@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import linking, union_find
@@ -22,7 +23,7 @@ def link_sets(spark, sets, buckets, monkeypatch):
     texts = spark.createDataFrame([(node, sorted(own)) for node, own in sets.items()], "node long, text array<long>")
     similarity = linking.Similarity(
         holds=lambda a, b: 5 * F.size(F.array_intersect(a, b)) >= 4 * F.greatest(F.size(a), F.size(b)),
-        elements=lambda elements: elements,
+        elements=lambda numbers: F.transform(numbers, lambda number: F.xxhash64(number)),
         threshold=0.79,
         least_overlap=lambda a, b: 0.79 * F.greatest(a, b),
     )
@@ -42,7 +43,9 @@ def test_chains_stars_and_later_links_are_united(spark):
     assert dict(union_find.unite(union_find.find_roots(first), second).collect()) == roots_of(expected)
 
 
-def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_outsiders", [8, linking.MAX_OUTSIDERS])
+def test_a_crowded_bucket_loses_no_link_whether_it_is_split_or_not(spark, monkeypatch, max_outsiders):
+    monkeypatch.setattr(linking, "MAX_OUTSIDERS", max_outsiders)
     draw = random.Random(1)
     sets = {node: frozenset(draw.sample(range(19), draw.randint(9, 11))) for node in range(150)}
     expected = components(sets, lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * max(len(sets[a]), len(sets[b])))
