@@ -22,6 +22,7 @@ from patronage.llm.tokens import Encoder
 
 ID_BYTES = 4
 _SEQUENCES_PER_BATCH = 512
+_SETS_OF_BINS = 8
 _NUMBERS = ("sequence_id", "offset", "doc_id", "doc_tokens", "start", "length")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -101,15 +102,22 @@ def piece_lengths(tokens: int, capacity: int, slack: int) -> Iterator[int]:
 
 
 def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
-    """Fill one open bin per class. At the end, the bins that are still open are merged by first fit."""
-    open_bins = defaultdict(list)
+    """Fill one open bin per class. At the end, the bins that are still open are merged by first fit.
+
+    Repetitions of a document arrive together, and a model should not see a text beside itself. So they take
+    turns among a few separate sets of bins.
+    """
+    open_bins, previous, repetition = defaultdict(list), None, 0
     for piece in pieces:
+        if piece.start == 0:
+            previous, repetition = piece, repetition + 1 if piece == previous else 0
         per_sequence = capacity // piece.length
-        open_bins[per_sequence].append(piece)
-        if len(open_bins[per_sequence]) == per_sequence:
-            yield open_bins.pop(per_sequence)
+        key = (repetition % _SETS_OF_BINS, per_sequence)
+        open_bins[key].append(piece)
+        if len(open_bins[key]) == per_sequence:
+            yield open_bins.pop(key)
 
-    left = [piece for per_sequence in sorted(open_bins) for piece in open_bins[per_sequence]]
+    left = [piece for key in sorted(open_bins) for piece in open_bins[key]]
     while left:
         merged, later, room = [], [], capacity
         for piece in left:
