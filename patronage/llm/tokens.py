@@ -1,8 +1,11 @@
 """Token ids of whole texts, from a tokenizer of the ``tokenizers`` library."""
 
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +14,26 @@ from tokenizers import Tokenizer
 
 from patronage.llm.buffers import bounds_of, flat_bytes, ranges, slices
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
 _MAX_REMEMBERED_BYTES = 2**24
-_WORDS_PER_CALL = 2_000
+
+# The pairs of bytes that a byte-level tokenizer always parts: an ASCII letter and a following ASCII character
+# that is no letter, and a visible ASCII character and following white space.
+_ENDS_WORD = np.zeros((256, 256), bool)
+_ENDS_WORD[list(ascii_letters.encode()), :128] = [not chr(code).isalpha() for code in range(128)]
+_ENDS_WORD[0x21:0x7F, list(b" \t\r\n")] = True
+
+# Such a word needs no further splitting and goes straight to the merges, which is a third of the work.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# Byte-level vocabularies write the bytes that are not visible in Latin-1 as the characters from 256 up.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(code) if code in _INVISIBLE_BYTES else code for code in range(256)]
 
 
 class Encoder:
     """Encodes each distinct word once and remembers its ids, which gives the same ids several times faster.
 
-    That holds for plain byte-level tokenizers, whose tokens never reach across the space before a word.
+    That holds for plain byte-level tokenizers, whose tokens never reach beyond the end of a word.
     With any other tokenizer, a whole text counts as one word.
     """
 
@@ -27,7 +41,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._splits_words = _splits_words(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [re.compile(re.escape(token.content.encode())) for token in added]
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -44,12 +61,12 @@ class Encoder:
 
     def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces:
-            # Next to a visible ASCII character of its text, a space is the first or last of its white space.
-            is_visible = (data > 0x20) & (data < 0x7F)
-            continues = np.append(is_visible, False)
-            continues[text_bounds] = False
-            is_cut[1:-1] = (data[1:] == 0x20) & (is_visible[:-1] | continues[2:])
+        if self._splits_words:
+            is_cut[1:-1] = _ENDS_WORD[data[:-1], data[1:]]
+            # Of the two-byte characters, only those that begin with 0xC2 include white space.
+            is_cut[2:-1] |= (data[2:] == 0x20) & (data[:-2] > 0xC2)
+            for match in (match for token in self._added_tokens for match in token.finditer(data)):
+                is_cut[match.start() + 1 : match.end()] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -59,29 +76,33 @@ class Encoder:
             self._forget()
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids, counts = [self._ids], [self._counts]
-        for first in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            new = coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        self._words, self._ids, self._counts = coded.dictionary, np.concatenate(ids), np.concatenate(counts)
+        ids, counts = array("I"), array("q")
+        for word in coded.dictionary[known:].to_numpy(zero_copy_only=False):
+            own = self._encode_word(word)
+            ids.extend(own)
+            counts.append(len(own))
+        self._words = coded.dictionary
+        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
         return coded.indices.to_numpy()[known:]
 
+    def _encode_word(self, word: str) -> list[int]:
+        if self._splits_words and _LATIN_WORD.fullmatch(word):
+            symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return [token.id for token in self._model.tokenize(symbols)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = np.empty(0, "<u4")
         self._counts = np.empty(0, np.int64)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in definition["added_tokens"])
     )

@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose, read_rows
 TOKENIZER_FILE = jobs.default_tokenizer_file()
 TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
 ENCODER = tokens.Encoder(Path(TOKENIZER_FILE).read_text())
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "a", "the", "'s", "'", "é", "😀", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u3000as'éíßàж😀7!_", "  ", "the", "'s", "'ll", "<|endoftext|>"]
 
 
 def id_bytes(text):
@@ -54,6 +54,11 @@ def test_a_bin_takes_a_fixed_number_of_pieces_of_its_class():
     assert bins == [[70], [40, 50], [30, 26, 33], [45, 10]]
 
 
+def test_repetitions_of_a_document_go_to_different_bins():
+    pieces = [packing.Piece(doc_id, 50, 0, 50, b"") for doc_id in (1, 1, 2, 3, 3, 4)]
+    assert [[piece.doc_id for piece in full] for full in packing.harmonic_bins(pieces, 100)] == [[1, 2], [1, 3], [3, 4]]
+
+
 def test_pieces_are_cut_only_where_they_would_waste_more_than_the_slack():
     assert list(packing.piece_lengths(2048 + 900, 1024, 32)) == [1024, 1024, 512, 341, 47]
     assert list(packing.piece_lengths(2048 + 900, 1024, 512)) == [1024, 1024, 900]
