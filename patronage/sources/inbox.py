@@ -30,7 +30,9 @@ class Inbox:
 
     def rows(self) -> DataFrame:
         """The rows of the unread files. No other file is opened."""
-        return self._shop.spark.read.schema(TABLES[self._table]).parquet(*(file.path for file in self._unread))
+        # With a base path, single files keep the columns that their table is partitioned by.
+        reader = self._shop.spark.read.schema(TABLES[self._table]).option("basePath", self._shop.folder)
+        return reader.parquet(*(file.path for file in self._unread))
 
     def mark_read(self) -> None:
         """Record those files as read. Call this once their rows are safely stored."""

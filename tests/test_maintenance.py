@@ -10,7 +10,7 @@ import pytest
 from patronage.plans import maintenance, segments
 from patronage.sources.stored_table import StoredTable
 from tests.results import assert_same, query, stated
-from tests.shops import deliver, noon, odd_tables, purchase, write_shop
+from tests.shops import deliver, frame, noon, odd_tables, purchase, write_shop
 from tests.stops import stopped_while_writing
 
 TABLES = odd_tables()
@@ -103,6 +103,13 @@ def test_a_file_that_was_replaced_is_read_again(spark, tmp_path):
     assert metrics.first().total_transactions == 3
 
 
+def test_new_files_keep_the_columns_that_their_table_is_partitioned_by(spark, tmp_path):
+    bought = frame(spark, "shop_transactions", [purchase("T1", "C1", date(2024, 5, 10))])
+    bought.write.partitionBy("transaction_date").parquet(f"{tmp_path}/a shop/shop_transactions.parquet")
+    metrics = maintenance.incremental_customer_metrics(spark, f"{tmp_path}/a shop")
+    assert metrics.first().last_purchase_date == date(2024, 5, 10)
+
+
 def test_a_new_correction_amends_the_stored_row_and_writes_no_other(spark, tmp_path):
     day = date(2024, 5, 10)
     shop = write_shop(tmp_path / "shop", shop_transactions=[purchase(f"T{number}", "C1", day) for number in range(500)])
