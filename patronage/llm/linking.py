@@ -8,7 +8,7 @@ listed:
 2. A bucket with very many members outside its largest component, such as unrelated texts around one common
    passage, is split by its members' rarest elements. Two texts that share none of those cannot be similar.
 3. In what is left, pivots from outside a bucket's largest component meet the members of other components
-   and then leave, round after round, until every bucket holds one component. A few parity bits per text
+   and then leave, pass after pass, until every bucket holds one component. A few parity bits per text
    prove most of them dissimilar, and only the others are verified.
 """
 
@@ -28,7 +28,7 @@ MAX_OUTSIDERS = 2_048
 MAX_LONG_OUTSIDERS = 8
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 TOLERANCE = 1e-9
-_PARITY_WORDS = 32
+_PARITY = [f"parity_{word}" for word in range(32)]
 _PIVOT_GROWTH = 64
 
 
@@ -64,7 +64,7 @@ def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], si
         pairs = followers.selectExpr("leader AS left", "node AS right").distinct()
         roots = find_roots(_verified(pairs, texts, similarity))
 
-        unsettled = _unsettled(followers.withColumn("place", F.lit(None).cast("int")), roots)
+        unsettled = _unsettled(followers, roots)
         return scratch.keep(roots if unsettled.isEmpty() else _settle(unsettled, roots, texts, similarity))
 
 
@@ -75,6 +75,7 @@ def _settle(unsettled: DataFrame, roots: DataFrame, texts: DataFrame, similarity
     if not crowded.isEmpty():
         split = _split_by_rare_elements(unsettled.join(crowded, "bucket"), texts, similarity)
         unsettled = unsettled.join(crowded, "bucket", "left_anti").unionByName(_unsettled(split, roots))
+    sketches = sketches.join(unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node")
 
     pivots = _PIVOT_GROWTH
     while not unsettled.isEmpty():
@@ -95,7 +96,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets with several components, with each bucket's ``main_root`` and ``outsiders``."""
-    rooted = with_root(members.select("bucket", "node", "place"), roots)
+    rooted = with_root(members.select("bucket", "node"), roots)
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -108,7 +109,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _crowded_buckets(members: DataFrame) -> DataFrame:
-    long_ones = F.count_if(F.col("size") > 64 * _PARITY_WORDS)
+    long_ones = F.count_if(F.col("size") > 64 * len(_PARITY))
     is_crowded = ((F.count("*") > MAX_OUTSIDERS) | (long_ones > MAX_LONG_OUTSIDERS)).alias("is_crowded")
     return members.where("root != main_root").groupBy("bucket").agg(is_crowded).where("is_crowded").select("bucket")
 
@@ -120,27 +121,29 @@ def _is_pivot(pivots: int) -> Column:
 
 
 def _parity_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``size`` in elements, and ``parity`` words in which every element has flipped one bit."""
+    """Each text's ``size`` in elements, and parity words in which every element has flipped one bit."""
     elements = texts.select("node", F.explode_outer(similarity.elements(F.col("text"))).alias("element"))
     flips = elements.selectExpr(
-        "node", f"pmod(element >> 6, {_PARITY_WORDS}) AS word", "shiftleft(1L, int(element & 63)) AS bit"
+        "node", f"pmod(element >> 6, {len(_PARITY)}) AS word", "shiftleft(1L, int(element & 63)) AS bit"
     )
-    parity = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_PARITY_WORDS))
-    return flips.groupBy("node").agg(F.count("*").alias("size"), F.expr(f"array({parity}) AS parity"))
+    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L)) AS {name}") for word, name in enumerate(_PARITY))
+    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
 def _screened_pairs(members: DataFrame, is_pivot: Column, similarity: Similarity) -> DataFrame:
     """Pivots with the members of other components, unless what they can share at most is too little.
 
     Shared elements flip the same bits, so every bit that differs stands for an element that is not shared.
+    A pair that shares several buckets is left to the first of them.
     """
-    theirs = (f"{name} AS pivot_{name}" for name in ("node", "root", "size", "place", "parity"))
-    unshared = " + ".join(f"bit_count(parity[{word}] ^ pivot_parity[{word}])" for word in range(_PARITY_WORDS))
-    most_shared = F.expr(f"least(size, pivot_size, place, pivot_place, (size + pivot_size - ({unshared})) DIV 2)")
+    theirs = (f"{name} AS pivot_{name}" for name in ("node", "root", "size", "buckets", *_PARITY))
+    unshared = " + ".join(f"bit_count({name} ^ pivot_{name})" for name in _PARITY)
+    most_shared = F.expr(f"least(size, pivot_size, (size + pivot_size - ({unshared})) DIV 2)")
     return (
         members.join(members.where(is_pivot).selectExpr("bucket", *theirs), "bucket")
         .where("root != pivot_root")
         .where(most_shared >= similarity.least_overlap(F.col("size"), F.col("pivot_size")))
+        .where("NOT exists(buckets, other -> other < bucket AND array_contains(pivot_buckets, other))")
         .selectExpr("least(node, pivot_node) AS left", "greatest(node, pivot_node) AS right")
         .distinct()
     )

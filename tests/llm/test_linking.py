@@ -50,7 +50,8 @@ def test_a_crowded_bucket_loses_no_link_whether_it_is_split_or_not(spark, monkey
     sets = {node: frozenset(draw.sample(range(19), draw.randint(9, 11))) for node in range(150)}
     expected = components(sets, lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * max(len(sets[a]), len(sets[b])))
     assert 10 < len(set(expected.values())) < 140
-    assert link_sets(spark, sets, [(0, node) for node in sets], monkeypatch)[0] == roots_of(expected)
+    overlapping = [(-divisor, node) for divisor in (1, 2, 3) for node in sets if node % divisor == 0]
+    assert link_sets(spark, sets, overlapping, monkeypatch)[0] == roots_of(expected)
 
 
 def test_crowds_of_copies_and_of_strangers_take_few_comparisons(spark, monkeypatch):
