@@ -49,6 +49,7 @@ def nearest_neighbours(
         levels.append(level)
 
     def search(rows: DataFrame, router: _Step, searched: str | None = None) -> DataFrame:
+        rows = materialize(rows, "queries")
         for level in levels:
             rows = materialize(_descend(rows, level, router).drop("parent", "node"), "routed")
         rows = rows.where(F.col("cell") != F.col(searched)) if searched else rows

@@ -56,7 +56,7 @@ class PersonaModel:
         )
         labels = self.space.labels
         row = (labels.counts, labels.is_small, self.space.deviations, self.centers, self.sizes)
-        write_table(labels.table, f"{path}/labels")
+        write_table(labels.table.coalesce(1) if labels.is_small else labels.table, f"{path}/labels")
         write_table(small_table(spark, [row], schema), f"{path}/parameters")
 
     @classmethod

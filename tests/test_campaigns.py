@@ -72,7 +72,9 @@ def test_uplift_scores_are_probabilities_on_odd_data_and_absent_without_campaign
     scores = campaigns.campaign_uplift_scores(spark, odd_shop).toPandas()
     assert scores.customer_id.nunique() == stated("customer_profile", odd_shop).num_rows
     assert scores.probability_if_sent.between(0, 1).all()
-    assert list(scores.uplift) == list(scores.probability_if_sent - scores.probability_if_held_out)
+    assert scores.uplift.equals(scores.probability_if_sent - scores.probability_if_held_out)
+    uncontrolled = stated("campaign_lift", odd_shop).to_pandas().query("holdout_contacts == 0").campaign
+    assert list(scores.uplift.isna()) == list(scores.campaign.isin(uncontrolled))
     assert campaigns.campaign_uplift_scores(spark, idle_shop).collect() == []
 
 
