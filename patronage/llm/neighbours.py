@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.buffers import place_in_run
+from patronage.llm.buffers import bounds_of, place_in_run
 from patronage.llm.kmeans_tree import KMeansTree
 from patronage.llm.scratch import save_step
 from patronage.sources.storage import small_table
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 _QUERIES_PER_PACK = 256
 _MATCHES_PER_MERGE = 2**19
 _WIDENING = 1.1
-_MATCH = "query_id long, vec_id long, score double, leaf long"
+_MATCH = "struct<query_id: long, vec_id: long, score: double, leaf: long>"
+_SHORTLIST = f"query_id long, matches array<{_MATCH}>"
 _RESULT = "query_id long, rank int, vec_id long, score double, calibrated_recall double"
 
 Vectors = tuple[np.ndarray, np.ndarray]
@@ -102,8 +103,8 @@ def nearest_neighbours(
         return _merged((_search_block(_vectors(meeting["queries"].values), meeting, k) for meeting in meetings), k)
 
     packs = _route(queries, index, block_counts, visits, k)
-    matches = packs.join(blocks, ["leaf", "block"]).mapInArrow(search, _MATCH)
-    return _ranked(matches, k).select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall"))
+    nearest = _ranked(packs.join(blocks, ["leaf", "block"]).mapInArrow(search, _SHORTLIST), k)
+    return nearest.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("calibrated_recall"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def _calibrate(index: VectorIndex, blocks: DataFrame, sample: Vectors, k: int, t
         return _merged((_search_block(sample, block, k) for batch in batches for block in batch.to_struct_array()), k)
 
     true_leaves = defaultdict(list)
-    for query_id, leaf in _ranked(blocks.mapInArrow(search_all, _MATCH), k).select("query_id", "leaf").collect():
+    for query_id, leaf in _ranked(blocks.mapInArrow(search_all, _SHORTLIST), k).select("query_id", "leaf").collect():
         true_leaves[query_id].append(leaf)
     visits_needed = []
     for query_id, query in zip(*sample, strict=True):
@@ -211,12 +212,15 @@ def _search_block(queries: Vectors, block: pa.StructScalar, k: int) -> pa.Record
 
 
 def _merged(parts: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's matches to each query's best ``k``, a bounded number at a time, before they are shuffled."""
+    """Reduce a task's matches, a bounded number at a time, to a shortlist of each query's best ``k``."""
 
     def best_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
         matches = pa.concat_batches(held).sort_by(order)
-        return matches.filter(place_in_run(matches["query_id"].to_numpy()) < k)
+        best = matches.filter(place_in_run(matches["query_id"].to_numpy()) < k)
+        query_ids, counts = np.unique(best["query_id"].to_numpy(), return_counts=True)
+        shortlists = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), best.to_struct_array())
+        return pa.record_batch({"query_id": query_ids, "matches": shortlists})
 
     held, count = [], 0
     for part in parts:
@@ -229,7 +233,14 @@ def _merged(parts: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]
         yield best_of(held)
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
+def _ranked(shortlists: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` of all its shortlists, with their ``rank``."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged((pa.RecordBatch.from_struct_array(batch["matches"].flatten()) for batch in batches), k)
+
+    merged = shortlists.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _SHORTLIST)
+    matches = merged.select(F.inline("matches"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
