@@ -90,6 +90,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each rule and policy how many documents fail it, and how many would stay without it."""
+    return rules.rule_ablations(rules.rule_ledger(read_table(spark, data_dir, "documents")))
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, find the 20 others with the largest inner products."""
     vectors = read_table(spark, data_dir, "embeddings")
