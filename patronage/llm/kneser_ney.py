@@ -10,6 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.scratch import save_step
+from patronage.operators.skew import lookup_join
+
 # Two bytes that UTF-8 never uses pad the start of a text and mark its end.
 TEXT_START, TEXT_END = 0xFE, 0xFF
 PREDICTED_SYMBOLS = 255
@@ -29,11 +32,12 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
         suffixes = levels[-1].withColumn("gram", _suffix(shorter)).groupBy("language", "gram")
         count = F.sum(F.when(opens_text, F.col("count")).otherwise(1))
         levels.append(suffixes.agg(count.alias("count"), F.lit(shorter).alias("order")))
-    grams = reduce(lambda some, more: some.unionByName(more), levels)
+    grams = save_step(reduce(lambda some, more: some.unionByName(more), levels), "all-orders")
+    grams = grams.withColumn("level", F.xxhash64("language", "order"))
 
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
     contexts = (
-        grams.join(_discounts(grams), ["language", "order"])
+        lookup_join(grams, _discounts(grams), "level")
         .groupBy("language", F.shiftright("gram", 8).alias("context"))
         .agg(
             F.sum("count").alias("total"),
@@ -66,7 +70,7 @@ def with_probability(grams: DataFrame, model: DataFrame, order: int) -> DataFram
 
 def _discounts(grams: DataFrame) -> DataFrame:
     """Per language and order, the discounts for counts of 1, 2 and more; half the count where data is too thin."""
-    seen = grams.groupBy("language", "order").agg(
+    seen = grams.groupBy("level").agg(
         *(F.count_if(F.col("count") == count).alias(f"seen_{count}") for count in (1, 2, 3, 4))
     )
     scale = F.try_divide("seen_1", F.col("seen_1") + 2 * F.col("seen_2"))
@@ -75,7 +79,7 @@ def _discounts(grams: DataFrame) -> DataFrame:
         value = count - (count + 1) * scale * F.try_divide(f"seen_{count + 1}", f"seen_{count}")
         return F.when((value > 0) & (value < count), value).otherwise(count / 2)
 
-    return seen.select("language", "order", F.array(*map(discount, (1, 2, 3))).alias("discounts"))
+    return seen.select("level", F.array(*map(discount, (1, 2, 3))).alias("discounts"))
 
 
 def _suffix(length: int) -> Column:
