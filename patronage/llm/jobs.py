@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.llm import language, lines, mixing, near_duplicates, neighbours, packing, passages, perplexity, rules
 from patronage.llm.corpus import read_table
 from patronage.llm.scratch import save_step
+from patronage.operators.skew import fits_broadcast
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 TOKENIZER_FILE_NAME = "byte_bpe_50k.json"
@@ -62,7 +63,8 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of those labelled good and not toxic, and mark each language's worst tenth."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return perplexity.perplexity_verdicts(docs, perplexity.fit_language_model(docs.join(good, "doc_id", "left_semi")))
+    trusted = docs.join(F.broadcast(good) if fits_broadcast(good, "doc_id") else good, "doc_id", "left_semi")
+    return perplexity.perplexity_verdicts(docs, perplexity.fit_language_model(trusted))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
