@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import from_cents, to_cents
 from patronage.operators.ranking import value_ranks
-from patronage.operators.skew import lookup_join, sift
+from patronage.operators.skew import hashed_side, lookup_join, sift
 from patronage.sources.feeds import VALID
 from patronage.sources.schemas import TRANSACTION
 
@@ -139,7 +139,7 @@ def first_new_lines(lines: DataFrame, known: DataFrame, key: str) -> DataFrame:
 def mark_duplicates(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Turn the status of the valid lines into ``loaded`` for ``first_new_lines``, else ``duplicate``."""
     status = F.when(F.col("status") != VALID, F.col("status")).when(F.col("is_first"), LOADED).otherwise(DUPLICATE)
-    marked = lines.join(firsts.withColumn("is_first", F.lit(True)), "line_id", "left")
+    marked = lines.join(hashed_side(firsts.withColumn("is_first", F.lit(True)), "line_id"), "line_id", "left")
     return marked.withColumn("status", status).drop("is_first")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+HASHED_BYTES_PER_TASK = 32 * 2**20
 MAX_LOOKUP_ROWS = 20_000
 _BYTES_PER_HASHED_ROW = 80
 
@@ -57,13 +58,36 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
 def fits_broadcast(table: DataFrame, key: str) -> bool:
     """Measure whether a table with a text ``key`` and a few numbers per row is small enough to broadcast."""
-    (size,) = table.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()
-    return size <= MAX_BROADCAST_BYTES
+    return _hashed_bytes(table, key) <= MAX_BROADCAST_BYTES
+
+
+def hashed_side(table: DataFrame, key: str) -> DataFrame:
+    """Make a narrow table with distinct keys the side of a join that is held in memory, so the other is only streamed.
+
+    It is broadcast if it fits, and else dealt out over as many tasks as its size calls for.
+    """
+    size = _hashed_bytes(table, key)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else _hashed_in_parts(table, key, size)
 
 
 def sift(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows of ``table`` whose text ``key`` is not ``wanted``, if that can be done without a shuffle.
+    """Drop rows of ``table`` whose text ``key`` is not ``wanted``, without holding any of ``table`` in memory.
 
-    This only saves work for a later step. If the wanted keys do not fit a broadcast, all rows stay.
+    This only saves work for a later step. If the wanted keys do not fit a broadcast, it takes a shuffle,
+    and the rows of hot keys stay, wanted or not, so that they do not meet in one task.
     """
-    return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if fits_broadcast(wanted, key) else table
+    keys, size = wanted.select(key), _hashed_bytes(wanted, key)
+    if size <= MAX_BROADCAST_BYTES:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    is_hot = F.col(key).isin(hot_keys(table, key))
+    sifted = table.where(~is_hot).join(_hashed_in_parts(keys.distinct(), key, size), key, "left_semi")
+    return sifted.unionByName(table.where(is_hot))
+
+
+def _hashed_bytes(table: DataFrame, key: str) -> int:
+    return table.agg(F.zeroifnull(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW))).first()[0]
+
+
+def _hashed_in_parts(table: DataFrame, key: str, size: int) -> DataFrame:
+    tasks = max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // HASHED_BYTES_PER_TASK + 1)
+    return table.repartition(tasks, key).hint("shuffle_hash")

@@ -86,6 +86,32 @@ def test_salted_join_spreads_identical_hot_rows_and_changes_no_result(spark, wit
     assert max(per_task) < 0.35 * sum(per_task)
 
 
+def test_keys_too_many_to_broadcast_still_sift_and_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    table = spark.range(20_000).selectExpr("string(nullif(id, 3)) AS key")
+    wanted = spark.range(4000).selectExpr("string(nullif(id % 2000, 1) * 5) AS key")
+    assert {row.key for row in skew.sift(table, wanted, "key").collect()} == set(map(str, range(0, 10_000, 5))) - {"5"}
+
+    monkeypatch.setattr(skew, "HASHED_BYTES_PER_TASK", 10_000)
+    per_task = [count for _, count in skew.sift(table, wanted, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1999 and max(per_task) < 120
+
+
+def test_sifting_keeps_the_copies_of_a_hot_key_apart(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    table = spark.range(0, 120_000, numPartitions=8).selectExpr("string(if(id % 2 = 0, 0, id)) AS key")
+    sifted = skew.sift(table, spark.range(10).selectExpr("string(id) AS key"), "key")
+    per_task = [count for _, count in sifted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_005 and max(per_task) == 7500
+
+
+@pytest.mark.parametrize("job", ["load_transaction_feed", "load_signup_feed"])
+def test_a_large_feed_is_loaded_without_a_sort(spark, odd_shop, without_broadcasts, monkeypatch, written_plans, job):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_same(JOBS[job](spark, odd_shop), stated(job, odd_shop))
+    assert written_plans and not [plan for plan in written_plans if re.search("Sort|Broadcast", plan)]
+
+
 def test_value_ranks_are_exact_across_signs_magnitudes_and_ties(spark):
     rng = np.random.default_rng(1)
     values = [*(rng.choice([-1, 1], 900) * 10 ** rng.uniform(0, 18, 900)).astype(int).tolist(), *[0] * 500]
