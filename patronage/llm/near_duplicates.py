@@ -149,7 +149,8 @@ def order_sketches(texts: pa.Array, method: OrderMinHash) -> pa.Array:
 
 def word_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' shingles end to end, and the bounds of the texts in them."""
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow looks past the end of a text that ends in white space, and may then take that space for part of a word.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     is_word = pc.not_equal(split.flatten(), "")
     words = pc.dictionary_encode(split.flatten().filter(is_word).cast(pa.large_binary()))
     owners = pc.list_parent_indices(split).filter(is_word).to_numpy()

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,3 +108,16 @@ def test_one_whole_row_of_each_class_stays_and_long_texts_count_to_their_end(spa
 def test_no_documents_and_no_words(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     assert order_sketches(pa.array(["", " \n"]), OrderMinHash()).to_pylist() == [[], []]
+
+
+def test_trailing_white_space_is_no_word_whatever_follows_it_in_memory(monkeypatch):
+    split = pc.utf8_split_whitespace
+
+    def split_before_stray_byte(texts):
+        # The byte is made up for the test: it stands for uninitialized memory, and is not valid UTF-8.
+        return split(pa.array([*texts.cast(pa.binary()).to_pylist(), b"\xff"]).view(pa.string())[:-1])
+
+    monkeypatch.setattr(pc, "utf8_split_whitespace", split_before_stray_byte)
+    for texts in (["", " \n"], ["one two", "one two\n"]):
+        bare, padded = order_sketches(pa.array(texts), OrderMinHash()).to_pylist()
+        assert bare == padded
