@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from patronage.llm.documents import KEY, keyed, let, row_text, with_results
 from patronage.llm.linking import TOLERANCE, Similarity, link_similar
-from patronage.llm.scratch import save_step
+from patronage.llm.scratch import save_step, switched
 from patronage.llm.union_find import with_root
 from patronage.sources.storage import ScratchScope
 
 _BLANKS = " \t\v\f\r"
 # Lines are cut into shingles as UTF-32, where a character is found without walking up to it.
 _CHAR_BYTES = 4
+# Longer runs would make the generated methods too large for the JVM to compile.
+_RUN_SHINGLES = 32
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,9 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
     lines = lines.where(~_is_blank(F.col("raw"))).withColumn("line", _content(F.col("raw")))
     lines = lines.withColumn("node", F.xxhash64("line"))
     with ScratchScope() as scratch:
-        places = save_step(_first_places(lines, "node"), "line-places")
+        distinct = _first_places(lines, "node", F.first("line").alias("line"))
+        signatures = save_step(_band_signatures(distinct, method), "line-bands")
+        places = signatures.drop("bands")
 
         def fetch(nodes: DataFrame) -> DataFrame:
             wanted = _by_document(places.join(nodes, "node", "left_semi"))
@@ -62,7 +66,6 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
             texts = rows.join(wanted, KEY).select(F.explode(picked).alias("text"))
             return texts.select(F.xxhash64("text").alias("node"), "text").distinct()
 
-        signatures = save_step(_band_signatures(lines, method), "line-bands")
         buckets = signatures.select("node", F.explode("bands").alias("bucket"))
         roots = link_similar(buckets, fetch, _jaccard_similarity(method))
         firsts = scratch.keep(save_step(_by_document(_first_places(with_root(places, roots), "root")), "kept-lines"))
@@ -82,16 +85,19 @@ def _lines_of(text: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(f"[^{_BLANKS}]")
+    return _content(line) == ""
 
 
 def _content(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
-def _shingle_starts(chars: Column, size: int) -> Column:
-    last = F.greatest(F.length(chars) - size * _CHAR_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _last_start(chars: Column, size: int) -> Column:
+    return F.greatest(F.length(chars) - size * _CHAR_BYTES + 1, F.lit(1))
+
+
+def _shingle_starts(chars: Column, size: int, every: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(chars, size), F.lit(every * _CHAR_BYTES))
 
 
 def _shingle(chars: Column, start: Column, size: int) -> Column:
@@ -99,23 +105,30 @@ def _shingle(chars: Column, start: Column, size: int) -> Column:
 
 
 def _band_signatures(lines: DataFrame, method: LineMinHash) -> DataFrame:
-    """The hashed ``bands`` of each distinct line's MinHash signature.
+    """Replace each ``line``, which the other columns identify, with the hashed ``bands`` of its MinHash signature.
 
-    Shingles are exploded straight into the partial aggregation, so they exist only inside one generated
-    loop, and what is shuffled is one signature per line.
+    Updating an aggregate costs far more than a comparison, so each row brings the minima of a whole run of
+    shingles. A line's last run is filled up with its last shingle. Lines that are grouped already are not shuffled.
     """
-    chars, size = F.col("chars"), method.shingle_chars
-    shingles = (
-        lines.select("node", F.encode("line", "UTF-32").alias("chars"))
-        .select("node", "chars", F.explode(_shingle_starts(chars, size)).alias("start"))
-        .select("node", F.shiftrightunsigned(_shingle(chars, F.col("start"), size), 32).alias("shingle"))
-    )
+    chars, size, keys = F.col("chars"), method.shingle_chars, lines.drop("line").columns
+    starts = (F.least(F.col("start") + at * _CHAR_BYTES, "last") for at in range(_RUN_SHINGLES))
+    run = {f"shingle_{at}": F.shiftrightunsigned(_shingle(chars, start, size), 32) for at, start in enumerate(starts)}
     # Multiplying by an odd number permutes the 32-bit hashes.
     factors = random.Random(method.seed).sample(range(2**30 + 1, 2**31, 2), method.bands * method.band_rows)
-    minima = {f"least_{factor}": F.expr(f"min(shingle * {factor} & {2**32 - 1})") for factor in factors}
-    signatures = shingles.groupBy("node").agg(*(least.alias(name) for name, least in minima.items()))
+    permuted = (", ".join(f"{shingle} * {factor}L & {2**32 - 1}" for shingle in run) for factor in factors)
+    minima = {f"least_{at}": F.expr(f"min(least({hashes}))") for at, hashes in enumerate(permuted)}
+    # The products have 63 bits at most. Checking them for overflow would take a third of the time.
+    with switched(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        signatures = (
+            lines.select(*keys, F.encode("line", "UTF-32").alias("chars"))
+            .withColumn("last", _last_start(chars, size))
+            .withColumn("start", F.explode(_shingle_starts(chars, size, _RUN_SHINGLES)))
+            .withColumns(run)
+            .groupBy(keys)
+            .agg(*(least.alias(name) for name, least in minima.items()))
+        )
     bands = [F.xxhash64(F.lit(band), *list(minima)[band :: method.bands]) for band in range(method.bands)]
-    return signatures.select("node", F.array(bands).alias("bands"))
+    return signatures.select(*keys, F.array(bands).alias("bands"))
 
 
 def _jaccard_similarity(method: LineMinHash) -> Similarity:
@@ -124,23 +137,26 @@ def _jaccard_similarity(method: LineMinHash) -> Similarity:
     def least_overlap(a: Column, b: Column) -> Column:
         return (a + b) * (threshold / (1 + threshold))
 
-    def shingle_set(line: Column) -> Column:
+    def shingle_list(line: Column) -> Column:
         def shingles(chars: Column) -> Column:
             return F.transform(_shingle_starts(chars, size), lambda start: _shingle(chars, start, size))
 
-        return F.array_distinct(let(F.encode(line, "UTF-32"), shingles))
+        return let(F.encode(line, "UTF-32"), shingles)
 
-    def overlap_suffices(sets: Column) -> Column:
-        return F.size(F.array_intersect(sets[0], sets[1])) >= least_overlap(F.size(sets[0]), F.size(sets[1]))
+    def shingle_set(line: Column) -> Column:
+        return F.array_distinct(shingle_list(line))
 
     def holds(left: Column, right: Column) -> Column:
-        return let(F.array(shingle_set(left), shingle_set(right)), overlap_suffices)
+        # Set operations are compiled only outside a lambda.
+        a, b = F.size(shingle_set(left)), F.size(shingle_set(right))
+        return a + b - F.size(F.array_union(shingle_list(left), shingle_list(right))) >= least_overlap(a, b)
 
     return Similarity(holds, shingle_set, threshold, least_overlap)
 
 
-def _first_places(places: DataFrame, group: str) -> DataFrame:
-    return places.groupBy(group).agg(F.min(F.struct(*KEY, "position")).alias("first")).select(group, "first.*")
+def _first_places(places: DataFrame, group: str, *more: Column) -> DataFrame:
+    firsts = places.groupBy(group).agg(F.min(F.struct(*KEY, "position")).alias("first"), *more)
+    return firsts.select("*", "first.*").drop("first")
 
 
 def _by_document(places: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Cutting the lineage between the steps of an operator."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.sources.storage import materialize
 
@@ -13,11 +16,19 @@ def save_step(df: DataFrame, purpose: str) -> DataFrame:
     Spark would keep those files until a garbage collection, so an operator would need the disk of all
     its steps together and not that of the largest.
     """
-    conf = df.sparkSession.conf
-    if conf.get(_FREE_SHUFFLES) == "true":
+    with switched(df.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(df, purpose)
-    conf.set(_FREE_SHUFFLES, "true")
+
+
+@contextmanager
+def switched(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting of the whole session a value until the end of the block."""
+    before = spark.conf.get(setting)
+    if before == value:
+        yield
+        return
+    spark.conf.set(setting, value)
     try:
-        return materialize(df, purpose)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, "false")
+        spark.conf.set(setting, before)

@@ -1,5 +1,7 @@
+import random
+
 from patronage.llm import jobs
-from patronage.llm.lines import LineMinHash, drop_repeated_lines
+from patronage.llm.lines import LineMinHash, _band_signatures, drop_repeated_lines
 from tests.llm.corpora import components, documents, edited, in_order, odd_rows, prose, read_rows
 
 
@@ -56,5 +58,27 @@ def test_sample_corpus_equals_brute_force(spark, small_shop):
     assert in_order(jobs.unique_lines(spark, small_shop).collect()) == by_brute_force(rows)
 
 
+def test_signatures_take_in_every_shingle_whatever_the_length(spark):
+    text = "😀" + prose("signed", 200)
+    lengths = [*range(1, 110), len(text)]
+    lines = spark.createDataFrame([(length, text[:length]) for length in lengths], "node long, line string")
+    shingle = "shiftrightunsigned(xxhash64(encode(substr(line, at, 8), 'UTF-32')), 32)"
+    hashed = lines.selectExpr("node", f"transform(sequence(1, greatest(length(line) - 7, 1)), at -> {shingle}) AS own")
+    factors = random.Random(42).sample(range(2**30 + 1, 2**31, 2), 40)
+    minima = [f"array_min(transform(own, shingle -> shingle * {factor} % {2**32}))" for factor in factors]
+    bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::10])})" for band in range(10))
+    expected = hashed.selectExpr("node", f"array({bands})")
+    assert dict(_band_signatures(lines, LineMinHash()).collect()) == dict(expected.collect())
+
+
+def test_copies_of_a_line_are_merged_before_it_is_shingled(spark, written_plans):
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    drop_repeated_lines(documents(spark, [(doc_id, prose("footer", 9)) for doc_id in range(9)]))
+    (signing,) = (plan for plan in written_plans if "explode(sequence" in plan)
+    after_last_shuffle, _, before = signing.partition("Exchange hashpartitioning(node")
+    assert "explode(sequence" in after_last_shuffle and before and "explode(sequence" not in before
+    assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
