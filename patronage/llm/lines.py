@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 from patronage.llm.documents import KEY, keyed, let, row_text, with_results
 from patronage.llm.linking import TOLERANCE, Similarity, link_similar
 from patronage.llm.scratch import save_step, switched
-from patronage.llm.union_find import with_root
 from patronage.sources.storage import ScratchScope
 
 _BLANKS = " \t\v\f\r"
@@ -68,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
 
         buckets = signatures.select("node", F.explode("bands").alias("bucket"))
         roots = link_similar(buckets, fetch, _jaccard_similarity(method))
-        firsts = scratch.keep(save_step(_by_document(_first_places(with_root(places, roots), "root")), "kept-lines"))
+        firsts = scratch.keep(save_step(_by_document(_kept_places(places, roots)), "kept-lines"))
 
     kept = F.coalesce("positions", F.array().cast("array<int>"))
     rewritten = rows.join(firsts, KEY, "left").select("row", F.inline(F.array(_rewrite(row_text(), kept))))
@@ -85,11 +86,13 @@ def _lines_of(text: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return _content(line) == ""
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    # Trimming the end of a line walks through all of it, even if there is nothing to trim.
+    ends_blank = reduce(or_, (line.endswith(blank) for blank in _BLANKS))
+    return F.when(ends_blank, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
 
 
 def _last_start(chars: Column, size: int) -> Column:
@@ -159,8 +162,18 @@ def _first_places(places: DataFrame, group: str, *more: Column) -> DataFrame:
     return firsts.select("*", "first.*").drop("first")
 
 
+def _kept_places(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """The first place of each component. Lines without links, which most are, need no grouping for that."""
+    linked = roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    # With the filter that the inner join implies, both joins read one shuffle.
+    places = places.where("node IS NOT NULL")
+    firsts = _first_places(places.join(linked, "node"), "root").drop("root")
+    return places.join(linked, "node", "left_anti").drop("node").unionByName(firsts)
+
+
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy(KEY).agg(F.collect_list("position").alias("positions"))
+    # A document's lines are scattered, so lists made ahead of the shuffle would hold about one position each.
+    return places.repartition(*KEY).groupBy(KEY).agg(F.collect_list("position").alias("positions"))
 
 
 def _rewrite(text: Column, kept: Column) -> Column:

@@ -53,14 +53,10 @@ def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], si
     (node, text) for each; it is asked only for nodes that share a bucket.
     """
     with ScratchScope() as scratch:
-        shared = buckets.groupBy("bucket").count().where("count > 1")
-        members = save_step(buckets.join(shared.hint("shuffle_hash"), "bucket"), "members")
-        company = members.groupBy("node").agg(F.sum("count").alias("company"))
-        texts = save_step(fetch(company.select("node")), "member-texts")
-
-        leader = F.max(F.struct("company", "node"))["node"].alias("leader")
-        leaders = members.join(company, "node").groupBy("bucket").agg(leader)
-        followers = save_step(members.join(leaders, "bucket").where("node != leader"), "followers")
+        members = save_step(_with_leaders(buckets), "members")
+        texts = save_step(fetch(members.select("node").distinct()), "member-texts")
+
+        followers = members.where("node != leader")
         pairs = followers.selectExpr("leader AS left", "node AS right").distinct()
         roots = find_roots(_verified(pairs, texts, similarity))
 
@@ -68,6 +64,20 @@ def link_similar(buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], si
         return scratch.keep(roots if unsettled.isEmpty() else _settle(unsettled, roots, texts, similarity))
 
 
+def _with_leaders(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with several members, each with its bucket's ``leader``.
+
+    Most buckets have one member, so counting them ahead of a shuffle would merge next to nothing.
+    """
+    bucket, node = Window.partitionBy("bucket"), Window.partitionBy("node")
+    return (
+        buckets.withColumn("count", F.count("*").over(bucket))
+        .where("count > 1")
+        .withColumn("company", F.sum("count").over(node))
+        .select("bucket", "node", F.max(F.struct("company", "node")).over(bucket)["node"].alias("leader"))
+    )
+
+
 def _settle(unsettled: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The roots after all links within the buckets that their leaders left with several components."""
     sketches = save_step(_parity_sketches(texts.join(unsettled, "node", "left_semi"), similarity), "parities")
@@ -122,12 +132,15 @@ def _is_pivot(pivots: int) -> Column:
 
 def _parity_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's ``size`` in elements, and parity words in which every element has flipped one bit."""
-    elements = texts.select("node", F.explode_outer(similarity.elements(F.col("text"))).alias("element"))
+    # Lambdas within the generator would keep it from being compiled.
+    sets = texts.select("node", similarity.elements(F.col("text")).alias("elements"))
+    elements = sets.select("node", F.explode_outer("elements").alias("element"))
     flips = elements.selectExpr(
-        "node", f"pmod(element >> 6, {len(_PARITY)}) AS word", "shiftleft(1L, int(element & 63)) AS bit"
+        "node", f"(element >> 6) & {len(_PARITY) - 1} AS word", "shiftleft(1L, int(element & 63)) AS bit"
     )
-    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L)) AS {name}") for word, name in enumerate(_PARITY))
-    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)
+    words = flips.groupBy("node", "word").agg(F.count("*").alias("size"), F.bit_xor("bit").alias("bits"))
+    columns = (F.expr(f"bit_xor(if(word = {word}, bits, 0L)) AS {name}") for word, name in enumerate(_PARITY))
+    return words.groupBy("node").agg(F.sum("size").alias("size"), *columns)
 
 
 def _screened_pairs(members: DataFrame, is_pivot: Column, similarity: Similarity) -> DataFrame:
@@ -136,14 +149,17 @@ def _screened_pairs(members: DataFrame, is_pivot: Column, similarity: Similarity
     Shared elements flip the same bits, so every bit that differs stands for an element that is not shared.
     A pair that shares several buckets is left to the first of them.
     """
+    # Without lambdas and checks for null, the join becomes one loop that is short enough for the JVM to compile.
+    members = members.fillna(0, _PARITY)
     theirs = (f"{name} AS pivot_{name}" for name in ("node", "root", "size", "buckets", *_PARITY))
-    unshared = " + ".join(f"bit_count({name} ^ pivot_{name})" for name in _PARITY)
-    most_shared = F.expr(f"least(size, pivot_size, (size + pivot_size - ({unshared})) DIV 2)")
+    # Doubles hold these counts exactly, and are added without checks for overflow.
+    unshared = " + ".join(f"double(bit_count({name} ^ pivot_{name}))" for name in _PARITY)
+    most_shared = F.expr(f"least(size, pivot_size, floor((size + pivot_size - ({unshared})) / 2))")
+    may_link = most_shared >= similarity.least_overlap(F.col("size"), F.col("pivot_size"))
+    is_first_bucket = F.array_min(F.array_intersect("buckets", "pivot_buckets")) == F.col("bucket")
     return (
         members.join(members.where(is_pivot).selectExpr("bucket", *theirs), "bucket")
-        .where("root != pivot_root")
-        .where(most_shared >= similarity.least_overlap(F.col("size"), F.col("pivot_size")))
-        .where("NOT exists(buckets, other -> other < bucket AND array_contains(pivot_buckets, other))")
+        .where(F.when((F.col("root") != F.col("pivot_root")) & may_link, is_first_bucket))
         .selectExpr("least(node, pivot_node) AS left", "greatest(node, pivot_node) AS right")
         .distinct()
     )

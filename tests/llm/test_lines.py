@@ -80,5 +80,12 @@ def test_copies_of_a_line_are_merged_before_it_is_shingled(spark, written_plans)
     assert spark.conf.get("spark.sql.ansi.enabled") == ansi
 
 
+def test_buckets_are_shuffled_only_once(spark, written_plans):
+    notice = prose("notice", 60)
+    result = drop_repeated_lines(documents(spark, [(1, notice), (2, edited(notice, 0, 1))]))
+    assert dict(result.select("doc_id", "n_removed_lines").collect()) == {1: 0, 2: 1}
+    assert sum(plan.count("Generate explode(bands") for plan in written_plans) == 1
+
+
 def test_no_documents(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
