@@ -5,6 +5,7 @@ A batch is the purchases received in one calendar quarter, numbered like 20244 f
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from patronage.functions.money import from_cents, mean_of_cents
 from patronage.operators.profile import purchase_totals
@@ -13,6 +14,17 @@ PURCHASE_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount
 
 _SUMS = ("total_transactions", "priced_transactions", "spent_cents")
 
+TOTALS = StructType(
+    [
+        StructField("customer_id", StringType(), nullable=False),
+        *(StructField(name, LongType()) for name in _SUMS),
+        StructField("first_purchase_date", DateType()),
+        StructField("last_purchase_date", DateType()),
+        StructField("batches", ArrayType(IntegerType())),
+    ]
+)
+BATCH_TOTALS = StructType([StructField("batch", IntegerType()), *TOTALS])
+
 
 def batch_totals(purchases: DataFrame) -> DataFrame:
     """The totals of distinct purchases per ``batch`` and customer."""

@@ -71,8 +71,14 @@ def incremental_customer_metrics(
     """
     shop, output = Shop(spark, data_dir), JobOutput(spark, "incremental_customer_metrics", output_dir)
     inbox = _inbox(shop, "shop_transactions", output)
-    metrics = StoredTable(spark, output.path("customer_metrics"), ["customer_id"])
-    staged = StoredTable(spark, _state_path(output, "staged"), ["batch", "customer_id"])
+    metrics = StoredTable(spark, output.path("customer_metrics"), ["customer_id"], schema=incremental.TOTALS)
+    staged = StoredTable(
+        spark,
+        _state_path(output, "staged"),
+        ["batch", "customer_id"],
+        schema=incremental.BATCH_TOTALS,
+        partition_by=["batch"],
+    )
 
     if staged.exists():
         _apply_quarters(staged, metrics)
@@ -103,7 +109,7 @@ def revenue_by_membership_at_purchase(spark: SparkSession, data_dir: str) -> Dat
 
 def _apply_quarters(staged: StoredTable, metrics: StoredTable) -> None:
     totals, delivery = staged.read(), staged.batches()[-1]
-    for (quarter,) in sorted(totals.select("batch").distinct().collect()):
+    for quarter in _quarters(totals):
         name = f"{quarter}-of-delivery-{delivery}"
         if name not in metrics.batches():
             added = totals.where(F.col("batch") == quarter).drop("batch")
@@ -112,6 +118,14 @@ def _apply_quarters(staged: StoredTable, metrics: StoredTable) -> None:
             metrics.upsert(added, name)
 
 
+def _quarters(totals: DataFrame) -> list[int]:
+    """The staged quarters, oldest first. The totals are scanned only if their folders do not name them."""
+    names = {file.split("/")[-2].removeprefix("batch=") for file in totals.inputFiles()}
+    if all(name.isdigit() for name in names):
+        return sorted(map(int, names))
+    return sorted(row.batch for row in totals.select("batch").distinct().collect())
+
+
 def _inbox(shop: Shop, table: str, output: JobOutput) -> Inbox:
     return Inbox(shop, table, _state_path(output, f"files_of_{table}"))
 

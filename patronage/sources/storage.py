@@ -61,9 +61,10 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_with_marker(df: DataFrame, path: str) -> None:
+def write_with_marker(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet folder that gets a ``_SUCCESS`` marker once it is whole, also where a cluster turns that off."""
-    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

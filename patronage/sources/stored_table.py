@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.sources.storage import OwnFolders, find_paths, stored_bytes, write_with_marker
 
@@ -27,12 +28,27 @@ class StoredTable:
     That one marker also records the batch as applied, so applying it again does nothing. Versions before
     the newest full one are not read again; their data files may be expired as long as the markers stay.
     There must be one writer at a time.
+
+    A declared ``schema`` need not be fetched from the files, and lookups compare its required keys by plain
+    equality, so their shuffle also serves later steps on those keys. A table with ``partition_by`` needs a
+    schema, since an empty version has no files, and can only be replaced whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._schema = schema
+        self._required = [field.name for field in schema or () if not field.nullable]
+        self._partition_by = partition_by
         self._own = OwnFolders(spark)
 
     def batches(self) -> list[str]:
@@ -55,18 +71,15 @@ class StoredTable:
         full, *changes = _since_full(versions)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys_of is None else _compared(rows, keys_of, self.keys, "left_semi")
+            return rows if keys_of is None else _compared(rows, keys_of, self.keys, "left_semi", self._required)
 
-        table = wanted(self.spark.read.parquet(full.folder))
+        table = self._read_full(full)
         if not changes:
-            return table
-        changed = self.spark.read.schema(table.schema).parquet(*(version.folder for version in changes))
-        changed = wanted(changed.withColumn("_file", F.col("_metadata.file_path")))
-        if len(changes) > 1:
-            # File paths sort by version, since the numbers are padded.
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            changed = changed.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return self._overlay(table, changed)
+            return wanted(table)
+        if keys_of is not None:
+            return self._newest(wanted(self._scan([full, *changes], table.schema)), changes)
+        changed = self._scan(changes, table.schema)
+        return self._overlay(table, self._newest(changed, changes) if len(changes) > 1 else changed)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from ``read()``."""
@@ -74,10 +87,12 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``, which replace the stored rows with the same keys."""
+        if self._partition_by:
+            raise ValueError(f"{self.path} is partitioned, and can only be replaced whole")
         if not self.exists():
             self.replace(rows, batch)
         elif self._is_due_for_rewrite():
-            self.replace(self._overlay(self.read(), rows), batch)
+            self.replace(self._rewritten(rows), batch)
         else:
             self._commit(rows, "changes", batch)
 
@@ -92,12 +107,48 @@ class StoredTable:
         self._versions = current
 
     def _is_due_for_rewrite(self) -> bool:
-        """Whether the changes outweigh the last full version. Waiting for that keeps small batches cheap."""
+        """Whether the changes are many or outweigh the last full version. Waiting keeps small batches cheap."""
+        _, *changes = _since_full(self._versions)
+        return len(changes) >= MAX_CHANGE_VERSIONS or self._is_mostly_changes()
+
+    def _is_mostly_changes(self) -> bool:
         full, *changes = (stored_bytes(self.spark, version.folder) for version in _since_full(self._versions))
-        return sum(changes) > full or len(changes) >= MAX_CHANGE_VERSIONS
+        return sum(changes) > full
+
+    def _rewritten(self, rows: DataFrame) -> DataFrame:
+        """The whole table with ``rows`` applied, from one shuffle of them and all versions.
+
+        Small changes are laid over the full version instead, where a broadcast can spare it that shuffle.
+        """
+        if not self._is_mostly_changes():
+            return self._overlay(self.read(), rows)
+        full, *changes = _since_full(self._versions)
+        stored = self._scan([full, *changes], self._read_full(full).schema)
+        added = rows.withColumn("_version", F.lit(changes[-1].number + 1)).select(*stored.columns)
+        return self._newest(stored.unionByName(added), changes)
+
+    def _read_full(self, version: _Version) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(version.folder)
+
+    def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
+        """The rows of several versions in one scan, each with the number of its ``_version``."""
+        rows = self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return rows.withColumn("_version", F.substring_index(folder_and_file, "-", 1).cast("int"))
+
+    def _newest(self, rows: DataFrame, changes: list[_Version]) -> DataFrame:
+        """The rows of each key's newest ``_version``. Several ``changes`` together give one row per key at most."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        age = F.rank().over(newest_first)
+        if len(changes) > 1:
+            is_change = F.col("_version").between(changes[0].number, changes[-1].number)
+            age = F.when(is_change, F.row_number().over(newest_first)).otherwise(age)
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_version")
 
     def _overlay(self, table: DataFrame, changed: DataFrame) -> DataFrame:
-        return _compared(table, changed, self.keys, "left_anti").unionByName(changed.select(*table.columns))
+        unchanged = _compared(table, changed, self.keys, "left_anti", self._required)
+        return unchanged.unionByName(changed.select(*table.columns))
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch in self.batches():
@@ -105,7 +156,7 @@ class StoredTable:
         number = self._versions[-1].number + 1 if self.exists() else 0
         name = batch or "unnamed"
         folder = f"{self.path}/{number:09d}-{kind}-{name}"
-        write_with_marker(rows, folder)
+        write_with_marker(rows, folder, self._partition_by)
         self._own.add([folder])
         self._versions.append(_Version(number, kind == "full", name, folder))
 
@@ -125,7 +176,13 @@ def _since_full(versions: list[_Version]) -> list[_Version]:
     return versions[newest_full:]
 
 
-def _compared(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on ``columns``, with null equal to null."""
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in columns]
-    return rows.alias("rows").join(others.select(*columns).alias("others"), same, how)
+def _compared(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str, required: Sequence[str] = ()
+) -> DataFrame:
+    """A semi or anti join on ``columns``, with null equal to null. The ``required`` ones hold no nulls."""
+
+    def same(name: str) -> Column:
+        own, other = F.col(f"rows.{name}"), F.col(f"others.{name}")
+        return own == other if name in required else own.eqNullSafe(other)
+
+    return rows.alias("rows").join(others.select(*columns).alias("others"), list(map(same, columns)), how)

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 import pytest
 
 from patronage.plans import maintenance, segments
+from patronage.sources import stored_table
+from patronage.sources.storage import write_with_marker
 from patronage.sources.stored_table import StoredTable
 from tests.results import assert_same, query, stated
 from tests.shops import deliver, frame, noon, odd_tables, purchase, write_shop
@@ -93,6 +95,36 @@ def test_late_purchases_and_copies_in_new_files_count_as_in_a_fresh_run(spark, t
     assert_same(resumed, stated("incremental_customer_metrics", whole))
 
 
+def test_a_quarter_is_merged_once_and_reads_only_its_own_totals(spark, odd_shop, written_plans):
+    metrics = maintenance.incremental_customer_metrics(spark, odd_shop)
+    assert_same(metrics, stated("incremental_customer_metrics", odd_shop))
+    merges = [plan for plan in written_plans if "/customer_metrics/" in plan]
+    assert len(merges) > 4
+    for plan in merges:
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert plan.count("LeftOuter") == 1 and len(scans) <= 4
+        assert all("PartitionFilters: [isnotnull(batch" in scan for scan in scans if "/staged/" in scan)
+
+
+def test_metrics_resume_from_totals_that_were_staged_without_partitions(spark, tmp_path, monkeypatch):
+    rows = [purchase(f"T{month}", "C1", date(2024, month, 10)) for month in (2, 5, 8)]
+    shop, output = write_shop(tmp_path / "shop", shop_transactions=rows), tmp_path / "output"
+    with monkeypatch.context() as patch, stopped_while_writing("20242-of-delivery"):
+        patch.setattr(stored_table, "write_with_marker", lambda table, path, *_: write_with_marker(table, path))
+        maintenance.incremental_customer_metrics(spark, shop, output_dir=output)
+    resumed = maintenance.incremental_customer_metrics(spark, shop, output_dir=output)
+    assert_same(resumed, stated("incremental_customer_metrics", shop))
+
+
+def test_metrics_go_on_after_deliveries_that_add_nothing(spark, tmp_path):
+    anonymous, blank = purchase("T1", None, date(2024, 5, 10)), purchase("T2", "", None, amount=None)
+    shop = write_shop(tmp_path / "shop")
+    for rows in ([anonymous], [], [blank, blank], [blank]):
+        deliver(shop, "shop_transactions", rows)
+        metrics = maintenance.incremental_customer_metrics(spark, shop, output_dir=tmp_path / "output")
+        assert_same(metrics, stated("incremental_customer_metrics", shop))
+
+
 def test_a_file_that_was_replaced_is_read_again(spark, tmp_path):
     rows = [purchase(f"T{number}", "C1", date(2024, 5, 10)) for number in range(3)]
     shop = write_shop(tmp_path / "shop", shop_transactions=rows[:1])

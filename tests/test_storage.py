@@ -1,9 +1,10 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from patronage.concurrency import run_together
-from patronage.sources import storage
+from patronage.sources import storage, stored_table
 from patronage.sources.stored_table import StoredTable
 from tests.stops import stopped_while_writing
 
@@ -58,6 +59,39 @@ def test_rows_are_looked_up_by_key_in_every_version(spark, table):
     assert table.missing(wanted).collect() == [("new", 0)]
 
 
+def test_a_lookup_scans_all_versions_together(spark, table):
+    table.upsert(pairs(spark, {str(number): number for number in range(900)}))
+    for value in (3, 4):
+        table.upsert(pairs(spark, {"7": value}).coalesce(1))
+    found = table.read(keys_of=pairs(spark, {"7": 0, "8": 0}))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert dict(found.collect()) == {"7": 4, "8": 8}
+
+
+@pytest.mark.parametrize("changes_outweigh", [True, False])
+def test_null_and_repeated_keys_survive_lookups_and_a_rewrite(spark, table, monkeypatch, changes_outweigh):
+    def twice(content):
+        return pairs(spark, content).union(pairs(spark, content)).coalesce(1)
+
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_VERSIONS", 2)
+    full_bytes = 1 if changes_outweigh else 100
+    monkeypatch.setattr(stored_table, "stored_bytes", lambda _, folder: full_bytes if "-full-" in folder else 1)
+    for content in ({None: 0, "": 0, "a": 0, "b": 0}, {None: 1, "b": 1}, {"b": None}):
+        table.upsert(twice(content))
+    expected = {(None, 1): 1, ("", 0): 2, ("b", None): 1}
+    assert Counter(table.read(keys_of=twice({None: 0, "": 0, "b": 0})).collect()) == expected
+    table.upsert(twice({"a": 3}))
+    assert all("-full-" in file for file in table.read().inputFiles())
+    assert Counter(table.read().collect()) == expected | {("a", 3): 2}
+
+
+def test_a_partitioned_table_takes_no_upserts(spark, tmp_path):
+    rows = pairs(spark, {"a": 1})
+    table = StoredTable(spark, str(tmp_path), ["key"], schema=rows.schema, partition_by=["value"])
+    with pytest.raises(ValueError, match="replaced whole"):
+        table.upsert(rows)
+
+
 def test_only_versions_of_the_same_run_are_expired(spark, table, tmp_path):
     table.replace(pairs(spark, {"a": 0}), "earlier")
     resumed = StoredTable(spark, table.path, table.keys)
