@@ -10,7 +10,7 @@ from patronage.operators.campaigns import RESPONSE_DAYS, responses
 from patronage.sources.shop import Shop
 from patronage.sources.storage import JobOutput
 from patronage.streaming.ledger import Ledger, days_of
-from patronage.streaming.runner import append_batch, read_appended, run_stream, state_path
+from patronage.streaming.runner import append_batch, read_appended, run_stream, split_union, state_path
 
 
 def stream_campaign_conversions(
@@ -42,8 +42,9 @@ def stream_campaign_conversions(
     bought = Ledger(purchases, state_path(output, "purchases"), key="transaction_id", instant="received_at")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new_messages = sent.admit(batch.where(F.isnotnull("contact_id")), batch_id)
-        new_purchases = bought.admit(batch.where(F.isnotnull("transaction_id")), batch_id)
+        message_rows, purchase_rows = split_union(batch, 2)
+        new_messages = sent.admit(message_rows.where(F.isnotnull("contact_id")), batch_id)
+        new_purchases = bought.admit(purchase_rows.where(F.isnotnull("transaction_id")), batch_id)
         if batch_id == 0:
             matches = responses(new_messages, new_purchases)
         else:

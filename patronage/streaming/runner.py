@@ -1,11 +1,15 @@
 """Running a stream into a batch writer."""
 
+import logging
 from collections.abc import Callable
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 
 from patronage.sources.storage import JobOutput
 
+log = logging.getLogger(__name__)
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -30,6 +34,23 @@ def run_stream(
         query.stop()
 
 
+def split_union(batch: DataFrame, streams: int) -> list[DataFrame]:
+    """A batch of that many united streams as one part for each, in their order, that reads only its own files.
+
+    Spark hands over a batch as a finished RDD, so a filter on it would still scan the files of every stream.
+    If that RDD is not a plain union, each part is the whole batch, so callers must still filter for their rows.
+    """
+    spark = batch.sparkSession
+    try:
+        united = batch._jdf.queryExecution().logical().rdd().sqlRDD()
+        if united.getClass().getSimpleName() == "UnionRDD" and united.rdds().size() == streams:
+            parts, schema = map(united.rdds().apply, range(streams)), batch._jdf.schema()
+            return [DataFrame(spark._jsparkSession.internalCreateDataFrame(rdd, schema, False), spark) for rdd in parts]
+    except Py4JError:
+        log.warning("cannot split this batch by stream, so each part reads all of it", exc_info=True)
+    return [batch] * streams
+
+
 def state_path(output: JobOutput, name: str) -> str:
     """Where a stream keeps something that it needs in order to resume."""
     return output.path(f"stream_state/{output.job}/{name}")

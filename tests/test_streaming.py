@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from patronage.streaming import conversions, customers, feed, ledger, revenue
 from patronage.streaming.ledger import Ledger
+from patronage.streaming.runner import run_stream, split_union
 from tests.results import assert_same, stated
 from tests.shops import deliver, frame, odd_tables, purchase, write_shop
 from tests.stops import stopped_while_writing
@@ -61,6 +63,46 @@ def test_either_stream_may_run_ahead(spark, odd_shop, tmp_path, behind):
     assert_same(matches, stated("stream_campaign_conversions", odd_shop))
 
 
+def test_a_ledger_scans_only_the_files_of_its_own_stream(spark, tmp_path, monkeypatch):
+    scanned, stop = [], StreamingQuery.stop
+
+    def record(query):
+        scanned.extend([source.numInputRows for source in progress.sources] for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", record)
+    shop, output = write_shop(tmp_path / "shop", **TABLES), tmp_path / "output"
+    messages, purchases = TABLES["campaign_contacts"], TABLES["shop_transactions"]
+    conversions.stream_campaign_conversions(spark, shop, output_dir=output)
+    assert scanned == [[len(messages), len(purchases)]]
+
+    # A later batch takes one more pass, for the days on which to look for copies.
+    deliver(shop, "campaign_contacts", messages)
+    deliver(shop, "shop_transactions", purchases)
+    matches = conversions.stream_campaign_conversions(spark, shop, output_dir=output)
+    assert scanned[1:] == [[2 * len(messages), 2 * len(purchases)]]
+    assert_same(matches, stated("stream_campaign_conversions", shop))
+
+
+@pytest.mark.parametrize("plain_union", [True, False])
+def test_rows_without_an_id_match_nothing_and_copies_match_once(spark, odd_shop, tmp_path, monkeypatch, plain_union):
+    def run_coalesced(stream, *arguments, **options):
+        run_stream(stream.coalesce(1), *arguments, **options)
+
+    if not plain_union:
+        monkeypatch.setattr(conversions, "run_stream", run_coalesced)
+    for table, key in (("campaign_contacts", "contact_id"), ("shop_transactions", "transaction_id")):
+        rows = frame(spark, table, TABLES[table] * 2).coalesce(1)
+        rows.unionByName(rows.drop(key), allowMissingColumns=True).write.parquet(f"{tmp_path}/{table}.parquet")
+    matches = conversions.stream_campaign_conversions(spark, str(tmp_path))
+    assert_same(matches, stated("stream_campaign_conversions", odd_shop))
+
+
+def test_a_table_that_is_no_stream_batch_is_left_whole(spark):
+    table = spark.range(3)
+    assert [part.count() for part in split_union(table, 2)] == [3, 3]
+
+
 def test_alerts_fall_due_and_late_purchases_amend_and_withdraw_them(spark, tmp_path):
     first = date(2024, 1, 1)
     due = first + timedelta(91)
