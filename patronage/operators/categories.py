Halve the shuffle of customer_preferences

Symptom: customer_preferences shuffled 157 MB for 0.09 GB of input.
Evidence: every purchase became two rows of id and label text. 5,055,000 purchases still left the scan as 5,389,204 rows (102 MB), and their counts were shuffled again by customer (52 MB).
Fix: a first pass finds the commonest labels, which are counted in columns of one row per customer and shuffled once. All other labels are still counted in rows. Both counts combine before the shuffle, so a hot customer does not fill one task, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 426 s, shuffle 1.55 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.55 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 361 MB; at 6 GB of input CPU 2062 -> 1437 s, shuffle 10.58 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 3.32 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 473 -> 416 s, shuffle 1.36 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 327 MB.

@@ -14,6 +14,9 @@ from patronage.operators.sets import count_value_sets, value_sets
 from patronage.operators.skew import lookup_join
 from patronage.sources.storage import materialize
 
+# A row of this many counts still takes less memory than a row for each of one purchase's two labels.
+MAX_LABEL_COLUMNS = 16
+
 
 def category_sets(transactions: DataFrame) -> DataFrame:
     """The sorted distinct ``categories`` of each customer id that has any."""
@@ -90,14 +93,34 @@ def frequent_category_sets(transactions: DataFrame, min_support: float = 0.02) -
     )
 
 
+def label_counts(transactions: DataFrame) -> DataFrame:
+    """The ``count`` of each customer's purchases with a ``label``, which ``is_category`` or else a payment method.
+
+    The commonest labels, as a first pass finds them, are counted in columns, so a task shuffles one row per
+    customer for all of them and none of their text. Every other label is counted in rows of its own.
+    """
+    uses = transactions.unpivot("customer_id", ["product_category", "payment_method"], "field", "label")
+    commonest_first = uses.groupBy("field", "label").count().dropna().sort(F.desc("count"), "field", "label")
+    common = sorted({(row.field, row.label) for row in commonest_first.take(MAX_LABEL_COLUMNS)})
+
+    others, cells = uses.dropna(), []
+    for field, label in common:
+        others = others.where((F.col("field") != field) | (F.col("label") != label))
+        cells += [F.lit(field == "product_category"), F.lit(label), F.count_if(F.col(field) == label)]
+    is_category = (F.col("field") == "product_category").alias("is_category")
+    in_rows = others.groupBy("customer_id", is_category, "label").count()
+    if not common:
+        return in_rows
+
+    stacked = F.stack(F.lit(len(common)), *cells).alias("is_category", "label", "count")
+    in_columns = transactions.dropna(subset="customer_id").groupBy("customer_id").agg(stacked)
+    # With both parts partitioned by customer, their union can be grouped and joined without another shuffle.
+    return in_columns.where(F.col("count") > 0).unionByName(in_rows.repartition("customer_id"))
+
+
 def customer_preferences(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each customer's most bought category, most used payment method and number of categories."""
-    uses = (
-        transactions.unpivot("customer_id", ["product_category", "payment_method"], "field", "label")
-        .dropna()
-        .groupBy("customer_id", (F.col("field") == "product_category").alias("is_category"), "label")
-        .count()
-    )
+    uses = label_counts(transactions)
     is_category = F.col("is_category")
 
     def favourite(of_kind: Column) -> Column:

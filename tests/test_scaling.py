@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.jobs import all_jobs
-from patronage.operators import ranking, sets, skew
+from patronage.operators import categories, ranking, sets, skew
 from patronage.sources.storage import small_table
 from tests.results import assert_same, stated
 from tests.together import check_together
@@ -37,6 +37,12 @@ def plan_of(spark, small_shop, without_broadcasts, capsys):
     return explain
 
 
+def shuffled_rows(plan):
+    """The rows that all exchanges of an executed plan have written."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
 def test_no_cross_joins_and_no_python_per_row_in_any_step(spark, small_shop, written_plans, subtests):
     unscalable = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -71,6 +77,19 @@ def test_each_table_is_shuffled_at_most_once(plan_of, job, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(job), re.MULTILINE)) == shuffles
 
 
+def test_preferences_shuffle_one_row_per_customer_and_task_also_for_a_hot_key(spark, without_broadcasts):
+    tasks, buyers = 4, 101
+    customers = spark.range(buyers).selectExpr("string(id) AS customer_id")
+    purchases = spark.range(0, 40_000, numPartitions=tasks).selectExpr(
+        f"string(if(id % 2 = 0, 0, id % {buyers})) AS customer_id",
+        "string(id % 7) AS product_category",
+        "string(id % 3) AS payment_method",
+    )
+    preferences = categories.customer_preferences(customers, purchases)
+    assert [row.distinct_categories for row in preferences.collect()] == [7] * buyers
+    assert shuffled_rows(preferences._jdf.queryExecution().executedPlan()) == tasks * buyers + buyers
+
+
 def test_top_customers_are_cut_before_and_after_the_shuffle(plan_of):
     assert len(re.findall(r"^\(\d+\) WindowGroupLimit", plan_of("top_customers_by_category"), re.MULTILINE)) == 2
 
